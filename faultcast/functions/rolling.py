@@ -1,0 +1,55 @@
+"""Rolling statistics over the last ``n`` rows of an ordered window."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
+
+
+class Rolling:
+    """Statistics of one column. Spark aggregates partial frames too; these wait for a full one.
+
+    ``complete`` promises that the column has no nulls. The row's position then stands in for a
+    count over every frame, and the mean of the differences telescopes to a single subtraction.
+    """
+
+    def __init__(self, column: str, in_order: WindowSpec, n: int, complete: bool = False) -> None:
+        self._value = F.col(column)
+        self._in_order = in_order
+        self._frame = in_order.rowsBetween(1 - n, Window.currentRow)
+        self._n = n
+        self._complete = complete
+        self._position = F.row_number().over(in_order)
+        self._is_full = (self._position if complete else F.count(column).over(self._frame)) >= n
+
+    def mean(self) -> Column:
+        """The mean, null unless all ``n`` values exist."""
+        return F.when(self._is_full, F.sum(self._value).over(self._frame) / self._n)
+
+    def max(self) -> Column:
+        """The maximum, null unless all ``n`` values exist."""
+        return F.when(self._is_full, F.max(self._value).over(self._frame))
+
+    def std_pop(self) -> Column:
+        """The population standard deviation, 0 unless all ``n`` values exist."""
+        return F.when(self._is_full, F.stddev_pop(self._value).over(self._frame)).otherwise(0.0)
+
+    def std_samp(self) -> Column:
+        """The sample standard deviation, null unless all ``n`` values exist and ``n`` is at least 2."""
+        return F.when(self._is_full, F.stddev_samp(self._value).over(self._frame))
+
+    def difference(self) -> Column:
+        """The value minus the previous one."""
+        return self._value - F.lag(self._value).over(self._in_order)
+
+    def trend(self) -> Column:
+        """The mean of the differences that exist in the last ``n`` rows, 0 if there are none."""
+        if not self._complete:
+            return F.coalesce(F.avg(self.difference()).over(self._frame), F.lit(0.0))
+        so_far = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        oldest = F.coalesce(F.lag(self._value, self._n).over(self._in_order), F.first(self._value).over(so_far))
+        return (self._value - oldest) / F.greatest(F.lit(1), F.least(self._position - 1, F.lit(self._n)))
+
+    def trend_strict(self) -> Column:
+        """The same mean, null unless all ``n`` differences exist, which takes ``n + 1`` rows."""
+        return F.when(self._is_full & F.isnotnull(F.lag(self._value, self._n).over(self._in_order)), self.trend())
