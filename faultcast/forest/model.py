@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.forest import trees
+from faultcast.forest import trees, walking
 from faultcast.functions.labels import reaches
 from faultcast.operators.scaling import Scaler
 from faultcast.settings import TrainingSettings
@@ -38,12 +38,12 @@ class Forest:
 
     def with_mean_paths(self, vectors: DataFrame, sizes: Sequence[int]) -> DataFrame:
         """Add the array ``mean_paths``: the mean path length over the first so many trees, per ascending size."""
-        tables = vectors.sparkSession.sparkContext.broadcast(trees.routing_tables(self.nodes))
+        plan = vectors.sparkSession.sparkContext.broadcast(walking.plan_walk(self.nodes))
         sizes = list(sizes)
 
         @F.arrow_udf("array<double>")
         def mean_paths(features: pa.Array) -> pa.Array:
-            paths = trees.mean_paths(trees.as_matrix(features), tables.value, sizes)
+            paths = walking.mean_paths(trees.as_matrix(features), plan.value, sizes)
             return pa.ListArray.from_arrays(np.arange(0, paths.size + 1, len(sizes), dtype=np.int32), paths.ravel())
 
         # Marked so that the optimizer never copies the call into a filter and walks the trees twice.

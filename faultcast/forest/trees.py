@@ -1,9 +1,7 @@
-"""What one task does with its share of the rows: grow a few trees, or walk rows through a forest."""
+"""The node records of isolation trees, and how one task grows its few trees."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 
@@ -89,41 +87,3 @@ def _draw_splits(
 def _ranges(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = sizes.cumsum() - sizes
     return np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-
-
-def routing_tables(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Feature and cut by tree and node number, and the path length by tree and place in the bottom level.
-
-    Every row descends to the bottom: below a leaf the cut is infinite, so it keeps to the left.
-    Nodes that hang below a leaf are never reached and are left out.
-    """
-    depth = int(nodes["node"].max()).bit_length() - 1
-    shape = (nodes["tree"].max() + 1, 1 << depth)
-    feature, cut, path = np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros(shape)
-    has_children = np.zeros((shape[0], shape[1] + 1), bool)
-    has_children[:, 0] = True
-    for steps in range(depth + 1):
-        level = nodes[nodes["node"] >> steps == 1]
-        level = level[has_children[level["tree"], level["node"] >> 1]]
-        leaves, splits = level[level["feature"] == LEAF], level[level["feature"] != LEAF]
-        path[leaves["tree"], (leaves["node"] << (depth - steps)) - shape[1]] = steps + average_path(leaves["n_rows"])
-        at = splits["tree"], splits["node"]
-        feature[at], cut[at], has_children[at] = splits["feature"], splits["cut"], True
-    return feature, cut, path
-
-
-def mean_paths(rows: np.ndarray, tables: tuple[np.ndarray, ...], sizes: Sequence[int]) -> np.ndarray:
-    """Per row, the mean path length over the first ``size`` trees, for each of the ascending ``sizes``."""
-    feature, cut, path = tables
-    width = path.shape[1]
-    flat, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-    total, means = np.zeros(len(rows)), []
-    for tree in range(sizes[-1]):
-        node = np.ones(len(rows), np.intp)
-        for _ in range(width.bit_length() - 1):
-            goes_right = flat.take(row_starts + feature[tree].take(node)) > cut[tree].take(node)
-            node += node + goes_right
-        total += path[tree].take(node - width)
-        if tree + 1 in sizes:
-            means.append(total / (tree + 1))
-    return np.stack(means, axis=1)

@@ -12,8 +12,9 @@ WHITE_SPACE = (
 )
 
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_TIME_WITH_ZONE = _LOCAL_TIME + r"(?:Z|[+-]\d\d:\d\d)\z"
-_TIME_WITHOUT_ZONE = _LOCAL_TIME + r"\z"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+# Spark's cast knows offsets of up to 18 hours only.
+_USUAL_OFFSET = r"[+-](?:0\d|1[0-7]):\d\d"
 _DECIMAL = r"\A[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -43,11 +44,12 @@ def coerce_timestamp(text: Column, pattern: str | None = None) -> Column:
     as_utc = F.concat(stripped, F.lit("Z"))
     if pattern is not None:
         return F.try_to_timestamp(as_utc, F.lit(pattern + "X"))
+    local_part = F.regexp_extract(stripped, rf"({_LOCAL_TIME})(?:Z|{_OFFSET})\z", 1)
+    offset = F.nullif(F.regexp_extract(stripped, _OFFSET + r"\z", 0), F.lit("")).cast("interval hour to minute")
     return (
-        F.when(text.rlike(_TIME_WITH_ZONE), text)
-        .when(stripped.rlike(_TIME_WITHOUT_ZONE), as_utc)
-        .when(stripped.rlike(_TIME_WITH_ZONE), stripped)
-        .try_cast("timestamp")
+        F.when(text.rlike(rf"{_LOCAL_TIME}(?:Z|{_USUAL_OFFSET})\z"), text.try_cast("timestamp"))
+        .when(stripped.rlike(_LOCAL_TIME + r"\z"), as_utc.try_cast("timestamp"))
+        .otherwise(F.concat(local_part, F.lit("Z")).try_cast("timestamp") - F.coalesce(offset, F.make_dt_interval()))
     )
 
 

@@ -1,55 +1,73 @@
-"""Rolling statistics over the last ``n`` rows of an ordered window."""
+"""Rolling statistics over the last ``n`` rows of an ordered window, as SQL text for ``selectExpr``."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
-from pyspark.sql import functions as F
+from dataclasses import dataclass
 
 
+@dataclass(frozen=True)
 class Rolling:
     """Statistics of one column. Spark aggregates partial frames too; these wait for a full one.
 
-    ``complete`` promises that the column has no nulls. The row's position then stands in for a
-    count over every frame, and the mean of the differences telescopes to a single subtraction.
+    Attributes:
+        column: the column's name.
+        window: its ``PARTITION BY ... ORDER BY ...`` clause.
+        n: the rows in a frame.
+        complete: a promise that the column has no nulls. The row's position then stands in for a count
+            over every frame, and the mean of the differences telescopes to a single subtraction.
     """
 
-    def __init__(self, column: str, in_order: WindowSpec, n: int, complete: bool = False) -> None:
-        self._value = F.col(column)
-        self._in_order = in_order
-        self._frame = in_order.rowsBetween(1 - n, Window.currentRow)
-        self._n = n
-        self._complete = complete
-        self._position = F.row_number().over(in_order)
-        self._is_full = (self._position if complete else F.count(column).over(self._frame)) >= n
+    column: str
+    window: str
+    n: int
+    complete: bool = False
 
-    def mean(self) -> Column:
+    def mean(self) -> str:
         """The mean, null unless all ``n`` values exist."""
-        return F.when(self._is_full, F.sum(self._value).over(self._frame) / self._n)
+        return self._if_full(f"{self._over_frame('sum')} / {self.n}")
 
-    def max(self) -> Column:
+    def max(self) -> str:
         """The maximum, null unless all ``n`` values exist."""
-        return F.when(self._is_full, F.max(self._value).over(self._frame))
+        return self._if_full(self._over_frame("max"))
 
-    def std_pop(self) -> Column:
+    def std_pop(self) -> str:
         """The population standard deviation, 0 unless all ``n`` values exist."""
-        return F.when(self._is_full, F.stddev_pop(self._value).over(self._frame)).otherwise(0.0)
+        return self._if_full(self._over_frame("stddev_pop"), "0D")
 
-    def std_samp(self) -> Column:
+    def std_samp(self) -> str:
         """The sample standard deviation, null unless all ``n`` values exist and ``n`` is at least 2."""
-        return F.when(self._is_full, F.stddev_samp(self._value).over(self._frame))
+        return self._if_full(self._over_frame("stddev_samp"))
 
-    def difference(self) -> Column:
+    def all_true(self) -> str:
+        """For a flag: whether it is set in all of ``n`` rows."""
+        return self._if_full(self._over_frame("min"), "false")
+
+    def difference(self) -> str:
         """The value minus the previous one."""
-        return self._value - F.lag(self._value).over(self._in_order)
+        return f"({self.column} - {self._lag(1)})"
 
-    def trend(self) -> Column:
+    def trend(self) -> str:
         """The mean of the differences that exist in the last ``n`` rows, 0 if there are none."""
-        if not self._complete:
-            return F.coalesce(F.avg(self.difference()).over(self._frame), F.lit(0.0))
-        so_far = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        oldest = F.coalesce(F.lag(self._value, self._n).over(self._in_order), F.first(self._value).over(so_far))
-        return (self._value - oldest) / F.greatest(F.lit(1), F.least(self._position - 1, F.lit(self._n)))
+        if not self.complete:
+            return f"coalesce({self._over_frame('avg', self.difference())}, 0D)"
+        first = f"first({self.column}) OVER ({self.window} ROWS UNBOUNDED PRECEDING)"
+        steps = f"greatest(1, least({self._position} - 1, {self.n}))"
+        return f"({self.column} - coalesce({self._lag(self.n)}, {first})) / {steps}"
 
-    def trend_strict(self) -> Column:
+    def trend_strict(self) -> str:
         """The same mean, null unless all ``n`` differences exist, which takes ``n + 1`` rows."""
-        return F.when(self._is_full & F.isnotnull(F.lag(self._value, self._n).over(self._in_order)), self.trend())
+        return self._if_full(f"IF({self._lag(self.n)} IS NULL, NULL, {self.trend()})")
+
+    @property
+    def _position(self) -> str:
+        return f"row_number() OVER ({self.window})"
+
+    def _lag(self, rows: int) -> str:
+        return f"lag({self.column}, {rows}) OVER ({self.window})"
+
+    def _over_frame(self, aggregate: str, value: str | None = None) -> str:
+        return f"{aggregate}({value or self.column}) OVER ({self.window} ROWS {self.n - 1} PRECEDING)"
+
+    def _if_full(self, value: str, otherwise: str = "NULL") -> str:
+        n_values = self._position if self.complete else self._over_frame("count")
+        return f"IF({n_values} >= {self.n}, {value}, {otherwise})"

@@ -8,18 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.labels import resource_class
-from faultcast.operators.scaling import number_array
+from faultcast.functions.literals import number_array, number_literal, text_array
 from faultcast.workspace import measure
 
 
 def name_at(names: Sequence[str], feature_no: Column | str) -> Column:
     """The feature name at a position counted from 0; null for a null position."""
-    return F.get(F.lit(list(names)).cast("array<string>"), feature_no)
+    return F.get(text_array(names), feature_no)
 
 
 def batch_means(vectors: DataFrame, n_features: int) -> tuple[DataFrame, int, list[float]]:
     """The materialized vectors, their number, and each feature's mean over them with nulls taken as 0."""
-    totals = {f"total_{i}": F.expr(f"sum(features[{i}])") for i in range(n_features)}
+    totals = {f"total_{i}": f"sum(features[{i}])" for i in range(n_features)}
     stored, seen = measure(vectors, n_rows=F.count("*"), **totals)
     return stored, seen["n_rows"], [(seen[name] or 0.0) / max(seen["n_rows"], 1) for name in totals]
 
@@ -29,16 +29,14 @@ def with_dominant_feature(vectors: DataFrame, names: Sequence[str], usual: Seque
 
     Distances are in the features' own units. Null features are skipped, and ties go to the earliest.
     """
-    usual_values = number_array(usual)
-    distances = F.zip_with("features", usual_values, lambda x, mean: F.abs(x - mean))
-    farthest = (F.array_position("_distances", F.array_max("_distances")) - 1).cast("int")
+    distances = ", ".join(f"abs(features[{i}] - {number_literal(value)})" for i, value in enumerate(usual))
     return (
-        vectors.withColumn("_distances", distances)
-        .withColumn("_farthest", farthest)
+        vectors.selectExpr("*", f"array({distances}) AS _distances")
+        .selectExpr("*", "CAST(array_position(_distances, array_max(_distances)) - 1 AS INT) AS _farthest")
         .withColumns(
             {
                 "dominant_metric": name_at(names, "_farthest"),
-                "deviation": F.get("features", "_farthest") - F.get(usual_values, "_farthest"),
+                "deviation": F.get("features", "_farthest") - F.get(number_array(usual), "_farthest"),
             }
         )
         .withColumn("resource", resource_class("dominant_metric"))

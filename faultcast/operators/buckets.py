@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.errors import InvalidInputError
+from faultcast.functions.literals import text_literal
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
 from faultcast.operators.cleaning import clean
 from faultcast.operators.series import KEYS, Series, column_of, plain_name
@@ -54,8 +55,7 @@ def pivot_samples(
 
     A bucket that holds only other metrics keeps its row, because it still shows that the server was up.
     """
-    metric, value = F.col("metric"), F.col("value")
-    means = (F.avg(F.when(metric == name, value)).alias(column_of(name)) for name in metrics)
+    means = (F.expr(f"avg(IF(metric = {text_literal(name)}, value, NULL)) AS {column_of(name)}") for name in metrics)
     return (
         samples.groupBy("instance", timeline.bucket("timestamp_utc").alias("t15"))
         .agg(F.count("*").alias("_n"), *means, *(column.alias(name) for name, column in extra.items()))

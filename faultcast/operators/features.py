@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.rolling import Rolling
-from faultcast.operators.running import with_trailing
+from faultcast.operators.running import TRAILING, with_trailing
 from faultcast.operators.series import KEYS, Series, column_of, stack_metrics
 
 # The statistics that models use, in feature order. A feature is named statistic, underscore, metric.
@@ -58,8 +58,8 @@ class Features:
         Warm-up nulls stay, so that attribution can skip them; scaling takes them as 0.
         """
         known = {f"{s}_{metric}": feature_column(s, metric) for s in self.statistics for metric in self.metrics}
-        aligned = (known.get(name) or F.lit(0.0) for name in (self.names if names is None else names))
-        return self.rows.select(*KEYS, *keep, F.array(*aligned).cast("array<double>").alias("features"))
+        aligned = (known.get(name, "0D") for name in (self.names if names is None else names))
+        return self.rows.select(*KEYS, *keep, _vector(aligned))
 
     def long(self) -> DataFrame:
         """One row per instance, bucket and metric: its ``value`` and a ``win_`` column per statistic."""
@@ -83,18 +83,19 @@ def window_features_strict(series: Series, window: int) -> Features:
 
 def value_vectors(series: Series) -> DataFrame:
     """``instance``, ``t15`` and the metrics themselves as ``features``, for models without a window."""
-    return series.rows.select(*KEYS, F.array(*map(column_of, series.metrics)).cast("array<double>").alias("features"))
+    return series.rows.select(*KEYS, _vector(map(column_of, series.metrics)))
 
 
-def _rolling_features(series: Series, window: int, statistics: Mapping[str, Callable[[Rolling], Column]]) -> Features:
-    if window < 1:
-        raise ValueError("window must be at least 1")
+def _vector(expressions: Iterable[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(expressions)}) AS ARRAY<DOUBLE>) AS features")
 
-    def columns(in_order: WindowSpec) -> dict[str, Column]:
-        added = {"is_warm": F.row_number().over(in_order) >= window}
-        for metric in series.metrics:
-            rolling = Rolling(column_of(metric), in_order, window, complete=metric not in series.incomplete)
-            added.update({feature_column(name, metric): statistic(rolling) for name, statistic in statistics.items()})
-        return added
 
-    return Features(with_trailing(series.rows, "instance", window, columns, series.timeline), series.metrics, tuple(statistics))
+def _rolling_features(series: Series, window: int, statistics: Mapping[str, Callable[[Rolling], str]]) -> Features:
+    if window < 1:
+        raise ValueError("window must be at least 1")
+    columns = {"is_warm": f"row_number() OVER ({TRAILING}) >= {window}"}
+    for metric in series.metrics:
+        rolling = Rolling(column_of(metric), TRAILING, window, complete=metric not in series.incomplete)
+        columns.update({feature_column(name, metric): statistic(rolling) for name, statistic in statistics.items()})
+    rows = with_trailing(series.rows, window, columns, series.timeline, series.n_rows)
+    return Features(rows, series.metrics, tuple(statistics))

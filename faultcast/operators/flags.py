@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.functions.labels import host_of, reaches, resource_class, severity_label
 from faultcast.functions.parsing import nan_to_null
+from faultcast.functions.rolling import Rolling
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
-from faultcast.operators.running import newest_rows, with_streaks, with_trailing
+from faultcast.operators.running import TRAILING, newest_rows, with_streaks, with_trailing
 from faultcast.settings import SUSTAIN
 
 # The layouts of the result sets that scoring hands to alerting. Events have the layout of scores.
@@ -63,9 +64,11 @@ def flag_sustained(flagged: DataFrame, sustain: int = SUSTAIN, timeline: Timelin
     )
 
 
-def flag_sustained_regular(flagged: DataFrame, sustain: int = SUSTAIN, timeline: Timeline = QUARTER_HOURS) -> DataFrame:
+def flag_sustained_regular(
+    flagged: DataFrame, sustain: int = SUSTAIN, timeline: Timeline = QUARTER_HOURS, n_rows: int | None = None
+) -> DataFrame:
     """Add ``is_sustained`` to series that have a row for every bucket of each instance, in a single shuffle."""
-    return with_trailing(flagged, "instance", sustain - 1, lambda order: {"is_sustained": _all_anomalous(order, sustain)}, timeline)
+    return with_trailing(flagged, sustain - 1, {"is_sustained": _all_anomalous(TRAILING, sustain)}, timeline, n_rows)
 
 
 def flag_log(log: DataFrame, sustain: int = SUSTAIN) -> DataFrame:
@@ -78,11 +81,11 @@ def flag_newest(recent: DataFrame, sustain: int = SUSTAIN) -> DataFrame:
 
     That takes only ``recent``, the ``newest_rows`` of each server up to ``sustain + 1``.
     """
-    in_order = Window.partitionBy("server").orderBy("t15")
+    in_order = "PARTITION BY server ORDER BY t15"
     return (
         flag_anomaly(recent)
-        .withColumn("is_sustained", _all_anomalous(in_order, sustain))
-        .withColumn("is_onset", F.col("is_sustained") & ~F.lag("is_sustained", 1, False).over(in_order))
+        .selectExpr("*", f"{_all_anomalous(in_order, sustain)} AS is_sustained")
+        .selectExpr("*", f"is_sustained AND NOT lag(is_sustained, 1, false) OVER ({in_order}) AS is_onset")
         .where("recency = 1")
         .drop("recency")
     )
@@ -162,9 +165,9 @@ def episodes(flagged: DataFrame) -> DataFrame:
     )
 
 
-def _all_anomalous(in_order: WindowSpec, sustain: int) -> Column:
+def _all_anomalous(window: str, sustain: int) -> str:
     _check_sustain(sustain)
-    return F.sum(F.col("is_anomaly").cast("int")).over(in_order.rowsBetween(1 - sustain, Window.currentRow)) >= sustain
+    return Rolling("is_anomaly", window, sustain, complete=True).all_true()
 
 
 def _check_sustain(sustain: int) -> None:

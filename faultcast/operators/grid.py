@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
-from faultcast.operators.series import Series, column_of
+from faultcast.operators.series import KEYS, Series, column_of
+from faultcast.workspace import spread
 
 
 def series_bounds(rows: DataFrame, timeline: Timeline = QUARTER_HOURS, **extra) -> DataFrame:
@@ -46,21 +47,17 @@ def grid_rows(series: Series, carry: Sequence[str] = ()) -> DataFrame:
     if series.spans_blocks:
         anchors = anchors.unionByName(_openers(anchors, carried, timeline), allowMissingColumns=True)
 
-    in_block = Window.partitionBy("instance", "block").orderBy("slot", "observed")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stretches = anchors.withColumns(
-        {
-            "until": F.coalesce(F.lead("slot").over(in_block) - 1, F.first("stop").over(so_far), "slot"),
-            **{name: F.last(name, ignorenulls=True).over(so_far) for name in carried},
-        }
-    ).where("until >= slot")
-
-    is_own = F.col("observed") & (F.col("filled_slot") == F.col("slot"))
-    return stretches.withColumn("filled_slot", F.explode(F.sequence("slot", "until"))).select(
-        "instance",
-        timeline.start(F.col("filled_slot")).alias("t15"),
-        (~is_own).alias("is_gap"),
-        *(name if name in carried else F.when(is_own, F.col(name)).alias(name) for name in columns),
+    in_block = "PARTITION BY instance, block ORDER BY slot, observed"
+    so_far = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
+    stretches = spread(anchors, series.n_rows, "instance", "block").selectExpr(
+        *(f"last({name}, true) {so_far} AS {name}" if name in carried else name for name in anchors.columns),
+        f"coalesce(lead(slot) OVER ({in_block}) - 1, first(stop) {so_far}, slot) AS last_slot",
+    )
+    return (
+        stretches.where("last_slot >= slot")
+        .selectExpr("*", "explode(sequence(slot, last_slot)) AS filled_slot")
+        .withColumns({"t15": timeline.start(F.col("filled_slot")), "is_gap": F.expr("NOT observed OR filled_slot > slot")})
+        .selectExpr(*KEYS, "is_gap", *(name if name in carried else f"IF(is_gap, NULL, {name}) AS {name}" for name in columns))
     )
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultcast.functions.literals import number_literal, text_literal
 from faultcast.operators.grid import fill_forward
 from faultcast.operators.quantiles import approximate_quantiles, exact_quantiles
 from faultcast.operators.series import Series, column_of, stack_metrics
@@ -74,26 +75,17 @@ def fill_instance_median(series: Series, metrics: Sequence[str]) -> Series:
     if not metrics:
         return series
     columns = [column_of(metric) for metric in metrics]
-    partly_known = F.array(*(F.count(name).between(1, F.count("*") - 1) for name in columns))
-    in_need = series.rows.groupBy("instance").agg(F.array_max(partly_known).alias("needs")).where("needs")
+    partly_known = " OR ".join(f"count({name}) NOT IN (0, count(*))" for name in columns)
+    in_need = series.rows.groupBy("instance").agg(F.expr(f"{partly_known} AS needs")).where("needs")
     their_rows = series.rows.join(lookup_table(in_need), "instance", "left_semi")
     values = stack_metrics(their_rows, metrics, ["instance"], value=column_of)
     medians = (
         exact_quantiles(values, "value", [0.5], ["instance", "metric"], largest_group=len(series.slots))
         .groupBy("instance")
-        .agg(
-            *(
-                F.max(F.when(F.col("metric") == metric, F.col("quantiles")[0])).alias(f"median_{name}")
-                for metric, name in zip(metrics, columns)
-            )
-        )
+        .agg(*(F.expr(f"max(IF(metric = {text_literal(m)}, quantiles[0], NULL)) AS median_{column_of(m)}") for m in metrics))
     )
-    filled = (
-        series.rows.join(lookup_table(medians), "instance", "left")
-        .withColumns({name: F.coalesce(name, f"median_{name}") for name in columns})
-        .select(*series.rows.columns)
-    )
-    return series.with_rows(filled)
+    filled = (f"coalesce({name}, median_{name}) AS {name}" if name in columns else name for name in series.rows.columns)
+    return series.with_rows(series.rows.join(lookup_table(medians), "instance", "left").selectExpr(*filled))
 
 
 def fleet_medians(series: Series, exact: bool = True) -> dict[str, float]:
@@ -117,6 +109,6 @@ def fill_fleet_median(series: Series, exact: bool = True) -> Series:
 def long_with_fills(series: Series, medians: Mapping[str, float], flag: str) -> DataFrame:
     """Like ``series.fill(medians).long()``, with a column ``flag`` that marks the values it filled."""
     rows = stack_metrics(
-        series.rows, series.metrics, ["instance", "t15"], value=column_of, median=lambda name: F.lit(medians.get(name))
+        series.rows, series.metrics, ["instance", "t15"], value=column_of, median=lambda name: number_literal(medians.get(name))
     )
     return rows.select("instance", "t15", "metric", F.coalesce("value", "median").alias("value"), F.isnull("value").alias(flag))

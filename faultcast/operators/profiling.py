@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.functions.labels import resource_class
+from faultcast.functions.literals import text_array
 from faultcast.functions.timeline import HOUR_SECONDS, QUARTER_HOURS, Timeline, time_bucket, utc_day
 from faultcast.operators.buckets import find_metrics
 from faultcast.operators.cleaning import SAMPLE_FIELDS, parse_samples
@@ -161,7 +162,7 @@ def imputation_audit(means: DataFrame, rules: FillRules = BY_RESOURCE, timeline:
     expected = (
         reported.groupBy("instance")
         .agg(F.min("first_seen").alias("first_slot"), (F.max("last_seen") - F.min("first_seen") + 1).alias("n_buckets"))
-        .withColumn("metric", F.explode(F.lit(metrics).cast("array<string>")))
+        .withColumn("metric", F.explode(text_array(metrics)))
     )
     missing = F.col("n_buckets") - F.col("n_observed")
     leading = F.col("first_seen") - F.col("first_slot")

@@ -10,14 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultcast.functions.literals import number_array, number_literal
 from faultcast.workspace import lookup_table
 
 # The most values of one group that a task is asked to hold or sort.
 MAX_GROUP_VALUES = 100_000
-_BINS = 4096
+
+# The first bins need no knowledge of the data: each is about 0.1% wide, and there are at most 1.5 million.
+_LOGARITHMIC_BINS = "floor(sign(_value) * log1p(abs(_value)) * 1024)"
+# Later ones divide a range evenly. Its ends get bins of their own, so that every pass makes progress.
+_EVEN_BINS = "CASE _value WHEN low THEN -1 WHEN high THEN -2 ELSE width_bucket(_value, low, high, 4096) END"
+_RANGE = ("count(*) AS size", "min(_value) AS low", "max(_value) AS high")
 
 
 def exact_quantiles(
@@ -30,21 +36,13 @@ def exact_quantiles(
     """Per group of non-null ``keys`` that has a value: ``n_values`` and the array ``quantiles``.
 
     A quantile lies at position ``p * (n - 1)`` of the sorted non-null values, linearly interpolated.
-    ``largest_group`` is an upper bound on any group's size; a caller who knows one saves a pass.
+    ``largest_group`` is an upper bound on any group's size, if the caller knows one.
     """
-    values = rows.select(*keys, F.col(value).cast("double").alias("_value")).dropna(subset=["_value"])
+    values = rows.selectExpr(*keys, f"CAST({value} AS DOUBLE) AS _value").dropna(subset=["_value"])
     if largest_group is None or largest_group > MAX_GROUP_VALUES:
-        # Constant in effect but not to the optimizer, so joins stay hash joins even without keys.
-        values = values.withColumn("_all", F.isnan("_value"))
-        group = [*keys, "_all"]
-        ranges = lookup_table(
-            values.groupBy(*group)
-            .agg(F.count("*").alias("size"), F.min("_value").alias("low"), F.max("_value").alias("high"))
-            .withColumns({"n_values": F.col("size"), "below": F.lit(0).cast("long")})
-        )
-        if largest_group is not None or not ranges.where(F.col("size") > MAX_GROUP_VALUES).isEmpty():
-            return _select_ranks(values, ranges, group, probabilities).drop("_all")
-    quantiles = F.percentile("_value", [float(p) for p in probabilities])
+        # Constant in effect but not to the optimizer, so the joins stay hash joins even without keys.
+        return _select_ranks(values.withColumn("_all", F.isnan("_value")), [*keys, "_all"], probabilities).drop("_all")
+    quantiles = F.percentile("_value", number_array(probabilities))
     return values.groupBy(*keys).agg(F.count("*").alias("n_values"), quantiles.alias("quantiles")).where("n_values > 0")
 
 
@@ -58,48 +56,39 @@ def exact_percentiles(
 
 def approximate_quantiles(value: str, probabilities: Sequence[float], rank_error: float) -> Column:
     """An aggregate that estimates quantiles in one pass, each within ``rank_error`` of its rank."""
-    return F.percentile_approx(value, [float(p) for p in probabilities], round(1 / rank_error))
+    return F.percentile_approx(value, number_array(probabilities), round(1 / rank_error))
 
 
-def _select_ranks(
-    values: DataFrame, ranges: DataFrame, group: Sequence[str], probabilities: Sequence[float]
-) -> DataFrame:
-    """Narrow each group's ranges down to the single values next to each position, and interpolate.
+def _select_ranks(values: DataFrame, group: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """Narrow each group down to the single values next to each position, and interpolate.
 
-    A range is ``size`` values from ``low`` to ``high``, with ``below`` smaller ones in its group.
+    A range is ``size`` values from ``low`` to ``high``, with ``below`` of its group's ``n_values`` before it.
     """
-    value, low, high = F.col("_value"), F.col("low"), F.col("high")
-    positions = [(F.col("n_values") - 1) * float(p) for p in probabilities]
-    # The ends get bins of their own, so every pass makes progress even on extreme values.
-    even_bins = F.when(value == low, -1).when(value == high, -2).otherwise(F.width_bucket(value, low, high, _BINS))
-    while True:
-        ranges = lookup_table(_split_ranges(values, ranges, group, even_bins, positions))
-        if ranges.where((F.col("size") > MAX_GROUP_VALUES) & (low < high)).isEmpty():
-            break
+    positions = [f"(n_values - 1) * {number_literal(p)}" for p in probabilities]
+    is_wanted = " OR ".join(_holds(f"{nearest}({position})") for position in positions for nearest in ("floor", "ceil"))
+    by_group = ", ".join(group)
 
-    def interpolated(position: Column) -> Column:
-        left, right = (F.max(F.when(_holds(rank), low)) for rank in (F.floor(position), F.ceil(position)))
-        return F.when(left == right, left).otherwise(left + (right - left) * (position - F.floor(position)))
+    def wanted_bins(rows: DataFrame, bin_of_value: str, *range_columns: str) -> DataFrame:
+        bins = rows.groupBy(*group, *range_columns, F.expr(f"{bin_of_value} AS bin")).agg(*map(F.expr, _RANGE))
+        before = f"sum(size) OVER (PARTITION BY {', '.join([by_group, *range_columns])} ORDER BY low) - size"
+        n_values, below = range_columns or (f"sum(size) OVER (PARTITION BY {by_group})", "0")
+        return bins.selectExpr(*group, "size", "low", "high", f"{n_values} AS n_values", f"{below} + {before} AS below").where(is_wanted)
 
-    single_values = _split_ranges(values, ranges, group, value, positions)
-    return single_values.groupBy(*group, "n_values").agg(F.array(*map(interpolated, positions)).alias("quantiles"))
+    def split(ranges: DataFrame, bin_of_value: str) -> DataFrame:
+        inside = values.join(ranges, list(group)).where("_value BETWEEN low AND high")
+        return wanted_bins(inside, bin_of_value, "n_values", "below")
 
+    ranges = lookup_table(wanted_bins(values, _LOGARITHMIC_BINS))
+    while not ranges.where(f"size > {MAX_GROUP_VALUES} AND low < high").isEmpty():
+        ranges = lookup_table(split(ranges, _EVEN_BINS))
+    quantiles = F.expr(f"array({', '.join(map(_interpolated, positions))}) AS quantiles")
+    return split(ranges, "_value").groupBy(*group, "n_values").agg(quantiles)
 
-def _split_ranges(
-    values: DataFrame, ranges: DataFrame, group: Sequence[str], bin_of_value: Column, positions: Sequence[Column]
-) -> DataFrame:
-    """Cut every range into bins and keep those that hold a rank next to one of ``positions``."""
-    bins = (
-        values.join(ranges, list(group))
-        .where("_value BETWEEN low AND high")
-        .groupBy(*group, "n_values", "below", bin_of_value.alias("_bin"))
-        .agg(F.count("*").alias("size"), F.min("_value").alias("low"), F.max("_value").alias("high"))
-    )
-    so_far = Window.partitionBy(*group, "below").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
-    ranks = F.array(*(nearest(position) for position in positions for nearest in (F.floor, F.ceil)))
-    counted = bins.withColumn("below", F.col("below") + F.sum("size").over(so_far) - F.col("size"))
-    return counted.where(F.exists(ranks, _holds)).drop("_bin")
-
-
-def _holds(rank: Column) -> Column:
-    return (F.col("below") <= rank) & (rank < F.col("below") + F.col("size"))
+
+def _interpolated(position: str) -> str:
+    left, right = (f"max(IF({_holds(f'{nearest}({position})')}, low, NULL))" for nearest in ("floor", "ceil"))
+    return f"IF({left} = {right}, {left}, {left} + ({right} - {left}) * ({position} - floor({position})))"
+
+
+def _holds(rank: str) -> str:
+    return f"(below <= {rank} AND {rank} < below + size)"

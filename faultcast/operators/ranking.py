@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultcast.functions.literals import number_array
 from faultcast.functions.parsing import nan_to_null
-from faultcast.operators.scaling import number_array
 from faultcast.workspace import materialize
 
 # An estimate stands on this many quantiles per class, each within 1 / _SKETCH_ACCURACY of its rank.

@@ -13,21 +13,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
-from faultcast.workspace import lookup_table, measure
+from faultcast.workspace import lookup_table, measure, spread
+
+# The window of the expressions given to with_trailing.
+TRAILING = "PARTITION BY instance, _block ORDER BY t15"
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
 def with_trailing(
-    rows: DataFrame, key: str, depth: int, columns: WindowColumns, timeline: Timeline = QUARTER_HOURS
+    rows: DataFrame, depth: int, columns: Mapping[str, str], timeline: Timeline = QUARTER_HOURS, n_rows: int | None = None
 ) -> DataFrame:
-    """Add ``columns(window)`` to a series with one row per bucket. They may look ``depth`` rows back."""
+    """Add SQL expressions over :data:`TRAILING` to series with a row per bucket. They may look ``depth`` rows back."""
     own_block = timeline.block("t15")
-    needed_in = F.sequence(own_block, timeline.block(timeline.shift("t15", depth)))
-    in_time_order = Window.partitionBy(key, "_block").orderBy("t15")
+    copied = rows.withColumn("_block", F.explode(F.sequence(own_block, timeline.block(timeline.shift("t15", depth)))))
     return (
-        rows.withColumn("_block", F.explode(needed_in))
-        .withColumns(dict(columns(in_time_order)))
+        spread(copied, n_rows, "instance", "_block")
+        .selectExpr("*", *(f"{expression} AS {name}" for name, expression in columns.items()))
         .where(F.col("_block") == own_block)
         .drop("_block")
     )

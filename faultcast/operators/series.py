@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultcast.functions.literals import number_literal, text_literal
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
 from faultcast.workspace import measure
 
@@ -32,18 +33,16 @@ def column_of(metric: str) -> str:
 
 def metric_map(metrics: Sequence[str]) -> Column:
     """A wide row's metrics as a map from exact name to value."""
-    entries = (part for metric in metrics for part in (F.lit(metric), F.col(column_of(metric))))
-    return F.create_map(*entries).cast("map<string, double>")
+    entries = ", ".join(f"{text_literal(metric)}, {column_of(metric)}" for metric in metrics)
+    return F.expr(f"CAST(map({entries}) AS MAP<STRING, DOUBLE>)")
 
 
-def stack_metrics(rows: DataFrame, metrics: Sequence[str], keep: Sequence[str], **fields: Callable) -> DataFrame:
-    """Wide to long: one row per metric, in which each named field is ``fields[name](metric)``."""
-    if not metrics:
-        nothing = (F.lit(None).cast("double").alias(name) for name in fields)
-        return rows.select(*keep, F.lit("").alias("metric"), *nothing).where(F.lit(False))
-    entries = (F.struct(F.lit(metric), *(field(metric) for field in fields.values())) for metric in metrics)
-    layout = "struct<metric: string, " + ", ".join(f"{name}: double" for name in fields) + ">"
-    return rows.select(*keep, F.inline(F.array(*(entry.cast(layout) for entry in entries))))
+def stack_metrics(rows: DataFrame, metrics: Sequence[str], keep: Sequence[str], **fields: Callable[[str], str]) -> DataFrame:
+    """Wide to long: one row per ``metric``, in which each named field is the SQL ``fields[name](metric)``."""
+    entries = (", ".join([text_literal(metric), *(field(metric) for field in fields.values())]) for metric in metrics)
+    layout = "STRUCT<metric: STRING, " + ", ".join(f"{name}: DOUBLE" for name in fields) + ">"
+    structs = ", ".join(f"CAST(struct({entry}) AS {layout})" for entry in entries)
+    return rows.selectExpr(*keep, f"inline(CAST(array({structs}) AS ARRAY<{layout}>))")
 
 
 @dataclass(frozen=True)
@@ -69,7 +68,7 @@ class Series:
     def of(cls, rows: DataFrame, metrics: Sequence[str], timeline: Timeline = QUARTER_HOURS) -> Series:
         """Materialize wide rows, leaving out the metrics that have no value at all."""
         slot = timeline.slot("t15")
-        counts = {column_of(metric): F.count(column_of(metric)) for metric in metrics}
+        counts = {column_of(metric): f"count({column_of(metric)})" for metric in metrics}
         stored, seen = measure(rows, n_rows=F.count("*"), first=F.min(slot), last=F.max(slot), **counts)
         present = tuple(metric for metric in metrics if seen[column_of(metric)])
         return cls(
@@ -99,8 +98,10 @@ class Series:
         """Replace the nulls of each given metric with its constant."""
         if not constants:
             return self
-        columns = {column_of(metric): value for metric, value in constants.items()}
-        filled = self.rows.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in columns.items()})
+        fills = {column_of(metric): number_literal(value) for metric, value in constants.items()}
+        filled = self.rows.selectExpr(
+            *(f"coalesce({name}, {fills[name]}) AS {name}" if name in fills else name for name in self.rows.columns)
+        )
         return replace(self, rows=filled, incomplete=self.incomplete.difference(constants))
 
     def long(self) -> DataFrame:

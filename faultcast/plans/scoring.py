@@ -72,7 +72,7 @@ def detect(raw: DataFrame, detector: Detector, settings: ScoringSettings = STAND
         raise NotEnoughDataError("The samples give no feature rows to score.")
     usual = forest.scaler.centers if settings.blame_by_training else means
     explained = with_dominant_feature(forest.with_scores(vectors), names, usual)
-    return score_table(flag_sustained_regular(detector.with_verdicts(explained), settings.sustain))
+    return score_table(flag_sustained_regular(detector.with_verdicts(explained), settings.sustain, n_rows=n_rows))
 
 
 def run_scoring(

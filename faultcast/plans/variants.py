@@ -42,18 +42,16 @@ def run_pointwise(raw: DataFrame, output: str, settings: TrainingSettings = VALI
 
 def score_per_server(raw: DataFrame, settings: TrainingSettings = PER_SERVER) -> DataFrame:
     """Judge each instance's buckets by a detector learnt from that instance alone."""
-    vectors = window_features(prepare(raw), settings.window).drop_warmup().vectors()
-    own = materialize(vectors).withColumns({"model": F.col("instance"), "is_training": F.lit(True)})
-    return fit_and_score_groups(own, settings).select(*_GROUP_SCORES)
+    features = window_features(prepare(raw), settings.window).drop_warmup()
+    own = materialize(features.vectors()).withColumns({"model": F.col("instance"), "is_training": F.lit(True)})
+    return fit_and_score_groups(own, len(features.names), settings).select(*_GROUP_SCORES)
 
 
 def backtest_daily_retraining(raw: DataFrame, hosts: DataFrame | None, settings: TrainingSettings = VALIDATED) -> DataFrame:
     """Score each UTC day with a detector learnt from the healthy hosts' earlier days. All days are fitted at once."""
     series = prepare(raw)
-    rows, seen = measure(
-        window_features(series, settings.window).drop_warmup().vectors().withColumn("model", day_number("t15")),
-        last_day=F.max("model"),
-    )
+    features = window_features(series, settings.window).drop_warmup()
+    rows, seen = measure(features.vectors().withColumn("model", day_number("t15")), last_day="max(model)")
     day, last_day = F.col("model"), F.lit(seen["last_day"]).cast("long")
     instances = lookup_table(eligible_instances(series.rows, hosts, settings.min_points))
     past = (
@@ -63,7 +61,7 @@ def backtest_daily_retraining(raw: DataFrame, hosts: DataFrame | None, settings:
         .join(lookup_table(rows.select(day).distinct()), "model", "left_semi")
     )
     both = rows.withColumn("is_training", F.lit(False)).unionByName(past.withColumn("is_training", F.lit(True)))
-    return fit_and_score_groups(both, settings).where("NOT is_training").select(*_GROUP_SCORES)
+    return fit_and_score_groups(both, len(features.names), settings).where("NOT is_training").select(*_GROUP_SCORES)
 
 
 def run_refinement(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from faultcast.errors import MissingInputError
 from faultcast.operators.flags import SCORE_COLUMNS, STATE_COLUMNS, latest_state, sustained_events
 from faultcast.sources.files import Location
 from faultcast.sources.tables import empty_table
+from faultcast.workspace import concurrently
 
 _DIALECT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC", "lineSep": "\n"}
 # Names may hold line breaks, so a reader cannot split a file. Files are kept short instead.
@@ -27,10 +29,10 @@ class Results(NamedTuple):
 
 def write_results(scores: DataFrame, folder: str, with_events: bool = True) -> None:
     """Overwrite ``scores``, ``events`` and ``last_state`` below ``folder``. The score table is read once for each."""
-    _write(scores, f"{folder}/scores")
+    result_sets = {"scores": scores, "last_state": latest_state(scores)}
     if with_events:
-        _write(sustained_events(scores), f"{folder}/events")
-    _write(latest_state(scores), f"{folder}/last_state")
+        result_sets["events"] = sustained_events(scores)
+    concurrently(scores.sparkSession, *(partial(_write, rows, f"{folder}/{name}") for name, rows in result_sets.items()))
 
 
 def read_results(spark: SparkSession, folder: str) -> Results:

@@ -6,8 +6,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
@@ -15,6 +19,8 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType
 from faultcast.errors import InvalidInputError
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# The rows that a task of compute-heavy work gets at least, and at most.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 4_000, 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,14 +44,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
+    if rows.sparkSession.sparkContext.getCheckpointDir() is None:
+        shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate whole-table aggregates in the same pass."""
+def measure(rows: DataFrame, **aggregates: Column | str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and evaluate whole-table aggregates, columns or SQL text, in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    named = (F.expr(f"{x} AS {name}") if isinstance(x, str) else x.alias(name) for name, x in aggregates.items())
+    stored = materialize(rows.observe(observation, *named))
     return stored, observation.get
 
 
@@ -55,11 +63,30 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     A larger one is joined by shuffle, where adaptive execution splits hot keys. Columns must be
     scalars or arrays of numbers.
     """
-    row_bytes = F.lit(8 * (len(rows.columns) + 1))
+    row_bytes = [f"{8 * (len(rows.columns) + 1)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+            row_bytes.append(f"coalesce(octet_length({field.name}), 0)")
         elif isinstance(field.dataType, ArrayType):
-            row_bytes += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    stored, size = measure(rows, n_bytes=F.sum(row_bytes))
+            row_bytes.append(f"8 * coalesce(array_size({field.name}), 0)")
+    stored, size = measure(rows, n_bytes=f"sum({' + '.join(row_bytes)})")
     return F.broadcast(stored) if (size["n_bytes"] or 0) <= MAX_BROADCAST_BYTES else stored.hint("merge")
+
+
+def spread(rows: DataFrame, n_rows: int | None, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into as many tasks as about ``n_rows`` rows of heavy work deserve.
+
+    Left alone, adaptive execution sizes tasks by compressed bytes, and packs minutes of windows and
+    tree walks into a few of them. Without ``n_rows`` it is left alone.
+    """
+    if n_rows is None:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(1, min(cores, ceil(n_rows / _MIN_TASK_ROWS)), ceil(n_rows / _MAX_TASK_ROWS)), *keys)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
