@@ -1,4 +1,8 @@
-"""Strict, total parsers for raw sample text: whatever is not valid becomes null."""
+"""Strict, total parsers for raw sample text: whatever is not valid becomes null.
+
+Parsing is the largest cost of most jobs, and patterns and trimming are its slow parts. Each parser
+therefore recognises the usual, tidy forms by a few comparisons and leaves the full rule to the rest.
+"""
 
 from __future__ import annotations
 
@@ -11,18 +15,22 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
-# Spark's cast knows offsets of up to 18 hours only.
-_USUAL_OFFSET = r"[+-](?:0\d|1[0-7]):\d\d"
-_DECIMAL = r"\A[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_PADDING = f"[{WHITE_SPACE}]*+"
+# The groups are the local time and the offset.
+_TIME = (
+    rf"\A{_PADDING}((?!0000)\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)"
+    rf"(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))?{_PADDING}\z"
+)
+_DECIMAL = rf"\A{_PADDING}([+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?){_PADDING}\z"
+
+# What follows the minutes of a tidy time. Spark's cast knows offsets of less than 18 hours only.
+_SECONDS_AND_ZONE = r"\A:\d\d(?:\.\d{1,6})?(?:Z|[+-](?:0\d|1[0-7]):\d\d)\z"
 
 
 def strip(text: Column) -> Column:
     """``text`` without surrounding Unicode white space."""
-    # Nearly all text starts and ends in visible ASCII, and comparing is far cheaper than trimming.
-    bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    is_bare = text.between("!", "~") & _bytes(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def finite(number: Column) -> Column:
@@ -40,28 +48,36 @@ def coerce_timestamp(text: Column, pattern: str | None = None) -> Column:
 
     ``pattern`` is a Spark datetime pattern, for collectors that write UTC times in another form.
     """
-    stripped = strip(text)
-    as_utc = F.concat(stripped, F.lit("Z"))
     if pattern is not None:
-        return F.try_to_timestamp(as_utc, F.lit(pattern + "X"))
-    local_part = F.regexp_extract(stripped, rf"({_LOCAL_TIME})(?:Z|{_OFFSET})\z", 1)
-    offset = F.nullif(F.regexp_extract(stripped, _OFFSET + r"\z", 0), F.lit("")).cast("interval hour to minute")
+        return F.try_to_timestamp(F.concat(strip(text), F.lit("Z")), F.lit(pattern + "X"))
+
+    as_if_utc = F.concat(F.regexp_extract(text, _TIME, 1), F.lit("Z")).try_cast("timestamp")
+    offset = F.lpad(F.regexp_extract(text, _TIME, 2), 6, "+00:00").cast("interval hour to minute")
+
+    # With the separators in these places, the cast succeeds only if all digits up to the minutes are there.
+    is_tidy = (text >= "1") & (F.instr(text, "-") == 5) & (F.instr(text, ":") == 14)
+    is_whole_utc = (_bytes(text, 17, 1) == ":") & _bytes(text, 19, 1).between("0", "9") & _bytes(text, 20, 2).isin("", "Z")
+    since_epoch = _bytes(text, 1, 19).try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
     return (
-        F.when(text.rlike(rf"{_LOCAL_TIME}(?:Z|{_USUAL_OFFSET})\z"), text.try_cast("timestamp"))
-        .when(stripped.rlike(_LOCAL_TIME + r"\z"), as_utc.try_cast("timestamp"))
-        .otherwise(F.concat(local_part, F.lit("Z")).try_cast("timestamp") - F.coalesce(offset, F.make_dt_interval()))
+        F.when(is_tidy & is_whole_utc, F.timestamp_seconds(since_epoch.cast("long")))
+        .when(is_tidy & _bytes(text, 17, 32).rlike(_SECONDS_AND_ZONE), text.try_cast("timestamp"))
+        .otherwise(as_if_utc - offset)
     )
 
 
 def parse_decimal(text: Column) -> Column:
     """A decimal number with optional sign, point and exponent; infinite if it overflows a double."""
-    # Spark's cast also takes words, hexadecimal and type suffixes. None of these both starts with
-    # 1 to 9 and ends in a digit, so such text needs no pattern match.
-    plain = (text >= "1") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
-    stripped = strip(text)
-    return F.when(plain, text).when(stripped.rlike(_DECIMAL), stripped).try_cast("double")
+    # Spark's cast also takes words, hexadecimal and type suffixes, so tidy text starts and ends with a digit.
+    is_hexadecimal = text.startswith("0x") | text.startswith("0X")
+    is_tidy = (text >= "0") & (text < ":") & ~is_hexadecimal & _bytes(text, -1, 1).between("0", "9")
+    return F.when(is_tidy, text).otherwise(F.regexp_extract(text, _DECIMAL, 1)).try_cast("double")
 
 
 def coerce_numeric(text: Column) -> Column:
     """The finite decimal number that ``text`` holds."""
     return finite(parse_decimal(text))
+
+
+def _bytes(text: Column, start: int, length: int) -> Column:
+    """A substring counted in bytes, which spares a scan for character boundaries."""
+    return F.substring(text.cast("binary"), start, length).cast("string")

@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.functions.rolling import Rolling
-from faultcast.operators.running import TRAILING, with_trailing
+from faultcast.operators.rolling import Rolling, with_segments
+from faultcast.operators.running import over_trailing_rows
 from faultcast.operators.series import KEYS, Series, column_of, stack_metrics
 
 # The statistics that models use, in feature order. A feature is named statistic, underscore, metric.
@@ -86,6 +86,11 @@ def value_vectors(series: Series) -> DataFrame:
     return series.rows.select(*KEYS, _vector(map(column_of, series.metrics)))
 
 
+def zero_filled(vectors: DataFrame) -> DataFrame:
+    """The vectors with 0 in place of every null feature."""
+    return vectors.withColumn("features", F.expr("transform(features, x -> coalesce(x, 0D))"))
+
+
 def _vector(expressions: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(expressions)}) AS ARRAY<DOUBLE>) AS features")
 
@@ -93,9 +98,13 @@ def _vector(expressions: Iterable[str]) -> Column:
 def _rolling_features(series: Series, window: int, statistics: Mapping[str, Callable[[Rolling], str]]) -> Features:
     if window < 1:
         raise ValueError("window must be at least 1")
-    columns = {"is_warm": f"row_number() OVER ({TRAILING}) >= {window}"}
-    for metric in series.metrics:
-        rolling = Rolling(column_of(metric), TRAILING, window, complete=metric not in series.incomplete)
-        columns.update({feature_column(name, metric): statistic(rolling) for name, statistic in statistics.items()})
-    rows = with_trailing(series.rows, window, columns, series.timeline, series.n_rows)
+
+    def compute(rows: DataFrame, in_order: str) -> DataFrame:
+        added = [f"row_number() OVER ({in_order}) >= {window} AS is_warm"]
+        for metric in series.metrics:
+            rolling = Rolling(column_of(metric), in_order, window, complete=metric not in series.incomplete)
+            added += [f"{statistic(rolling)} AS {feature_column(name, metric)}" for name, statistic in statistics.items()]
+        return with_segments(rows, list(map(column_of, series.metrics)), in_order, window).selectExpr(*rows.columns, *added)
+
+    rows = over_trailing_rows(series.rows, window, compute, series.timeline, series.n_rows)
     return Features(rows, series.metrics, tuple(statistics))

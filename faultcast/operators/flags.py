@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.functions.labels import host_of, reaches, resource_class, severity_label
 from faultcast.functions.parsing import nan_to_null
-from faultcast.functions.rolling import Rolling
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
-from faultcast.operators.running import TRAILING, newest_rows, with_streaks, with_trailing
+from faultcast.operators.running import newest_rows, over_trailing_rows, with_streaks
 from faultcast.settings import SUSTAIN
 
 # The layouts of the result sets that scoring hands to alerting. Events have the layout of scores.
@@ -52,15 +53,16 @@ def flag_anomaly(scores: DataFrame) -> DataFrame:
 def flag_sustained(flagged: DataFrame, sustain: int = SUSTAIN, timeline: Timeline = QUARTER_HOURS) -> DataFrame:
     """Add ``is_sustained``: a server's last ``sustain`` rows are all anomalous, whatever time lies between them.
 
-    Also adds ``is_onset`` for the first row of a sustained run, ``run_id``, which is shared by the
-    rows of one run, and the server's ``row_no``.
+    Also adds ``is_onset`` for the first row of a sustained run, ``is_recovery`` for the row after its
+    last, and ``run_id``, which the rows of one run share.
     """
     _check_sustain(sustain)
-    streak = F.col("streak")
-    return (
-        with_streaks(flagged, "server", {"streak": F.col("is_anomaly")}, timeline)
-        .withColumns({"is_sustained": streak >= sustain, "is_onset": streak == sustain, "run_id": F.col("row_no") - streak})
-        .drop("streak")
+    return with_streaks(flagged, "server", {"streak": F.col("is_anomaly")}, timeline).selectExpr(
+        *flagged.columns,
+        f"streak >= {sustain} AS is_sustained",
+        f"streak = {sustain} AS is_onset",
+        f"streak = 0 AND streak_before >= {sustain} AS is_recovery",
+        "row_no - streak AS run_id",
     )
 
 
@@ -68,7 +70,7 @@ def flag_sustained_regular(
     flagged: DataFrame, sustain: int = SUSTAIN, timeline: Timeline = QUARTER_HOURS, n_rows: int | None = None
 ) -> DataFrame:
     """Add ``is_sustained`` to series that have a row for every bucket of each instance, in a single shuffle."""
-    return with_trailing(flagged, sustain - 1, {"is_sustained": _all_anomalous(TRAILING, sustain)}, timeline, n_rows)
+    return over_trailing_rows(flagged, sustain - 1, partial(_flag_frames, sustain=sustain), timeline, n_rows)
 
 
 def flag_log(log: DataFrame, sustain: int = SUSTAIN) -> DataFrame:
@@ -83,8 +85,7 @@ def flag_newest(recent: DataFrame, sustain: int = SUSTAIN) -> DataFrame:
     """
     in_order = "PARTITION BY server ORDER BY t15"
     return (
-        flag_anomaly(recent)
-        .selectExpr("*", f"{_all_anomalous(in_order, sustain)} AS is_sustained")
+        _flag_frames(flag_anomaly(recent), in_order, sustain)
         .selectExpr("*", f"is_sustained AND NOT lag(is_sustained, 1, false) OVER ({in_order}) AS is_onset")
         .where("recency = 1")
         .drop("recency")
@@ -165,9 +166,10 @@ def episodes(flagged: DataFrame) -> DataFrame:
     )
 
 
-def _all_anomalous(window: str, sustain: int) -> str:
+def _flag_frames(flagged: DataFrame, window: str, sustain: int) -> DataFrame:
     _check_sustain(sustain)
-    return Rolling("is_anomaly", window, sustain, complete=True).all_true()
+    n_anomalous = f"count_if(is_anomaly) OVER ({window} ROWS {sustain - 1} PRECEDING)"
+    return flagged.withColumn("is_sustained", F.expr(f"{n_anomalous} = {sustain}"))
 
 
 def _check_sustain(sustain: int) -> None:

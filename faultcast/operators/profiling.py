@@ -43,26 +43,37 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     return parsed.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def distinct_values(rows: DataFrame, column: str) -> DataFrame:
-    """Each value of a column once."""
-    return rows.select(column).distinct()
+def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``value`` of each of the text columns once, under its ``column_name``."""
+    return rows.select(*columns).distinct().unpivot([], list(columns), "column_name", "value").distinct()
 
 
-def describe_values(samples: DataFrame) -> DataFrame:
-    """Counts, mean, sample deviation, extremes and exact quartiles per metric and over all. Reads its input repeatedly."""
+def describe_values(samples: DataFrame, senders: DataFrame) -> DataFrame:
+    """Counts, mean, sample deviation, extremes and exact quartiles per metric and over all.
+
+    ``senders`` are the samples' distinct pairs of metric and instance. Both are read more than once.
+    """
+
+    def also_overall(rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(F.explode(F.array("metric", F.lit(ALL_METRICS))).alias("metric"), column)
+
     statistics = [
         F.count("*").alias("n_samples"),
-        F.count_distinct("instance").alias("n_instances"),
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("std_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     ]
-    moments = samples.groupBy("metric").agg(*statistics).unionByName(samples.agg(F.lit(ALL_METRICS).alias("metric"), *statistics))
-    twice = samples.select(F.explode(F.array("metric", F.lit(ALL_METRICS))).alias("metric"), "value")
-    quartiles = exact_quantiles(twice, "value", list(QUARTILES.values()), ["metric"])
-    return moments.join(quartiles, "metric", "left").select(
-        "metric", "n_samples", "n_instances", "mean_value", "std_value", "min_value", *_quartile_columns(), "max_value"
+    overall = samples.agg(F.lit(ALL_METRICS).alias("metric"), *statistics)
+    instances = also_overall(senders, "instance").groupBy("metric").agg(F.count_distinct("instance").alias("n_instances"))
+    quartiles = exact_quantiles(also_overall(samples, "value"), "value", list(QUARTILES.values()), ["metric"])
+    return (
+        samples.groupBy("metric")
+        .agg(*statistics)
+        .unionByName(overall)
+        .join(instances.join(quartiles, "metric"), "metric", "left")
+        .fillna({"n_instances": 0})
+        .select("metric", "n_samples", "n_instances", "mean_value", "std_value", "min_value", *_quartile_columns(), "max_value")
     )
 
 

@@ -15,24 +15,22 @@ from pyspark.sql import functions as F
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
 from faultcast.workspace import lookup_table, measure, spread
 
-# The window of the expressions given to with_trailing.
-TRAILING = "PARTITION BY instance, _block ORDER BY t15"
 
-WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
-
-
-def with_trailing(
-    rows: DataFrame, depth: int, columns: Mapping[str, str], timeline: Timeline = QUARTER_HOURS, n_rows: int | None = None
+def over_trailing_rows(
+    rows: DataFrame,
+    depth: int,
+    compute: Callable[[DataFrame, str], DataFrame],
+    timeline: Timeline = QUARTER_HOURS,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Add SQL expressions over :data:`TRAILING` to series with a row per bucket. They may look ``depth`` rows back."""
+    """Apply ``compute(rows, window)`` to series with a row per bucket, where it may look ``depth`` rows back.
+
+    ``window`` is the ``PARTITION BY ... ORDER BY ...`` clause to use. All columns must be kept.
+    """
     own_block = timeline.block("t15")
     copied = rows.withColumn("_block", F.explode(F.sequence(own_block, timeline.block(timeline.shift("t15", depth)))))
-    return (
-        spread(copied, n_rows, "instance", "_block")
-        .selectExpr("*", *(f"{expression} AS {name}" for name, expression in columns.items()))
-        .where(F.col("_block") == own_block)
-        .drop("_block")
-    )
+    computed = compute(spread(copied, n_rows, "instance", "_block"), "PARTITION BY instance, _block ORDER BY t15")
+    return computed.where(F.col("_block") == own_block).drop("_block")
 
 
 def with_running_totals(
@@ -43,15 +41,11 @@ def with_running_totals(
     timeline: Timeline = QUARTER_HOURS,
 ) -> DataFrame:
     """Add, under each name in ``steps``, the sum of that integer over the key's rows up to this one."""
-    local, block_ends = _within_blocks(
-        rows,
-        key,
-        tie_break,
-        lambda so_far: {name: _or_zero(F.sum(step).over(so_far)) for name, step in steps.items()},
-        timeline,
-    )
+    in_block = Window.partitionBy(key, "_block").orderBy("t15", *tie_break)
+    totals = {name: _or_zero(F.sum(step).over(_so_far(in_block))) for name, step in steps.items()}
+    local, block_ends = _within_blocks(rows, in_block, totals, timeline)
     if block_ends is not None:
-        earlier = _earlier_blocks(key)
+        earlier = _before(Window.partitionBy(key).orderBy("_block"))
         offsets = block_ends.select(key, "_block", *(F.sum(name).over(earlier).alias(f"_{name}") for name in steps))
         local = local.join(lookup_table(offsets), [key, "_block"]).withColumns(
             {name: F.col(name) + _or_zero(f"_{name}") for name in steps}
@@ -59,30 +53,46 @@ def with_running_totals(
     return local.select(*(name for name in rows.columns if name not in steps), *steps)
 
 
+def with_later_minimum(
+    rows: DataFrame, key: str, value: str, name: str, timeline: Timeline = QUARTER_HOURS
+) -> DataFrame:
+    """Add ``name``: the least ``value`` in this row and in the key's rows with a later ``t15``."""
+    in_block = Window.partitionBy(key, "_block").orderBy(F.desc("t15"))
+    local, block_ends = _within_blocks(rows, in_block, {name: F.min(value).over(_so_far(in_block))}, timeline)
+    if block_ends is not None:
+        later = _before(Window.partitionBy(key).orderBy(F.desc("_block")))
+        carried = block_ends.select(key, "_block", F.min(name).over(later).alias("_carried"))
+        local = local.join(lookup_table(carried), [key, "_block"]).withColumn(name, F.least(name, "_carried"))
+    return local.select(*rows.columns, name)
+
+
 def with_streaks(
     rows: DataFrame, key: str, flags: Mapping[str, Column], timeline: Timeline = QUARTER_HOURS
 ) -> DataFrame:
-    """Add ``row_no`` (from 1, by ``t15``) and, per flag, how many rows in a row up to this one have it set.
+    """Add, per flag, how many rows in a row up to this one have it set, and as ``<name>_before`` the previous row's.
 
-    Time gaps do not break a streak. ``row_no`` minus the streak is the same throughout one streak.
+    Time gaps do not break a streak. Also adds ``row_no``, from 1 by ``t15``; less the streak, it is the
+    same throughout one streak.
     """
-    row_no = F.col("row_no")
-
-    def last_breaks(so_far: WindowSpec) -> dict[str, Column]:
-        position = F.count("*").over(so_far)
-        return {"row_no": position, **{name: F.max(F.when(~flag, position)).over(so_far) for name, flag in flags.items()}}
-
-    local, block_ends = _within_blocks(rows, key, (), last_breaks, timeline)
+    in_block = Window.partitionBy(key, "_block").orderBy("t15")
+    position, row_no = F.row_number().over(in_block), F.col("row_no")
+    last_breaks = {name: F.max(F.when(~flag, position)).over(_before(in_block)) for name, flag in flags.items()}
+    local, block_ends = _within_blocks(rows, in_block, {"row_no": position, **last_breaks}, timeline)
     if block_ends is not None:
-        earlier = _earlier_blocks(key)
-        offset = F.col("_offset")
+        earlier, offset = _before(Window.partitionBy(key).orderBy("_block")), F.col("_offset")
+        final_breaks = {name: offset + F.when(flag, F.col(name)).otherwise(row_no) for name, flag in flags.items()}
         carried = block_ends.withColumn("_offset", _or_zero(F.sum(row_no).over(earlier))).select(
-            key, "_block", offset, *(F.max(offset + F.col(name)).over(earlier).alias(f"_{name}") for name in flags)
+            key, "_block", offset, *(F.max(final_breaks[name]).over(earlier).alias(f"_{name}") for name in flags)
         )
         local = local.join(lookup_table(carried), [key, "_block"]).withColumns(
             {"row_no": offset + row_no, **{name: F.coalesce(offset + F.col(name), f"_{name}") for name in flags}}
         )
-    return local.select(*rows.columns, row_no, *((row_no - _or_zero(name)).alias(name) for name in flags))
+    return local.select(
+        *rows.columns,
+        row_no,
+        *(F.when(flag, row_no - _or_zero(name)).otherwise(0).alias(name) for name, flag in flags.items()),
+        *((row_no - 1 - _or_zero(name)).alias(f"{name}_before") for name in flags),
+    )
 
 
 def newest_rows(rows: DataFrame, key: str, n: int = 1) -> DataFrame:
@@ -95,23 +105,25 @@ def newest_rows(rows: DataFrame, key: str, n: int = 1) -> DataFrame:
 
 
 def _within_blocks(
-    rows: DataFrame, key: str, tie_break: Sequence[str], columns: WindowColumns, timeline: Timeline
+    rows: DataFrame, in_block: WindowSpec, columns: Mapping[str, Column], timeline: Timeline
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows with running ``columns`` per block, and each block's last row if there are several blocks."""
-    in_block = Window.partitionBy(key, "_block").orderBy("t15", *tie_break)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """The rows with ``columns`` over ``in_block``, and each block's last row in that order if there are several blocks."""
     local, blocks = measure(
         rows.withColumn("_block", timeline.block("t15")).withColumns(
-            {**columns(so_far), "_ends_block": F.isnull(F.lead("t15").over(in_block))}
+            {**columns, "_ends_block": F.isnull(F.lead("t15").over(in_block))}
         ),
-        first=F.min("_block"),
-        last=F.max("_block"),
+        first="min(_block)",
+        last="max(_block)",
     )
     return local, (local.where("_ends_block") if blocks["first"] != blocks["last"] else None)
 
 
-def _earlier_blocks(key: str) -> WindowSpec:
-    return Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+def _so_far(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _before(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _or_zero(number: Column | str) -> Column:

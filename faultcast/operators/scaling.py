@@ -6,13 +6,13 @@ feature that was constant in training to 0, which would hide exactly the change
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.functions.literals import number_literal
+from faultcast.functions.literals import number_array
 
 # A feature is constant if its deviation is below this share of its mean, or of 1 if that is larger.
 _CONSTANT_SHARE = 1e-9
@@ -28,13 +28,12 @@ class Scaler:
 
     def scale(self) -> Column:
         """The array ``features``, standardised with these statistics."""
-        return standardize(map(number_literal, self.centers), map(number_literal, self.spreads))
+        return standardize(number_array(self.centers), number_array(self.spreads))
 
 
-def standardize(centers: Iterable[str], spreads: Iterable[str]) -> Column:
-    """``(x - center) / spread`` for every element of ``features``, a null ``x`` taken as 0. The arguments are SQL text."""
-    scaled = (f"(coalesce(features[{i}], 0D) - {center}) / {spread}" for i, (center, spread) in enumerate(zip(centers, spreads)))
-    return F.expr(f"CAST(array({', '.join(scaled)}) AS ARRAY<DOUBLE>)")
+def standardize(centers: Column, spreads: Column) -> Column:
+    """``(x - center) / spread`` for every element of the array ``features``, with a null ``x`` taken as 0."""
+    return F.transform("features", lambda x, i: (F.coalesce(x, F.lit(0.0)) - centers[i]) / spreads[i])
 
 
 def feature_statistics(vectors: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

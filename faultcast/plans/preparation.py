@@ -61,8 +61,8 @@ def run_cleaning(spark: SparkSession, samples: SampleSource, output: str) -> Cle
 
 
 def run_exploration(spark: SparkSession, samples: SampleSource, output: str) -> DataFrame:
-    """Replace the lists ``metrics`` and ``instances`` and the table ``summary`` below ``output``; return the last."""
+    """Replace ``names``, the distinct metrics and instances, and ``summary`` below ``output``; return the summary."""
     readings = materialize(clean(read_samples(spark, samples)).drop("timestamp_utc"))
-    replace_table(distinct_values(readings, "metric"), f"{output}/metrics")
-    replace_table(distinct_values(readings, "instance"), f"{output}/instances")
-    return replace_table(describe_values(readings), f"{output}/summary")
+    senders = materialize(readings.select("metric", "instance").distinct())
+    replace_table(distinct_values(senders, senders.columns), f"{output}/names")
+    return replace_table(describe_values(readings, senders), f"{output}/summary")

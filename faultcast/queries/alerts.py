@@ -10,7 +10,7 @@ from faultcast.operators.running import newest_rows
 from faultcast.plans.alerting import run_alerting, run_backfill
 from faultcast.plans.ingestion import run_score_history
 from faultcast.settings import SUSTAIN
-from faultcast.sources.alert_state import CounterStore
+from faultcast.sources.alert_state import CounterStore, published_files
 from faultcast.sources.results import write_results
 from faultcast.sources.tables import read_table
 from faultcast.workspace import new_folder
@@ -21,6 +21,12 @@ def flag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.score_table(_flagged(spark, data_dir))
 
 
+def anomalous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time, instance and score of every current logged score that reaches its threshold."""
+    current = flags.current_scores(_log(spark, data_dir)).withColumnRenamed("server", "instance")
+    return flags.anomalous_rows(flags.flag_anomaly(current))
+
+
 def sustained_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets in which a server has been anomalous for eight rows in a row."""
     events = flags.sustained_events(flag_scores(spark, data_dir))
@@ -37,6 +43,11 @@ def latest_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.latest_events(_flagged(spark, data_dir))
 
 
+def latest_event_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an alert begins in each server's newest bucket."""
+    return _newest(spark, data_dir).select("server", "t15", F.col("is_onset").cast("int").alias("event_start"))
+
+
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken run of sustained buckets, with its start, end and peak."""
     return flags.episodes(_flagged(spark, data_dir))
@@ -59,15 +70,13 @@ def top_alerting_servers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current score per server and bucket, after the log was merged into a new table day by day."""
-    history = run_score_history(_log(spark, data_dir), new_folder(spark, "score-history"))
-    return history.select("server", "t15", "anomaly_score", "threshold", "dominant_metric", "scored_at", "first_scored_at")
+    return run_score_history(_log(spark, data_dir), new_folder(spark, "score-history"))
 
 
 def merge_event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters as saved after adding the alerts that begin in each server's newest bucket."""
     store = _copy_counters(spark, data_dir, new_folder(spark, "counters"))
-    starts = _newest(spark, data_dir).select("server", "t15", F.col("is_onset").cast("int").alias("event_start"))
-    return store.save(alerts.merge_event_counters(store.load(), starts))
+    return store.save(alerts.merge_event_counters(store.load(), latest_event_start(spark, data_dir)))
 
 
 def backfill_event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +88,7 @@ def backfill_event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert job on the log's result sets and the stored counters: each server's published state."""
-    folder = new_folder(spark, "alerting")
-    write_results(flag_scores(spark, data_dir), f"{folder}/results")
-    _copy_counters(spark, data_dir, f"{folder}/counters")
-    return run_alerting(spark, f"{folder}/results", f"{folder}/counters", f"{folder}/published")
+    return _export(spark, data_dir, new_folder(spark, "alerting"))
 
 
 def export_alerts_without_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +103,19 @@ def alert_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_samples(export_alerts(spark, data_dir))
 
 
+def prometheus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the text that the alert job publishes, as a reader finds it."""
+    folder = new_folder(spark, "alerting")
+    _export(spark, data_dir, folder)
+    return spark.read.text(published_files(spark, f"{folder}/published"), lineSep="\n").toDF("line")
+
+
+def _export(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    write_results(flag_scores(spark, data_dir), f"{folder}/results")
+    _copy_counters(spark, data_dir, f"{folder}/counters")
+    return run_alerting(spark, f"{folder}/results", f"{folder}/counters", f"{folder}/published")
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_log")
 

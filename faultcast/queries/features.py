@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultcast.functions.literals import text_array
 from faultcast.functions.timeline import QUARTER_HOURS
 from faultcast.operators import baseline, features, imputation
 from faultcast.operators.attribution import name_at
@@ -15,7 +16,7 @@ from faultcast.operators.cleaning import clean
 from faultcast.operators.grid import fill_time_grid
 from faultcast.operators.running import newest_rows
 from faultcast.operators.scaling import feature_statistics
-from faultcast.operators.series import KEYS
+from faultcast.operators.series import KEYS, preview
 from faultcast.plans.preparation import log_preview, prepare, run_preparation
 from faultcast.plans.scoring import features_for
 from faultcast.plans.training import training_set
@@ -31,6 +32,12 @@ def preprocess_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return processed.select(*KEYS, "ip", F.explode("metrics").alias("metric", "value")).select(*KEYS, "metric", "ip", "value")
 
 
+def preview_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five prepared buckets, by instance and time, with every metric's value."""
+    series = prepare(_raw(spark, data_dir))
+    return series.with_rows(preview(series.rows)).long()
+
+
 def preprocess_median_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular series in which every gap, marked ``is_filled``, takes its metric's median over the fleet."""
     series = fill_time_grid(load_wide(_raw(spark, data_dir)))
@@ -80,18 +87,12 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's input, one row per bucket and feature, before and after scaling."""
     scaler = read_scaler(spark, data_dir)
     vectors = features_for(_raw(spark, data_dir), scaler, VALIDATED.window).vectors(scaler.names)
-    raw_value = F.coalesce("x", F.lit(0.0))
+    stored = lookup_table(read_table(spark, data_dir, "model_features").select("feature_name", "feature_no"))
+    entries = F.arrays_zip(text_array(scaler.names), "features", scaler.scale())
     return (
-        vectors.select(*KEYS, F.posexplode("features").alias("place", "x"))
-        .withColumn("feature_name", name_at(scaler.names, "place"))
-        .join(lookup_table(read_table(spark, data_dir, "model_features")), "feature_name")
-        .select(
-            *KEYS,
-            "feature_name",
-            "feature_no",
-            raw_value.alias("raw_value"),
-            ((raw_value - F.col("center")) / F.col("spread")).alias("scaled_value"),
-        )
+        vectors.select(*KEYS, F.inline(entries).alias("feature_name", "x", "scaled_value"))
+        .join(stored, "feature_name")
+        .select(*KEYS, "feature_name", "feature_no", F.coalesce("x", F.lit(0.0)).alias("raw_value"), "scaled_value")
     )
 
 

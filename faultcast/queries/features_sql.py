@@ -41,6 +41,10 @@ _IS_HEALTHY = f"{host('instance')} IN (SELECT ip FROM baseline_hosts)"
 
 PREPROCESS_SERIES = f"WITH {HISTORY}, {IMPUTED} SELECT instance, t15, metric, {host('instance')} AS ip, value FROM imputed"
 
+PREVIEW_SERIES = f"""
+WITH {HISTORY}, {IMPUTED}
+SELECT instance, t15, metric, value FROM imputed QUALIFY dense_rank() OVER (ORDER BY instance, t15) <= 5"""
+
 PREPROCESS_MEDIAN_ONLY = f"""
 WITH {HISTORY}, {GRID}
 SELECT instance, t15, metric, coalesce(observed, fleet_median) AS value, observed IS NULL AS is_filled

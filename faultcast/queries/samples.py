@@ -44,6 +44,11 @@ def explore_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.run_exploration(spark, _raw(spark, data_dir), new_folder(spark, "exploration"))
 
 
+def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metric and every instance that has a valid sample."""
+    return profiling.distinct_values(_history(spark, data_dir), ["metric", "instance"])
+
+
 def approx_metric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's daily quartiles, estimated in one pass."""
     return profiling.daily_quartiles(_history(spark, data_dir))

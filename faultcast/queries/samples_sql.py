@@ -129,6 +129,10 @@ SELECT coalesce(samples.metric, '') AS metric, count(*) AS n_samples, count(DIST
     quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75, max(value) AS max_value
 FROM samples GROUP BY ROLLUP (samples.metric)"""
 
+DISTINCT_VALUES = f"""
+WITH {HISTORY}
+SELECT 'metric' AS column_name, metric AS value FROM samples UNION SELECT 'instance', instance FROM samples"""
+
 SERIES_COVERAGE = f"""
 WITH {HISTORY}
 SELECT instance, min(t15) AS first_t15, max(t15) AS last_t15, date_diff('minute', first_t15, last_t15) // 15 + 1 AS n_buckets,

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultcast.operators.attribution import batch_means, with_dominant_feature
+from faultcast.functions.literals import number_array
+from faultcast.operators.attribution import batch_means, name_at, with_dominant_feature
 from faultcast.operators.exports import current_deliveries, delivered_samples
+from faultcast.operators.features import zero_filled
+from faultcast.operators.scaling import feature_statistics
 from faultcast.operators.series import KEYS
 from faultcast.plans import evaluation
 from faultcast.plans.scoring import INSTANT, features_for, run_scoring
@@ -39,6 +42,18 @@ def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.with_scores(vectors).select(*KEYS, "mean_path", "anomaly_score")
 
 
+def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model feature's mean over the batch, nulls taken as 0, beside its training mean."""
+    scaler = read_scaler(spark, data_dir)
+    vectors = features_for(_raw(spark, data_dir), scaler, VALIDATED.window).vectors(scaler.names)
+    return feature_statistics(zero_filled(vectors)).select(
+        name_at(scaler.names, "feature_no").alias("feature_name"),
+        "n_rows",
+        F.col("center").alias("batch_mean"),
+        F.get(number_array(scaler.centers), "feature_no").alias("training_mean"),
+    )
+
+
 def dominant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every server and bucket, the model feature farthest from its mean over the batch, and its resource."""
     scaler = read_scaler(spark, data_dir)

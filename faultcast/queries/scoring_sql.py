@@ -73,6 +73,10 @@ SCORE_EXPORT_FILES = f"WITH {_detected(EXPORTS + ', samples AS (SELECT * FROM ex
 
 FOREST_SCORES = f"WITH {_MODEL_INPUT}, {SCORES} SELECT instance, t15, mean_path, anomaly_score FROM scores"
 
+FEATURE_MEANS = f"""
+WITH {_MODEL_INPUT}
+SELECT feature_name, count(*) AS n_rows, avg(raw_value) AS batch_mean, center AS training_mean FROM aligned GROUP BY ALL"""
+
 DOMINANT_FEATURES = f"""
 WITH {_MODEL_INPUT}, {_dominant("batch_mean")}
 SELECT instance, t15, dominant_metric, abs(deviation) AS distance, {resource("dominant_metric")} AS resource FROM dominant"""

@@ -17,6 +17,8 @@ from faultcast.workspace import concurrently
 _DIALECT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC", "lineSep": "\n"}
 # Names may hold line breaks, so a reader cannot split a file. Files are kept short instead.
 _ROWS_PER_FILE = 500_000
+# Reading nulls as a code point that no text uses keeps an empty name, written in quotes, from becoming null.
+_NOT_TEXT = "\uffff"
 
 
 class Results(NamedTuple):
@@ -41,7 +43,7 @@ def read_results(spark: SparkSession, folder: str) -> Results:
     def read(name: str, columns: Iterable[str], required: bool) -> DataFrame:
         schema = ", ".join(f"{column} {SCORE_COLUMNS[column]}" for column in columns)
         if Location(spark, f"{folder}/{name}/_SUCCESS").exists():
-            reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+            reader = spark.read.options(**_DIALECT, nullValue=_NOT_TEXT, multiLine=True, mode="FAILFAST")
             return reader.schema(schema).csv(f"{folder}/{name}")
         if required:
             raise MissingInputError(f"{folder}/{name} is missing or incomplete. Run scoring first.")

@@ -26,6 +26,10 @@ from faultcast.workspace import measure
 
 _COMMITS, _DATA, _STREAM = "commits", "data", "stream"
 _WHOLE = "all"
+# Each day gets a folder, but days share one where an update spans years, as after a clock reset.
+_MOST_FOLDERS = 128
+# More than twice as many as the days that a timestamp can name, so version * _DAY_KEYS + day is unique.
+_DAY_KEYS = 10**9
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,10 @@ class Table:
     schema: str
     by_day: str | None = None
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """This table's columns of ``rows``, with its types."""
+        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in StructType.fromDDL(self.schema)))
+
 
 class Store:
     """The newest committed state of a folder, plus the changes made through this object since.
@@ -76,29 +84,47 @@ class Store:
         self._tables[name] = {_WHOLE: self._unused(name)}
         return self.path_of(name)
 
-    def days(self, table: Table) -> set[int]:
-        """The days for which a table has rows."""
-        return {int(day) for day in self._tables.get(table.name, {})}
+    def days(self, table: Table, since: int | None = None) -> set[int]:
+        """The days that a table has been given, or those of them from ``since`` on."""
+        return {day for day in map(int, self._tables.get(table.name, {})) if since is None or day >= since}
 
     def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
         """A table, or only some of its days. Later updates do not affect the result."""
-        parts = self._tables.get(table.name, {})
-        paths = [f"{self.folder}/{path}" for part, path in parts.items() if days is None or int(part) in days]
-        return self.spark.read.schema(table.schema).parquet(*paths) if paths else empty_table(self.spark, table.schema)
-
-    def write(self, table: Table, rows: DataFrame, days: Collection[int] = ()) -> None:
-        """Replace a table. If it is kept by day, replace the days that ``rows`` has and empty the other ``days``."""
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)))
+        parts = {part: path for part, path in self._tables.get(table.name, {}).items() if days is None or int(part) in days}
+        if not parts:
+            return empty_table(self.spark, table.schema)
+        paths = [f"{self.folder}/{path}" for path in sorted(set(parts.values()))]
         if table.by_day is None:
-            rows.write.parquet(self.new_path(table.name))
-            return
-        relative = self._unused(table.name)
-        # Rebalancing gives each day few files, and still splits a day that is too large for one task.
-        by_day = rows.withColumn("day", day_number(table.by_day)).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(f"{self.folder}/{relative}")
-        written = [name for name in Location(self.spark, f"{self.folder}/{relative}").sizes() if name.startswith("day=")]
-        kept = {day: path for day, path in self._tables.get(table.name, {}).items() if int(day) not in days}
-        self._tables[table.name] = {**kept, **{name.removeprefix("day="): f"{relative}/{name}" for name in written}}
+            return self.spark.read.schema(table.schema).parquet(*paths)
+        # A folder may also hold days that were rewritten since, or were not asked for.
+        current = ", ".join(str(_version_of(path) * _DAY_KEYS + int(day)) for day, path in parts.items())
+        return self.spark.read.schema(f"{table.schema}, _key bigint").parquet(*paths).where(f"_key IN ({current})").drop("_key")
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Replace a table that is stored whole."""
+        table.conform(rows).write.parquet(self.new_path(table.name))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table that is not kept by day."""
+        parts, relative = self._tables.setdefault(table.name, {}), self._unused(table.name)
+        table.conform(rows).write.parquet(f"{self.folder}/{relative}")
+        parts[str(len(parts))] = relative
+
+    def write_days(self, table: Table, rows: DataFrame, days: Collection[int]) -> None:
+        """Replace some days of a table with ``rows``, which must all lie within them."""
+        width = 1
+        while len({day // width for day in days}) > _MOST_FOLDERS:
+            width *= 2
+        relative, day = self._unused(table.name), day_number(table.by_day)
+        keyed = table.conform(rows).withColumns({"day": F.floor(day / width) * width, "_key": day + (self.version + 1) * _DAY_KEYS})
+        # Rebalancing gives each folder few files, and still splits a day that is too large for one task.
+        keyed.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.folder}/{relative}")
+        parts = self._tables.setdefault(table.name, {})
+        written = Location(self.spark, f"{self.folder}/{relative}").sizes()
+        for number in days:
+            parts.pop(str(number), None)
+            if (name := f"day={number // width * width}") in written:
+                parts[str(number)] = f"{relative}/{name}"
 
     def merge(self, table: Table, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Upsert into a table kept by day, reading and rewriting only the days that ``updates`` touches.
@@ -109,7 +135,7 @@ class Store:
         updates, touched = measure(updates, days=F.collect_set(day_number(table.by_day)))
         days = set(touched["days"])
         if days:
-            self.write(table, combine(self.read(table, days).unionByName(updates, allowMissingColumns=True)), days)
+            self.write_days(table, combine(self.read(table, days).unionByName(updates, allowMissingColumns=True)), days)
         return updates
 
     def commit(self, **notes: Any) -> None:
@@ -128,3 +154,7 @@ class Store:
 
     def _unused(self, name: str) -> str:
         return f"{_DATA}/{name}-{self.version + 1}-{uuid.uuid4().hex[:12]}"
+
+
+def _version_of(path: str) -> int:
+    return int(path.split("/")[1].split("-")[-2])

@@ -1,59 +1,53 @@
-"""Count and announce alerts as scores arrive, with three numbers of Spark-managed state per server.
+"""Count and announce alerts as scores arrive.
 
 What has been counted or announced cannot be taken back, so a row is accepted only if its bucket is
 later than all that arrived before it. Batches must arrive by ``scored_at``; within one, order is free.
+
+A server's state is its last few accepted rows. They are kept in a table and put in front of each
+batch, rather than in a stateful function, which would give a busy server's whole batch to one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from faultcast.functions.parsing import nan_to_null
-from faultcast.operators.flags import flag_anomaly
+from faultcast.operators.flags import flag_anomaly, flag_sustained
+from faultcast.operators.running import newest_rows, with_later_minimum
 from faultcast.settings import SUSTAIN
-from faultcast.sources.files import Location
 from faultcast.sources.store import Store, Table
-from faultcast.sources.tables import empty_table
-from faultcast.streaming.runner import start_updates, triggered
-
-# Times cross into Python as microseconds, which no time zone can shift.
-_ROW = np.dtype([("t15", "i8"), ("scored_at", "i8"), ("anomaly_score", "f8"), ("is_anomaly", "?")])
-_STATE = "last_t15 long, streak long, total long"
-_PROGRESS = (
-    "server string, t15 long, scored_at long, anomaly_score double, "
-    "is_sustained boolean, has_turned boolean, is_newest boolean, event_start_total long"
+from faultcast.streaming.runner import start_updates
+
+_ACCEPTED = Table("recently_accepted", "server string, t15 timestamp, is_anomaly boolean")
+_COUNTERS = Table(
+    "event_counters",
+    "server string, last_t15 timestamp, is_sustained boolean, event_start int, event_start_total bigint",
 )
-_COUNTERS = Table("event_counters", "server string, last_t15 timestamp, is_sustained boolean, event_start int, event_start_total bigint")
-_NOTICES = "server string, t15 timestamp, transition string, anomaly_score double, scored_at timestamp"
+_NOTICES = Table("notices", "server string, t15 timestamp, transition string, anomaly_score double, scored_at timestamp")
 
 
 def start_event_counter(log: DataFrame, folder: str, sustain: int = SUSTAIN, every: str | None = None) -> StreamingQuery:
     """Maintain each server's newest accepted bucket, its flags, and the number of alerts begun so far."""
-    newest = (
-        _track_alerts(log, sustain)
-        .where("is_newest")
-        .select(
-            "server",
-            F.col("t15").alias("last_t15"),
-            "is_sustained",
-            (F.col("is_sustained") & F.col("has_turned")).cast("int").alias("event_start"),
-            "event_start_total",
-        )
-    )
 
     def update(store: Store, batch: DataFrame) -> None:
-        latest = F.max_by(F.struct(*batch.columns), "last_t15").alias("latest")
-        store.write(_COUNTERS, store.read(_COUNTERS).unionByName(batch).groupBy("server").agg(latest).select("latest.*"))
+        steps = _accept(store, batch, sustain).selectExpr(
+            "server", "t15 AS last_t15", "is_sustained", "INT(is_onset) AS event_start", "INT(is_onset) AS event_start_total"
+        )
+        counters = (
+            store.read(_COUNTERS)
+            .unionByName(steps)
+            .groupBy("server")
+            .agg(
+                F.max("last_t15").alias("last_t15"),
+                *(F.max_by(name, "last_t15").alias(name) for name in ("is_sustained", "event_start")),
+                F.sum("event_start_total").alias("event_start_total"),
+            )
+        )
+        store.write(_COUNTERS, counters)
 
-    return start_updates(newest, folder, update, every)
+    return start_updates(log, folder, update, every)
 
 
 def read_event_counter(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,70 +57,33 @@ def read_event_counter(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_transitions(log: DataFrame, folder: str, sustain: int = SUSTAIN, every: str | None = None) -> StreamingQuery:
     """Append one notice when a server's alert starts ``firing`` and one when it is ``resolved``."""
-    notices = (
-        _track_alerts(log, sustain)
-        .where("has_turned")
-        .select(
-            "server",
-            "t15",
-            F.when(F.col("is_sustained"), "firing").otherwise("resolved").alias("transition"),
-            nan_to_null(F.col("anomaly_score")).alias("anomaly_score"),
-            "scored_at",
-        )
-    )
-    writer = notices.writeStream.format("parquet").option("checkpointLocation", f"{folder}/stream")
-    return triggered(writer, every).start(f"{folder}/notices")
+
+    def update(store: Store, batch: DataFrame) -> None:
+        turns = _accept(store, batch, sustain).where("is_onset OR is_recovery")
+        transition = F.when(F.col("is_onset"), "firing").otherwise("resolved")
+        store.append(_NOTICES, turns.withColumns({"transition": transition, "anomaly_score": nan_to_null(F.col("anomaly_score"))}))
+
+    return start_updates(log, folder, update, every)
 
 
 def read_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """All notices so far."""
-    if not Location(spark, f"{folder}/notices").exists():
-        return empty_table(spark, _NOTICES)
-    return spark.read.schema(_NOTICES).parquet(f"{folder}/notices")
-
-
-def _track_alerts(log: DataFrame, sustain: int) -> DataFrame:
-    """The accepted rows at which a server's sustained flag turns, and its newest one in each batch."""
-    rows = flag_anomaly(log).withColumns({name: F.unix_micros(name) for name in ("t15", "scored_at")}).select("server", *_ROW.names)
-    return (
-        rows.mapInPandas(_thin_out, rows.schema)
-        .groupBy("server")
-        .applyInPandasWithState(partial(_advance, sustain=sustain), _PROGRESS, _STATE, "append", GroupStateTimeout.NoTimeout)
-        .withColumns({name: F.timestamp_micros(name) for name in ("t15", "scored_at")})
+    return Store(spark, folder).read(_NOTICES)
+
+
+def _accept(store: Store, batch: DataFrame, sustain: int) -> DataFrame:
+    """The batch's accepted rows with their flags. The newest accepted rows are stored for the next batch."""
+    # Rows from earlier batches have no scored_at and rank before every new one.
+    arrival = F.coalesce(F.unix_micros("scored_at"), F.lit(-(2**63)))
+    first_arrivals = (
+        flag_anomaly(batch)
+        .select("server", "t15", "is_anomaly", "anomaly_score", "scored_at")
+        .unionByName(store.read(_ACCEPTED), allowMissingColumns=True)
+        .withColumn("arrival", arrival)
+        .withColumn("copy_no", F.row_number().over(Window.partitionBy("server", "t15").orderBy("arrival")))
+        .where("copy_no = 1")
     )
-
-
-def _thin_out(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Before the shuffle, drop rows that their own chunk shows to be repeated or overtaken."""
-    for chunk in chunks:
-        arrivals = chunk.sort_values(["scored_at", "t15"])
-        yield arrivals[arrivals["t15"] == arrivals.groupby("server")["t15"].cummax()].drop_duplicates(["server", "t15"])
-
-
-def _advance(key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState, sustain: int) -> Iterator[pd.DataFrame]:
-    last_t15, streak, total = state.get if state.exists else (np.iinfo(np.int64).min, 0, 0)
-    # Chunks are folded in one by one, so at most one row per new bucket is ever held.
-    rows = np.empty(0, _ROW)
-    for chunk in chunks:
-        rows = np.concatenate([rows, np.rec.fromarrays([chunk[name].to_numpy() for name in _ROW.names], dtype=_ROW)])
-        rows = rows[np.lexsort((rows["t15"], rows["scored_at"]))]
-        rows = rows[rows["t15"] > np.maximum.accumulate(np.r_[last_t15, rows["t15"]])[:-1]]
-    if not len(rows):
-        return
-
-    position = np.arange(1, len(rows) + 1)
-    streaks = position - np.maximum.accumulate(np.where(rows["is_anomaly"], -streak, position))
-    is_sustained = streaks >= sustain
-    has_turned = is_sustained != np.r_[streak >= sustain, is_sustained[:-1]]
-    totals = total + np.cumsum(streaks == sustain)
-    state.update((int(rows["t15"][-1]), int(streaks[-1]), int(totals[-1])))
-
-    columns = {
-        **{name: rows[name] for name in ("t15", "scored_at", "anomaly_score")},
-        "is_sustained": is_sustained,
-        "has_turned": has_turned,
-        "is_newest": position == len(rows),
-        "event_start_total": totals,
-    }
-    shown = has_turned | columns["is_newest"]
-    yield pd.DataFrame({"server": key[0], **{name: values[shown] for name, values in columns.items()}})
+    accepted = with_later_minimum(first_arrivals, "server", "arrival", "first_since").where("arrival = first_since")
+    flagged = flag_sustained(accepted.drop("arrival", "copy_no", "first_since"), sustain)
+    store.write(_ACCEPTED, newest_rows(flagged, "server", sustain))
+    return flagged.where("scored_at IS NOT NULL")

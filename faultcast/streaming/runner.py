@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from faultcast.sources.store import Store
@@ -24,25 +24,21 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType | str, max
     return reader.parquet(str(folder))
 
 
-def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
-    """Run at an interval such as ``"15 minutes"``, or without one, work off what has arrived and stop."""
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-
 def start_updates(
-    stream: DataFrame, folder: str, update: Callable[[Store, DataFrame], object], every: str | None = None, mode: str = "append"
+    stream: DataFrame, folder: str, update: Callable[[Store, DataFrame], object], every: str | None = None
 ) -> StreamingQuery:
-    """Call ``update`` for every micro-batch, and commit its changes together with the batch's number."""
+    """Call ``update`` for every micro-batch, and commit its changes together with the batch's number.
+
+    ``every`` is an interval such as ``"15 minutes"``. Without one, the stream works off what has arrived and stops.
+    """
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         store = Store(batch.sparkSession, folder)
-        if batch_no <= store.notes.get("batch_no", -1):
-            # Committed just before a stop. It is still consumed, so that stateful operators advance.
-            batch.write.format("noop").mode("append").save()
-            return
-        update(store, batch)
-        store.commit(batch_no=batch_no)
+        # Spark repeats a batch if it stopped between this commit and its own.
+        if batch_no > store.notes.get("batch_no", -1):
+            update(store, batch)
+            store.commit(batch_no=batch_no)
 
     checkpoint = Store(stream.sparkSession, folder).stream_checkpoint
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return triggered(writer, every).start()
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -57,7 +57,7 @@ def _ingest(store: Store, batch: DataFrame) -> None:
     if days:
         arrived = batch.join(changes.where("weight > 0"), "file_id", "left_semi").dropDuplicates(["file_id"])
         staying = store.read(_SAMPLES, days).join(changes, "file_id", "left_anti")
-        store.write(_SAMPLES, staying.unionByName(delivered_samples(arrived, ("file_id", "delivered_at"))), days)
+        store.write_days(_SAMPLES, staying.unionByName(delivered_samples(arrived, ("file_id", "delivered_at"))), days)
 
 
 def _extend_spans(store: Store, samples: DataFrame) -> None:

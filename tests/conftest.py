@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from faultcast.session import build_session
@@ -27,6 +28,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def setting(spark):
+    """Changes a Spark setting for one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def small_fleet() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -42,3 +57,13 @@ def awkward_fleet(tmp_path_factory, small_fleet) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_fleet(folder, Path(small_fleet))
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_fleet(tmp_path_factory, awkward_fleet) -> str:
+    """A model, and no rows in any other table."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_fleet).iterdir():
+        table = pq.read_table(path)
+        pq.write_table(table if path.name.startswith("model_") else table[:0], folder / path.name)
+    return str(folder)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -35,6 +39,31 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows.select(*columns).orderBy(*columns).toArrow().to_pylist()]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+def stop_at_call(owner: type, method: str, number: int = 1, after: bool = False):
+    """A context in which a job stops just before, or just ``after``, that call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*arguments, **keywords):
+        if next(calls) != number:
+            return original(*arguments, **keywords)
+        if after:
+            original(*arguments, **keywords)
+        raise Stopped
+
+    return patch.object(owner, method, stopping)
+
+
 def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
     """Run DuckDB's SQL over the tables of a folder."""
     with duckdb.connect() as connection:
