@@ -21,7 +21,7 @@ from faultcast.sources.samples import read_deliveries, read_samples
 _PATHS = {
     "samples": "a .parquet table, or text files with the header fields timestamp_utc, instance, metric and value",
     "files": "a folder of export files, or a .parquet table of deliveries",
-    "output": "where to write; an earlier output is replaced",
+    "output": "the folder for the command's tables; those of an earlier run are replaced",
     "model": "the folder of the model",
     "results": "the folder of the scores, events and last state",
     "counters": "the folder in which the event counters are kept between runs",
@@ -47,20 +47,26 @@ def explore(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def prepare(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Turn samples into regular, imputed series."""
     rules = MEDIAN_ONLY if arguments.median_only else BY_RESOURCE
-    preparation.run_preparation(spark, _samples(spark, arguments), arguments.output, rules, not arguments.estimate_medians)
+    preparation.run_preparation(
+        spark, _samples(spark, arguments), arguments.output, rules, not arguments.estimate_medians
+    )
 
 
 def train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Learn a detector from healthy hosts and save it."""
     chosen = {field.name: getattr(arguments, field.name) for field in fields(TrainingSettings)}
-    settings = replace(PRESETS[arguments.preset], **{name: value for name, value in chosen.items() if value is not None})
+    settings = replace(
+        PRESETS[arguments.preset], **{name: value for name, value in chosen.items() if value is not None}
+    )
     hosts = spark.read.parquet(arguments.hosts_table) if arguments.hosts_table else arguments.host
     training.run_training(spark, _samples(spark, arguments), hosts, arguments.model, settings)
 
 
 def score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Score samples with a saved detector, and write scores, events and last state."""
-    settings = scoring.ScoringSettings(arguments.window, arguments.sustain, arguments.drop_warmup, arguments.blame_by_training)
+    settings = scoring.ScoringSettings(
+        arguments.window, arguments.sustain, arguments.drop_warmup, arguments.blame_by_training
+    )
     scoring.run_scoring(spark, _samples(spark, arguments), arguments.model, arguments.results, settings)
 
 
@@ -76,7 +82,9 @@ def published(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="faultcast", description="Early warning of server failures from their metrics.")
+    parser = argparse.ArgumentParser(
+        prog="faultcast", description="Early warning of server failures from their metrics."
+    )
     parser.add_argument("--master", help="the Spark master, such as local[8]; by default, what spark-submit names")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -101,7 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
     healthy = options.add_mutually_exclusive_group()
     healthy.add_argument("--host", action="append", help="a healthy host, without port; repeatable; by default all are")
     healthy.add_argument("--hosts-table", help="a Parquet table of healthy hosts, with the column ip")
-    options.add_argument("--preset", choices=PRESETS, default="validated", help="the settings that the options below alter")
+    options.add_argument(
+        "--preset", choices=PRESETS, default="validated", help="the settings that the options below alter"
+    )
     for field in fields(TrainingSettings):
         options.add_argument("--" + field.name.replace("_", "-"), type=float if field.name == "percentile" else int)
 

@@ -51,9 +51,12 @@ class Forest:
 
     def with_scores(self, vectors: DataFrame) -> DataFrame:
         """Add ``mean_path`` and ``anomaly_score`` to rows whose ``features`` are unscaled. Needs no shuffle."""
-        mean_path = F.col("mean_paths")[0]
-        scored = self.with_mean_paths(vectors, [self.n_trees])
-        return scored.withColumns({"mean_path": mean_path, "anomaly_score": self.score_of(mean_path)}).drop("mean_paths")
+        return (
+            self.with_mean_paths(vectors, [self.n_trees])
+            .withColumn("mean_path", F.col("mean_paths")[0])
+            .withColumn("anomaly_score", self.score_of(F.col("mean_path")))
+            .drop("mean_paths")
+        )
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """How one task sends its rows through a forest.
 
 Rows move through a tree together, as bit sets: a split ands the set that reached it with the set of
-rows at or below its cut, 64 rows to a machine word. That is about three times as fast in NumPy as
+rows at or below its cut, 64 rows to a machine word. That is more than twice as fast in NumPy as
 following each row down each tree, and gives the same leaves.
 """
 
@@ -13,8 +13,8 @@ import numpy as np
 
 from faultcast.forest.trees import LEAF, average_path
 
-# Rows per bit set. The tables of prefix sets grow with its square.
-_CHUNK_ROWS = 768
+# Rows per bit set, a multiple of 64. The tables of prefix sets grow with its square.
+_CHUNK_ROWS = 512
 
 
 def plan_walk(nodes: np.ndarray) -> dict:
@@ -34,9 +34,13 @@ def plan_walk(nodes: np.ndarray) -> dict:
     level = nodes[record_at[:, 1]]
     for steps in range(depth + 1):
         leaves, sources = level[level["feature"] == LEAF], np.flatnonzero(level["feature"] != LEAF)
-        paths[leaves["tree"], (leaves["node"] << (depth - steps)) - (1 << depth)] = steps + average_path(leaves["n_rows"])
+        turns = (leaves["node"] << (depth - steps)) - (1 << depth)
+        paths[leaves["tree"], turns] = steps + average_path(leaves["n_rows"])
         splits.append(level[sources])
         tree, node = splits[-1]["tree"], splits[-1]["node"]
+        if steps:
+            # Here siblings are neighbours, whereas a level puts out all left sets and then all right ones.
+            sources = sources // 2 + sources % 2 * (len(level) // 2)
         levels.append((sources, *np.unique(tree, return_index=True)))
         level = nodes[record_at[tree[:, None], 2 * node[:, None] + (0, 1)].ravel()]
 
@@ -49,7 +53,9 @@ def plan_walk(nodes: np.ndarray) -> dict:
 
 def mean_paths(rows: np.ndarray, plan: dict, sizes: Sequence[int]) -> np.ndarray:
     """Per row, the mean path length over the first ``size`` trees, for each of the ascending ``sizes``."""
-    turns = np.hstack([_turns(rows[start : start + _CHUNK_ROWS], plan) for start in range(0, len(rows), _CHUNK_ROWS)])
+    sets = np.empty((2 * plan["n_splits"], _CHUNK_ROWS // 64), np.uint64)
+    chunks = (rows[start : start + _CHUNK_ROWS] for start in range(0, len(rows), _CHUNK_ROWS))
+    turns = np.hstack([_turns(chunk, plan, sets) for chunk in chunks])
     total, means = np.zeros(len(rows)), []
     for tree in range(sizes[-1]):
         total += plan["paths"][tree].take(turns[tree])
@@ -58,28 +64,32 @@ def mean_paths(rows: np.ndarray, plan: dict, sizes: Sequence[int]) -> np.ndarray
     return np.stack(means, axis=1)
 
 
-def _turns(rows: np.ndarray, plan: dict) -> np.ndarray:
-    """By tree and row, one bit per depth: 1 where the row went right."""
-    lowest, at_most_cut = _prefix_sets(rows, plan)
+def _turns(rows: np.ndarray, plan: dict, sets: np.ndarray) -> np.ndarray:
+    """By tree and row, one bit per depth: 1 where the row went right. ``sets`` is room for two sets per split."""
+    lowest, at_most_cut = _prefix_sets(rows, plan, sets.shape[1])
     n_trees, n_leaves = plan["paths"].shape
     turns = np.zeros((n_trees, len(rows)), np.min_scalar_type(n_leaves - 1))
-    reached, done = np.full((n_trees, lowest.shape[1]), ~np.uint64(0)), 0
+    reached, done = np.full((n_trees, sets.shape[1]), ~np.uint64(0)), 0
     for sources, trees, first_splits in plan["levels"]:
-        here = reached.take(sources, axis=0)
-        left = here & lowest.take(at_most_cut[done : done + len(sources)], axis=0)
-        right = here ^ left
-        went_right = np.zeros((n_trees, lowest.shape[1]), "<u8")
+        outputs = sets[2 * done : 2 * (done + len(sources))]
+        left, right = np.split(outputs, 2)
+        lowest.take(at_most_cut[done : done + len(sources)], axis=0, out=left, mode="clip")
+        reached.take(sources, axis=0, out=right, mode="clip")
+        left &= right
+        right ^= left
+        went_right = np.zeros((n_trees, sets.shape[1]), "<u8")
         went_right[trees] = np.bitwise_or.reduceat(right, first_splits)
-        turns += turns + np.unpackbits(went_right.view(np.uint8), axis=1, count=len(rows), bitorder="little")
-        reached, done = np.hstack([left, right]).reshape(-1, lowest.shape[1]), done + len(sources)
+        turns += turns
+        turns += np.unpackbits(went_right.view(np.uint8), axis=1, count=len(rows), bitorder="little")
+        reached, done = outputs, done + len(sources)
     return turns
 
 
-def _prefix_sets(rows: np.ndarray, plan: dict) -> tuple[np.ndarray, np.ndarray]:
+def _prefix_sets(rows: np.ndarray, plan: dict, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sets of the 0, 1, 2, ... lowest rows by each feature, and which of them lies at or below each split's cut."""
     columns = rows.T[list(plan["cuts"])]
     order = columns.argsort(axis=1)
-    n_sets, n_words = len(rows) + 1, -(-len(rows) // 64)
+    n_sets = len(rows) + 1
     lowest = np.zeros((len(columns), n_sets, n_words), np.uint64)
     lowest[np.arange(len(columns))[:, None], np.arange(1, n_sets), order // 64] = 1 << (order % 64).astype(np.uint64)
     at_most_cut = np.empty(plan["n_splits"], np.intp)

@@ -56,7 +56,9 @@ def coerce_timestamp(text: Column, pattern: str | None = None) -> Column:
 
     # With the separators in these places, the cast succeeds only if all digits up to the minutes are there.
     is_tidy = (text >= "1") & (F.instr(text, "-") == 5) & (F.instr(text, ":") == 14)
-    is_whole_utc = (_bytes(text, 17, 1) == ":") & _bytes(text, 19, 1).between("0", "9") & _bytes(text, 20, 2).isin("", "Z")
+    is_whole_utc = (
+        (_bytes(text, 17, 1) == ":") & _bytes(text, 19, 1).between("0", "9") & _bytes(text, 20, 2).isin("", "Z")
+    )
     since_epoch = _bytes(text, 1, 19).try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
     return (
         F.when(is_tidy & is_whole_utc, F.timestamp_seconds(since_epoch.cast("long")))

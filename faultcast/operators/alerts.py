@@ -54,11 +54,13 @@ def merge_event_counters(counters: DataFrame, starts: DataFrame) -> DataFrame:
 def backfill_event_counters(counters: DataFrame, flagged: DataFrame) -> DataFrame:
     """Add every onset in ``flagged`` that lies after the server's newest counted bucket; ``n_added`` tells how many."""
     # One row per onset and one for all of a server's other rows, so the join meets almost no data.
-    onsets = flagged.groupBy("server", F.when(F.col("is_onset"), F.col("t15")).alias("onset")).agg(F.max("t15").alias("t15"))
+    onset = F.when(F.col("is_onset"), F.col("t15"))
+    onsets = flagged.groupBy("server", onset.alias("onset")).agg(F.max("t15").alias("t15"))
+    is_new = F.isnotnull("onset") & _is_uncounted(F.col("onset"))
     return (
         onsets.join(counters, "server", "left")
         .groupBy("server")
-        .agg(F.count_if(F.isnotnull("onset") & _is_uncounted(F.col("onset"))).alias("n_added"), F.max("t15").alias("t15"))
+        .agg(F.count_if(is_new).alias("n_added"), F.max("t15").alias("t15"))
         .join(counters, "server", "full")
         .fillna({"n_added": 0})
         .select("server", "n_added", *_advanced(F.col("n_added")))

@@ -63,7 +63,9 @@ def pivot_samples(
     )
 
 
-def pivot_means(means: DataFrame, metrics: Sequence[str], timeline: Timeline = QUARTER_HOURS, **extra: Column) -> DataFrame:
+def pivot_means(
+    means: DataFrame, metrics: Sequence[str], timeline: Timeline = QUARTER_HOURS, **extra: Column
+) -> DataFrame:
     """Like :func:`pivot_samples`, for rows that are bucket means already."""
     return pivot_samples(means.withColumnRenamed("t15", "timestamp_utc"), metrics, timeline, **extra)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultcast.functions.literals import text_array
 from faultcast.operators.cleaning import SAMPLE_FIELDS, clean, parse_samples, rejection_reason
 from faultcast.workspace import lookup_table
 
@@ -20,7 +21,7 @@ _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"[^;]*+|(?!")[^;]*+);'
 
 
 def superseded(deliveries: DataFrame) -> DataFrame:
-    """The ``file_id`` of each delivery whose name was delivered again later; ties go to the higher id. Reads no body."""
+    """The ``file_id`` of each delivery whose name came again later; ties go to the higher id. Reads no body."""
     versions = deliveries.select("file_name", F.struct("delivered_at", "file_id").alias("version"))
     resent = versions.groupBy("file_name").agg(F.max("version").alias("latest"), F.count("*").alias("n")).where("n > 1")
     return versions.join(resent, "file_name").where("version < latest").select("version.file_id")
@@ -60,18 +61,37 @@ def _raw_lines(deliveries: DataFrame, keep: tuple[str, ...]) -> DataFrame:
 
     A file without such lines still gives one row, in which ``is_line`` is false.
     """
+    line, fields = F.col("line"), F.col("fields")
+    lines = (
+        _chunks(deliveries, keep)
+        .withColumn("line", F.explode_outer("chunk"))
+        .withColumn("fields", F.when(F.col("verdict") == "ok", _split_fields(line)))
+        .withColumn("fits", (F.array_size(fields) <= F.col("width")) & _is_fully_split(line, fields))
+    )
+    picked = {name: _unquote(F.get(fields, F.col(f"{name}_at") - 1)) for name in SAMPLE_FIELDS}
+    return lines.select(
+        *keep,
+        "verdict",
+        line.isNotNull().alias("is_line"),
+        *(F.when(F.col("fits"), field).alias(name) for name, field in picked.items()),
+    )
+
+
+def _chunks(deliveries: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The lines after each header in shuffled chunks, with the header's verdict, width and field positions."""
     body = F.coalesce("body", F.lit(""))
     text = F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body)
     lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    header = F.transform(_split_fields(F.get("lines", 0)), _unquote)
-    has_all_fields = F.size(F.array_except(F.lit(list(SAMPLE_FIELDS)), "header")) == 0
+    first_line = F.get("lines", 0)
+    names = _split_fields(first_line)
+    has_all_fields = F.array_size(F.array_except(text_array(SAMPLE_FIELDS), "header")) == 0
     chunk_starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(CHUNK_LINES))
-    chunks = (
+    return (
         deliveries.select(*keep, lines.alias("lines"))
-        .withColumn("header", header)
+        .withColumn("header", F.when(_is_fully_split(first_line, names), F.transform(names, _unquote)))
         .select(
             *keep,
-            F.when(F.size("lines") == 0, "empty").when(has_all_fields, "ok").otherwise("bad_header").alias("verdict"),
+            F.when(first_line.isNull(), "empty").when(has_all_fields, "ok").otherwise("bad_header").alias("verdict"),
             F.array_size("header").alias("width"),
             *(F.array_position("header", name).cast("int").alias(f"{name}_at") for name in SAMPLE_FIELDS),
             F.transform(chunk_starts, lambda start: F.slice("lines", start, CHUNK_LINES)).alias("chunks"),
@@ -80,24 +100,16 @@ def _raw_lines(deliveries: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         .drop("chunks")
         .repartition(*keep, "chunk_no")
     )
-    fields = F.when(F.col("verdict") == "ok", _split_fields(F.col("line")))
-    fits = F.array_size("fields") <= F.col("width")
-    return (
-        chunks.withColumn("line", F.explode_outer("chunk"))
-        .withColumn("fields", fields)
-        .select(
-            *keep,
-            "verdict",
-            F.isnotnull("line").alias("is_line"),
-            *(F.when(fits, _unquote(F.get("fields", F.col(f"{name}_at") - 1))).alias(name) for name in SAMPLE_FIELDS),
-        )
-    )
 
 
 def _split_fields(line: Column) -> Column:
-    """A line's fields, still in their quotes; null if a quote is left open."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
-    return F.when(~line.contains('"'), F.split(line, ";")).when(F.array_join(quoted, ";") == line, quoted)
+    """A line's fields, still in their quotes. They stop short of a quote that is left open."""
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ";"))
+
+
+def _is_fully_split(line: Column, fields: Column) -> Column:
+    return ~line.contains('"') | (F.array_join(fields, ";") == line)
 
 
 def _unquote(field: Column) -> Column:

@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.operators.rolling import Rolling, with_segments
-from faultcast.operators.running import over_trailing_rows
+from faultcast.operators.running import newest_rows, over_trailing_rows
 from faultcast.operators.series import KEYS, Series, column_of, stack_metrics
 
 # The statistics that models use, in feature order. A feature is named statistic, underscore, metric.
 STATISTICS = {"mean": Rolling.mean, "max": Rolling.max, "std": Rolling.std_pop, "trend": Rolling.trend}
-_STRICT_STATISTICS = {**STATISTICS, "std": Rolling.std_samp, "trend": Rolling.trend_strict, "change": Rolling.difference}
+_STRICT_STATISTICS = {
+    **STATISTICS,
+    "std": Rolling.std_samp,
+    "trend": Rolling.trend_strict,
+    "change": Rolling.difference,
+}
 
 
 def feature_names(metrics: Iterable[str]) -> list[str]:
@@ -81,6 +86,12 @@ def window_features_strict(series: Series, window: int) -> Features:
     return replace(features, rows=features.rows.dropna())
 
 
+def latest_features(series: Series, window: int) -> Features:
+    """The features of each instance's newest row, computed from only the rows that it looks back on."""
+    features = window_features(series.with_rows(newest_rows(series.rows, "instance", window + 1)), window)
+    return replace(features, rows=features.rows.where("recency = 1").drop("recency"))
+
+
 def value_vectors(series: Series) -> DataFrame:
     """``instance``, ``t15`` and the metrics themselves as ``features``, for models without a window."""
     return series.rows.select(*KEYS, _vector(map(column_of, series.metrics)))
@@ -103,8 +114,10 @@ def _rolling_features(series: Series, window: int, statistics: Mapping[str, Call
         added = [f"row_number() OVER ({in_order}) >= {window} AS is_warm"]
         for metric in series.metrics:
             rolling = Rolling(column_of(metric), in_order, window, complete=metric not in series.incomplete)
-            added += [f"{statistic(rolling)} AS {feature_column(name, metric)}" for name, statistic in statistics.items()]
-        return with_segments(rows, list(map(column_of, series.metrics)), in_order, window).selectExpr(*rows.columns, *added)
+            for name, statistic in statistics.items():
+                added.append(f"{statistic(rolling)} AS {feature_column(name, metric)}")
+        segmented = with_segments(rows, list(map(column_of, series.metrics)), in_order, window)
+        return segmented.selectExpr(*rows.columns, *added)
 
     rows = over_trailing_rows(series.rows, window, compute, series.timeline, series.n_rows)
     return Features(rows, series.metrics, tuple(statistics))

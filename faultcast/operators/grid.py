@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
@@ -17,7 +17,7 @@ from faultcast.operators.series import KEYS, Series, column_of
 from faultcast.workspace import spread
 
 
-def series_bounds(rows: DataFrame, timeline: Timeline = QUARTER_HOURS, **extra) -> DataFrame:
+def series_bounds(rows: DataFrame, timeline: Timeline = QUARTER_HOURS, **extra: Column) -> DataFrame:
     """``first_t15``, ``last_t15``, any ``extra`` aggregates and ``n_buckets`` (gaps included) per instance."""
     bounds = rows.groupBy("instance").agg(
         F.min("t15").alias("first_t15"),
@@ -44,20 +44,23 @@ def grid_rows(series: Series, carry: Sequence[str] = ()) -> DataFrame:
         F.lit(None).cast("long").alias("stop"),
         *columns,
     )
-    if series.spans_blocks:
+    keys = ["instance"]
+    if not series.is_short:
+        keys.append("block")
         anchors = anchors.unionByName(_openers(anchors, carried, timeline), allowMissingColumns=True)
 
-    in_block = "PARTITION BY instance, block ORDER BY slot, observed"
+    in_block = f"PARTITION BY {', '.join(keys)} ORDER BY slot, observed"
     so_far = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
-    stretches = spread(anchors, series.n_rows, "instance", "block").selectExpr(
+    stretches = spread(anchors, series.n_rows, *keys).selectExpr(
         *(f"last({name}, true) {so_far} AS {name}" if name in carried else name for name in anchors.columns),
         f"coalesce(lead(slot) OVER ({in_block}) - 1, first(stop) {so_far}, slot) AS last_slot",
     )
+    values = (name if name in carried else f"IF(is_gap, NULL, {name}) AS {name}" for name in columns)
     return (
         stretches.where("last_slot >= slot")
-        .selectExpr("*", "explode(sequence(slot, last_slot)) AS filled_slot")
-        .withColumns({"t15": timeline.start(F.col("filled_slot")), "is_gap": F.expr("NOT observed OR filled_slot > slot")})
-        .selectExpr(*KEYS, "is_gap", *(name if name in carried else f"IF(is_gap, NULL, {name}) AS {name}" for name in columns))
+        .selectExpr("*", "explode(sequence(slot, last_slot)) AS filled")
+        .withColumns({"t15": timeline.start(F.col("filled")), "is_gap": F.expr("NOT observed OR filled > slot")})
+        .selectExpr(*KEYS, "is_gap", *values)
     )
 
 

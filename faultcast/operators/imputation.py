@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.literals import number_literal, text_literal
-from faultcast.operators.grid import fill_forward
+from faultcast.operators.grid import fill_forward, grid_rows
 from faultcast.operators.quantiles import approximate_quantiles, exact_quantiles
-from faultcast.operators.series import Series, column_of, stack_metrics
+from faultcast.operators.series import KEYS, Series, column_of, stack_metrics
 from faultcast.workspace import lookup_table
 
 _MEDIAN_RANK_ERROR = 0.0002
@@ -53,7 +53,16 @@ def impute(series: Series, rules: FillRules = BY_RESOURCE, exact: bool = True) -
 
 def impute_within_instances(series: Series, rules: FillRules = BY_RESOURCE) -> Series:
     """A regular series, filled by every rule that needs no other instance's data."""
-    return fill_instance_median(impute_from_past(series, rules), rules.carried(series.metrics))
+    carried = rules.carried(series.metrics)
+    if not series.is_short:
+        return fill_instance_median(impute_from_past(series, rules), carried)
+    # An instance's few rows are together in the task that builds its grid, so its medians cost no extra pass.
+    medians = {
+        name: F.expr(f"coalesce({name}, median({name}) OVER (PARTITION BY instance))")
+        for name in map(column_of, carried)
+    }
+    rows = grid_rows(series, carried).drop("is_gap").withColumns(medians)
+    return fill_zero(Series.of(rows, series.metrics, series.timeline), rules.zeroed(series.metrics))
 
 
 def impute_from_past(series: Series, rules: FillRules = BY_RESOURCE) -> Series:
@@ -79,11 +88,12 @@ def fill_instance_median(series: Series, metrics: Sequence[str]) -> Series:
     in_need = series.rows.groupBy("instance").agg(F.expr(f"{partly_known} AS needs")).where("needs")
     their_rows = series.rows.join(lookup_table(in_need), "instance", "left_semi")
     values = stack_metrics(their_rows, metrics, ["instance"], value=column_of)
-    medians = (
-        exact_quantiles(values, "value", [0.5], ["instance", "metric"], largest_group=len(series.slots))
-        .groupBy("instance")
-        .agg(*(F.expr(f"max(IF(metric = {text_literal(m)}, quantiles[0], NULL)) AS median_{column_of(m)}") for m in metrics))
+    by_metric = (
+        F.expr(f"max(IF(metric = {text_literal(metric)}, quantiles[0], NULL)) AS median_{column_of(metric)}")
+        for metric in metrics
     )
+    long_medians = exact_quantiles(values, "value", [0.5], ["instance", "metric"], largest_group=len(series.slots))
+    medians = long_medians.groupBy("instance").agg(*by_metric)
     filled = (f"coalesce({name}, median_{name}) AS {name}" if name in columns else name for name in series.rows.columns)
     return series.with_rows(series.rows.join(lookup_table(medians), "instance", "left").selectExpr(*filled))
 
@@ -97,7 +107,8 @@ def fleet_medians(series: Series, exact: bool = True) -> dict[str, float]:
     if exact:
         medians = exact_quantiles(values, "value", [0.5], ["metric"], largest_group=series.n_rows)
     else:
-        medians = values.groupBy("metric").agg(approximate_quantiles("value", [0.5], _MEDIAN_RANK_ERROR).alias("quantiles"))
+        estimate = approximate_quantiles("value", [0.5], _MEDIAN_RANK_ERROR)
+        medians = values.groupBy("metric").agg(estimate.alias("quantiles"))
     return {row.metric: row.quantiles[0] for row in medians.collect()}
 
 
@@ -109,6 +120,6 @@ def fill_fleet_median(series: Series, exact: bool = True) -> Series:
 def long_with_fills(series: Series, medians: Mapping[str, float], flag: str) -> DataFrame:
     """Like ``series.fill(medians).long()``, with a column ``flag`` that marks the values it filled."""
     rows = stack_metrics(
-        series.rows, series.metrics, ["instance", "t15"], value=column_of, median=lambda name: number_literal(medians.get(name))
+        series.rows, series.metrics, KEYS, value=column_of, median=lambda name: number_literal(medians.get(name))
     )
-    return rows.select("instance", "t15", "metric", F.coalesce("value", "median").alias("value"), F.isnull("value").alias(flag))
+    return rows.selectExpr(*KEYS, "metric", "coalesce(value, median) AS value", f"value IS NULL AS {flag}")

@@ -53,7 +53,9 @@ class TicketSweep:
 
     def labelled_rows(self) -> DataFrame:
         """The rows with ``is_positive`` (under at least one ticket) and each count so far on their server."""
-        return self._line.where("_is_row").select(*self._row_columns, (F.col("_open") > 0).alias("is_positive"), *self._counts)
+        return self._line.where("_is_row").select(
+            *self._row_columns, (F.col("_open") > 0).alias("is_positive"), *self._counts
+        )
 
     def ticket_counts(self) -> DataFrame:
         """Per ticket that can cover rows: each count within it and, as ``before_<name>``, before its start."""
@@ -64,7 +66,10 @@ class TicketSweep:
         tickets = (
             self._line.where("NOT _is_row")
             .groupBy("incident_id", "server")
-            .agg(*(at(1, n).alias(f"before_{n}") for n in self._counts), *(at(-1, n).alias(f"until_{n}") for n in self._counts))
+            .agg(
+                *(at(1, n).alias(f"before_{n}") for n in self._counts),
+                *(at(-1, n).alias(f"until_{n}") for n in self._counts),
+            )
         )
         finals = self._line.groupBy("server").agg(*(F.max(name).alias(f"final_{name}") for name in self._counts))
         return tickets.join(finals, "server").select(
@@ -90,13 +95,20 @@ def lead_times(flagged: DataFrame, incidents: DataFrame) -> DataFrame:
     # The running counts number each server's sustained rows and its alerts, which makes both joinable.
     sustained = sweep.labelled_rows().where("is_sustained")
     alert_of_row = sustained.select("server", F.col("n_sustained").alias("row_no"), F.col("n_onsets").alias("alert_no"))
-    alert_starts = sustained.where("is_onset").select("server", F.col("n_onsets").alias("alert_no"), F.col("t15").alias("alert_t15"))
+    alert_starts = sustained.where("is_onset").select(
+        "server", F.col("n_onsets").alias("alert_no"), F.col("t15").alias("alert_t15")
+    )
     covered = (
         sweep.ticket_counts()
         .withColumn("row_no", F.col("before_n_sustained") + 1)
         .join(alert_of_row, ["server", "row_no"], "left")
         .join(alert_starts, ["server", "alert_no"], "left")
-        .select("incident_id", "n_buckets", "n_sustained", F.when(F.col("n_sustained") > 0, F.col("alert_t15")).alias("alert_t15"))
+        .select(
+            "incident_id",
+            "n_buckets",
+            "n_sustained",
+            F.when(F.col("n_sustained") > 0, F.col("alert_t15")).alias("alert_t15"),
+        )
     )
     lead_minutes = (F.unix_micros("started_at") - F.unix_micros("alert_t15")) / 60e6
     return (

@@ -15,6 +15,7 @@ from faultcast.operators.cleaning import SAMPLE_FIELDS, parse_samples
 from faultcast.operators.grid import series_bounds
 from faultcast.operators.imputation import BY_RESOURCE, FillRules
 from faultcast.operators.quantiles import approximate_quantiles, exact_quantiles
+from faultcast.operators.series import union_series
 from faultcast.workspace import materialize, measure
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -65,7 +66,9 @@ def describe_values(samples: DataFrame, senders: DataFrame) -> DataFrame:
         F.max("value").alias("max_value"),
     ]
     overall = samples.agg(F.lit(ALL_METRICS).alias("metric"), *statistics)
-    instances = also_overall(senders, "instance").groupBy("metric").agg(F.count_distinct("instance").alias("n_instances"))
+    instances = (
+        also_overall(senders, "instance").groupBy("metric").agg(F.count_distinct("instance").alias("n_instances"))
+    )
     quartiles = exact_quantiles(also_overall(samples, "value"), "value", list(QUARTILES.values()), ["metric"])
     return (
         samples.groupBy("metric")
@@ -73,7 +76,16 @@ def describe_values(samples: DataFrame, senders: DataFrame) -> DataFrame:
         .unionByName(overall)
         .join(instances.join(quartiles, "metric"), "metric", "left")
         .fillna({"n_instances": 0})
-        .select("metric", "n_samples", "n_instances", "mean_value", "std_value", "min_value", *_quartile_columns(), "max_value")
+        .select(
+            "metric",
+            "n_samples",
+            "n_instances",
+            "mean_value",
+            "std_value",
+            "min_value",
+            *_quartile_columns(),
+            "max_value",
+        )
     )
 
 
@@ -95,10 +107,14 @@ def hourly_activity(samples: DataFrame) -> DataFrame:
     """Per UTC hour: the number of samples, and estimates of the distinct instances and series that sent them."""
 
     def distinct(*columns: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _DISTINCT_SKETCH_BITS))
+        sketch = F.hll_sketch_agg(F.xxhash64(*columns), _DISTINCT_SKETCH_BITS)
+        # Only a merged sketch is estimated from its registers alone, and so regardless of row order.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return samples.groupBy(time_bucket("timestamp_utc", HOUR_SECONDS).alias("utc_hour")).agg(
-        F.count("*").alias("n_samples"), distinct("instance").alias("n_instances"), distinct("instance", "metric").alias("n_series")
+        F.count("*").alias("n_samples"),
+        distinct("instance").alias("n_instances"),
+        distinct("instance", "metric").alias("n_series"),
     )
 
 
@@ -197,9 +213,9 @@ def imputation_audit(means: DataFrame, rules: FillRules = BY_RESOURCE, timeline:
 
 def metric_catalog(history: DataFrame, exports: DataFrame, model_metrics: Sequence[str]) -> DataFrame:
     """Per metric of either set of typed samples: its resource, samples and senders in each, and ``in_model``."""
-    origins = {"history": history, "export": exports}
-    old, new = (samples.select("metric", "instance", F.lit(origin).alias("origin")) for origin, samples in origins.items())
-    senders = old.union(new).groupBy("metric", "instance").agg(*(F.count_if(F.col("origin") == o).alias(o) for o in origins))
+    origins = {"history": history.select("metric", "instance"), "export": exports.select("metric", "instance")}
+    per_origin = (F.count_if(F.col("origin") == origin).alias(origin) for origin in origins)
+    senders = union_series(origins).groupBy("metric", "instance").agg(*per_origin)
     return senders.groupBy("metric").agg(
         resource_class("metric").alias("resource"),
         *(F.sum(origin).alias(f"{origin}_samples") for origin in origins),

@@ -72,7 +72,8 @@ def _select_ranks(values: DataFrame, group: Sequence[str], probabilities: Sequen
         bins = rows.groupBy(*group, *range_columns, F.expr(f"{bin_of_value} AS bin")).agg(*map(F.expr, _RANGE))
         before = f"sum(size) OVER (PARTITION BY {', '.join([by_group, *range_columns])} ORDER BY low) - size"
         n_values, below = range_columns or (f"sum(size) OVER (PARTITION BY {by_group})", "0")
-        return bins.selectExpr(*group, "size", "low", "high", f"{n_values} AS n_values", f"{below} + {before} AS below").where(is_wanted)
+        counts = f"{n_values} AS n_values", f"{below} + {before} AS below"
+        return bins.selectExpr(*group, "size", "low", "high", *counts).where(is_wanted)
 
     def split(ranges: DataFrame, bin_of_value: str) -> DataFrame:
         inside = values.join(ranges, list(group)).where("_value BETWEEN low AND high")

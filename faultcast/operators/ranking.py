@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from faultcast.functions.literals import number_array
@@ -34,17 +34,13 @@ class Ranking:
             .withColumn("range_no", F.spark_partition_id())
         )
         steps = {"point_no": F.lit(1), "true_pos": F.col("positives"), "false_pos": F.col("negatives")}
-        totals = counts.groupBy("range_no").agg(*(F.sum(step).alias(name) for name, step in steps.items()))
-        by_range = {row.range_no: row for row in totals.collect()}
-        offsets = {
-            name: list(accumulate((by_range[n][name] if n in by_range else 0 for n in range(max(by_range, default=0) + 1)), initial=0))
-            for name in steps
-        }
+        # One row per partition.
+        totals = counts.groupBy("range_no").agg(*(F.sum(step).alias(name) for name, step in steps.items())).collect()
         so_far = Window.partitionBy("range_no").orderBy(F.desc("cutoff")).rowsBetween(Window.unboundedPreceding, 0)
-        self.n_positive: int = offsets["true_pos"][-1]
-        self.n_negative: int = offsets["false_pos"][-1]
+        self.n_positive: int = sum(row.true_pos for row in totals)
+        self.n_negative: int = sum(row.false_pos for row in totals)
         self._points = counts.withColumns(
-            {name: number_array(offsets[name])[F.col("range_no")].cast("long") + F.sum(step).over(so_far) for name, step in steps.items()}
+            {name: _total_above(totals, name) + F.sum(step).over(so_far) for name, step in steps.items()}
         )
 
     def curve(self) -> DataFrame:
@@ -74,7 +70,10 @@ def approximate_separation(labelled: DataFrame, keys: Sequence[str]) -> DataFram
     counts = (
         labelled.where("anomaly_score IS NOT NULL")
         .groupBy(*keys, is_positive)
-        .agg(F.count("*").alias("n_rows"), F.percentile_approx("anomaly_score", midpoints, _SKETCH_ACCURACY).alias("sketch"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.percentile_approx("anomaly_score", midpoints, _SKETCH_ACCURACY).alias("sketch"),
+        )
         .withColumn("cutoff", F.explode("sketch"))
         .repartition(*keys)
         .groupBy(*keys, "cutoff")
@@ -99,16 +98,23 @@ def approximate_separation(labelled: DataFrame, keys: Sequence[str]) -> DataFram
     return points.groupBy(*keys).agg(*sizes, *_separation()).drop("ks_score")
 
 
-def confusion_counts(alerts: Column, is_positive: Column) -> list[Column]:
-    """Aggregates that count the four outcomes of an alert rule."""
+def confusion_counts(alerts: str, label: str = "is_positive") -> list[Column]:
+    """Aggregates that count the four outcomes of an alert rule, given as a SQL condition."""
     return [
-        F.count_if(alerts & is_positive).alias("true_pos"),
-        F.count_if(alerts & ~is_positive).alias("false_pos"),
-        F.count_if(~alerts & is_positive).alias("false_neg"),
-        F.count_if(~alerts & ~is_positive).alias("true_neg"),
+        F.expr(f"count_if(({alerts}) AND {label}) AS true_pos"),
+        F.expr(f"count_if(({alerts}) AND NOT {label}) AS false_pos"),
+        F.expr(f"count_if(NOT ({alerts}) AND {label}) AS false_neg"),
+        F.expr(f"count_if(NOT ({alerts}) AND NOT {label}) AS true_neg"),
     ]
 
 
+def _total_above(totals: Sequence[Row], name: str) -> Column:
+    """What the ranges before a row's own add up to."""
+    by_range = {row.range_no: row[name] for row in totals}
+    offsets = accumulate((by_range.get(number, 0) for number in range(max(by_range, default=0))), initial=0)
+    return number_array(offsets)[F.col("range_no")].cast("long")
+
+
 def _separation() -> list[Column]:
     """Aggregates over ROC points whose class totals are ``all_pos`` and ``all_neg``; null if a class is empty.
 

@@ -21,7 +21,10 @@ def with_segments(rows: DataFrame, columns: Sequence[str], window: str, n: int)
     size = n // _count_segments(n)
     pairs = [(aggregate, column) for aggregate in _SEGMENT_AGGREGATES for column in columns]
     # Only full frames are used, so the zeros never show. They keep null checks out of the generated code.
-    newest = (f"coalesce({f}({column}) OVER ({window} ROWS {size - 1} PRECEDING), 0D) AS _{f}_0_{column}" for f, column in pairs)
+    newest = (
+        f"coalesce({f}({column}) OVER ({window} ROWS {size - 1} PRECEDING), 0D) AS _{f}_0_{column}"
+        for f, column in pairs
+    )
     older = (
         f"lag(_{f}_0_{column}, {age * size}, 0D) OVER ({window}) AS _{f}_{age}_{column}"
         for age in range(1, _count_segments(n))

@@ -107,7 +107,7 @@ def newest_rows(rows: DataFrame, key: str, n: int = 1) -> DataFrame:
 def _within_blocks(
     rows: DataFrame, in_block: WindowSpec, columns: Mapping[str, Column], timeline: Timeline
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows with ``columns`` over ``in_block``, and each block's last row in that order if there are several blocks."""
+    """The rows with ``columns`` over ``in_block``, and each block's final row if there are several blocks."""
     local, blocks = measure(
         rows.withColumn("_block", timeline.block("t15")).withColumns(
             {**columns, "_ends_block": F.isnull(F.lead("t15").over(in_block))}

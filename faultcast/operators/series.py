@@ -37,7 +37,9 @@ def metric_map(metrics: Sequence[str]) -> Column:
     return F.expr(f"CAST(map({entries}) AS MAP<STRING, DOUBLE>)")
 
 
-def stack_metrics(rows: DataFrame, metrics: Sequence[str], keep: Sequence[str], **fields: Callable[[str], str]) -> DataFrame:
+def stack_metrics(
+    rows: DataFrame, metrics: Sequence[str], keep: Sequence[str], **fields: Callable[[str], str]
+) -> DataFrame:
     """Wide to long: one row per ``metric``, in which each named field is the SQL ``fields[name](metric)``."""
     entries = (", ".join([text_literal(metric), *(field(metric) for field in fields.values())]) for metric in metrics)
     layout = "STRUCT<metric: STRING, " + ", ".join(f"{name}: DOUBLE" for name in fields) + ">"
@@ -81,10 +83,9 @@ class Series:
         )
 
     @property
-    def spans_blocks(self) -> bool:
-        """Whether the rows reach over a block boundary, so that blocks must hand state on."""
-        size = self.timeline.block_buckets
-        return bool(self.slots) and self.slots[0] // size != self.slots[-1] // size
+    def is_short(self) -> bool:
+        """Whether no instance can have more rows than one block, so that its history needs no splitting."""
+        return len(self.slots) <= self.timeline.block_buckets
 
     def lacking(self, metrics: Iterable[str] | None = None) -> list[str]:
         """Those of the given metrics, or of all, that may still be null in some row."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from faultcast.operators.quantiles import approximate_quantiles, exact_quantiles
 from faultcast.operators.ranking import Ranking, confusion_counts
 from faultcast.operators.running import with_streaks
 from faultcast.operators.scaling import Scaler
-from faultcast.operators.series import KEYS, column_of
+from faultcast.operators.series import column_of
 from faultcast.plans.preparation import prepare
 from faultcast.plans.scoring import features_for
 from faultcast.plans.training import training_set
@@ -48,26 +50,22 @@ def compare_settings(
     fits, scored = [], []
     for number, settings in enumerate(candidates.values()):
         training = training_set(series, hosts, settings)
-        fits.append(fit_detector(training.vectors, training.names, settings))
-        vectors = window_features(series, settings.window).drop_warmup().vectors()
-        scored.append(fits[-1].detector.forest.with_scores(vectors).select(*KEYS, F.col("anomaly_score").alias(f"score_{number}")))
-    common = reduce(lambda left, right: left.join(right, list(KEYS)), scored)
-    labelled = label_scores(common.withColumnRenamed("instance", "server"), incidents)
-    summaries = (
-        Ranking(labelled, f"score_{number}")
-        .summary()
-        .select(
-            F.lit(name).alias("setting"),
-            F.lit(fit.n_train).cast("long").alias("n_train"),
-            "n_positive",
-            "n_negative",
-            F.lit(fit.detector.threshold).alias("threshold"),
-            "roc_auc",
-            "ks",
-        )
-        for number, (name, fit) in enumerate(zip(candidates, fits))
-    )
-    return reduce(DataFrame.unionByName, summaries)
+        fit = fit_detector(training.vectors, training.names, settings)
+        scores = fit.detector.forest.with_scores(window_features(series, settings.window).drop_warmup().vectors())
+        fits.append(fit)
+        scored.append(scores.selectExpr("instance AS server", "t15", f"anomaly_score AS score_{number}"))
+    labelled = label_scores(reduce(lambda left, right: left.join(right, ["server", "t15"]), scored), incidents)
+
+    def summary(number: int, name: str) -> DataFrame:
+        facts = {
+            "setting": F.lit(name),
+            "n_train": F.lit(fits[number].n_train).cast("long"),
+            "threshold": F.lit(fits[number].detector.threshold),
+        }
+        return Ranking(labelled, f"score_{number}").summary().withColumns(facts)
+
+    summaries = reduce(DataFrame.unionByName, starmap(summary, enumerate(candidates)))
+    return summaries.select("setting", "n_train", "n_positive", "n_negative", "threshold", "roc_auc", "ks")
 
 
 def calibrate_thresholds(
@@ -77,15 +75,15 @@ def calibrate_thresholds(
     healthy = filter_baseline(scores, hosts, "server").select("anomaly_score").dropna()
     shares = [pct / 100 for pct in percentiles]
     if exact:
-        healthy, seen = measure(healthy, n_rows=F.count("*"))
+        healthy, seen = measure(healthy, n_rows="count(*)")
         found = exact_quantiles(healthy, "anomaly_score", shares, largest_group=seen["n_rows"])
+        # Aggregating once more keeps the one row even if there are no scores.
         found = found.agg(F.lit(seen["n_rows"]).cast("long").alias("n_scores"), F.first("quantiles").alias("quantiles"))
     else:
         estimates = approximate_quantiles("anomaly_score", shares, _THRESHOLD_RANK_ERROR)
         found = healthy.agg(F.count("*").alias("n_scores"), estimates.alias("quantiles"))
-    return found.select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "pct")).select(
-        "pct", "n_scores", F.get("quantiles", "place").alias("threshold")
-    )
+    per_percentile = found.select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "pct"))
+    return per_percentile.select("pct", "n_scores", F.get("quantiles", "place").alias("threshold"))
 
 
 def sweep_alert_rules(
@@ -97,42 +95,40 @@ def sweep_alert_rules(
 ) -> DataFrame:
     """Hits, misses, false alarms and alerts of each pair of percentile and sustain length, from one pass of streaks."""
     labelled = label_scores(current_scores(log).select("server", "t15", "anomaly_score"), incidents)
-    rules = {f"streak_{n}": row for n, row in enumerate(calibrate_thresholds(labelled, hosts, percentiles).collect())}
-    streaks = with_streaks(labelled, "server", {name: reaches(F.col("anomaly_score"), rule.threshold) for name, rule in rules.items()})
-    outcomes = (
-        F.struct(
-            F.lit(rule.pct).alias("pct"),
+    levels = {f"streak_{n}": row for n, row in enumerate(calibrate_thresholds(labelled, hosts, percentiles).collect())}
+    is_high = {streak: reaches(F.col("anomaly_score"), level.threshold) for streak, level in levels.items()}
+    rules = (
+        [
+            F.lit(level.pct).alias("pct"),
             F.lit(sustain).alias("sustain_n"),
-            F.lit(rule.threshold).cast("double").alias("threshold"),
-            *confusion_counts(F.col(name) >= sustain, F.col("is_positive")),
-            F.count_if(F.col(name) == sustain).alias("n_alerts"),
-        )
-        for name, rule in rules.items()
+            F.lit(level.threshold).cast("double").alias("threshold"),
+            *confusion_counts(f"{streak} >= {sustain}"),
+            F.expr(f"count_if({streak} = {sustain}) AS n_alerts"),
+        ]
+        for streak, level in levels.items()
         for sustain in sustain_lengths
     )
-    return streaks.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return _row_per_rule(with_streaks(labelled, "server", is_high), rules)
 
 
 def compare_fixed_limits(
     raw: DataFrame, detector: Detector, incidents: DataFrame, limits: Mapping[str, float] = FIXED_LIMITS
 ) -> DataFrame:
     """The outcomes of single anomalies, sustained ones and fixed usage limits on the buckets with a full window."""
-    names = detector.feature_names
-    series = prepare(raw, sorted({*metrics_behind(names), *limits}))
-    over_limit = reduce(Column.__or__, (F.col(column_of(m)) >= limits[m] for m in series.metrics if m in limits), F.lit(False))
-    vectors = window_features(series, detector.settings.window).vectors(names, ["is_warm", over_limit.alias("over_limit")])
+    series = prepare(raw, sorted({*metrics_behind(detector.feature_names), *limits}))
+    breaches = (F.col(column_of(metric)) >= limits[metric] for metric in series.metrics if metric in limits)
+    over_limit = reduce(operator.or_, breaches, F.lit(False)).alias("over_limit")
+    vectors = window_features(series, detector.settings.window).vectors(detector.feature_names, ["is_warm", over_limit])
     flagged = flag_sustained_regular(detector.with_verdicts(detector.forest.with_scores(vectors))).where("is_warm")
 
-    rules = {"anomaly": F.col("is_anomaly"), "sustained": F.col("is_sustained"), "fixed_limit": F.col("over_limit")}
-    sweep = TicketSweep(flagged.select(F.col("instance").alias("server"), "t15", *rules.values()), incidents, rules)
-
-    def per_rule(rows: DataFrame, aggregates: Mapping[str, list[Column]]) -> DataFrame:
-        results = (F.struct(F.lit(name).alias("rule_name"), *columns) for name, columns in aggregates.items())
-        return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-    outcomes = {name: confusion_counts(alerts, F.col("is_positive")) for name, alerts in rules.items()}
-    caught = {name: [F.count_if(F.col(name) > 0).alias("n_incidents_caught")] for name in rules}
-    return per_rule(sweep.labelled_rows(), outcomes).join(per_rule(sweep.ticket_counts(), caught), "rule_name")
+    rules = {"anomaly": "is_anomaly", "sustained": "is_sustained", "fixed_limit": "over_limit"}
+    judged = flagged.selectExpr("instance AS server", "t15", *rules.values())
+    sweep = TicketSweep(judged, incidents, {name: F.col(alerts) for name, alerts in rules.items()})
+    names = {name: F.lit(name).alias("rule_name") for name in rules}
+    outcomes = ([names[name], *confusion_counts(alerts)] for name, alerts in rules.items())
+    caught = ([names[name], F.expr(f"count_if({name} > 0) AS n_incidents_caught")] for name in rules)
+    by_bucket, by_ticket = _row_per_rule(sweep.labelled_rows(), outcomes), _row_per_rule(sweep.ticket_counts(), caught)
+    return by_bucket.join(by_ticket, "rule_name")
 
 
 def feature_drift(raw: DataFrame, scaler: Scaler, window: int, outlier_limit: float = 3) -> DataFrame:
@@ -163,7 +159,7 @@ def forest_convergence(raw: DataFrame, detector: Detector, step: int = 25, toler
     score = F.col("score")
     by_size = (
         forest.with_mean_paths(vectors, sizes)
-        .select(F.transform("mean_paths", lambda path: forest.score_of(path)).alias("scores"))
+        .select(F.transform("mean_paths", forest.score_of).alias("scores"))
         .select("scores", F.posexplode("scores").alias("place", "score"))
         .groupBy("place")
         .agg(
@@ -177,3 +173,8 @@ def forest_convergence(raw: DataFrame, detector: Detector, step: int = 25, toler
     )
     by_size, seen = measure(by_size.drop("place"), enough=F.min(F.when(F.col("converged"), F.col("n_trees"))))
     return by_size.where(F.col("n_trees") <= (seen["enough"] or forest.n_trees))
+
+
+def _row_per_rule(rows: DataFrame, rules: Iterable[Sequence[Column]]) -> DataFrame:
+    """Evaluate the aggregates of all rules in one pass over ``rows``."""
+    return rows.agg(F.array(*(F.struct(*columns) for columns in rules)).alias("rules")).select(F.inline("rules"))

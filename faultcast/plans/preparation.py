@@ -28,7 +28,9 @@ class CleanedSamples(NamedTuple):
     rejected: DataFrame
 
 
-def prepare(raw: DataFrame, metrics: Sequence[str] | None = None, rules: FillRules = BY_RESOURCE, exact: bool = True) -> Series:
+def prepare(
+    raw: DataFrame, metrics: Sequence[str] | None = None, rules: FillRules = BY_RESOURCE, exact: bool = True
+) -> Series:
     """Raw samples as regular, gap-free series of the given metrics, or of all that occur."""
     return impute(load_wide(raw, metrics), rules, exact)
 
@@ -47,16 +49,17 @@ def log_preview(series: Series) -> None:
 def run_preparation(
     spark: SparkSession, samples: SampleSource, output: str, rules: FillRules = BY_RESOURCE, exact: bool = True
 ) -> DataFrame:
-    """Replace ``output`` with the processed table, ordered by instance and bucket, and return it as stored."""
+    """Replace the table ``processed`` below ``output``, ordered by instance and bucket, and return it as stored."""
     table = processed_table(prepare(read_samples(spark, samples), rules=rules, exact=exact))
-    return replace_table(sort_series(table), output)
+    return replace_table(sort_series(table), output, "processed")
 
 
 def run_cleaning(spark: SparkSession, samples: SampleSource, output: str) -> CleanedSamples:
     """Replace the tables ``kept`` and ``rejected`` below ``output``. Together they account for every input row."""
     parsed = materialize(parse_samples(read_samples(spark, samples)))
     return CleanedSamples(
-        replace_table(valid_samples(parsed), f"{output}/kept"), replace_table(rejected_samples(parsed), f"{output}/rejected")
+        kept=replace_table(valid_samples(parsed), output, "kept"),
+        rejected=replace_table(rejected_samples(parsed), output, "rejected"),
     )
 
 
@@ -64,5 +67,5 @@ def run_exploration(spark: SparkSession, samples: SampleSource, output: str) ->
     """Replace ``names``, the distinct metrics and instances, and ``summary`` below ``output``; return the summary."""
     readings = materialize(clean(read_samples(spark, samples)).drop("timestamp_utc"))
     senders = materialize(readings.select("metric", "instance").distinct())
-    replace_table(distinct_values(senders, senders.columns), f"{output}/names")
-    return replace_table(describe_values(readings, senders), f"{output}/summary")
+    replace_table(distinct_values(senders, senders.columns), output, "names")
+    return replace_table(describe_values(readings, senders), output, "summary")

@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from faultcast.errors import NotEnoughDataError
+from faultcast.errors import InvalidInputError, NotEnoughDataError
 from faultcast.forest.model import Detector
 from faultcast.operators.attribution import batch_means, with_dominant_feature
 from faultcast.operators.features import Features, metrics_behind, window_features
@@ -43,6 +42,10 @@ class ScoringSettings:
     drop_warmup: bool = False
     blame_by_training: bool = False
 
+    def __post_init__(self) -> None:
+        if self.sustain < 1 or (self.window is not None and self.window < 1):
+            raise InvalidInputError("window and sustain must be at least 1")
+
 
 STANDARD = ScoringSettings()
 INSTANT = ScoringSettings(window=1, sustain=1)
@@ -64,7 +67,8 @@ def features_for(raw: DataFrame, scaler: Scaler, window: int) -> Features:
 def detect(raw: DataFrame, detector: Detector, settings: ScoringSettings = STANDARD) -> DataFrame:
     """The score table of raw samples. Fails if they give no feature rows."""
     forest, names = detector.forest, detector.feature_names
-    features = features_for(raw, forest.scaler, detector.settings.window if settings.window is None else settings.window)
+    window = detector.settings.window if settings.window is None else settings.window
+    features = features_for(raw, forest.scaler, window)
     if settings.drop_warmup:
         features = features.drop_warmup()
     vectors, n_rows, means = batch_means(features.vectors(names), len(names))
@@ -80,9 +84,8 @@ def run_scoring(
 ) -> ScoringRun:
     """Score samples with the stored model and overwrite the three result sets below ``output``."""
     detector = load_model(spark, model_folder)
-    scores, counts = measure(
-        detect(read_samples(spark, samples), detector, settings), n_scored=F.count("*"), n_events=F.count_if("is_sustained")
-    )
+    table = detect(read_samples(spark, samples), detector, settings)
+    scores, counts = measure(table, n_scored="count(*)", n_events="count_if(is_sustained)")
     write_results(scores, output)
     log.info("Scored %(n_scored)d rows, of which %(n_events)d are events.", counts)
     return ScoringRun(scores, **counts)

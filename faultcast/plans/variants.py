@@ -32,10 +32,10 @@ _GROUP_SCORES = (*KEYS, "n_train", "anomaly_score", "threshold", "is_anomaly")
 
 
 def run_pointwise(raw: DataFrame, output: str, settings: TrainingSettings = VALIDATED) -> DataFrame:
-    """Fit and score the same bucket means, without grid or windows. Replaces ``output`` with the anomalous rows."""
+    """Fit and score the same bucket means, without grid or windows. Lists the ``anomalies`` below ``output``."""
     series = fill_fleet_median(load_wide(raw))
     fit = fit_detector(value_vectors(series), series.metrics, settings)
-    n_anomalous = replace_table(anomalous_rows(fit.scores), output).count()
+    n_anomalous = replace_table(anomalous_rows(fit.scores), output, "anomalies").count()
     log.info("%d buckets are anomalous and %d are normal.", n_anomalous, fit.n_train - n_anomalous)
     return fit.scores
 
@@ -47,7 +47,9 @@ def score_per_server(raw: DataFrame, settings: TrainingSettings = PER_SERVER) ->
     return fit_and_score_groups(own, settings).select(*_GROUP_SCORES)
 
 
-def backtest_daily_retraining(raw: DataFrame, hosts: DataFrame | None, settings: TrainingSettings = VALIDATED) -> DataFrame:
+def backtest_daily_retraining(
+    raw: DataFrame, hosts: DataFrame | None, settings: TrainingSettings = VALIDATED
+) -> DataFrame:
     """Score each UTC day with a detector learnt from the healthy hosts' earlier days. All days are fitted at once."""
     series = prepare(raw)
     features = window_features(series, settings.window).drop_warmup()

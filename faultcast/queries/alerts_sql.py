@@ -12,13 +12,15 @@ def flagged(source: str, sustain: int = 8) -> str:
     """The common table expression ``flagged``: the rows of ``source`` with all their flags and labels."""
     return f"""
 flagged AS MATERIALIZED (
-    SELECT *, is_sustained AND NOT lag(is_sustained, 1, false) OVER history AS is_onset, lead(t15) OVER history IS NULL AS is_newest,
+    SELECT *, is_sustained AND NOT lag(is_sustained, 1, false) OVER history AS is_onset,
+        lead(t15) OVER history IS NULL AS is_newest,
         server AS instance, {host("server")} AS ip, 'active' AS status, {resource("dominant_metric")} AS resource,
         CASE WHEN anomaly_score > 0.80 THEN 'CRITICAL' WHEN anomaly_score > 0.65 THEN 'HIGH'
             WHEN anomaly_score > 0.55 THEN 'MEDIUM' ELSE 'LOW' END AS severity
     FROM (
         SELECT *, coalesce(anomaly_score >= threshold, false) AS is_anomaly,
-            count(*) FILTER (anomaly_score >= threshold) OVER (PARTITION BY server ORDER BY t15 ROWS {sustain - 1} PRECEDING)
+            count(*) FILTER (anomaly_score >= threshold)
+                OVER (PARTITION BY server ORDER BY t15 ROWS {sustain - 1} PRECEDING)
                 = {sustain} AS is_sustained
         FROM {source})
     WINDOW history AS (PARTITION BY server ORDER BY t15))"""
@@ -29,12 +31,15 @@ def _alert_state(blamed: str) -> str:
     SELECT server, t15, coalesce(anomaly_score, 0) AS anomaly_score, is_sustained::INT AS sustained,
         CASE WHEN is_sustained THEN {blamed} ELSE 'NONE' END AS resource,
         CASE WHEN is_sustained THEN severity ELSE 'NONE' END AS severity,
-        CASE WHEN is_sustained THEN list_position(['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'], severity) ELSE 0 END AS severity_value,
+        CASE WHEN is_sustained THEN list_position(['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'], severity)
+            ELSE 0 END AS severity_value,
         is_onset::INT AS event_start
     FROM flagged WHERE is_newest"""
 
 
-SCORE_TABLE = "t15, instance, ip, server, status, anomaly_score, threshold, is_anomaly, is_sustained, dominant_metric, resource, severity"
+SCORE_TABLE = """
+t15, instance, ip, server, status, anomaly_score, threshold, is_anomaly, is_sustained, dominant_metric, resource,
+    severity"""
 
 LOG = f"""
 logged AS (
@@ -48,9 +53,11 @@ FLAGGED_LOG = f"{LOG}, {flagged('kept')}"
 # The sustained rows, each with the first bucket of its run.
 EVENTS = """
 alerting AS (
-    SELECT *, max(t15) FILTER (is_onset) OVER (PARTITION BY server ORDER BY t15) AS first_t15 FROM flagged WHERE is_sustained)"""
+    SELECT *, max(t15) FILTER (is_onset) OVER (PARTITION BY server ORDER BY t15) AS first_t15 FROM flagged
+    WHERE is_sustained)"""
 
-_COUNTERS = f"counters AS (SELECT server, event_start_total AS total, {utc('last_t15')} AS counted_t15 FROM event_counters)"
+_COUNTERS = f"""
+counters AS (SELECT server, event_start_total AS total, {utc('last_t15')} AS counted_t15 FROM event_counters)"""
 _IS_UNCOUNTED = "(counted_t15 IS NULL OR counted_t15 < t15)"
 
 FLAG_SCORES = f"WITH {FLAGGED_LOG} SELECT {SCORE_TABLE} FROM flagged"
@@ -71,7 +78,8 @@ FROM flagged WHERE is_sustained QUALIFY t15 = max(t15) OVER (PARTITION BY server
 ANOMALY_EPISODES = f"""
 WITH {FLAGGED_LOG}, {EVENTS}
 SELECT server, first_t15, max(t15) AS last_t15, count(*) AS n_buckets, max(anomaly_score) AS peak_score,
-    first(t15 ORDER BY anomaly_score DESC, t15) AS peak_t15, first(resource ORDER BY anomaly_score DESC, t15) AS resource,
+    first(t15 ORDER BY anomaly_score DESC, t15) AS peak_t15,
+    first(resource ORDER BY anomaly_score DESC, t15) AS resource,
     first(severity ORDER BY anomaly_score DESC, t15) AS severity, bool_or(is_newest) AS is_open
 FROM alerting GROUP BY server, first_t15"""
 
@@ -83,13 +91,15 @@ FROM flagged GROUP BY ALL"""
 
 FLEET_ALERT_TIMELINE = f"""
 WITH {FLAGGED_LOG}
-SELECT t15, count(*) AS n_servers, count(*) FILTER (is_anomaly) AS n_anomalous, count(*) FILTER (is_sustained) AS n_sustained,
+SELECT t15, count(*) AS n_servers, count(*) FILTER (is_anomaly) AS n_anomalous,
+    count(*) FILTER (is_sustained) AS n_sustained,
     count(*) FILTER (is_onset) AS n_onsets, avg(anomaly_score) AS mean_score, max(anomaly_score) AS max_score
 FROM flagged GROUP BY t15"""
 
 TOP_ALERTING_SERVERS = f"""
 WITH {FLAGGED_LOG}
-SELECT utc_day, (row_number() OVER (PARTITION BY utc_day ORDER BY n_sustained DESC, peak_score DESC, server))::INT AS place,
+SELECT utc_day,
+    (row_number() OVER (PARTITION BY utc_day ORDER BY n_sustained DESC, peak_score DESC, server))::INT AS place,
     server, n_sustained, peak_score
 FROM (
     SELECT t15::DATE AS utc_day, server, count(*) AS n_sustained, max(anomaly_score) AS peak_score
@@ -109,7 +119,8 @@ FROM (SELECT * FROM flagged WHERE is_newest) FULL JOIN counters USING (server)""
 
 BACKFILL_EVENT_COUNTERS = f"""
 WITH {FLAGGED_LOG}, {_COUNTERS}
-SELECT server, count(*) FILTER (is_onset AND {_IS_UNCOUNTED}) AS n_added, coalesce(max(total), 0) + n_added AS event_start_total,
+SELECT server, count(*) FILTER (is_onset AND {_IS_UNCOUNTED}) AS n_added,
+    coalesce(max(total), 0) + n_added AS event_start_total,
     max(greatest(counted_t15, t15)) AS last_t15
 FROM flagged FULL JOIN counters USING (server) GROUP BY server"""
 
@@ -125,7 +136,8 @@ WITH {FLAGGED_LOG} SELECT *, event_start::BIGINT AS event_start_total FROM ({_al
 
 ALERT_EXPOSITION = rf"""
 SELECT server, family, CASE WHEN family = 'ia_event_start_total' THEN 'counter' ELSE 'gauge' END AS kind,
-    family || '{{exported_instance="' || replace(regexp_replace(server, '["\\]', '\\\0', 'g'), chr(10), '\n') || '"' || label || '}}' AS series,
+    family || '{{exported_instance="' || replace(regexp_replace(server, '["\\]', '\\\0', 'g'), chr(10), '\n') || '"'
+        || label || '}}' AS series,
     value
 FROM (
     SELECT server,

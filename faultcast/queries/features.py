@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from faultcast.operators.attribution import name_at
 from faultcast.operators.buckets import load_wide
 from faultcast.operators.cleaning import clean
 from faultcast.operators.grid import fill_time_grid
-from faultcast.operators.running import newest_rows
 from faultcast.operators.scaling import feature_statistics
 from faultcast.operators.series import KEYS, preview
 from faultcast.plans.preparation import log_preview, prepare, run_preparation
@@ -29,7 +26,9 @@ from faultcast.workspace import lookup_table, new_folder
 def preprocess_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preparation job's table in long form: a value for every server, bucket of its lifetime and metric."""
     processed = run_preparation(spark, _raw(spark, data_dir), new_folder(spark, "processed"))
-    return processed.select(*KEYS, "ip", F.explode("metrics").alias("metric", "value")).select(*KEYS, "metric", "ip", "value")
+    return processed.select(
+        *KEYS, "ip", F.explode("metrics").alias("metric", "value")
+    ).select(*KEYS, "metric", "ip", "value")
 
 
 def preview_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def preprocess_median_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared series with estimated fleet medians, marked ``is_estimated``, which saves passes over a large fleet."""
+    """The prepared series with estimated fleet medians, marked ``is_estimated``, which take only one pass."""
     series = imputation.impute_within_instances(load_wide(_raw(spark, data_dir)))
     return imputation.long_with_fills(series, imputation.fleet_medians(series, exact=False), "is_estimated")
 
@@ -65,8 +64,7 @@ def window_features_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metric's value and features in each server's own last bucket."""
-    rolling = features.window_features(prepare(_raw(spark, data_dir)), VALIDATED.window)
-    latest = replace(rolling, rows=newest_rows(rolling.rows, "instance")).long()
+    latest = features.latest_features(prepare(_raw(spark, data_dir)), VALIDATED.window).long()
     return latest.select("instance", "metric", "t15", "value", "win_mean", "win_max", "win_std", "win_trend")
 
 

@@ -30,7 +30,8 @@ features AS (
 # The stored model's features in every bucket: x is null during warm-up and 0 for an absent metric.
 ALIGNED = """
 aligned AS MATERIALIZED (
-    SELECT instance, t15, bucket_no, feature_name, feature_no, center, CASE WHEN metric IS NULL THEN 0 ELSE features.x END AS x,
+    SELECT instance, t15, bucket_no, feature_name, feature_no, center,
+        CASE WHEN metric IS NULL THEN 0 ELSE features.x END AS x,
         coalesce(features.x, 0) AS raw_value, (raw_value - center) / spread AS scaled_value
     FROM (SELECT *, unnest((SELECT list(feature_name) FROM model_features)) AS feature_name
         FROM (SELECT DISTINCT instance, t15, bucket_no FROM rolling))
@@ -39,7 +40,8 @@ aligned AS MATERIALIZED (
 
 _IS_HEALTHY = f"{host('instance')} IN (SELECT ip FROM baseline_hosts)"
 
-PREPROCESS_SERIES = f"WITH {HISTORY}, {IMPUTED} SELECT instance, t15, metric, {host('instance')} AS ip, value FROM imputed"
+PREPROCESS_SERIES = f"""
+WITH {HISTORY}, {IMPUTED} SELECT instance, t15, metric, {host('instance')} AS ip, value FROM imputed"""
 
 PREVIEW_SERIES = f"""
 WITH {HISTORY}, {IMPUTED}
@@ -50,7 +52,8 @@ WITH {HISTORY}, {GRID}
 SELECT instance, t15, metric, coalesce(observed, fleet_median) AS value, observed IS NULL AS is_filled
 FROM cells JOIN (SELECT metric, median(value) AS fleet_median FROM means GROUP BY ALL) USING (metric)"""
 
-WINDOW_FEATURES = f"WITH {HISTORY}, {rolling()} SELECT instance, t15, metric, win_mean, win_max, win_std, win_trend FROM rolling"
+WINDOW_FEATURES = f"""
+WITH {HISTORY}, {rolling()} SELECT instance, t15, metric, win_mean, win_max, win_std, win_trend FROM rolling"""
 
 WINDOW_FEATURES_STRICT = f"""
 WITH {HISTORY}, {rolling()}
@@ -69,7 +72,8 @@ FROM grid WHERE {_IS_HEALTHY} GROUP BY instance"""
 
 FIT_SCALER = f"""
 WITH {HISTORY}, {rolling()}
-SELECT feature_name, (row_number() OVER (ORDER BY statistic_no, metric) - 1)::INT AS feature_no, count(*) AS n_rows, avg(x) AS center,
+SELECT feature_name, (row_number() OVER (ORDER BY statistic_no, metric) - 1)::INT AS feature_no, count(*) AS n_rows,
+    avg(x) AS center,
     CASE WHEN stddev_pop(x) < 1e-9 * greatest(1, abs(avg(x))) THEN 1 ELSE stddev_pop(x) END AS spread
 FROM features WHERE bucket_no >= 31 AND {_IS_HEALTHY} GROUP BY feature_name, statistic_no, metric"""
 

@@ -43,7 +43,9 @@ def approx_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each percentile and sustain length would catch, miss and raise in vain."""
-    return sweep_alert_rules(*(read_table(spark, data_dir, name) for name in ("score_log", "baseline_hosts", "incidents")))
+    return sweep_alert_rules(
+        *(read_table(spark, data_dir, name) for name in ("score_log", "baseline_hosts", "incidents"))
+    )
 
 
 def incident_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:

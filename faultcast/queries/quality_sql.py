@@ -15,7 +15,8 @@ scored AS MATERIALIZED (SELECT * FROM labelled WHERE anomaly_score IS NOT NULL)"
 
 _BY_SCORE = f"""{_LABELLED},
 by_score AS (
-    SELECT anomaly_score AS cutoff, count(*) FILTER (is_positive) AS positives, count(*) FILTER (NOT is_positive) AS negatives
+    SELECT anomaly_score AS cutoff, count(*) FILTER (is_positive) AS positives,
+        count(*) FILTER (NOT is_positive) AS negatives
     FROM scored GROUP BY ALL)"""
 
 _THRESHOLDS = f"""
@@ -32,9 +33,11 @@ SCORE_THRESHOLD = f"WITH {LOG}, {_THRESHOLDS} SELECT * FROM thresholds"
 ROC_AUC = f"""
 WITH {_LABELLED}
 SELECT count(*) FILTER (is_positive) AS n_positive, count(*) FILTER (NOT is_positive) AS n_negative,
-    (sum(mid_rank) FILTER (is_positive) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS roc_auc
+    (sum(mid_rank) FILTER (is_positive) - n_positive * (n_positive + 1) / 2)
+        / nullif(n_positive * n_negative, 0) AS roc_auc
 FROM (
-    SELECT *, rank() OVER (ORDER BY anomaly_score) + (count(*) OVER (PARTITION BY anomaly_score) - 1) / 2 AS mid_rank FROM scored)"""
+    SELECT *, rank() OVER (ORDER BY anomaly_score) + (count(*) OVER (PARTITION BY anomaly_score) - 1) / 2 AS mid_rank
+    FROM scored)"""
 
 KS_STATISTIC = f"""
 WITH {_BY_SCORE}
@@ -42,14 +45,16 @@ SELECT coalesce(sum(positives), 0)::BIGINT AS n_positive, coalesce(sum(negatives
     max(gap) / nullif(n_positive * n_negative, 0) AS ks,
     CASE WHEN ks IS NOT NULL THEN first(cutoff ORDER BY gap DESC, cutoff) END AS ks_score
 FROM (
-    SELECT *, abs(sum(positives) OVER up_to * sum(negatives) OVER () - sum(negatives) OVER up_to * sum(positives) OVER ()) AS gap
+    SELECT *, abs(sum(positives) OVER up_to * sum(negatives) OVER () - sum(negatives) OVER up_to * sum(positives)
+        OVER ()) AS gap
     FROM by_score WINDOW up_to AS (ORDER BY cutoff))"""
 
 ROC_CURVE = f"""
 WITH {_BY_SCORE}
 SELECT row_number() OVER down_to AS point_no, cutoff,
     (sum(positives) OVER down_to)::BIGINT AS true_pos, (sum(negatives) OVER down_to)::BIGINT AS false_pos,
-    true_pos / nullif(sum(positives) OVER (), 0) AS hit_rate, false_pos / nullif(sum(negatives) OVER (), 0) AS false_alarm_rate,
+    true_pos / nullif(sum(positives) OVER (), 0) AS hit_rate,
+    false_pos / nullif(sum(negatives) OVER (), 0) AS false_alarm_rate,
     true_pos / (true_pos + false_pos) AS alert_precision
 FROM by_score WINDOW down_to AS (ORDER BY cutoff DESC)"""
 
@@ -57,7 +62,8 @@ ALERT_RULE_SWEEP = f"""
 WITH {_LABELLED}, {_THRESHOLDS},
 tried AS (
     SELECT server, t15, is_positive, pct, thresholds.threshold,
-        list(coalesce(anomaly_score >= thresholds.threshold, false)) OVER (PARTITION BY pct, server ORDER BY t15 ROWS 7 PRECEDING) AS recent
+        list(coalesce(anomaly_score >= thresholds.threshold, false))
+            OVER (PARTITION BY pct, server ORDER BY t15 ROWS 7 PRECEDING) AS recent
     FROM (SELECT *, unnest([95, 97, 99]) AS pct FROM labelled) JOIN thresholds USING (pct)),
 judged AS (
     SELECT *, lag(alerts, 1, false) OVER (PARTITION BY pct, sustain_n, server ORDER BY t15) AS alerted_before
@@ -66,7 +72,8 @@ judged AS (
         FROM (SELECT *, unnest([1, 2, 4, 8]) AS sustain_n FROM tried)))
 SELECT pct, sustain_n, rules.threshold,
     count(*) FILTER (alerts AND is_positive) AS true_pos, count(*) FILTER (alerts AND NOT is_positive) AS false_pos,
-    count(*) FILTER (NOT alerts AND is_positive) AS false_neg, count(*) FILTER (NOT alerts AND NOT is_positive) AS true_neg,
+    count(*) FILTER (NOT alerts AND is_positive) AS false_neg,
+    count(*) FILTER (NOT alerts AND NOT is_positive) AS true_neg,
     count(*) FILTER (alerts AND NOT alerted_before) AS n_alerts
 FROM (SELECT *, unnest([1, 2, 4, 8]) AS sustain_n FROM thresholds) AS rules LEFT JOIN judged USING (pct, sustain_n)
 GROUP BY ALL"""

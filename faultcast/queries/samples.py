@@ -102,7 +102,9 @@ def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide bucket means of the history and of the export files, stacked without merging."""
     metrics = sorted({*HISTORY_METRICS, *EXPORT_METRICS})
     origins = {"history": _history(spark, data_dir), "export": _exported(spark, data_dir)}
-    stacked = series.union_series({origin: buckets.pivot_samples(samples, metrics) for origin, samples in origins.items()})
+    stacked = series.union_series(
+        {origin: buckets.pivot_samples(samples, metrics) for origin, samples in origins.items()}
+    )
     return stacked.select("origin", *KEYS, *buckets.plain_columns(metrics))
 
 

@@ -20,10 +20,12 @@ def resource(name: str) -> str:
 def _parsed(source: str) -> str:
     return rf"""
     SELECT *,
-        CASE WHEN regexp_full_match(time_text, '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3])(:[0-5]\d){{2}}(\.\d{{1,6}})?(Z|[+-]\d\d:[0-5]\d)?')
+        CASE WHEN regexp_full_match(time_text,
+            '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3])(:[0-5]\d){{2}}(\.\d{{1,6}})?(Z|[+-]\d\d:[0-5]\d)?')
                 AND time_text NOT LIKE '0000%' AND coalesce(try_cast(zone[2:3] AS INT), 0) < 24
             THEN try_cast(regexp_replace(time_text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
-                - to_minutes(CASE WHEN zone = '' THEN 0 ELSE (zone[1] || '1')::INT * (60 * zone[2:3]::INT + zone[5:6]::INT) END)
+                - to_minutes(CASE WHEN zone = '' THEN 0
+                    ELSE (zone[1] || '1')::INT * (60 * zone[2:3]::INT + zone[5:6]::INT) END)
         END AS typed_time,
         nullif({stripped("instance")}, '') AS typed_instance,
         nullif(metric, '') AS typed_metric,
@@ -40,7 +42,8 @@ def _valid(source: str, keep: str = "") -> str:
     SELECT {keep} typed_time AS timestamp_utc, typed_instance AS instance, typed_metric AS metric, typed_value AS value,
         time_bucket(INTERVAL 15 MINUTE, typed_time) AS t15
     FROM ({_parsed(source)})
-    WHERE typed_time IS NOT NULL AND typed_instance IS NOT NULL AND typed_metric IS NOT NULL AND typed_value IS NOT NULL"""
+    WHERE typed_time IS NOT NULL AND typed_instance IS NOT NULL AND typed_metric IS NOT NULL
+        AND typed_value IS NOT NULL"""
 
 
 def _pivoted(*metrics: str) -> str:
@@ -54,7 +57,8 @@ EXPORTS = rf"""
 files AS (
     SELECT file_id, file_name,
         row_number() OVER (PARTITION BY file_name ORDER BY delivered_at DESC, file_id DESC) = 1 AS is_current,
-        [line FOR line IN regexp_split_to_array(regexp_replace(coalesce(body, ''), '^\x{{feff}}', ''), '\r?\n') IF line <> ''] AS lines
+        [line FOR line IN regexp_split_to_array(regexp_replace(coalesce(body, ''), '^\x{{feff}}', ''), '\r?\n')
+            IF line <> ''] AS lines
     FROM export_files),
 file_lines AS MATERIALIZED (
     SELECT file_id, line_no,
@@ -68,7 +72,8 @@ headers AS (
     WHERE line_no = 1 AND list_has_all(fields, ['timestamp_utc', 'instance', 'metric', 'value'])),
 file_fields AS (
     SELECT file_id,
-        fields[list_position(header, 'timestamp_utc')] AS timestamp_utc, fields[list_position(header, 'instance')] AS instance,
+        fields[list_position(header, 'timestamp_utc')] AS timestamp_utc,
+        fields[list_position(header, 'instance')] AS instance,
         fields[list_position(header, 'metric')] AS metric, fields[list_position(header, 'value')] AS value
     FROM file_lines JOIN headers USING (file_id)
     WHERE line_no > 1 AND len(fields) <= len(header)),
@@ -76,8 +81,11 @@ delivered AS MATERIALIZED ({_valid("file_fields", "file_id,")}),
 exported AS (SELECT * FROM delivered WHERE file_id IN (SELECT file_id FROM files WHERE is_current))"""
 
 GRID = """
-means AS MATERIALIZED (SELECT instance, t15, metric, avg(value) AS value, count(*) AS n_samples FROM samples GROUP BY ALL),
-grid AS (SELECT instance, unnest(generate_series(min(t15), max(t15), INTERVAL 15 MINUTE)) AS t15 FROM means GROUP BY instance),
+means AS MATERIALIZED (
+    SELECT instance, t15, metric, avg(value) AS value, count(*) AS n_samples FROM samples GROUP BY ALL),
+grid AS (
+    SELECT instance, unnest(generate_series(min(t15), max(t15), INTERVAL 15 MINUTE)) AS t15 FROM means
+    GROUP BY instance),
 cells AS (
     SELECT instance, t15, metric, value AS observed
     FROM (SELECT *, unnest((SELECT list(DISTINCT metric) FROM means)) AS metric FROM grid)
@@ -93,7 +101,8 @@ past_filled AS MATERIALIZED (
 instance_filled AS MATERIALIZED (
     SELECT *, coalesce(from_past, CASE WHEN is_carried THEN instance_median END) AS from_instance
     FROM past_filled
-    JOIN (SELECT instance, metric, median(from_past) AS instance_median FROM past_filled GROUP BY ALL) USING (instance, metric)),
+    JOIN (SELECT instance, metric, median(from_past) AS instance_median FROM past_filled GROUP BY ALL)
+        USING (instance, metric)),
 imputed AS MATERIALIZED (
     SELECT *, coalesce(from_instance, fleet_median) AS value
     FROM instance_filled
@@ -101,9 +110,11 @@ imputed AS MATERIALIZED (
 
 _USUAL_METRICS = _pivoted("cpu_pct", "disk_pct_C:", "disk_pct_D:", "mem_pct", "net_mbps")
 _BOTH_ORIGINS = f"""{HISTORY}, {EXPORTS},
-both_origins AS (SELECT 'history' AS origin, * FROM samples UNION ALL SELECT 'export', * EXCLUDE (file_id) FROM exported)"""
+both_origins AS (
+    SELECT 'history' AS origin, * FROM samples UNION ALL SELECT 'export', * EXCLUDE (file_id) FROM exported)"""
 
-CLEAN_SAMPLES = f"WITH {HISTORY} SELECT timestamp_utc, instance, metric, value, {host('instance')} AS ip, t15 FROM samples"
+CLEAN_SAMPLES = f"""
+WITH {HISTORY} SELECT timestamp_utc, instance, metric, value, {host('instance')} AS ip, t15 FROM samples"""
 
 QUARANTINE_SAMPLES = f"""
 SELECT timestamp_utc, instance, metric, value,
@@ -125,7 +136,8 @@ UNION ALL SELECT 'value', 'double', count(*), count(value), count(typed_value) F
 EXPLORE_SAMPLES = f"""
 WITH {HISTORY}
 SELECT coalesce(samples.metric, '') AS metric, count(*) AS n_samples, count(DISTINCT instance) AS n_instances,
-    avg(value) AS mean_value, stddev_samp(value) AS std_value, min(value) AS min_value, quantile_cont(value, 0.25) AS p25,
+    avg(value) AS mean_value, stddev_samp(value) AS std_value, min(value) AS min_value,
+    quantile_cont(value, 0.25) AS p25,
     quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75, max(value) AS max_value
 FROM samples GROUP BY ROLLUP (samples.metric)"""
 
@@ -135,7 +147,8 @@ SELECT 'metric' AS column_name, metric AS value FROM samples UNION SELECT 'insta
 
 SERIES_COVERAGE = f"""
 WITH {HISTORY}
-SELECT instance, min(t15) AS first_t15, max(t15) AS last_t15, date_diff('minute', first_t15, last_t15) // 15 + 1 AS n_buckets,
+SELECT instance, min(t15) AS first_t15, max(t15) AS last_t15,
+    date_diff('minute', first_t15, last_t15) // 15 + 1 AS n_buckets,
     count(DISTINCT t15) AS n_observed, n_observed / n_buckets AS coverage, count(*) AS n_samples,
     count(DISTINCT metric) AS n_metrics, date_diff('minute', last_t15, max(max(t15)) OVER ()) // 15 AS silent_buckets
 FROM samples GROUP BY instance"""

@@ -10,7 +10,9 @@ _DEPTH = 8
 
 
 def _average_path(n: str) -> str:
-    return f"CASE WHEN {n} <= 1 THEN 0 WHEN {n} = 2 THEN 1 ELSE 2 * (ln({n} - 1) + 0.5772156649015329) - 2 * ({n} - 1) / {n} END"
+    return f"""
+    CASE WHEN {n} <= 1 THEN 0 WHEN {n} = 2 THEN 1 ELSE 2 * (ln({n} - 1) + 0.5772156649015329) - 2 * ({n} - 1)
+        / {n} END"""
 
 
 def _score(mean_path: str) -> str:
@@ -19,7 +21,9 @@ def _score(mean_path: str) -> str:
 
 def _descended(levels: int) -> str:
     if levels == 0:
-        return "SELECT row_no, z, unnest((SELECT list(DISTINCT tree_id) FROM model_nodes)) AS tree_id, 1::BIGINT AS node_no FROM inputs"
+        return """
+        SELECT row_no, z, unnest((SELECT list(DISTINCT tree_id) FROM model_nodes)) AS tree_id, 1::BIGINT AS node_no
+        FROM inputs"""
     return f"""
     SELECT row_no, z, tree_id, coalesce(2 * node_no + (z[place] > cut)::INT, node_no) AS node_no
     FROM ({_descended(levels - 1)}) LEFT JOIN splits USING (tree_id, node_no)"""
@@ -33,7 +37,8 @@ dominant AS (
         first(deviation ORDER BY abs(deviation) DESC, feature_no) FILTER (deviation IS NOT NULL) AS deviation
     FROM (
         SELECT *, x - {usual} AS deviation
-        FROM aligned JOIN (SELECT feature_no, avg(raw_value ORDER BY raw_value) AS batch_mean FROM aligned GROUP BY ALL) USING (feature_no))
+        FROM aligned JOIN (SELECT feature_no, avg(raw_value ORDER BY raw_value) AS batch_mean FROM aligned
+            GROUP BY ALL) USING (feature_no))
     GROUP BY instance, t15)"""
 
 
@@ -44,12 +49,14 @@ inputs AS MATERIALIZED (
     FROM aligned GROUP BY instance, t15, bucket_no),
 splits AS MATERIALIZED (
     SELECT tree_id, node_no, place, cut
-    FROM model_nodes JOIN (SELECT feature_name, row_number() OVER (ORDER BY feature_no) AS place FROM model_features) USING (feature_name)
+    FROM model_nodes JOIN (SELECT feature_name, row_number() OVER (ORDER BY feature_no) AS place FROM model_features)
+        USING (feature_name)
     WHERE cut IS NOT NULL),
 paths AS (
     SELECT row_no, tree_id, path_length
     FROM ({_descended(_DEPTH)})
-    JOIN (SELECT *, length(bin(node_no)) - 1 + {_average_path("n_rows")} AS path_length FROM model_nodes) USING (tree_id, node_no)),
+    JOIN (SELECT *, length(bin(node_no)) - 1 + {_average_path("n_rows")} AS path_length FROM model_nodes)
+        USING (tree_id, node_no)),
 scores AS (
     SELECT instance, t15, bucket_no, mean_path, {_score("mean_path")} AS anomaly_score
     FROM inputs JOIN (SELECT row_no, avg(path_length) AS mean_path FROM paths GROUP BY row_no) USING (row_no))"""
@@ -69,17 +76,20 @@ DETECT_ANOMALIES = f"WITH {_detected(HISTORY)} SELECT {SCORE_TABLE} FROM flagged
 
 DETECT_ANOMALIES_INSTANT = f"WITH {_detected(HISTORY, window=1, sustain=1)} SELECT {SCORE_TABLE} FROM flagged"
 
-SCORE_EXPORT_FILES = f"WITH {_detected(EXPORTS + ', samples AS (SELECT * FROM exported)')} SELECT {SCORE_TABLE} FROM flagged"
+SCORE_EXPORT_FILES = f"""
+WITH {_detected(EXPORTS + ', samples AS (SELECT * FROM exported)')} SELECT {SCORE_TABLE} FROM flagged"""
 
 FOREST_SCORES = f"WITH {_MODEL_INPUT}, {SCORES} SELECT instance, t15, mean_path, anomaly_score FROM scores"
 
 FEATURE_MEANS = f"""
 WITH {_MODEL_INPUT}
-SELECT feature_name, count(*) AS n_rows, avg(raw_value) AS batch_mean, center AS training_mean FROM aligned GROUP BY ALL"""
+SELECT feature_name, count(*) AS n_rows, avg(raw_value) AS batch_mean, center AS training_mean FROM aligned
+GROUP BY ALL"""
 
 DOMINANT_FEATURES = f"""
 WITH {_MODEL_INPUT}, {_dominant("batch_mean")}
-SELECT instance, t15, dominant_metric, abs(deviation) AS distance, {resource("dominant_metric")} AS resource FROM dominant"""
+SELECT instance, t15, dominant_metric, abs(deviation) AS distance, {resource("dominant_metric")} AS resource
+FROM dominant"""
 
 ATTRIBUTE_TO_TRAINING_MEANS = f"""
 WITH {_MODEL_INPUT}, {SCORES}, {_dominant("center")}
@@ -94,7 +104,9 @@ FROM aligned WHERE bucket_no >= 31 GROUP BY ALL"""
 
 FOREST_SIZE_CONVERGENCE = f"""
 WITH {_MODEL_INPUT}, {SCORES},
-tree_steps AS (SELECT tree_id, (row_number() OVER (ORDER BY tree_id) - 1) // 25 + 1 AS round_no FROM model_nodes WHERE node_no = 1),
+tree_steps AS (
+    SELECT tree_id, (row_number() OVER (ORDER BY tree_id) - 1) // 25 + 1 AS round_no FROM model_nodes
+    WHERE node_no = 1),
 partial_scores AS (
     SELECT row_no, round_no, sum(count(*)) OVER so_far AS n_trees,
         {_score("sum(sum(path_length)) OVER so_far / n_trees")} AS score
@@ -111,16 +123,20 @@ QUALIFY round_no <= coalesce(min(round_no) FILTER (mean_change < 0.002) OVER (),
 COMPARE_FIXED_LIMITS = f"""
 WITH {_detected(HISTORY)}, {TICKETS},
 limits AS (
-    SELECT instance, t15, bool_or(value >= 90 AND metric IN ('cpu_pct', 'mem_pct', 'disk_pct_C:', 'disk_pct_D:')) AS over_limit
+    SELECT instance, t15,
+        bool_or(value >= 90 AND metric IN ('cpu_pct', 'mem_pct', 'disk_pct_C:', 'disk_pct_D:')) AS over_limit
     FROM imputed GROUP BY ALL),
 judged AS MATERIALIZED (
     SELECT server, t15, EXISTS (SELECT 1 FROM tickets WHERE {COVERS}) AS is_positive,
-        unnest(['anomaly', 'sustained', 'fixed_limit']) AS rule_name, unnest([is_anomaly, is_sustained, over_limit]) AS alerts
+        unnest(['anomaly', 'sustained', 'fixed_limit']) AS rule_name,
+        unnest([is_anomaly, is_sustained, over_limit]) AS alerts
     FROM flagged JOIN limits USING (instance, t15) WHERE bucket_no >= 31),
-caught AS (SELECT rule_name, count(DISTINCT incident_id) AS n FROM judged JOIN tickets ON {COVERS} WHERE alerts GROUP BY ALL)
+caught AS (
+    SELECT rule_name, count(DISTINCT incident_id) AS n FROM judged JOIN tickets ON {COVERS} WHERE alerts GROUP BY ALL)
 SELECT rule_name,
     count(*) FILTER (alerts AND is_positive) AS true_pos, count(*) FILTER (alerts AND NOT is_positive) AS false_pos,
-    count(*) FILTER (NOT alerts AND is_positive) AS false_neg, count(*) FILTER (NOT alerts AND NOT is_positive) AS true_neg,
+    count(*) FILTER (NOT alerts AND is_positive) AS false_neg,
+    count(*) FILTER (NOT alerts AND NOT is_positive) AS true_neg,
     coalesce(max(n), 0) AS n_incidents_caught
 FROM (SELECT unnest(['anomaly', 'sustained', 'fixed_limit']) AS rule_name)
 LEFT JOIN judged USING (rule_name) LEFT JOIN caught USING (rule_name)

@@ -56,7 +56,9 @@ def train_score_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a newly trained detector tells incident buckets from normal ones."""
     incidents = read_table(spark, data_dir, "incidents")
-    return evaluation.compare_settings(_raw(spark, data_dir), _hosts(spark, data_dir), incidents, {"validated": VALIDATED}).drop("setting")
+    return evaluation.compare_settings(
+        _raw(spark, data_dir), _hosts(spark, data_dir), incidents, {"validated": VALIDATED}
+    ).drop("setting")
 
 
 def compare_detector_settings(spark: SparkSession, data_dir: str) -> DataFrame:

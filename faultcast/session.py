@@ -15,6 +15,8 @@ DEFAULTS = {
     # Samples compress to a few bytes each, so even a small file holds work for several cores.
     "spark.sql.files.openCostInBytes": "524288",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "131072",
+    # Hot join keys are split even where that costs the following aggregation a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One job compiles more classes than the default cache holds, and a stream needs them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column costs more than planning does on wide tables.

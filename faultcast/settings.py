@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from faultcast.errors import InvalidInputError
+
 # Anomalous buckets in a row that make an alert: two hours.
 SUSTAIN = 8
 
@@ -30,11 +32,11 @@ class TrainingSettings:
 
     def __post_init__(self) -> None:
         if self.window < 1 or self.trees < 1 or self.tree_rows < 2:
-            raise ValueError("window and trees must be at least 1, and tree_rows at least 2")
+            raise InvalidInputError("window and trees must be at least 1, and tree_rows at least 2")
         if not 0 <= self.percentile <= 100:
-            raise ValueError("percentile must lie between 0 and 100")
+            raise InvalidInputError("percentile must lie between 0 and 100")
         if self.seed < 0:
-            raise ValueError("seed must not be negative")
+            raise InvalidInputError("seed must not be negative")
 
 
 VALIDATED = TrainingSettings()

@@ -42,4 +42,4 @@ def published_files(spark: SparkSession, folder: str) -> list[str]:
     path = Store(spark, folder).path_of(_TEXT)
     if path is None:
         raise MissingInputError(f"Nothing is published in {folder}. Run alerting first.")
-    return [f"{path}/{name}" for name in Location(spark, path).sizes() if name.startswith("part-")]
+    return [f"{path}/{name}" for name in Location(spark, path).names() if name.startswith("part-")]

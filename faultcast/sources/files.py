@@ -10,8 +10,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -24,10 +23,15 @@ class Location:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
 
-    def sizes(self) -> dict[str, int]:
-        """The folder's entries by name, in order, with their bytes. Empty if the folder does not exist."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in entries))
+    def names(self) -> list[str]:
+        """The folder's entries in order. Empty if the folder does not exist."""
+        if not self.exists():
+            return []
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        # Joined in the JVM, since fetching each entry would take several calls.
+        joined = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

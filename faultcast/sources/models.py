@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from faultcast.errors import InvalidInputError, MissingInputError
-from faultcast.forest import trees
 from faultcast.forest.model import Detector, Forest
+from faultcast.forest.trees import LEAF, NODE
 from faultcast.operators.scaling import Scaler
 from faultcast.settings import VALIDATED
 from faultcast.sources.files import Location
 from faultcast.sources.store import Store
 from faultcast.sources.tables import read_table, schema_of, table_path
+from faultcast.workspace import concurrently
 
 # A model is broadcast, so its size is checked when it is loaded. 500 trees of 256 rows need an eighth of this.
 MAX_MODEL_ROWS = 2_048_000
@@ -30,110 +33,129 @@ _SETTING_NAMES = {
     "tree_rows": "tree_rows",
     "seed": "seed",
 }
-MODEL = "model"
+_FEATURES, _NODES, _SETTINGS = "model_features", "model_nodes", "model_settings"
+_MODEL = "model"
 
 
 def save_model(spark: SparkSession, detector: Detector, folder: str, instances: DataFrame | None = None) -> None:
     """Store a detector and the instances it learnt from. It replaces the folder's model all at once or not at all."""
     store = Store(spark, folder)
-    write_model_tables(spark, detector, store.new_path(MODEL), instances)
+    stage_model(store, detector, instances)
     store.commit()
 
 
+def stage_model(store: Store, detector: Detector, instances: DataFrame | None = None) -> None:
+    """Write a detector that becomes the store's model with its next commit."""
+    used = replace(detector.settings, tree_rows=detector.forest.tree_rows)
+    amounts = {name: float(getattr(used, field)) for field, name in _SETTING_NAMES.items()}
+    amounts["threshold"] = detector.threshold
+    settings = pa.table({"setting": list(amounts), "amount": list(amounts.values())})
+    tables = _as_frames(store.spark, {**_forest_tables(detector.forest), _SETTINGS: settings})
+    if instances is not None:
+        tables["model_instances"] = instances
+    _write(store.spark, tables, store.new_path(_MODEL))
+
+
+def write_forest(spark: SparkSession, forest: Forest, folder: str) -> None:
+    """Write only ``model_features`` and ``model_nodes``, into a new folder."""
+    _write(spark, _as_frames(spark, _forest_tables(forest)), folder)
+
+
 def load_model(spark: SparkSession, folder: str) -> Detector:
     """The detector that was saved last in ``folder``, or whose tables lie directly in it."""
-    tables = model_tables(spark, folder)
-    amounts = {row["setting"]: row["amount"] for row in _fetch(spark, tables, "model_settings").to_pylist()}
+    features, nodes, stored = _fetch(spark, model_tables(spark, folder), _FEATURES, _NODES, _SETTINGS)
+    amounts = {row["setting"]: row["amount"] for row in stored.to_pylist()}
     missing = [name for name in ("threshold", "window_n") if name not in amounts]
     if missing:
         raise MissingInputError(f"The model in {folder} lacks the settings {missing}.")
     stated = {field: amounts[name] for field, name in _SETTING_NAMES.items() if name in amounts}
     settings = replace(VALIDATED, **{field: x if field == "percentile" else int(x) for field, x in stated.items()})
-    return Detector(read_forest(spark, tables, settings.tree_rows), amounts["threshold"], settings)
+    return Detector(_forest(features, nodes, settings.tree_rows), amounts["threshold"], settings)
 
 
 def model_tables(spark: SparkSession, folder: str) -> str:
     """The folder that holds the current model's tables."""
-    if any(Location(spark, table_path(folder, name)).exists() for name in ("model_nodes", "model_features", "model_settings")):
+    if any(Location(spark, table_path(folder, name)).exists() for name in (_FEATURES, _NODES, _SETTINGS)):
         return str(folder)
-    tables = Store(spark, folder).path_of(MODEL)
+    tables = Store(spark, folder).path_of(_MODEL)
     if tables is None:
         raise MissingInputError(f"There is no model in {folder}. Run training first.")
     return tables
 
 
-def write_model_tables(spark: SparkSession, detector: Detector, tables: str, instances: DataFrame | None = None) -> None:
-    """Write a detector's tables into a new folder."""
-    write_forest(spark, detector.forest, tables)
-    used = replace(detector.settings, tree_rows=detector.forest.tree_rows)
-    amounts = {"threshold": detector.threshold, **{name: getattr(used, field) for field, name in _SETTING_NAMES.items()}}
-    _write(spark, tables, "model_settings", setting=list(amounts), amount=[float(x) for x in amounts.values()])
-    if instances is not None:
-        instances.write.parquet(table_path(tables, "model_instances"))
+def read_scaler(spark: SparkSession, folder: str) -> Scaler:
+    """Only the features of a model, in their stored order."""
+    return _scaler(*_fetch(spark, model_tables(spark, folder), _FEATURES))
 
 
-def write_forest(spark: SparkSession, forest: Forest, tables: str) -> None:
-    """Write ``model_features`` and ``model_nodes`` into a new folder."""
-    scaler, nodes = forest.scaler, forest.nodes
-    is_leaf = nodes["feature"] == trees.LEAF
-    _write(
-        spark,
-        tables,
-        "model_features",
-        feature_name=list(scaler.names),
-        feature_no=np.arange(len(scaler.names)),
-        center=list(scaler.centers),
-        spread=list(scaler.spreads),
-    )
-    _write(
-        spark,
-        tables,
-        "model_nodes",
-        tree_id=nodes["tree"].astype(np.int64),
-        node_no=nodes["node"].astype(np.int64),
-        feature_name=pa.array(scaler.names).take(pa.array(nodes["feature"].astype(np.int64), mask=is_leaf)),
-        cut=pa.array(nodes["cut"].copy(), mask=is_leaf),
-        n_rows=nodes["n_rows"].astype(np.int64),
-    )
-
-
-def read_scaler(spark: SparkSession, tables: str) -> Scaler:
-    """The features of a model in their stored order."""
-    features = _fetch(spark, tables, "model_features").sort_by([("feature_no", "ascending"), ("feature_name", "ascending")])
-    return Scaler(*(tuple(features[name].to_pylist()) for name in ("feature_name", "center", "spread")))
-
-
-def read_forest(spark: SparkSession, tables: str, tree_rows: int = VALIDATED.tree_rows) -> Forest:
-    """The scaler and trees of a model. A node without a feature or without a cut is a leaf."""
-    scaler = read_scaler(spark, tables)
-    stored = _fetch(spark, tables, "model_nodes")
+def read_forest(spark: SparkSession, folder: str, tree_rows: int = VALIDATED.tree_rows) -> Forest:
+    """Only the scaler and trees of a model."""
+    return _forest(*_fetch(spark, model_tables(spark, folder), _FEATURES, _NODES), tree_rows)
+
+
+def _fetch(spark: SparkSession, folder: str, *names: str) -> list[pa.Table]:
+    def fetch(name: str) -> pa.Table:
+        rows = read_table(spark, folder, name).coalesce(1).limit(MAX_MODEL_ROWS + 1).toArrow()
+        if not len(rows):
+            raise MissingInputError(f"The table {name} in {folder} is empty. Run training first.")
+        if len(rows) > MAX_MODEL_ROWS:
+            raise InvalidInputError(f"The table {name} in {folder} has more than {MAX_MODEL_ROWS} rows.")
+        return rows
+
+    return concurrently(spark, *(partial(fetch, name) for name in names))
+
+
+def _scaler(features: pa.Table) -> Scaler:
+    in_order = features.sort_by([("feature_no", "ascending"), ("feature_name", "ascending")])
+    return Scaler(*(tuple(in_order[name].to_pylist()) for name in ("feature_name", "center", "spread")))
+
+
+def _forest(features: pa.Table, stored: pa.Table, tree_rows: int) -> Forest:
+    """Trees are renumbered from 0 in the order of their ids. A node without a feature or without a cut is a leaf."""
+    scaler = _scaler(features)
     is_split = pc.and_(stored["feature_name"].is_valid(), stored["cut"].is_valid())
-    feature = pc.if_else(is_split, pc.index_in(stored["feature_name"], pa.array(scaler.names)), trees.LEAF)
+    feature = pc.if_else(is_split, pc.index_in(stored["feature_name"], pa.array(scaler.names)), LEAF)
     if feature.null_count:
-        raise InvalidInputError(f"The trees in {tables} split on features that the model does not list.")
+        raise InvalidInputError("The model's trees split on features that it does not list.")
     tree_ids, tree = np.unique(stored["tree_id"].to_numpy(), return_inverse=True)
-    node = stored["node_no"].to_numpy()
-    width = 1 << int(node.max()).bit_length()
+    width = 1 << pc.max(stored["node_no"]).as_py().bit_length()
     if len(tree_ids) * width > MAX_MODEL_ROWS:
-        raise InvalidInputError(f"The trees in {tables} are too many or too deep to broadcast.")
-    left = (tree * 2 * width + 2 * node)[is_split.to_numpy()]
-    if not np.isin(np.concatenate([np.arange(len(tree_ids)) * 2 * width + 1, left, left + 1]), tree * 2 * width + node).all():
-        raise InvalidInputError(f"A tree in {tables} lacks its root or the child of a split.")
+        raise InvalidInputError("The model's trees are too many or too deep to broadcast.")
 
-    nodes = np.zeros(len(stored), trees.NODE)
-    nodes["tree"], nodes["node"], nodes["feature"] = tree, node, feature.to_numpy()
+    nodes = np.zeros(len(stored), NODE)
+    nodes["tree"], nodes["node"], nodes["feature"] = tree, stored["node_no"].to_numpy(), feature.to_numpy()
     nodes["n_rows"], nodes["cut"] = stored["n_rows"].to_numpy(), stored["cut"].fill_null(0.0).to_numpy()
+    exists = np.zeros((len(tree_ids), 2 * width), bool)
+    exists[nodes["tree"], nodes["node"]] = True
+    splits = nodes[nodes["feature"] != LEAF]
+    has_children = exists[splits["tree"], 2 * splits["node"]] & exists[splits["tree"], 2 * splits["node"] + 1]
+    if not (exists[:, 1].all() and has_children.all()):
+        raise InvalidInputError("One of the model's trees lacks its root or the child of a split.")
     return Forest(scaler, nodes, tree_rows)
 
 
-def _fetch(spark: SparkSession, tables: str, name: str) -> pa.Table:
-    rows = read_table(spark, tables, name).coalesce(1).limit(MAX_MODEL_ROWS + 1).toArrow()
-    if not len(rows):
-        raise MissingInputError(f"The table {name} in {tables} is empty. Run training first.")
-    if len(rows) > MAX_MODEL_ROWS:
-        raise InvalidInputError(f"The table {name} in {tables} has more than {MAX_MODEL_ROWS} rows.")
-    return rows
-
-
-def _write(spark: SparkSession, tables: str, name: str, **columns) -> None:
-    spark.createDataFrame(pa.table(columns), schema_of(name)).coalesce(1).write.parquet(table_path(tables, name))
+def _forest_tables(forest: Forest) -> dict[str, pa.Table]:
+    scaler, nodes = forest.scaler, forest.nodes
+    names, is_leaf = pa.array(scaler.names), nodes["feature"] == LEAF
+    features = {
+        "feature_name": names,
+        "feature_no": np.arange(len(names)),
+        "center": list(scaler.centers),
+        "spread": list(scaler.spreads),
+    }
+    stored = {
+        "tree_id": nodes["tree"].astype(np.int64),
+        "node_no": nodes["node"].astype(np.int64),
+        "feature_name": names.take(pa.array(nodes["feature"].astype(np.int64), mask=is_leaf)),
+        "cut": pa.array(nodes["cut"].astype(np.float64), mask=is_leaf),
+        "n_rows": nodes["n_rows"].astype(np.int64),
+    }
+    return {_FEATURES: pa.table(features), _NODES: pa.table(stored)}
+
+
+def _as_frames(spark: SparkSession, tables: Mapping[str, pa.Table]) -> dict[str, DataFrame]:
+    return {name: spark.createDataFrame(table, schema_of(name)).coalesce(1) for name, table in tables.items()}
+
+
+def _write(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    concurrently(spark, *(partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables.items()))

@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from faultcast.errors import MissingInputError
 from faultcast.operators.flags import SCORE_COLUMNS, STATE_COLUMNS, latest_state, sustained_events
 from faultcast.sources.files import Location
-from faultcast.sources.tables import empty_table
+from faultcast.sources.tables import replacing_writer
 from faultcast.workspace import concurrently
 
 _DIALECT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC", "lineSep": "\n"}
-# Names may hold line breaks, so a reader cannot split a file. Files are kept short instead.
-_ROWS_PER_FILE = 500_000
-# Reading nulls as a code point that no text uses keeps an empty name, written in quotes, from becoming null.
-_NOT_TEXT = "\uffff"
+_WRITE_OPTIONS = {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    # Names may hold line breaks, so a reader cannot split a file. Files are kept short instead.
+    "maxRecordsPerFile": 500_000,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
+# With a null marker that no text uses, an empty name, which is written in quotes, does not become null.
+_READ_OPTIONS = {"nullValue": "\uffff", "multiLine": True, "mode": "FAILFAST"}
 
 
 class Results(NamedTuple):
@@ -34,24 +39,27 @@ def write_results(scores: DataFrame, folder: str, with_events: bool = True) -> N
     result_sets = {"scores": scores, "last_state": latest_state(scores)}
     if with_events:
         result_sets["events"] = sustained_events(scores)
-    concurrently(scores.sparkSession, *(partial(_write, rows, f"{folder}/{name}") for name, rows in result_sets.items()))
+    writes = [partial(_write, rows, f"{folder}/{name}") for name, rows in result_sets.items()]
+    concurrently(scores.sparkSession, *writes)
 
 
 def read_results(spark: SparkSession, folder: str) -> Results:
-    """The result sets with their schemas. Scores and last state must be complete; missing events are empty."""
+    """The result sets with their schemas. Missing events are empty; any other missing or partial set is an error."""
+    scores = _read(spark, f"{folder}/scores", SCORE_COLUMNS)
+    has_events = Location(spark, f"{folder}/events").exists()
+    events = _read(spark, f"{folder}/events", SCORE_COLUMNS) if has_events else scores.limit(0)
+    return Results(scores, events, _read(spark, f"{folder}/last_state", STATE_COLUMNS))
 
-    def read(name: str, columns: Iterable[str], required: bool) -> DataFrame:
-        schema = ", ".join(f"{column} {SCORE_COLUMNS[column]}" for column in columns)
-        if Location(spark, f"{folder}/{name}/_SUCCESS").exists():
-            reader = spark.read.options(**_DIALECT, nullValue=_NOT_TEXT, multiLine=True, mode="FAILFAST")
-            return reader.schema(schema).csv(f"{folder}/{name}")
-        if required:
-            raise MissingInputError(f"{folder}/{name} is missing or incomplete. Run scoring first.")
-        return empty_table(spark, schema)
 
-    return Results(read("scores", SCORE_COLUMNS, True), read("events", SCORE_COLUMNS, False), read("last_state", STATE_COLUMNS, True))
+def _write(rows: DataFrame, path: str) -> None:
+    replacing_writer(rows, path).options(**_DIALECT, **_WRITE_OPTIONS).csv(path)
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.mode("overwrite").options(**_DIALECT, **verbatim, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+def _read(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
+    if not Location(spark, f"{path}/_SUCCESS").exists():
+        raise MissingInputError(f"{path} is missing or incomplete. Run scoring first.")
+    return spark.read.options(**_DIALECT, **_READ_OPTIONS).schema(_ddl(columns)).csv(path)
+
+
+def _ddl(columns: Iterable[str]) -> str:
+    return ", ".join(f"{column} {SCORE_COLUMNS[column]}" for column in columns)

@@ -21,14 +21,13 @@ from pyspark.sql.types import StructType
 from faultcast.errors import ConcurrentUpdateError, InvalidInputError
 from faultcast.functions.timeline import day_number
 from faultcast.sources.files import Location
-from faultcast.sources.tables import empty_table
 from faultcast.workspace import measure
 
 _COMMITS, _DATA, _STREAM = "commits", "data", "stream"
 _WHOLE = "all"
 # Each day gets a folder, but days share one where an update spans years, as after a clock reset.
 _MOST_FOLDERS = 128
-# More than twice as many as the days that a timestamp can name, so version * _DAY_KEYS + day is unique.
+# More than the days that a timestamp can name, so that version * _DAY_KEYS + day tells both.
 _DAY_KEYS = 10**9
 
 
@@ -42,7 +41,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """This table's columns of ``rows``, with its types."""
-        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in StructType.fromDDL(self.schema)))
+        fields = StructType.fromDDL(self.schema)
+        return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields))
 
 
 class Store:
@@ -55,19 +55,17 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._commits = Location(spark, f"{self.folder}/{_COMMITS}")
-        entries = Location(spark, self.folder).sizes()
-        foreign = [name for name in entries if name not in (_COMMITS, _DATA, _STREAM) and not name.startswith(".")]
+        self.version = 0
+        self.notes: dict[str, Any] = {}
+        self._tables: dict[str, dict[str, str]] = {}
+        self._root = Location(spark, self.folder)
+
+        foreign = [name for name in self._root.names() if name not in (_COMMITS, _DATA, _STREAM) and name[0] != "."]
         if foreign:
             raise InvalidInputError(f"{self.folder} is not a store: it holds {foreign[:3]}.")
-        names = [name for name in self._commits.sizes() if name.endswith(".json")]
-        try:
-            self.version = int(names[-1].removesuffix(".json")) if names else 0
-            state = json.loads((self._commits / names[-1]).read_text()) if names else {"tables": {}, "notes": {}}
-            self._tables: dict[str, dict[str, str]] = state["tables"]
-            self.notes: dict[str, Any] = state["notes"]
-        except (Py4JJavaError, ValueError, KeyError, TypeError) as error:
-            raise InvalidInputError(f"The stored state in {self.folder} cannot be read.") from error
+        commits = [name for name in (self._root / _COMMITS).names() if name.endswith(".json")]
+        if commits:
+            self._load(commits[-1])
 
     @property
     def stream_checkpoint(self) -> str:
@@ -77,54 +75,52 @@ class Store:
     def path_of(self, name: str) -> str | None:
         """The current folder of something that is stored whole."""
         relative = self._tables.get(name, {}).get(_WHOLE)
-        return relative and f"{self.folder}/{relative}"
+        return relative and self._path(relative)
 
     def new_path(self, name: str) -> str:
         """A new folder that takes the place of :meth:`path_of` with the next commit."""
         self._tables[name] = {_WHOLE: self._unused(name)}
         return self.path_of(name)
 
-    def days(self, table: Table, since: int | None = None) -> set[int]:
-        """The days that a table has been given, or those of them from ``since`` on."""
-        return {day for day in map(int, self._tables.get(table.name, {})) if since is None or day >= since}
+    def days_since(self, table: Table, first_day: int) -> set[int]:
+        """The stored days of a table from ``first_day`` on."""
+        return {day for day in map(int, self._tables.get(table.name, {})) if day >= first_day}
 
     def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
         """A table, or only some of its days. Later updates do not affect the result."""
-        parts = {part: path for part, path in self._tables.get(table.name, {}).items() if days is None or int(part) in days}
+        parts = self._tables.get(table.name, {})
+        if days is not None:
+            parts = {day: relative for day, relative in parts.items() if int(day) in days}
         if not parts:
-            return empty_table(self.spark, table.schema)
-        paths = [f"{self.folder}/{path}" for path in sorted(set(parts.values()))]
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        paths = sorted(set(map(self._path, parts.values())))
         if table.by_day is None:
             return self.spark.read.schema(table.schema).parquet(*paths)
-        # A folder may also hold days that were rewritten since, or were not asked for.
-        current = ", ".join(str(_version_of(path) * _DAY_KEYS + int(day)) for day, path in parts.items())
-        return self.spark.read.schema(f"{table.schema}, _key bigint").parquet(*paths).where(f"_key IN ({current})").drop("_key")
+        # A shared folder may also hold days that were rewritten since, or were not asked for.
+        keys = (int(relative.partition("-")[0]) * _DAY_KEYS + int(day) for day, relative in parts.items())
+        stored = self.spark.read.schema(f"{table.schema}, _key bigint").parquet(*paths)
+        return stored.where(f"_key IN ({', '.join(map(str, keys))})").drop("_key")
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace a table that is stored whole."""
         table.conform(rows).write.parquet(self.new_path(table.name))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table that is not kept by day."""
-        parts, relative = self._tables.setdefault(table.name, {}), self._unused(table.name)
-        table.conform(rows).write.parquet(f"{self.folder}/{relative}")
-        parts[str(len(parts))] = relative
-
     def write_days(self, table: Table, rows: DataFrame, days: Collection[int]) -> None:
         """Replace some days of a table with ``rows``, which must all lie within them."""
         width = 1
         while len({day // width for day in days}) > _MOST_FOLDERS:
             width *= 2
-        relative, day = self._unused(table.name), day_number(table.by_day)
-        keyed = table.conform(rows).withColumns({"day": F.floor(day / width) * width, "_key": day + (self.version + 1) * _DAY_KEYS})
+        relative, own_day = self._unused(table.name), day_number(table.by_day)
+        keys = {"day": F.floor(own_day / width) * width, "_key": own_day + (self.version + 1) * _DAY_KEYS}
         # Rebalancing gives each folder few files, and still splits a day that is too large for one task.
-        keyed.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.folder}/{relative}")
-        parts = self._tables.setdefault(table.name, {})
-        written = Location(self.spark, f"{self.folder}/{relative}").sizes()
-        for number in days:
-            parts.pop(str(number), None)
-            if (name := f"day={number // width * width}") in written:
-                parts[str(number)] = f"{relative}/{name}"
+        by_day = table.conform(rows).withColumns(keys).hint("rebalance", "day")
+        by_day.write.partitionBy("day").parquet(self._path(relative))
+
+        parts, written = self._tables.setdefault(table.name, {}), set((self._root / _DATA / relative).names())
+        for day in days:
+            parts.pop(str(day), None)
+            if (name := f"day={day // width * width}") in written:
+                parts[str(day)] = f"{relative}/{name}"
 
     def merge(self, table: Table, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Upsert into a table kept by day, reading and rewriting only the days that ``updates`` touches.
@@ -138,23 +134,36 @@ class Store:
             self.write_days(table, combine(self.read(table, days).unionByName(updates, allowMissingColumns=True)), days)
         return updates
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table kept by day."""
+        self.merge(table, table.conform(rows), table.conform)
+
     def commit(self, **notes: Any) -> None:
         """Make all changes so far take effect at once, together with ``notes`` on the job's progress."""
         self.notes.update(notes)
-        draft = self._commits / f"{uuid.uuid4().hex}.draft"
+        commits = self._root / _COMMITS
+        draft = commits / f"{uuid.uuid4().hex}.draft"
         draft.write_text(json.dumps({"tables": self._tables, "notes": self.notes}))
-        if not draft.move_to(self._commits / f"{self.version + 1:012d}.json"):
+        if not draft.move_to(commits / f"{self.version + 1:012d}.json"):
             raise ConcurrentUpdateError(f"Another job has updated {self.folder}; run this one again.")
         self.version += 1
 
     def obsolete_folders(self) -> list[str]:
-        """Data folders that the current state no longer uses. Removing them is left to a retention policy."""
-        used = {path.split("/")[1] for parts in self._tables.values() for path in parts.values()}
-        return [f"{self.folder}/{_DATA}/{name}" for name in Location(self.spark, f"{self.folder}/{_DATA}").sizes() if name not in used]
+        """Data folders of earlier commits that the current state does not use, for a retention job to remove."""
+        used = {relative.partition("/")[0] for parts in self._tables.values() for relative in parts.values()}
+        earlier = (name for name in (self._root / _DATA).names() if int(name.partition("-")[0]) <= self.version)
+        return [self._path(name) for name in earlier if name not in used]
 
-    def _unused(self, name: str) -> str:
-        return f"{_DATA}/{name}-{self.version + 1}-{uuid.uuid4().hex[:12]}"
+    def _load(self, name: str) -> None:
+        try:
+            state = json.loads((self._root / _COMMITS / name).read_text())
+            self.version, self._tables, self.notes = int(name.removesuffix(".json")), state["tables"], state["notes"]
+        except (Py4JJavaError, ValueError, KeyError, TypeError) as error:
+            raise InvalidInputError(f"The stored state in {self.folder} cannot be read.") from error
 
+    def _unused(self, name: str) -> str:
+        """A name for a data folder. It starts with the version that will commit it."""
+        return f"{self.version + 1}-{name}-{uuid.uuid4().hex[:12]}"
 
-def _version_of(path: str) -> int:
-    return int(path.split("/")[1].split("-")[-2])
+    def _path(self, relative: str) -> str:
+        return f"{self.folder}/{_DATA}/{relative}"

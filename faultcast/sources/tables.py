@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from faultcast.errors import InvalidInputError, MissingInputError
 from faultcast.sources.files import Location
@@ -28,7 +28,13 @@ LAYOUTS = {
     },
     "event_counters": {"server": "string", "event_start_total": "bigint", "last_t15": "timestamp"},
     "model_features": {"feature_name": "string", "feature_no": "bigint", "center": "double", "spread": "double"},
-    "model_nodes": {"tree_id": "bigint", "node_no": "bigint", "feature_name": "string", "cut": "double", "n_rows": "bigint"},
+    "model_nodes": {
+        "tree_id": "bigint",
+        "node_no": "bigint",
+        "feature_name": "string",
+        "cut": "double",
+        "n_rows": "bigint",
+    },
     "model_settings": {"setting": "string", "amount": "double"},
     "model_instances": {"instance": "string", "ip": "string", "n_buckets": "bigint"},
 }
@@ -60,12 +66,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in LAYOUTS[name].items()))
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, which the optimizer knows."""
-    return spark.createDataFrame([], schema).limit(0)
+def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a job's named output into ``folder``, in place of that of an earlier run, and return it as stored."""
+    path = table_path(folder, name)
+    replacing_writer(rows, path).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table and return it as stored."""
-    rows.write.mode("overwrite").parquet(str(path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that overwrites ``path``, provided that nothing but an earlier Spark output lies there."""
+    foreign = [name for name in Location(rows.sparkSession, path).names() if not name.startswith(("part-", "_", "."))]
+    if foreign:
+        raise InvalidInputError(f"{path} is not overwritten, because it holds {foreign[:3]}.")
+    return rows.write.mode("overwrite")

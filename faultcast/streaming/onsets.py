@@ -25,15 +25,25 @@ _COUNTERS = Table(
     "event_counters",
     "server string, last_t15 timestamp, is_sustained boolean, event_start int, event_start_total bigint",
 )
-_NOTICES = Table("notices", "server string, t15 timestamp, transition string, anomaly_score double, scored_at timestamp")
+_NOTICES = Table(
+    "notices",
+    "server string, t15 timestamp, transition string, anomaly_score double, scored_at timestamp",
+    by_day="scored_at",
+)
 
 
-def start_event_counter(log: DataFrame, folder: str, sustain: int = SUSTAIN, every: str | None = None) -> StreamingQuery:
+def start_event_counter(
+    log: DataFrame, folder: str, sustain: int = SUSTAIN, every: str | None = None
+) -> StreamingQuery:
     """Maintain each server's newest accepted bucket, its flags, and the number of alerts begun so far."""
 
     def update(store: Store, batch: DataFrame) -> None:
         steps = _accept(store, batch, sustain).selectExpr(
-            "server", "t15 AS last_t15", "is_sustained", "INT(is_onset) AS event_start", "INT(is_onset) AS event_start_total"
+            "server",
+            "t15 AS last_t15",
+            "is_sustained",
+            "INT(is_onset) AS event_start",
+            "INT(is_onset) AS event_start_total",
         )
         counters = (
             store.read(_COUNTERS)
@@ -61,7 +71,10 @@ def start_transitions(log: DataFrame, folder: str, sustain: int = SUSTAIN, every
     def update(store: Store, batch: DataFrame) -> None:
         turns = _accept(store, batch, sustain).where("is_onset OR is_recovery")
         transition = F.when(F.col("is_onset"), "firing").otherwise("resolved")
-        store.append(_NOTICES, turns.withColumns({"transition": transition, "anomaly_score": nan_to_null(F.col("anomaly_score"))}))
+        store.append(
+            _NOTICES,
+            turns.withColumns({"transition": transition, "anomaly_score": nan_to_null(F.col("anomaly_score"))}),
+        )
 
     return start_updates(log, folder, update, every)
 

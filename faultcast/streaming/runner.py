@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 from faultcast.sources.store import Store
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int | None = None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int | None = None
+) -> DataFrame:
     """The Parquet files that appear in ``folder``, oldest first, as a stream."""
     reader = spark.readStream.schema(schema)
     if max_batch_bytes:

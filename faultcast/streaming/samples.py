@@ -19,7 +19,9 @@ _SAMPLES = Table(
     "delivered_at",
 )
 # Spans are stored cut at midnight, so that a late sample concerns only its own day.
-_DAY_SPANS = Table("day_spans", "instance string, first_t15 timestamp, last_t15 timestamp, n_samples bigint", "first_t15")
+_DAY_SPANS = Table(
+    "day_spans", "instance string, first_t15 timestamp, last_t15 timestamp, n_samples bigint", "first_t15"
+)
 
 
 def start_ingestion(deliveries: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -45,10 +47,13 @@ def start_reporting_spans(raw: DataFrame, folder: str, every: str | None = None)
 def read_reporting_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every span so far, with its first and last bucket and its numbers of buckets and samples."""
     day = day_number("first_t15")
-    within_day = (day_number(QUARTER_HOURS.shift("first_t15", -1)) == day) & (day_number(QUARTER_HOURS.shift("last_t15", 1)) == day)
+    before, after = QUARTER_HOURS.shift("first_t15", -1), QUARTER_HOURS.shift("last_t15", 1)
+    within_day = day_number(before) == day_number(after)
     # Only the pieces that touch a midnight, at most two a day, are brought together per instance.
     spans = _join_spans(Store(spark, folder).read(_DAY_SPANS), F.when(within_day, day))
-    return spans.select("instance", "first_t15", "last_t15", QUARTER_HOURS.span("first_t15", "last_t15").alias("n_buckets"), "n_samples")
+    return spans.select(
+        "instance", "first_t15", "last_t15", QUARTER_HOURS.span("first_t15", "last_t15").alias("n_buckets"), "n_samples"
+    )
 
 
 def _ingest(store: Store, batch: DataFrame) -> None:
@@ -61,8 +66,12 @@ def _ingest(store: Store, batch: DataFrame) -> None:
 
 
 def _extend_spans(store: Store, samples: DataFrame) -> None:
-    buckets = samples.groupBy("instance", QUARTER_HOURS.bucket("timestamp_utc").alias("first_t15")).agg(F.count("*").alias("n_samples"))
-    store.merge(_DAY_SPANS, buckets.withColumn("last_t15", F.col("first_t15")), lambda spans: _join_spans(spans, day_number("first_t15")))
+    single_buckets = (
+        samples.groupBy("instance", QUARTER_HOURS.bucket("timestamp_utc").alias("first_t15"))
+        .agg(F.count("*").alias("n_samples"))
+        .withColumn("last_t15", F.col("first_t15"))
+    )
+    store.merge(_DAY_SPANS, single_buckets, lambda spans: _join_spans(spans, day_number("first_t15")))
 
 
 def _join_spans(spans: DataFrame, group: Column) -> DataFrame:
@@ -74,5 +83,9 @@ def _join_spans(spans: DataFrame, group: Column) -> DataFrame:
         .withColumn("follows_gap", QUARTER_HOURS.slot("first_t15") > reach + 1)
         .withColumn("span_no", F.count_if("follows_gap").over(in_order))
         .groupBy("instance", "group", "span_no")
-        .agg(F.min("first_t15").alias("first_t15"), F.max("last_t15").alias("last_t15"), F.sum("n_samples").alias("n_samples"))
+        .agg(
+            F.min("first_t15").alias("first_t15"),
+            F.max("last_t15").alias("last_t15"),
+            F.sum("n_samples").alias("n_samples"),
+        )
     )

@@ -15,7 +15,15 @@ import pyarrow.parquet as pq
 
 from tests.helpers import BLOCK, at
 
-SERVERS = ("10.0.0.1:9100", "10.0.0.1:9101", "10.0.0.2 :9100", 'rack "b";1,x:9100', "LAB\\nœud\nB\r1", "[::1]:9100", "bare")
+SERVERS = (
+    "10.0.0.1:9100",
+    "10.0.0.1:9101",
+    "10.0.0.2 :9100",
+    'rack "b";1,x:9100',
+    "LAB\\nœud\nB\r1",
+    "[::1]:9100",
+    "bare",
+)
 METRICS = ("cpu_pct", "CPU_pct", "mem_pct", "disk_pct_C:", "Disk_cpu_wait", "net_mbps", "temp °C`.x")
 BAD_TIMES = (None, "", "2025-02-30T00:00:00Z", "2025-09-21T24:00:00", "2025-09-21", "0000-01-01 00:00:00", "soon")
 BAD_VALUES = (None, "", "NaN", "+Inf", "1e999", "41,7", "88%", "1d", "0x1p3", "1_0", "٤٢")
@@ -34,7 +42,15 @@ def write_awkward_fleet(folder: Path, model_source: Path, seed: int = 7) -> None
     write("metric_samples", _samples(draw, range(-60, 50)), timestamp_utc=text, instance=text, metric=text, value=text)
     write("export_files", _deliveries(draw), file_id=pa.int64(), file_name=text, delivered_at=_INSTANT, body=text)
     write("baseline_hosts", [(ip,) for ip in ("10.0.0.1", "10.0.0.1", "10.0.0.2", None, "bare:1", "gone")], ip=text)
-    write("incidents", _tickets(draw), incident_id=pa.int64(), server=text, started_at=_INSTANT, ended_at=_INSTANT, cause=text)
+    write(
+        "incidents",
+        _tickets(draw),
+        incident_id=pa.int64(),
+        server=text,
+        started_at=_INSTANT,
+        ended_at=_INSTANT,
+        cause=text,
+    )
     write(
         "score_log",
         _score_log(draw),
@@ -45,7 +61,12 @@ def write_awkward_fleet(folder: Path, model_source: Path, seed: int = 7) -> None
         dominant_metric=text,
         scored_at=_INSTANT,
     )
-    counters = [(SERVERS[0], 5, at(2 * BLOCK + 39)), (SERVERS[1], 2, at(-10)), (SERVERS[3], 9, None), ("retired", 4, at(-900))]
+    counters = [
+        (SERVERS[0], 5, at(2 * BLOCK + 39)),
+        (SERVERS[1], 2, at(-10)),
+        (SERVERS[3], 9, None),
+        ("retired", 4, at(-900)),
+    ]
     write("event_counters", counters, server=text, event_start_total=pa.int64(), last_t15=_INSTANT)
     _write_model(draw, folder, model_source)
 
@@ -71,8 +92,15 @@ def _samples(draw: random.Random, buckets: range) -> list[tuple]:
 def _sample(draw: random.Random, bucket: int, server: str, metric: str, value: float) -> tuple:
     instant = at(bucket) + timedelta(seconds=draw.choice([0, 1, 450.25, 899.999999]))
     zone = timezone(timedelta(minutes=draw.choice([0, 345, -300, 23 * 60])))
-    time = draw.choice([instant.astimezone(zone).isoformat(), f"{instant:%Y-%m-%d %H:%M:%S}", f" {instant:%Y-%m-%dT%H:%M:%SZ}\t"])
-    row = [time, draw.choice([server, server, f"\u00a0{server}\u2003"]), metric, draw.choice([f"{value:.3f}", f" {value:+.4e}"])]
+    time = draw.choice(
+        [instant.astimezone(zone).isoformat(), f"{instant:%Y-%m-%d %H:%M:%S}", f" {instant:%Y-%m-%dT%H:%M:%SZ}\t"]
+    )
+    row = [
+        time,
+        draw.choice([server, server, f"\u00a0{server}\u2003"]),
+        metric,
+        draw.choice([f"{value:.3f}", f" {value:+.4e}"]),
+    ]
     if draw.random() < 0.08:
         field = draw.randrange(4)
         row[field] = draw.choice([BAD_TIMES, (None, "", " \t"), (None, ""), BAD_VALUES][field])
@@ -85,14 +113,24 @@ def _deliveries(draw: random.Random) -> list[tuple]:
         return '"' + field.replace('"', '""') + '"' if ";" in field or draw.random() < 0.2 else field
 
     samples = _samples(draw, range(40, 90))
-    bodies = [None, "", "\ufeff\r\n\n", "timestamp_utc;instance;metric;value", "timestamp_utc,instance,metric,value\n1,2,3,4\n"]
+    bodies = [
+        None,
+        "",
+        "\ufeff\r\n\n",
+        "timestamp_utc;instance;metric;value",
+        "timestamp_utc,instance,metric,value\n1,2,3,4\n",
+    ]
     for part in range(8):
         header = draw.sample(["timestamp_utc", "instance", "metric", "value", "site"], 5)
         lines = [";".join(map(quoted, header))]
         for sample in samples[part::8]:
             fields = dict(zip(("timestamp_utc", "instance", "metric", "value"), sample), site='north; "2"')
             line = ";".join(quoted(fields[name]) for name in header)
-            lines.append(draw.choices([line, "", lines[0], line + ";more", line + ';"open', line.rpartition(";")[0]], [30, 1, 1, 1, 1, 1])[0])
+            lines.append(
+                draw.choices(
+                    [line, "", lines[0], line + ";more", line + ';"open', line.rpartition(";")[0]], [30, 1, 1, 1, 1, 1]
+                )[0]
+            )
         bodies.append(draw.choice(["", "\ufeff", "\n"]) + draw.choice(["\n", "\r\n"]).join(lines))
     # Names come again, at equal times too, and an empty delivery replaces a full one.
     names = ["e", "f", "g", "h", "i", "a", "a", "b", "b", "c", "d", "e", "j"]
@@ -129,8 +167,12 @@ def _score_log(draw: random.Random) -> list[tuple]:
 def _tickets(draw: random.Random) -> list[tuple]:
     rows = []
     for number in range(40):
-        start = at(draw.choice([draw.randrange(-70, 45), 2 * BLOCK + draw.randrange(45)])) + timedelta(minutes=draw.choice([0, 0, 7]))
-        end = draw.choices([start + timedelta(minutes=15 * draw.randrange(-2, 14)), start + timedelta(days=44), None], [12, 1, 1])[0]
+        start = at(
+            draw.choice([draw.randrange(-70, 45), 2 * BLOCK + draw.randrange(45)])
+        ) + timedelta(minutes=draw.choice([0, 0, 7]))
+        end = draw.choices(
+            [start + timedelta(minutes=15 * draw.randrange(-2, 14)), start + timedelta(days=44), None], [12, 1, 1]
+        )[0]
         server = draw.choice([*SERVERS, *SERVERS, None, "unknown"])
         cause = draw.choice(["CPU hog", "Disk full", "out of MEMORY", "?", None])
         rows.append((number, server, None if number == 0 else start, end, cause))
@@ -147,9 +189,16 @@ def _write_model(draw: random.Random, folder: Path, source: Path) -> None:
         table = pq.read_table(source / f"{name}.parquet")
         rows = table.to_pylist()
         if name == "model_features":
-            rows = [{**row, "feature_name": renamed(row["feature_name"]), "feature_no": 2 * row["feature_no"]} for row in rows]
+            rows = [
+                {**row, "feature_name": renamed(row["feature_name"]), "feature_no": 2 * row["feature_no"]}
+                for row in rows
+            ]
         if name == "model_nodes":
-            rows = [{**row, "feature_name": renamed(row["feature_name"])} for row in rows if row["tree_id"] in range(3, 123, 2)]
+            rows = [
+                {**row, "feature_name": renamed(row["feature_name"])}
+                for row in rows
+                if row["tree_id"] in range(3, 123, 2)
+            ]
             for row in draw.sample(rows, 200):
                 row[draw.choice(["feature_name", "cut"])] = None
         draw.shuffle(rows)

@@ -68,7 +68,9 @@ def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
     """Run DuckDB's SQL over the tables of a folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}{'/*.parquet' if path.is_dir() else ''}'")
+            connection.execute(
+                f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}{'/*.parquet' if path.is_dir() else ''}'"
+            )
         return frame(pa.table(connection.sql(sql)))
 
 

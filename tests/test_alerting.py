@@ -30,7 +30,20 @@ def published_lines(spark, folder) -> list[str]:
 
 
 def test_result_sets_keep_any_name_and_score(spark, tmp_path):
-    names = ["", " padded\t", 'a,"b"', "line\r\nbreak", "cr\r", "back\\", '\\"', "#note", "null", "\ufeffñ", '""', "x" * 5000]
+    names = [
+        "",
+        " padded\t",
+        'a,"b"',
+        "line\r\nbreak",
+        "cr\r",
+        "back\\",
+        '\\"',
+        "#note",
+        "null",
+        "\ufeffñ",
+        '""',
+        "x" * 5000,
+    ]
     rows = [(at(0), name, score, 1 / 3, name or None, at(1)) for name, score in zip(names, [None, 1e-7, 0.1 + 0.2] * 4)]
     scores = score_table(flag_log(spark.createDataFrame(rows, schema_of("score_log"))))
     write_results(scores, str(tmp_path))
@@ -39,9 +52,15 @@ def test_result_sets_keep_any_name_and_score(spark, tmp_path):
 
 def test_enrichment_with_and_without_an_event(spark):
     state = [("calm", 0.9, False), ("known", 0.7, True), ("no event", 0.85, True), ("no score", None, True)]
-    events = [("calm", at(0), "max_cpu", "HIGH"), ("known", at(-1), "max_mem", "LOW"), ("known", at(0), "max_cpu", "HIGH")]
+    events = [
+        ("calm", at(0), "max_cpu", "HIGH"),
+        ("known", at(-1), "max_mem", "LOW"),
+        ("known", at(0), "max_cpu", "HIGH"),
+    ]
     enriched = enrich_alerts(
-        spark.createDataFrame([(at(0), *row) for row in state], "t15 timestamp, server string, anomaly_score double, is_sustained boolean"),
+        spark.createDataFrame(
+            [(at(0), *row) for row in state], "t15 timestamp, server string, anomaly_score double, is_sustained boolean"
+        ),
         spark.createDataFrame(events, "server string, t15 timestamp, dominant_metric string, severity string"),
     )
     assert tuples(enriched.drop("t15")) == [
@@ -88,14 +107,18 @@ def test_published_parts_join_to_one_exposition_grouped_by_family(spark, results
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     n_servers = run_alerting(spark, results, str(tmp_path / "counters"), str(tmp_path / "published")).count()
     lines = published_lines(spark, tmp_path / "published")
-    starts = [s for f in FAMILIES for s in (f"# HELP {f.name} ", f"# TYPE {f.name} {f.kind}", *[f.name + "{"] * n_servers)]
+    starts = [
+        s for f in FAMILIES for s in (f"# HELP {f.name} ", f"# TYPE {f.name} {f.kind}", *[f.name + "{"] * n_servers)
+    ]
     assert len(published_files(spark, str(tmp_path / "published"))) > 1
     assert [line[: len(start)] for line, start in zip(lines, starts, strict=True)] == starts
 
 
 def test_published_values_read_back_equal(spark, awkward_fleet):
     lines = [line for (line,) in tuples(alerts.prometheus_lines(spark, awkward_fleet))]
-    found = {series: float(value) for series, value in (line.rsplit(" ", 1) for line in lines if not line.startswith("#"))}
+    found = {
+        series: float(value) for series, value in (line.rsplit(" ", 1) for line in lines if not line.startswith("#"))
+    }
     expected = run_sql(alerts_sql.ALERT_EXPOSITION, awkward_fleet)
     assert found == dict(zip(expected["series"], expected["value"]))
     assert len(lines) == len(expected) + 2 * len(FAMILIES)

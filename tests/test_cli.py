@@ -11,8 +11,8 @@ from tests.helpers import at
 
 
 def test_from_sample_files_to_published_alerts(spark, tmp_path, capsys):
-    files, samples, model, results, counters, published = (
-        str(tmp_path / name) for name in ("files", "samples.parquet", "model", "results", "counters", "published")
+    files, ingested, model, results, counters, published = (
+        str(tmp_path / name) for name in ("files", "ingested", "model", "results", "counters", "published")
     )
     Path(files).mkdir()
     draw = random.Random(0)
@@ -24,7 +24,8 @@ def test_from_sample_files_to_published_alerts(spark, tmp_path, capsys):
     assert main(["score", files, model, results]) == 1
     assert "Run training first" in capsys.readouterr().err
 
-    assert main(["ingest", files, samples]) == 0
+    assert main(["ingest", files, ingested]) == 0
+    samples = f"{ingested}/samples.parquet"
     assert main(["train", samples, model, "--host", "good", "--preset", "light", "--window", "2"]) == 0
     assert (load_model(spark, model).settings.window, load_model(spark, model).settings.trees) == (2, 100)
     assert main(["score", files, model, results, "--sustain", "1"]) == 0
@@ -38,9 +39,12 @@ def test_from_sample_files_to_published_alerts(spark, tmp_path, capsys):
 
 def test_commands_on_comma_separated_samples(spark, tmp_path, capsys):
     samples = tmp_path / "samples.csv"
-    samples.write_text(f"instance,metric,value,timestamp_utc\na,disk,8,{at(0).isoformat()}\na,disk,4,{at(2).isoformat()}\n")
+    samples.write_text(
+        f"instance,metric,value,timestamp_utc\na,disk,8,{at(0).isoformat()}\na,disk,4,{at(2).isoformat()}\n"
+    )
     for command, *options in (["clean"], ["explore"], ["prepare", "--median-only"]):
         assert main([command, str(samples), str(tmp_path / command), "--sep", ",", *options]) == 0
     assert "n_instances" in capsys.readouterr().out
-    assert spark.read.parquet(str(tmp_path / "clean" / "kept")).count() == 2
-    assert sorted(row.metrics["disk"] for row in spark.read.parquet(str(tmp_path / "prepare")).collect()) == [4, 6, 8]
+    assert spark.read.parquet(str(tmp_path / "clean" / "kept.parquet")).count() == 2
+    processed = spark.read.parquet(str(tmp_path / "prepare" / "processed.parquet"))
+    assert sorted(row.metrics["disk"] for row in processed.collect()) == [4, 6, 8]

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from faultcast.operators.profiling import hourly_activity
 from faultcast.operators.ranking import Ranking, approximate_separation
 from faultcast.queries import features, quality, quality_sql, samples, samples_sql
 from tests.helpers import assert_same_rows, frame, run_sql
@@ -46,6 +47,14 @@ def test_active_series(spark, medium_fleet, readings):
         assert tuple(found.loc[hour, ["n_instances", "n_series"]]) == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_repeating_and_reordering_rows_changes_no_distinct_count(spark):
+    rows = spark.range(30_000, numPartitions=1).selectExpr(
+        "timestamp_seconds(0) AS timestamp_utc", "string(id % 10000) AS instance", "string(id % 3) AS metric"
+    )
+    once, twice = (hourly_activity(side).first() for side in (rows, rows.union(rows).repartition(5)))
+    assert once[2:] == twice[2:] == pytest.approx((10_000, 30_000), rel=0.03)
+
+
 def test_thresholds(spark, medium_fleet):
     is_healthy = f"{samples_sql.host('server')} IN (SELECT ip FROM baseline_hosts)"
     scores = run_sql(f"{quality_sql.LABELLED_SCORES} WHERE {is_healthy}", medium_fleet)["anomaly_score"]
@@ -57,7 +66,8 @@ def test_thresholds(spark, medium_fleet):
 
 def test_estimated_medians_touch_only_the_last_filling_rule(spark, medium_fleet):
     found = frame(features.approx_median_impute(spark, medium_fleet))
-    exact = f"WITH {samples_sql.HISTORY}, {samples_sql.IMPUTED} SELECT instance, t15, metric, from_instance AS value FROM imputed"
+    exact = f"""WITH {samples_sql.HISTORY}, {samples_sql.IMPUTED}
+        SELECT instance, t15, metric, from_instance AS value FROM imputed"""
     hidden = found.assign(value=found["value"].mask(found["is_estimated"])).drop(columns="is_estimated")
     assert_same_rows(hidden, run_sql(exact, medium_fleet))
     for metric, estimated in found[found["is_estimated"]].groupby("metric"):
@@ -72,16 +82,22 @@ def test_daily_separation(spark, medium_fleet):
     assert len(found) == groups.ngroups
     for day, rows in groups:
         row, is_positive = found.loc[day], rows["is_positive"].to_numpy()
-        exact = plain_separation(rows["anomaly_score"].to_numpy(), is_positive) if is_positive.any() else (np.nan, np.nan)
+        exact = (
+            plain_separation(rows["anomaly_score"].to_numpy(), is_positive) if is_positive.any() else (np.nan, np.nan)
+        )
         assert (row.n_positive, row.n_negative) == (is_positive.sum(), (~is_positive).sum())
         assert (row.roc_auc, row.ks) == pytest.approx(exact, abs=0.003, nan_ok=True)
 
 
-@pytest.mark.parametrize("squeeze", [lambda x: x, lambda x: 0.5 + 1e-9 * x, np.round], ids=["spread", "crowded", "tied"])
+@pytest.mark.parametrize(
+    "squeeze", [lambda x: x, lambda x: 0.5 + 1e-9 * x, np.round], ids=["spread", "crowded", "tied"]
+)
 def test_separation_does_not_depend_on_the_range_of_scores(spark, squeeze):
     is_positive = np.arange(3000) % 7 == 0
     scores = squeeze(np.random.default_rng(2).normal(is_positive))
-    labelled = spark.createDataFrame(list(zip(scores.tolist(), is_positive.tolist())), LABELLED).selectExpr("*", "1 AS day")
+    labelled = spark.createDataFrame(
+        list(zip(scores.tolist(), is_positive.tolist())), LABELLED
+    ).selectExpr("*", "1 AS day")
     exact, estimate = Ranking(labelled).summary().first(), approximate_separation(labelled, ["day"]).first()
     assert (exact.roc_auc, exact.ks) == pytest.approx(plain_separation(scores, is_positive))
     assert (estimate.roc_auc, estimate.ks) == pytest.approx((exact.roc_auc, exact.ks), abs=0.003)
@@ -89,7 +105,16 @@ def test_separation_does_not_depend_on_the_range_of_scores(spark, squeeze):
 
 def test_ranking_of_the_worked_example_over_many_ranges(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = [(0.1, False), (0.35, False), (0.4, False), (0.7, False), (0.4, True), (0.8, True), (None, True), (np.nan, False)]
+    rows = [
+        (0.1, False),
+        (0.35, False),
+        (0.4, False),
+        (0.7, False),
+        (0.4, True),
+        (0.8, True),
+        (None, True),
+        (np.nan, False),
+    ]
     ranking = Ranking(spark.createDataFrame(rows, LABELLED))
     assert tuple(ranking.summary().first()) == (2, 4, 0.8125, 0.5, 0.35)
     points = [(1, 0.8, 1, 0), (2, 0.7, 1, 1), (3, 0.4, 2, 2), (4, 0.35, 2, 3), (5, 0.1, 2, 4)]

@@ -18,7 +18,9 @@ STATISTICS = ("win_mean", "win_max", "win_std", "win_trend")
 
 def series_of(spark, values, kind="double", timeline=QUARTER_HOURS):
     rows = [("a", at(bucket - 9), value) for bucket, value in enumerate(values)]
-    return Series.of(spark.createDataFrame(rows, f"instance string, t15 timestamp, {column_of('cpu')} {kind}"), ["cpu"], timeline)
+    return Series.of(
+        spark.createDataFrame(rows, f"instance string, t15 timestamp, {column_of('cpu')} {kind}"), ["cpu"], timeline
+    )
 
 
 @pytest.mark.parametrize(
@@ -36,7 +38,9 @@ def test_worked_example_with_integer_readings(spark, variant, window, expected):
     assert [row[1:] for row in rows] == [pytest.approx(row, abs=1e-4) for row in expected]
 
 
-@pytest.mark.parametrize(("window", "block_buckets", "holes"), [(32, 7, ()), (7, 16, ()), (9, 4096, ()), (8, 5, (0, 1, 30, 44))])
+@pytest.mark.parametrize(
+    ("window", "block_buckets", "holes"), [(32, 7, ()), (7, 16, ()), (9, 4096, ()), (8, 5, (0, 1, 30, 44))]
+)
 def test_features_equal_a_plain_version(spark, window, block_buckets, holes):
     values = pd.Series(1e6 + np.random.default_rng(window).normal(size=70))
     values[list(holes)] = np.nan
@@ -50,7 +54,9 @@ def test_features_equal_a_plain_version(spark, window, block_buckets, holes):
             "win_trend": values.diff().rolling(window, min_periods=1).mean().fillna(0),
         }
     )
-    series = series_of(spark, values.astype(object).where(values.notna(), None), timeline=Timeline(block_buckets=block_buckets))
+    series = series_of(
+        spark, values.astype(object).where(values.notna(), None), timeline=Timeline(block_buckets=block_buckets)
+    )
     assert_same_rows(window_features(series, window).long().select("t15", *STATISTICS), expected)
 
 
@@ -71,10 +77,15 @@ def test_vectors_conform_to_a_feature_list(spark):
 
 
 def test_scaler_uses_the_population_deviation_and_keeps_constant_features_alive(spark):
-    scaler, n_rows = fit_scaler(spark.createDataFrame([([x, 0.1],) for x in (1.0, 2.0, 3.0)], "features array<double>"), "ab")
+    scaler, n_rows = fit_scaler(
+        spark.createDataFrame([([x, 0.1],) for x in (1.0, 2.0, 3.0)], "features array<double>"), "ab"
+    )
     assert (n_rows, scaler.centers, scaler.spreads) == (3, pytest.approx((2, 0.1)), pytest.approx((0.816497, 1)))
     new = spark.createDataFrame([([3.0, 5.1],), ([None, 0.1],)], "features array<double>")
-    assert [row[0] for row in new.select(scaler.scale()).collect()] == [pytest.approx([1.224745, 5]), pytest.approx([-2.44949, 0])]
+    assert [row[0] for row in new.select(scaler.scale()).collect()] == [
+        pytest.approx([1.224745, 5]),
+        pytest.approx([-2.44949, 0]),
+    ]
 
 
 def test_dominant_feature_skips_nulls_and_breaks_ties_by_order(spark):

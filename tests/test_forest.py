@@ -47,7 +47,9 @@ def test_trees_split_their_rows_by_the_rules(pool, seed):
         node = nodes.pop((tree, number))
         varies = np.ptp(rows, axis=0) > MIN_RANGE
         assert node["n_rows"] == len(rows)
-        assert (node["feature"] == LEAF) == (not varies.any() or number.bit_length() - 1 == math.ceil(math.log2(len(pool))))
+        assert (node["feature"] == LEAF) == (
+            not varies.any() or number.bit_length() - 1 == math.ceil(math.log2(len(pool)))
+        )
         if node["feature"] != LEAF:
             assert varies[node["feature"]]
             goes_left = rows[:, node["feature"]] <= node["cut"]
@@ -108,7 +110,9 @@ def test_trees_depend_on_the_seed_but_not_on_row_order(spark):
 
 def test_sampled_pools_represent_all_rows(spark):
     # The values rise with time, so a sample that favoured early or late rows would shift the cuts.
-    vectors = spark.range(200_000).selectExpr("'a' AS instance", "timestamp_seconds(id * 900) AS t15", "array(double(id)) AS features")
+    vectors = spark.range(200_000).selectExpr(
+        "'a' AS instance", "timestamp_seconds(id * 900) AS t15", "array(double(id)) AS features"
+    )
     forest, _ = fit_forest(vectors, ["x"], VALIDATED)
     roots = forest.nodes[forest.nodes["node"] == 1]
     assert (roots["tree"].tolist(), set(roots["n_rows"])) == (list(range(500)), {256})

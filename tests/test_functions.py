@@ -42,7 +42,9 @@ def damaged(seeds, alphabet, count):
 def test_timestamps_agree_with_the_standard_library(spark):
     def expected(text):
         text = text.strip(WHITE_SPACE)
-        if not re.fullmatch(r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?", text, re.ASCII):
+        if not re.fullmatch(
+            r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?", text, re.ASCII
+        ):
             return None
         try:
             time = datetime.fromisoformat(text)
@@ -82,32 +84,61 @@ def test_timestamps_in_another_pattern_are_utc(spark):
 
 
 def test_strip_removes_only_surrounding_white_space(spark):
-    cases = {f"{WHITE_SPACE}a b{WHITE_SPACE}": "a b", "à": "à", "~x\u00a0": "~x", "\u200bx": "\u200bx", " ": "", None: None}
+    cases = {
+        f"{WHITE_SPACE}a b{WHITE_SPACE}": "a b",
+        "à": "à",
+        "~x\u00a0": "~x",
+        "\u200bx": "\u200bx",
+        " ": "",
+        None: None,
+    }
     check(spark, strip, cases)
 
 
 def test_host_is_the_text_before_the_first_colon(spark):
-    check(spark, host_of, {"10.0.0.2:9100": "10.0.0.2", " 10.0.0.1 :9100": "10.0.0.1", "host": "host", "[::1]:9100": "["})
+    check(
+        spark, host_of, {"10.0.0.2:9100": "10.0.0.2", " 10.0.0.1 :9100": "10.0.0.1", "host": "host", "[::1]:9100": "["}
+    )
 
 
 def test_first_matching_word_names_the_resource(spark):
-    cases = {"max_CPU_pct": "CPU", "disk_cpu": "CPU", "mem_disk": "DISK", "memory_usage": "MEMORY", "net": "OTHER", None: "OTHER"}
+    cases = {
+        "max_CPU_pct": "CPU",
+        "disk_cpu": "CPU",
+        "mem_disk": "DISK",
+        "memory_usage": "MEMORY",
+        "net": "OTHER",
+        None: "OTHER",
+    }
     check(spark, resource_class, cases)
 
 
 def test_severity_limits_are_exclusive(spark):
     scores = [0.55, 0.56, 0.65, 0.66, 0.80, 0.81, math.nan, None]
-    assert apply(spark, severity_label, scores, "double") == ["LOW", "MEDIUM", "MEDIUM", "HIGH", "HIGH", "CRITICAL", "LOW", "LOW"]
+    assert apply(spark, severity_label, scores, "double") == [
+        "LOW",
+        "MEDIUM",
+        "MEDIUM",
+        "HIGH",
+        "HIGH",
+        "CRITICAL",
+        "LOW",
+        "LOW",
+    ]
     check(spark, severity_rank, {"NONE": 0, "LOW": 1, "MEDIUM": 2, "HIGH": 3, "CRITICAL": 4, "high": 0, None: 0})
 
 
 def test_threshold_is_inclusive_and_missing_scores_are_normal(spark):
-    assert apply(spark, lambda score: reaches(score, 0.6), [0.59, 0.6, math.nan, None], "double") == [False, True, False, False]
+    assert apply(
+        spark, lambda score: reaches(score, 0.6), [0.59, 0.6, math.nan, None], "double"
+    ) == [False, True, False, False]
 
 
 def test_buckets_floor_in_utc_also_before_the_epoch(spark):
     time = datetime(1969, 12, 31, 23, 59, 59, 500, tzinfo=timezone.utc)
-    check(spark, Timeline(step_seconds=600).bucket, {time: time.replace(minute=50, second=0, microsecond=0)}, "timestamp")
+    check(
+        spark, Timeline(step_seconds=600).bucket, {time: time.replace(minute=50, second=0, microsecond=0)}, "timestamp"
+    )
     check(spark, utc_day, {time: time.date()}, "timestamp")
 
 

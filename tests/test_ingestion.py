@@ -19,7 +19,9 @@ TIME = at(0).isoformat()
 
 def deliveries_of(spark, *files):
     """Each file is a name, the bucket of its delivery and its body. Ids count from 0."""
-    return spark.createDataFrame([(n, name, at(bucket), body) for n, (name, bucket, body) in enumerate(files)], schema_of("export_files"))
+    return spark.createDataFrame(
+        [(n, name, at(bucket), body) for n, (name, bucket, body) in enumerate(files)], schema_of("export_files")
+    )
 
 
 def readings(*values):
@@ -50,7 +52,11 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, monkeypatch, setting):
 
 def test_a_folder_of_files_is_ingested_and_a_rerun_adds_nothing(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    files = {"a.csv": readings(1, 2).encode(), "b.csv": f"value;metric;instance;timestamp_utc\n3;°C;b;{TIME}".encode(), "c.csv": b"\xff\x00\xfe"}
+    files = {
+        "a.csv": readings(1, 2).encode(),
+        "b.csv": f"value;metric;instance;timestamp_utc\n3;°C;b;{TIME}".encode(),
+        "c.csv": b"\xff\x00\xfe",
+    }
     for name, body in files.items():
         (tmp_path / "in" / name).write_bytes(body)
     for _ in range(2):
@@ -60,7 +66,9 @@ def test_a_folder_of_files_is_ingested_and_a_rerun_adds_nothing(spark, tmp_path)
 
 def test_merged_files_count_once_and_a_resent_file_replaces_its_samples(spark, tmp_path):
     folder = str(tmp_path)
-    archive = deliveries_of(spark, ("f", 1, readings(4, 4) + f"\n{TIME};b;cpu;1"), ("g", 2, readings(6)), ("f", 3, readings(10)))
+    archive = deliveries_of(
+        spark, ("f", 1, readings(4, 4) + f"\n{TIME};b;cpu;1"), ("g", 2, readings(6)), ("f", 3, readings(10))
+    )
 
     def after(*file_ids):
         ingestion.merge_deliveries(archive.where(archive.file_id.isin(*file_ids)), archive, folder)
@@ -80,7 +88,9 @@ def test_score_history_resumes_after_a_stop(spark, awkward_fleet, tmp_path):
     log = read_table(spark, awkward_fleet, "score_log")
     with stop_at_call(Store, "commit", number=3), pytest.raises(Stopped):
         ingestion.run_score_history(log, str(tmp_path))
-    assert_same_rows(ingestion.run_score_history(log, str(tmp_path)), run_sql(alerts_sql.UPSERT_SCORE_HISTORY, awkward_fleet))
+    assert_same_rows(
+        ingestion.run_score_history(log, str(tmp_path)), run_sql(alerts_sql.UPSERT_SCORE_HISTORY, awkward_fleet)
+    )
     ingestion.run_score_history(log, str(tmp_path))
     store = Store(spark, str(tmp_path))
     assert store.version == len(store.notes["rows_by_day"])

@@ -29,12 +29,20 @@ FAULT = range(40, 60)
 def raw(spark):
     """Two healthy hosts, one that reports too briefly to train on, and one whose memory fills up."""
     draw = random.Random(0)
-    lifetimes = {"good:1": range(-150, 150), "good:2": range(-150, 150), "brief:1": range(3), "faulty:1": range(-20, 60)}
+    lifetimes = {
+        "good:1": range(-150, 150),
+        "good:2": range(-150, 150),
+        "brief:1": range(3),
+        "faulty:1": range(-20, 60),
+    }
     rows = [
         (at(bucket).isoformat(), instance, metric, str(draw.gauss(level, 2)))
         for instance, buckets in lifetimes.items()
         for bucket in buckets
-        for metric, level in {"cpu": 30, "mem": 2 * bucket if instance == "faulty:1" and bucket in FAULT else 50}.items()
+        for metric, level in {
+            "cpu": 30,
+            "mem": 2 * bucket if instance == "faulty:1" and bucket in FAULT else 50,
+        }.items()
     ]
     return spark.createDataFrame(rows, RAW)
 
@@ -48,8 +56,14 @@ def trained(spark, raw, tmp_path_factory):
 def test_a_saved_model_gives_the_training_scores_again(spark, raw, trained):
     fit, folder = trained
     loaded = load_model(spark, folder)
-    assert (loaded.settings, loaded.threshold, loaded.forest.scaler) == (LIGHT, fit.detector.threshold, fit.detector.forest.scaler)
-    assert tuples(read_table(spark, model_tables(spark, folder), "model_instances")) == [("good:1", "good", 300), ("good:2", "good", 300)]
+    assert (loaded.settings, loaded.threshold, loaded.forest.scaler) == (
+        LIGHT,
+        fit.detector.threshold,
+        fit.detector.forest.scaler,
+    )
+    assert tuples(
+        read_table(spark, model_tables(spark, folder), "model_instances")
+    ) == [("good:1", "good", 300), ("good:2", "good", 300)]
     rescored = detect(raw, loaded, ScoringSettings(drop_warmup=True)).where("ip = 'good'")
     assert tuples(rescored, *fit.scores.columns) == tuples(fit.scores)
 
@@ -64,7 +78,9 @@ def test_a_fault_on_an_unseen_host_is_found_and_explained(raw, trained):
 def test_scoring_overwrites_three_result_sets_and_reports_their_sizes(spark, raw, trained, tmp_path):
     for sustain in (1, 8):
         run = run_scoring(spark, raw, trained[1], str(tmp_path), ScoringSettings(sustain=sustain))
-    scores, events, last_state = (pd.concat(map(pd.read_csv, (tmp_path / name).glob("*.csv"))) for name in ("scores", "events", "last_state"))
+    scores, events, last_state = (
+        pd.concat(map(pd.read_csv, (tmp_path / name).glob("*.csv"))) for name in ("scores", "events", "last_state")
+    )
     assert list(scores.columns) == list(events.columns) == list(SCORE_COLUMNS)
     assert list(last_state.columns) == list(STATE_COLUMNS)
     assert (len(scores), len(events), len(last_state)) == (run.n_scored, run.n_events, 4)
@@ -103,7 +119,9 @@ def test_a_model_without_one_of_its_tables_does_not_load(spark, trained, tmp_pat
 
 def test_a_tree_with_a_missing_node_does_not_load(spark, trained, tmp_path):
     detector = trained[0].detector
-    save_model(spark, replace(detector, forest=replace(detector.forest, nodes=detector.forest.nodes[:-1])), str(tmp_path))
+    save_model(
+        spark, replace(detector, forest=replace(detector.forest, nodes=detector.forest.nodes[:-1])), str(tmp_path)
+    )
     with pytest.raises(InvalidInputError, match="lacks"):
         load_model(spark, str(tmp_path))
 
@@ -116,6 +134,8 @@ def test_an_oversized_model_is_not_broadcast(spark, trained, monkeypatch):
 
 def test_refinement_removes_the_fault_first_and_saves_a_usable_model(spark, raw, tmp_path):
     refined = run_refinement(raw, str(tmp_path), LIGHT, passes=1)
-    assert set(tuples(refined.where("removed_in = 1"), "instance", "t15")) <= {("faulty:1", at(bucket)) for bucket in FAULT}
+    assert set(
+        tuples(refined.where("removed_in = 1"), "instance", "t15")
+    ) <= {("faulty:1", at(bucket)) for bucket in FAULT}
     rescored = detect(raw, load_model(spark, str(tmp_path)), ScoringSettings(drop_warmup=True))
     assert tuples(rescored, "instance", "t15", "anomaly_score") == tuples(refined, "instance", "t15", "anomaly_score")

@@ -45,7 +45,7 @@ def sample_file(tmp_path) -> str:
 
 def test_each_filling_rule_sees_the_earlier_ones(spark, sample_file, tmp_path):
     for _ in range(2):
-        processed = run_preparation(spark, sample_file, str(tmp_path / "processed"))
+        processed = run_preparation(spark, sample_file, str(tmp_path))
     rows = processed.orderBy("instance", "t15").collect()
     assert {tuple(sorted(row.metrics)) for row in rows} == {("cpu_pct", "disk_pct_C:", "mem_pct", "net_mbps")}
     assert [(row.ip, *(value for _, value in sorted(row.metrics.items()))) for row in rows] == [
@@ -58,7 +58,7 @@ def test_each_filling_rule_sees_the_earlier_ones(spark, sample_file, tmp_path):
         ("10.0.0.3", 15, 0, 80, 2.5),
         ("10.0.0.3", 15, 0, 90, 2.5),
     ]
-    stored = pd.concat(pd.read_parquet(part) for part in sorted((tmp_path / "processed").glob("part-*")))
+    stored = pd.concat(pd.read_parquet(part) for part in sorted((tmp_path / "processed.parquet").glob("part-*")))
     assert stored.set_index(["instance", "t15"]).index.is_monotonic_increasing
 
 
@@ -70,10 +70,17 @@ def test_cleaning_accounts_for_every_row_and_a_rerun_replaces_both_tables(spark,
     assert reasons == ["bad_timestamp", "bad_value", "bad_value", "missing_instance", "missing_metric"]
 
 
+def test_only_an_earlier_output_is_overwritten(spark, sample_file, tmp_path):
+    (tmp_path / "kept.parquet").write_text("someone else's file")
+    with pytest.raises(InvalidInputError, match="not overwritten"):
+        run_cleaning(spark, sample_file, str(tmp_path))
+    assert (tmp_path / "kept.parquet").is_file()
+
+
 def test_exploration_lists_the_names(spark, sample_file, tmp_path):
     summary = run_exploration(spark, sample_file, str(tmp_path))
     assert tuples(summary, "metric", "n_samples", "n_instances", "p50")[:2] == [("", 11, 3, 40), ("cpu_pct", 4, 2, 25)]
-    names = spark.read.parquet(str(tmp_path / "names"))
+    names = spark.read.parquet(str(tmp_path / "names.parquet"))
     assert tuples(names.groupBy("column_name").count()) == [("instance", 3), ("metric", 4)]
 
 
@@ -114,7 +121,9 @@ def test_imputation_equals_a_plain_version_whatever_the_block_size(spark, block_
     wide = pd.DataFrame(readings, columns=["t15", "instance", "metric", "value"]).pivot(
         index=["instance", "t15"], columns="metric", values="value"
     )
-    wide = pd.concat({name: own.droplevel(0).asfreq("15min") for name, own in wide.groupby("instance")}, names=["instance"])
+    wide = pd.concat(
+        {name: own.droplevel(0).asfreq("15min") for name, own in wide.groupby("instance")}, names=["instance"]
+    )
     carried = wide[["cpu", "CPU", "mem"]].groupby("instance").ffill()
     wide = wide.fillna({"disk": 0}).fillna(carried).fillna(carried.groupby("instance").transform("median"))
     expected = wide.fillna(wide.median()).stack().rename("value").reset_index()

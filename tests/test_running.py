@@ -26,7 +26,9 @@ def histories() -> dict[str, list[tuple[int, int]]]:
     """Per server, buckets with gaps between them and a number for each."""
     draw = random.Random(5)
     sizes = {"busy": 90, "sparse": 12, "single": 1}
-    return {server: [(b, draw.randrange(10)) for b in sorted(draw.sample(range(-60, 60), n))] for server, n in sizes.items()}
+    return {
+        server: [(b, draw.randrange(10)) for b in sorted(draw.sample(range(-60, 60), n))] for server, n in sizes.items()
+    }
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +62,9 @@ def test_streaks(rows, histories, timeline):
     streaks = with_streaks(rows, "server", {"streak": F.col("x") > 0, "always": F.lit(True)}, timeline)
     assert column(streaks, "streak") == per_server(histories, lambda xs: lengths(xs)[1:])
     assert column(streaks, "streak_before") == per_server(histories, lambda xs: lengths(xs)[:-1])
-    assert column(streaks, "always") == column(streaks, "row_no") == per_server(histories, lambda xs: range(1, len(xs) + 1))
+    assert column(streaks, "always") == column(streaks, "row_no") == per_server(
+        histories, lambda xs: range(1, len(xs) + 1)
+    )
 
 
 def test_gaps(rows, histories, timeline):

@@ -25,7 +25,9 @@ def largest_task_share(rows) -> float:
 def test_one_servers_long_history_is_spread_over_tasks(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     times = spark.range(150_000).selectExpr("timestamp_seconds(id * 900) AS t15", "'hot' AS server", "rand(1) AS x")
-    raw = times.selectExpr("t15 AS timestamp_utc", "server AS instance", "IF(x < 0.5, 'cpu', 'mem') AS metric", "x AS value")
+    raw = times.selectExpr(
+        "t15 AS timestamp_utc", "server AS instance", "IF(x < 0.5, 'cpu', 'mem') AS metric", "x AS value"
+    )
     log = times.selectExpr("t15", "server", "x AS anomaly_score", "0.1D AS threshold", "t15 AS scored_at")
     assert largest_task_share(window_features(prepare(raw), 32).rows) < 0.3
     assert largest_task_share(flag_log(log)) < 0.3

@@ -91,22 +91,31 @@ def test_train_score_alert(spark, small_fleet, healthy, expected_scores):
     assert list(alerts["event_start"]) == list(alerts["event_start_total"])
 
 
-def test_evaluation_and_comparison_of_settings(spark, small_fleet, warm, eligible, healthy, expected_scores, is_positive):
+def test_evaluation_and_comparison_of_settings(
+    spark, small_fleet, warm, eligible, healthy, expected_scores, is_positive
+):
     light = feature_table(small_fleet, 8).dropna()
     light_healthy = light[light.index.isin(eligible, level="instance")]
     light_scores = pd.Series(plain_scores(light_healthy.to_numpy(), light.to_numpy(), 500), light.index)
     compared = frame(training.compare_detector_settings(spark, small_fleet)).set_index("setting")
-    for setting, scores, trained, percentile in [("validated", expected_scores, healthy, 97), ("light", light_scores, light_healthy, 95)]:
+    for setting, scores, trained, percentile in [
+        ("validated", expected_scores, healthy, 97),
+        ("light", light_scores, light_healthy, 95),
+    ]:
         row = compared.loc[setting]
         area, distance = plain_separation(scores[warm.index].to_numpy(), is_positive)
         assert (row.n_train, row.n_positive, row.n_negative) == (len(trained), is_positive.sum(), (~is_positive).sum())
         assert row.threshold == pytest.approx(np.percentile(scores[trained.index], percentile), abs=0.02)
         assert (row.roc_auc, row.ks) == (pytest.approx(area, abs=0.06), pytest.approx(distance, abs=0.12))
-    assert frame(training.evaluate_detector(spark, small_fleet)).iloc[0].to_dict() == compared.loc["validated"].to_dict()
+    assert frame(
+        training.evaluate_detector(spark, small_fleet)
+    ).iloc[0].to_dict() == compared.loc["validated"].to_dict()
 
 
 def test_detect_pointwise(spark, small_fleet):
-    means = run_sql(samples_sql.BUCKET_MEANS, small_fleet).pivot(index=KEYS, columns="metric", values="value").sort_index()
+    means = (
+        run_sql(samples_sql.BUCKET_MEANS, small_fleet).pivot(index=KEYS, columns="metric", values="value").sort_index()
+    )
     filled = means.fillna(means.median()).to_numpy()
     scored = indexed(training.detect_pointwise(spark, small_fleet))
     assert scored.index.equals(means.index)
@@ -120,7 +129,9 @@ def test_per_server_detectors(spark, small_fleet, warm):
     assert scored.index.equals(learnable.index)
     for instance, own in learnable.groupby("instance"):
         assert set(scored.loc[instance, "n_train"]) == {len(own)}
-        assert abs(scored.loc[instance, "anomaly_score"] - plain_scores(own.to_numpy(), own.to_numpy(), 100)).mean() < 0.03
+        assert abs(
+            scored.loc[instance, "anomaly_score"] - plain_scores(own.to_numpy(), own.to_numpy(), 100)
+        ).mean() < 0.03
         assert_calibrated(scored.loc[instance])
 
 
