@@ -35,36 +35,21 @@ def grow_trees(pool: np.ndarray, n_trees: int, tree_rows: int, random: np.random
     pool = np.ascontiguousarray(pool[:, usable])
     # The rows of the current level, node after node.
     members = np.concatenate([random.choice(len(pool), tree_rows, replace=False) for _ in range(n_trees)])
-    level = _leaves(np.arange(n_trees), 1, tree_rows)
-    levels = [level]
+    tree, node, sizes = np.arange(n_trees), np.ones(n_trees, int), np.full(n_trees, tree_rows)
+    levels = []
     for _ in range((tree_rows - 1).bit_length() if len(usable) else 0):
-        sizes = level["n_rows"]
         feature, cut = _draw_splits(pool, members, sizes, random)
         splits = feature != LEAF
-        if not splits.any():
-            break
-        level["feature"][splits], level["cut"][splits] = usable[feature[splits]], cut[splits]
-
-        members = members[splits.repeat(sizes)]
-        parents = level[splits]
-        parent = np.arange(len(parents)).repeat(parents["n_rows"])
-        goes_right = pool[members, feature[splits][parent]] > parents["cut"][parent]
-        n_right = np.bincount(parent[goes_right], minlength=len(parents))
-        members = np.concatenate([members[~goes_right], members[goes_right]])
-        level = np.concatenate(
-            [
-                _leaves(parents["tree"], 2 * parents["node"], parents["n_rows"] - n_right),
-                _leaves(parents["tree"], 2 * parents["node"] + 1, n_right),
-            ]
-        )
-        levels.append(level)
-    return np.concatenate(levels)
-
-
-def _leaves(tree: np.ndarray, node: np.ndarray | int, n_rows: np.ndarray | int) -> np.ndarray:
-    nodes = np.zeros(len(tree), NODE)
-    nodes["tree"], nodes["node"], nodes["feature"], nodes["n_rows"] = tree, node, LEAF, n_rows
-    return nodes
+        levels.append((tree, node, np.where(splits, usable[feature], LEAF), sizes, np.where(splits, cut, 0)))
+
+        members = members.compress(splits.repeat(sizes))
+        tree, node, feature, sizes, cut = (column.compress(splits) for column in (tree, node, feature, sizes, cut))
+        goes_right = _values(pool, members, feature, sizes) > cut.repeat(sizes)
+        n_right = np.add.reduceat(goes_right, sizes.cumsum() - sizes)
+        members = np.concatenate([members.compress(~goes_right), members.compress(goes_right)])
+        tree, node, sizes = np.r_[tree, tree], np.r_[2 * node, 2 * node + 1], np.r_[sizes - n_right, n_right]
+    levels.append((tree, node, np.full(len(tree), LEAF), sizes, np.zeros(len(tree))))
+    return np.asarray(np.rec.fromarrays([np.concatenate(column) for column in zip(*levels)], dtype=NODE))
 
 
 def _draw_splits(
@@ -72,11 +57,11 @@ def _draw_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node, a feature drawn uniformly from those that vary in it (or LEAF), and a cut within its range."""
     feature = random.integers(pool.shape[1], size=len(sizes))
-    low, high = _ranges(pool[members, feature.repeat(sizes)], sizes)
+    low, high = _ranges(_values(pool, members, feature, sizes), sizes)
     # Only where the blind draw hit a constant feature are all features looked at. That is still uniform.
     redraw = (high - low <= MIN_RANGE) & (sizes > 1)
     if redraw.any():
-        lows, highs = _ranges(pool[members[redraw.repeat(sizes)]], sizes[redraw])
+        lows, highs = _ranges(pool.take(members[redraw.repeat(sizes)], axis=0), sizes[redraw])
         chosen = np.where(highs - lows > MIN_RANGE, random.random(lows.shape), -1.0).argmax(axis=1)
         each = np.arange(len(chosen))
         feature[redraw], low[redraw], high[redraw] = chosen, lows[each, chosen], highs[each, chosen]
@@ -84,6 +69,11 @@ def _draw_splits(
     return np.where(high - low > MIN_RANGE, feature, LEAF), np.clip(cut, low, np.nextafter(high, low))
 
 
+def _values(pool: np.ndarray, members: np.ndarray, feature: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each member's value of its node's feature."""
+    return pool.take(members * pool.shape[1] + feature.repeat(sizes))
+
+
 def _ranges(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = sizes.cumsum() - sizes
     return np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)

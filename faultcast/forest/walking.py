@@ -25,29 +25,27 @@ def plan_walk(nodes: np.ndarray) -> dict:
     order of their cuts. ``paths`` holds the path lengths by tree and by the turns taken, read as bits.
     Nodes that hang below a leaf are never reached and are left out.
     """
-    depth = int(nodes["node"].max()).bit_length() - 1
-    n_trees = int(nodes["tree"].max()) + 1
+    tree, node, feature, n_rows, cut = (nodes[name].copy() for name in ("tree", "node", "feature", "n_rows", "cut"))
+    n_trees, depth = int(tree.max()) + 1, int(node.max()).bit_length() - 1
     record_at = np.zeros((n_trees, 2 << depth), np.intp)
-    record_at[nodes["tree"], nodes["node"]] = np.arange(len(nodes))
+    record_at[tree, node] = np.arange(len(nodes))
 
     paths, levels, splits = np.zeros((n_trees, 1 << depth)), [], []
-    level = nodes[record_at[:, 1]]
+    # A level's records, tree by tree, and where their sets lie: all left sets come before all right ones.
+    level, places = record_at[:, 1], np.arange(n_trees)
     for steps in range(depth + 1):
-        leaves, sources = level[level["feature"] == LEAF], np.flatnonzero(level["feature"] != LEAF)
-        turns = (leaves["node"] << (depth - steps)) - (1 << depth)
-        paths[leaves["tree"], turns] = steps + average_path(leaves["n_rows"])
-        splits.append(level[sources])
-        tree, node = splits[-1]["tree"], splits[-1]["node"]
-        if steps:
-            # Here siblings are neighbours, whereas a level puts out all left sets and then all right ones.
-            sources = sources // 2 + sources % 2 * (len(level) // 2)
-        levels.append((sources, *np.unique(tree, return_index=True)))
-        level = nodes[record_at[tree[:, None], 2 * node[:, None] + (0, 1)].ravel()]
+        is_split = feature[level] != LEAF
+        leaves, parents = level[~is_split], level[is_split]
+        paths[tree[leaves], (node[leaves] << (depth - steps)) - (1 << depth)] = steps + average_path(n_rows[leaves])
+        levels.append((places[is_split], *np.unique(tree[parents], return_index=True)))
+        splits.append(parents)
+        level = record_at[tree[parents, None], 2 * node[parents, None] + (0, 1)].ravel()
+        places = np.arange(len(level)).reshape(2, -1).T.ravel()
 
     every = np.concatenate(splits)
-    by_cut = np.lexsort((every["cut"], every["feature"]))
-    features, starts = np.unique(every["feature"][by_cut], return_index=True)
-    cuts = {int(feature): (own, every["cut"][own]) for feature, own in zip(features, np.split(by_cut, starts[1:]))}
+    by_cut = cut[every].argsort()
+    features, sorted_cuts = feature[every[by_cut]], cut[every[by_cut]]
+    cuts = {n: (by_cut[features == n], sorted_cuts[features == n]) for n in np.unique(features).tolist()}
     return {"levels": levels[:depth], "cuts": cuts, "n_splits": len(every), "paths": paths}
 
 

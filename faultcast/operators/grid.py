@@ -1,8 +1,9 @@
 """Give each instance every bucket of its own lifetime, optionally carrying values forward.
 
-There is no join against a calendar: each observed row is stretched up to the next one. The work is
-partitioned by instance and time block. What a block must know about the blocks before it arrives
-as one extra row, its *opener*, which is derived from one summary row per block.
+There is no join against a calendar: each observed row is stretched up to the next one. Unless the
+whole series is shorter than a block, the work is partitioned by instance and time block. What a
+block must know about those before it arrives as one extra row, its *opener*, which is derived from
+one summary row per block.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
 from faultcast.operators.series import KEYS, Series, column_of
-from faultcast.workspace import spread
+from faultcast.workspace import measure, spread
 
 
 def series_bounds(rows: DataFrame, timeline: Timeline = QUARTER_HOURS, **extra: Column) -> DataFrame:
@@ -44,14 +45,16 @@ def grid_rows(series: Series, carry: Sequence[str] = ()) -> DataFrame:
         F.lit(None).cast("long").alias("stop"),
         *columns,
     )
-    keys = ["instance"]
+    keys, n_rows = ["instance"], series.n_rows
     if not series.is_short:
-        keys.append("block")
-        anchors = anchors.unionByName(_openers(anchors, carried, timeline), allowMissingColumns=True)
+        # One stray timestamp can add years of rows, so the tasks are sized by the rows to come.
+        openers, grid = measure(_openers(anchors, carried, timeline), n_rows="sum(stop - slot + 1)")
+        keys, n_rows = ["instance", "block"], grid["n_rows"]
+        anchors = anchors.unionByName(openers, allowMissingColumns=True)
 
     in_block = f"PARTITION BY {', '.join(keys)} ORDER BY slot, observed"
     so_far = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
-    stretches = spread(anchors, series.n_rows, *keys).selectExpr(
+    stretches = spread(anchors, n_rows, *keys).selectExpr(
         *(f"last({name}, true) {so_far} AS {name}" if name in carried else name for name in anchors.columns),
         f"coalesce(lead(slot) OVER ({in_block}) - 1, first(stop) {so_far}, slot) AS last_slot",
     )
