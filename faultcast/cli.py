@@ -8,15 +8,24 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from faultcast.errors import FaultcastError
+from faultcast.errors import FaultcastError, InvalidInputError
 from faultcast.operators.imputation import BY_RESOURCE, MEDIAN_ONLY
 from faultcast.plans import alerting, ingestion, preparation, scoring, training
 from faultcast.session import build_session
 from faultcast.settings import PRESETS, SUSTAIN, TrainingSettings
 from faultcast.sources.alert_state import published_files
-from faultcast.sources.samples import read_deliveries, read_samples
+from faultcast.sources.models import load_model
+from faultcast.sources.samples import read_deliveries, read_hosts, read_samples
+from faultcast.sources.tables import schema_of
+from faultcast.streaming.alerts import start_alert_state
+from faultcast.streaming.onsets import start_event_counter, start_transitions
+from faultcast.streaming.retraining import start_retraining
+from faultcast.streaming.runner import read_landing
+from faultcast.streaming.samples import start_bucket_means, start_ingestion, start_reporting_spans
+from faultcast.streaming.scoring import start_scoring
 
 _PATHS = {
     "samples": "a .parquet table, or text files with the header fields timestamp_utc, instance, metric and value",
@@ -26,6 +35,19 @@ _PATHS = {
     "results": "the folder of the scores, events and last state",
     "counters": "the folder in which the event counters are kept between runs",
     "published": "the folder of the Prometheus text",
+    "landing": "the folder in which new Parquet files appear",
+    "store": "the folder of the job's tables and progress",
+}
+# Each streaming job with the table whose rows it reads.
+_STREAMS = {
+    "samples": ("export_files", start_ingestion),
+    "bucket-means": ("metric_samples", start_bucket_means),
+    "reporting-spans": ("metric_samples", start_reporting_spans),
+    "scores": ("metric_samples", start_scoring),
+    "retrained-scores": ("metric_samples", start_retraining),
+    "alert-state": ("score_log", start_alert_state),
+    "event-counter": ("score_log", start_event_counter),
+    "transitions": ("score_log", start_transitions),
 }
 
 
@@ -58,8 +80,7 @@ def train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = replace(
         PRESETS[arguments.preset], **{name: value for name, value in chosen.items() if value is not None}
     )
-    hosts = spark.read.parquet(arguments.hosts_table) if arguments.hosts_table else arguments.host
-    training.run_training(spark, _samples(spark, arguments), hosts, arguments.model, settings)
+    training.run_training(spark, _samples(spark, arguments), _hosts(spark, arguments), arguments.model, settings)
 
 
 def score(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -80,6 +101,20 @@ def published(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(*published_files(spark, arguments.published), sep="\n")
 
 
+def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files that land in a folder, resuming where it last stopped."""
+    table, start = _STREAMS[arguments.job]
+    needs = {}
+    if start is start_scoring:
+        if not arguments.model:
+            raise InvalidInputError("This job needs --model.")
+        needs["detector"] = load_model(spark, arguments.model)
+    if start is start_retraining:
+        needs["hosts"] = read_hosts(spark, _hosts(spark, arguments))
+    rows = read_landing(spark, arguments.landing, schema_of(table), arguments.max_batch_bytes)
+    start(rows, folder=arguments.store, every=arguments.every, **needs).awaitTermination()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(
@@ -106,9 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--estimate-medians", action="store_true", help="estimate the fleet's medians in one pass")
 
     options = command(train, "samples", "model")
-    healthy = options.add_mutually_exclusive_group()
-    healthy.add_argument("--host", action="append", help="a healthy host, without port; repeatable; by default all are")
-    healthy.add_argument("--hosts-table", help="a Parquet table of healthy hosts, with the column ip")
+    _add_host_options(options)
     options.add_argument(
         "--preset", choices=PRESETS, default="validated", help="the settings that the options below alter"
     )
@@ -123,6 +156,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(alert, "results", "counters", "published")
     command(published, "published")
+
+    options = command(stream, "landing", "store")
+    options.add_argument("--job", required=True, choices=_STREAMS, help="the table to keep current")
+    options.add_argument("--every", help='an interval such as "15 minutes"; by default, catch up and stop')
+    options.add_argument("--max-batch-bytes", type=int, help="work off a backlog in batches of this size")
+    options.add_argument("--model", help="the folder of the model, for the job scores")
+    _add_host_options(options)
     return parser
 
 
@@ -133,11 +173,21 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("faultcast").setLevel(logging.INFO)
     try:
         arguments.run(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
-    except FaultcastError as error:
+    except (FaultcastError, AnalysisException) as error:
         print(f"faultcast: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _add_host_options(options: argparse.ArgumentParser) -> None:
+    healthy = options.add_mutually_exclusive_group()
+    healthy.add_argument("--host", action="append", help="a healthy host, without port; repeatable; by default all are")
+    healthy.add_argument("--hosts-table", help="a Parquet table of healthy hosts, with the column ip")
+
+
+def _hosts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | list[str] | None:
+    return spark.read.parquet(arguments.hosts_table) if arguments.hosts_table else arguments.host
+
+
 def _samples(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return read_samples(spark, arguments.samples, arguments.sep)

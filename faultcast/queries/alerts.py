@@ -9,6 +9,7 @@ from faultcast.operators import alerts, flags, reports
 from faultcast.operators.running import newest_rows
 from faultcast.plans.alerting import run_alerting, run_backfill
 from faultcast.plans.ingestion import run_score_history
+from faultcast.queries.inputs import score_log
 from faultcast.settings import SUSTAIN
 from faultcast.sources.alert_state import CounterStore, published_files
 from faultcast.sources.results import write_results
@@ -23,7 +24,7 @@ def flag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time, instance and score of every current logged score that reaches its threshold."""
-    current = flags.current_scores(_log(spark, data_dir)).withColumnRenamed("server", "instance")
+    current = flags.current_scores(score_log(spark, data_dir)).withColumnRenamed("server", "instance")
     return flags.anomalous_rows(flags.flag_anomaly(current))
 
 
@@ -70,7 +71,7 @@ def top_alerting_servers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current score per server and bucket, after the log was merged into a new table day by day."""
-    return run_score_history(_log(spark, data_dir), new_folder(spark, "score-history"))
+    return run_score_history(score_log(spark, data_dir), new_folder(spark, "score-history"))
 
 
 def merge_event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def backfill_event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters after adding every alert that began since they were last saved."""
     folder = new_folder(spark, "counters")
     _copy_counters(spark, data_dir, folder)
-    return run_backfill(_log(spark, data_dir), folder)
+    return run_backfill(score_log(spark, data_dir), folder)
 
 
 def export_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,16 +117,12 @@ def _export(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return run_alerting(spark, f"{folder}/results", f"{folder}/counters", f"{folder}/published")
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "score_log")
-
-
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flags.flag_log(_log(spark, data_dir))
+    return flags.flag_log(score_log(spark, data_dir))
 
 
 def _newest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flags.flag_newest(newest_rows(flags.current_scores(_log(spark, data_dir)), "server", SUSTAIN + 1))
+    return flags.flag_newest(newest_rows(flags.current_scores(score_log(spark, data_dir)), "server", SUSTAIN + 1))
 
 
 def _copy_counters(spark: SparkSession, data_dir: str, folder: str) -> CounterStore:

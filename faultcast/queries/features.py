@@ -17,6 +17,7 @@ from faultcast.operators.series import KEYS, preview
 from faultcast.plans.preparation import log_preview, prepare, run_preparation
 from faultcast.plans.scoring import features_for
 from faultcast.plans.training import training_set
+from faultcast.queries.inputs import healthy_hosts, raw_samples
 from faultcast.settings import VALIDATED
 from faultcast.sources.models import read_scaler
 from faultcast.sources.tables import read_table
@@ -25,21 +26,20 @@ from faultcast.workspace import lookup_table, new_folder
 
 def preprocess_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preparation job's table in long form: a value for every server, bucket of its lifetime and metric."""
-    processed = run_preparation(spark, _raw(spark, data_dir), new_folder(spark, "processed"))
-    return processed.select(
-        *KEYS, "ip", F.explode("metrics").alias("metric", "value")
-    ).select(*KEYS, "metric", "ip", "value")
+    processed = run_preparation(spark, raw_samples(spark, data_dir), new_folder(spark, "processed"))
+    long = processed.select(*KEYS, "ip", F.explode("metrics").alias("metric", "value"))
+    return long.select(*KEYS, "metric", "ip", "value")
 
 
 def preview_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five prepared buckets, by instance and time, with every metric's value."""
-    series = prepare(_raw(spark, data_dir))
+    series = prepare(raw_samples(spark, data_dir))
     return series.with_rows(preview(series.rows)).long()
 
 
 def preprocess_median_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular series in which every gap, marked ``is_filled``, takes its metric's median over the fleet."""
-    series = fill_time_grid(load_wide(_raw(spark, data_dir)))
+    series = fill_time_grid(load_wide(raw_samples(spark, data_dir)))
     medians = imputation.fleet_medians(series)
     log_preview(series.fill(medians))
     return imputation.long_with_fills(series, medians, "is_filled")
@@ -47,44 +47,44 @@ def preprocess_median_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared series with estimated fleet medians, marked ``is_estimated``, which take only one pass."""
-    series = imputation.impute_within_instances(load_wide(_raw(spark, data_dir)))
+    series = imputation.impute_within_instances(load_wide(raw_samples(spark, data_dir)))
     return imputation.long_with_fills(series, imputation.fleet_medians(series, exact=False), "is_estimated")
 
 
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-hour mean, peak, spread and trend of every metric in every bucket."""
-    return features.window_features(prepare(_raw(spark, data_dir)), VALIDATED.window).long().drop("value")
+    return features.window_features(prepare(raw_samples(spark, data_dir)), VALIDATED.window).long().drop("value")
 
 
 def window_features_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with the sample deviation and the last change, only for buckets with 32 others before them."""
-    strict = features.window_features_strict(prepare(_raw(spark, data_dir)), VALIDATED.window)
+    strict = features.window_features_strict(prepare(raw_samples(spark, data_dir)), VALIDATED.window)
     return strict.long().drop("value").withColumnRenamed("win_change", "last_change")
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metric's value and features in each server's own last bucket."""
-    latest = features.latest_features(prepare(_raw(spark, data_dir)), VALIDATED.window).long()
+    latest = features.latest_features(prepare(raw_samples(spark, data_dir)), VALIDATED.window).long()
     return latest.select("instance", "metric", "t15", "value", "win_mean", "win_max", "win_std", "win_trend")
 
 
 def eligible_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The healthy hosts' instances that training would use, and how many rows each would give."""
-    buckets = clean(_raw(spark, data_dir)).withColumn("t15", QUARTER_HOURS.bucket("timestamp_utc"))
-    eligible = baseline.eligible_instances(buckets, read_table(spark, data_dir, "baseline_hosts"), VALIDATED.min_points)
+    buckets = clean(raw_samples(spark, data_dir)).withColumn("t15", QUARTER_HOURS.bucket("timestamp_utc"))
+    eligible = baseline.eligible_instances(buckets, healthy_hosts(spark, data_dir), VALIDATED.min_points)
     return eligible.withColumn("n_training_rows", F.greatest(F.col("n_buckets") - (VALIDATED.window - 1), F.lit(0)))
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature order that training would freeze, with each feature's mean and scale on the healthy hosts."""
-    training = training_set(prepare(_raw(spark, data_dir)), read_table(spark, data_dir, "baseline_hosts"), VALIDATED)
+    training = training_set(prepare(raw_samples(spark, data_dir)), healthy_hosts(spark, data_dir), VALIDATED)
     return feature_statistics(training.vectors).select(name_at(training.names, "feature_no").alias("feature_name"), "*")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's input, one row per bucket and feature, before and after scaling."""
     scaler = read_scaler(spark, data_dir)
-    vectors = features_for(_raw(spark, data_dir), scaler, VALIDATED.window).vectors(scaler.names)
+    vectors = features_for(raw_samples(spark, data_dir), scaler, VALIDATED.window).vectors(scaler.names)
     stored = lookup_table(read_table(spark, data_dir, "model_features").select("feature_name", "feature_no"))
     entries = F.arrays_zip(text_array(scaler.names), "features", scaler.scale())
     return (
@@ -92,7 +92,3 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(stored, "feature_name")
         .select(*KEYS, "feature_name", "feature_no", F.coalesce("x", F.lit(0.0)).alias("raw_value"), "scaled_value")
     )
-
-
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_samples")

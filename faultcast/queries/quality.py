@@ -8,17 +8,17 @@ from faultcast.functions.timeline import utc_day
 from faultcast.operators import flags, incidents
 from faultcast.operators.ranking import Ranking, approximate_separation
 from faultcast.plans.evaluation import calibrate_thresholds, sweep_alert_rules
-from faultcast.sources.tables import read_table
+from faultcast.queries.inputs import healthy_hosts, score_log, tickets
 
 
 def score_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 95th, 97th and 99th percentiles of the healthy hosts' scores."""
-    return calibrate_thresholds(_current(spark, data_dir), read_table(spark, data_dir, "baseline_hosts"))
+    return calibrate_thresholds(_current(spark, data_dir), healthy_hosts(spark, data_dir))
 
 
 def approx_score_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same percentiles, estimated in one pass."""
-    return calibrate_thresholds(_current(spark, data_dir), read_table(spark, data_dir, "baseline_hosts"), exact=False)
+    return calibrate_thresholds(_current(spark, data_dir), healthy_hosts(spark, data_dir), exact=False)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,29 +43,27 @@ def approx_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each percentile and sustain length would catch, miss and raise in vain."""
-    return sweep_alert_rules(
-        *(read_table(spark, data_dir, name) for name in ("score_log", "baseline_hosts", "incidents"))
-    )
+    return sweep_alert_rules(score_log(spark, data_dir), healthy_hosts(spark, data_dir), tickets(spark, data_dir))
 
 
 def incident_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ticket, whether an alert covered it and how many minutes ahead the warning came."""
-    return incidents.lead_times(_flagged(spark, data_dir), read_table(spark, data_dir, "incidents"))
+    return incidents.lead_times(_flagged(spark, data_dir), tickets(spark, data_dir))
 
 
 def attribution_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resource that alerts blame against the cause that operators recorded."""
     events = flags.sustained_events(_flagged(spark, data_dir))
-    return incidents.attribution_confusion(events, read_table(spark, data_dir, "incidents"))
+    return incidents.attribution_confusion(events, tickets(spark, data_dir))
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flags.current_scores(read_table(spark, data_dir, "score_log")).select("server", "t15", "anomaly_score")
+    return flags.current_scores(score_log(spark, data_dir)).select("server", "t15", "anomaly_score")
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flags.flag_log(read_table(spark, data_dir, "score_log"))
+    return flags.flag_log(score_log(spark, data_dir))
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incidents.label_scores(_current(spark, data_dir), read_table(spark, data_dir, "incidents"))
+    return incidents.label_scores(_current(spark, data_dir), tickets(spark, data_dir))

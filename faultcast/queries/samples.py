@@ -10,8 +10,8 @@ from faultcast.operators import buckets, cleaning, exports, grid, profiling, ser
 from faultcast.operators.features import metrics_behind
 from faultcast.operators.series import KEYS
 from faultcast.plans import ingestion, preparation
+from faultcast.queries.inputs import export_files, raw_samples
 from faultcast.sources.models import read_scaler
-from faultcast.sources.tables import read_table
 from faultcast.workspace import new_folder
 
 # The metrics that the dashboards show for the history, and for the export files, where one disk was renamed.
@@ -26,22 +26,22 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text of every dropped sample with its first fault, so that collectors can be fixed."""
-    return preparation.run_cleaning(spark, _raw(spark, data_dir), new_folder(spark, "cleaned")).rejected
+    return preparation.run_cleaning(spark, raw_samples(spark, data_dir), new_folder(spark, "cleaned")).rejected
 
 
 def cpu_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ``cpu_pct`` reading of the fleet, for charting."""
-    return cleaning.metric_series(_raw(spark, data_dir), "cpu_pct")
+    return cleaning.metric_series(raw_samples(spark, data_dir), "cpu_pct")
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each raw column hold text, and how many hold valid text."""
-    return profiling.profile_columns(_raw(spark, data_dir))
+    return profiling.profile_columns(raw_samples(spark, data_dir))
 
 
 def explore_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics with exact quartiles per metric and, under the empty name, over all readings."""
-    return preparation.run_exploration(spark, _raw(spark, data_dir), new_folder(spark, "exploration"))
+    return preparation.run_exploration(spark, raw_samples(spark, data_dir), new_folder(spark, "exploration"))
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def pivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bucket of each server's lifetime, with the gaps left visible."""
-    wide = buckets.load_wide(_raw(spark, data_dir), HISTORY_METRICS)
+    wide = buckets.load_wide(raw_samples(spark, data_dir), HISTORY_METRICS)
     columns = buckets.plain_columns(HISTORY_METRICS, present=wide.metrics)
     return grid.grid_rows(wide).select(*KEYS, host_of("instance").alias("ip"), "is_gap", *columns)
 
@@ -110,30 +110,26 @@ def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed samples of each export file's latest delivery."""
-    return ingestion.run_ingestion(read_table(spark, data_dir, "export_files"), new_folder(spark, "ingested"))
+    return ingestion.run_ingestion(export_files(spark, data_dir), new_folder(spark, "ingested"))
 
 
 def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every delivery, with the lines it gives and loses."""
-    return exports.audit_deliveries(read_table(spark, data_dir, "export_files"))
+    return exports.audit_deliveries(export_files(spark, data_dir))
 
 
 def upsert_bucket_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's stored bucket means after the current export files were merged in, in two batches."""
-    folder, archive = new_folder(spark, "bucket-means"), read_table(spark, data_dir, "export_files")
-    ingestion.create_bucket_means(_raw(spark, data_dir), folder)
+    folder, archive = new_folder(spark, "bucket-means"), export_files(spark, data_dir)
+    ingestion.create_bucket_means(raw_samples(spark, data_dir), folder)
     for batch in ingestion.in_delivery_order(exports.current_deliveries(archive), n_batches=2):
         ingestion.merge_deliveries(batch, archive, folder)
     return ingestion.read_bucket_means(spark, folder)
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_samples")
-
-
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean(_raw(spark, data_dir))
+    return cleaning.clean(raw_samples(spark, data_dir))
 
 
 def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.delivered_samples(exports.current_deliveries(read_table(spark, data_dir, "export_files")))
+    return exports.delivered_samples(exports.current_deliveries(export_files(spark, data_dir)))

@@ -13,39 +13,39 @@ from faultcast.operators.scaling import feature_statistics
 from faultcast.operators.series import KEYS
 from faultcast.plans import evaluation
 from faultcast.plans.scoring import INSTANT, features_for, run_scoring
+from faultcast.queries.inputs import export_files, raw_samples, tickets
 from faultcast.settings import VALIDATED
 from faultcast.sources.models import load_model, read_forest, read_scaler
-from faultcast.sources.tables import read_table
 from faultcast.workspace import new_folder
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring job: every server and bucket scored, flagged and explained."""
-    return run_scoring(spark, _raw(spark, data_dir), data_dir, new_folder(spark, "results")).scores
+    return run_scoring(spark, raw_samples(spark, data_dir), data_dir, new_folder(spark, "results")).scores
 
 
 def detect_anomalies_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring job with a window and a sustain length of 1, which alerts on a single unusual bucket."""
-    return run_scoring(spark, _raw(spark, data_dir), data_dir, new_folder(spark, "results"), INSTANT).scores
+    return run_scoring(spark, raw_samples(spark, data_dir), data_dir, new_folder(spark, "results"), INSTANT).scores
 
 
 def score_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring job on the current export files, whose metrics differ from the model's."""
-    samples = delivered_samples(current_deliveries(read_table(spark, data_dir, "export_files")))
+    samples = delivered_samples(current_deliveries(export_files(spark, data_dir)))
     return run_scoring(spark, samples, data_dir, new_folder(spark, "results")).scores
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean path length and the score of every server and bucket."""
     forest = read_forest(spark, data_dir)
-    vectors = features_for(_raw(spark, data_dir), forest.scaler, VALIDATED.window).vectors(forest.scaler.names)
+    vectors = features_for(raw_samples(spark, data_dir), forest.scaler, VALIDATED.window).vectors(forest.scaler.names)
     return forest.with_scores(vectors).select(*KEYS, "mean_path", "anomaly_score")
 
 
 def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model feature's mean over the batch, nulls taken as 0, beside its training mean."""
     scaler = read_scaler(spark, data_dir)
-    vectors = features_for(_raw(spark, data_dir), scaler, VALIDATED.window).vectors(scaler.names)
+    vectors = features_for(raw_samples(spark, data_dir), scaler, VALIDATED.window).vectors(scaler.names)
     return feature_statistics(zero_filled(vectors)).select(
         name_at(scaler.names, "feature_no").alias("feature_name"),
         "n_rows",
@@ -57,7 +57,7 @@ def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def dominant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every server and bucket, the model feature farthest from its mean over the batch, and its resource."""
     scaler = read_scaler(spark, data_dir)
-    features = features_for(_raw(spark, data_dir), scaler, VALIDATED.window)
+    features = features_for(raw_samples(spark, data_dir), scaler, VALIDATED.window)
     vectors, _, means = batch_means(features.vectors(scaler.names), len(scaler.names))
     explained = with_dominant_feature(vectors, scaler.names, means)
     return explained.select(*KEYS, "dominant_metric", F.abs("deviation").alias("distance"), "resource")
@@ -67,7 +67,7 @@ def attribute_to_training_means(spark: SparkSession, data_dir: str) -> DataFrame
     """Each anomalous bucket explained against the training means, from which a fleet-wide fault cannot hide."""
     detector = load_model(spark, data_dir)
     scaler = detector.forest.scaler
-    vectors = features_for(_raw(spark, data_dir), scaler, detector.settings.window).vectors(scaler.names)
+    vectors = features_for(raw_samples(spark, data_dir), scaler, detector.settings.window).vectors(scaler.names)
     anomalies = detector.with_verdicts(detector.forest.with_scores(vectors)).where("is_anomaly")
     explained = with_dominant_feature(anomalies, scaler.names, scaler.centers)
     return explained.select(*KEYS, "anomaly_score", "dominant_metric", "deviation", "resource")
@@ -75,19 +75,15 @@ def attribute_to_training_means(spark: SparkSession, data_dir: str) -> DataFrame
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how far the fleet's features lie from the training statistics, to tell when to retrain."""
-    return evaluation.feature_drift(_raw(spark, data_dir), read_scaler(spark, data_dir), VALIDATED.window)
+    return evaluation.feature_drift(raw_samples(spark, data_dir), read_scaler(spark, data_dir), VALIDATED.window)
 
 
 def forest_size_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the stored trees it takes for the fleet's scores to settle."""
-    return evaluation.forest_convergence(_raw(spark, data_dir), load_model(spark, data_dir))
+    return evaluation.forest_convergence(raw_samples(spark, data_dir), load_model(spark, data_dir))
 
 
 def compare_fixed_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's alerts and plain 90% usage limits, judged on the same incidents."""
-    incidents = read_table(spark, data_dir, "incidents")
-    return evaluation.compare_fixed_limits(_raw(spark, data_dir), load_model(spark, data_dir), incidents)
-
-
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_samples")
+    incidents = tickets(spark, data_dir)
+    return evaluation.compare_fixed_limits(raw_samples(spark, data_dir), load_model(spark, data_dir), incidents)

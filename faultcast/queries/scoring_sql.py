@@ -11,8 +11,8 @@ _DEPTH = 8
 
 def _average_path(n: str) -> str:
     return f"""
-    CASE WHEN {n} <= 1 THEN 0 WHEN {n} = 2 THEN 1 ELSE 2 * (ln({n} - 1) + 0.5772156649015329) - 2 * ({n} - 1)
-        / {n} END"""
+    CASE WHEN {n} <= 1 THEN 0 WHEN {n} = 2 THEN 1
+        ELSE 2 * (ln({n} - 1) + 0.5772156649015329) - 2 * ({n} - 1) / {n} END"""
 
 
 def _score(mean_path: str) -> str:
@@ -37,8 +37,9 @@ dominant AS (
         first(deviation ORDER BY abs(deviation) DESC, feature_no) FILTER (deviation IS NOT NULL) AS deviation
     FROM (
         SELECT *, x - {usual} AS deviation
-        FROM aligned JOIN (SELECT feature_no, avg(raw_value ORDER BY raw_value) AS batch_mean FROM aligned
-            GROUP BY ALL) USING (feature_no))
+        FROM aligned
+        JOIN (SELECT feature_no, avg(raw_value ORDER BY raw_value) AS batch_mean FROM aligned GROUP BY ALL)
+            USING (feature_no))
     GROUP BY instance, t15)"""
 
 

@@ -11,6 +11,7 @@ from faultcast.plans.alerting import run_alerting
 from faultcast.plans.preparation import prepare
 from faultcast.plans.scoring import run_scoring
 from faultcast.plans.training import run_training, training_set
+from faultcast.queries.inputs import healthy_hosts, raw_samples, tickets
 from faultcast.settings import PRESETS, VALIDATED
 from faultcast.sources.models import write_forest
 from faultcast.sources.tables import read_table
@@ -19,12 +20,13 @@ from faultcast.workspace import new_folder
 
 def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job: the healthy hosts' buckets with their scores under the model that it saved."""
-    return run_training(spark, _raw(spark, data_dir), _hosts(spark, data_dir), new_folder(spark, "model")).scores
+    folder = new_folder(spark, "model")
+    return run_training(spark, raw_samples(spark, data_dir), healthy_hosts(spark, data_dir), folder).scores
 
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the trees grown on the healthy hosts, as stored."""
-    training = training_set(prepare(_raw(spark, data_dir)), _hosts(spark, data_dir), VALIDATED)
+    training = training_set(prepare(raw_samples(spark, data_dir)), healthy_hosts(spark, data_dir), VALIDATED)
     forest, _ = fit_forest(training.vectors, training.names, VALIDATED)
     folder = new_folder(spark, "forest")
     write_forest(spark, forest, folder)
@@ -33,8 +35,8 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_score_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training, scoring and alerting in turn, handing over only through files: each server's published state."""
-    folder, raw = new_folder(spark, "monitoring"), _raw(spark, data_dir)
-    run_training(spark, raw, _hosts(spark, data_dir), f"{folder}/model")
+    folder, raw = new_folder(spark, "monitoring"), raw_samples(spark, data_dir)
+    run_training(spark, raw, healthy_hosts(spark, data_dir), f"{folder}/model")
     scores = run_scoring(spark, raw, f"{folder}/model", f"{folder}/results").scores
     alerts = run_alerting(spark, f"{folder}/results", f"{folder}/counters", f"{folder}/published")
     histories = scores.groupBy("server").agg(F.count("*").alias("n_buckets"), F.max("threshold").alias("threshold"))
@@ -55,41 +57,31 @@ def train_score_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a newly trained detector tells incident buckets from normal ones."""
-    incidents = read_table(spark, data_dir, "incidents")
-    return evaluation.compare_settings(
-        _raw(spark, data_dir), _hosts(spark, data_dir), incidents, {"validated": VALIDATED}
-    ).drop("setting")
+    inputs = raw_samples(spark, data_dir), healthy_hosts(spark, data_dir), tickets(spark, data_dir)
+    return evaluation.compare_settings(*inputs, {"validated": VALIDATED}).drop("setting")
 
 
 def compare_detector_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated and the light settings, trained on the same hosts and judged on the same buckets."""
-    incidents = read_table(spark, data_dir, "incidents")
-    return evaluation.compare_settings(_raw(spark, data_dir), _hosts(spark, data_dir), incidents, PRESETS)
+    inputs = raw_samples(spark, data_dir), healthy_hosts(spark, data_dir), tickets(spark, data_dir)
+    return evaluation.compare_settings(*inputs, PRESETS)
 
 
 def detect_pointwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual buckets, found without windows or healthy hosts."""
-    return variants.run_pointwise(_raw(spark, data_dir), new_folder(spark, "anomalies"))
+    return variants.run_pointwise(raw_samples(spark, data_dir), new_folder(spark, "anomalies"))
 
 
 def per_server_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every server's buckets judged by a detector of its own."""
-    return variants.score_per_server(_raw(spark, data_dir))
+    return variants.score_per_server(raw_samples(spark, data_dir))
 
 
 def backtest_daily_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that nightly retraining would have given."""
-    return variants.backtest_daily_retraining(_raw(spark, data_dir), _hosts(spark, data_dir))
+    return variants.backtest_daily_retraining(raw_samples(spark, data_dir), healthy_hosts(spark, data_dir))
 
 
 def refine_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets that three refits, each without the most unusual 1%, keep as normal or remove."""
-    return variants.run_refinement(_raw(spark, data_dir), new_folder(spark, "model"))
-
-
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_samples")
-
-
-def _hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "baseline_hosts")
+    return variants.run_refinement(raw_samples(spark, data_dir), new_folder(spark, "model"))

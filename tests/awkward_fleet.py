@@ -126,11 +126,8 @@ def _deliveries(draw: random.Random) -> list[tuple]:
         for sample in samples[part::8]:
             fields = dict(zip(("timestamp_utc", "instance", "metric", "value"), sample), site='north; "2"')
             line = ";".join(quoted(fields[name]) for name in header)
-            lines.append(
-                draw.choices(
-                    [line, "", lines[0], line + ";more", line + ';"open', line.rpartition(";")[0]], [30, 1, 1, 1, 1, 1]
-                )[0]
-            )
+            faults = ["", lines[0], line + ";more", line + ';"open', line.rpartition(";")[0]]
+            lines += draw.choices([line, *faults], [30, 1, 1, 1, 1, 1])
         bodies.append(draw.choice(["", "\ufeff", "\n"]) + draw.choice(["\n", "\r\n"]).join(lines))
     # Names come again, at equal times too, and an empty delivery replaces a full one.
     names = ["e", "f", "g", "h", "i", "a", "a", "b", "b", "c", "d", "e", "j"]
@@ -167,12 +164,10 @@ def _score_log(draw: random.Random) -> list[tuple]:
 def _tickets(draw: random.Random) -> list[tuple]:
     rows = []
     for number in range(40):
-        start = at(
-            draw.choice([draw.randrange(-70, 45), 2 * BLOCK + draw.randrange(45)])
-        ) + timedelta(minutes=draw.choice([0, 0, 7]))
-        end = draw.choices(
-            [start + timedelta(minutes=15 * draw.randrange(-2, 14)), start + timedelta(days=44), None], [12, 1, 1]
-        )[0]
+        bucket = draw.choice([draw.randrange(-70, 45), 2 * BLOCK + draw.randrange(45)])
+        start = at(bucket) + timedelta(minutes=draw.choice([0, 0, 7]))
+        soon = start + timedelta(minutes=15 * draw.randrange(-2, 14))
+        (end,) = draw.choices([soon, start + timedelta(days=44), None], [12, 1, 1])
         server = draw.choice([*SERVERS, *SERVERS, None, "unknown"])
         cause = draw.choice(["CPU hog", "Disk full", "out of MEMORY", "?", None])
         rows.append((number, server, None if number == 0 else start, end, cause))

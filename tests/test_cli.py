@@ -7,7 +7,9 @@ from pathlib import Path
 
 from faultcast.cli import main
 from faultcast.sources.models import load_model
-from tests.helpers import at
+from faultcast.sources.store import Store
+from faultcast.streaming.scoring import read_scores
+from tests.helpers import RAW, at
 
 
 def test_from_sample_files_to_published_alerts(spark, tmp_path, capsys):
@@ -48,3 +50,14 @@ def test_commands_on_comma_separated_samples(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "clean" / "kept.parquet")).count() == 2
     processed = spark.read.parquet(str(tmp_path / "prepare" / "processed.parquet"))
     assert sorted(row.metrics["disk"] for row in processed.collect()) == [4, 6, 8]
+
+
+def test_a_stream_works_off_its_backlog_in_batches(spark, small_fleet, tmp_path):
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    for bucket in (0, 9):
+        rows = spark.createDataFrame([(at(bucket).isoformat(), "a", "cpu_pct", "20")], RAW)
+        rows.coalesce(1).write.mode("append").parquet(landing)
+    command = ["stream", landing, store, "--job", "scores", "--max-batch-bytes", "1"]
+    assert main(command) == 1
+    assert main([*command, "--model", small_fleet]) == 0
+    assert (read_scores(spark, store).count(), Store(spark, store).version) == (10, 2)

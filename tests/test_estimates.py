@@ -95,9 +95,8 @@ def test_daily_separation(spark, medium_fleet):
 def test_separation_does_not_depend_on_the_range_of_scores(spark, squeeze):
     is_positive = np.arange(3000) % 7 == 0
     scores = squeeze(np.random.default_rng(2).normal(is_positive))
-    labelled = spark.createDataFrame(
-        list(zip(scores.tolist(), is_positive.tolist())), LABELLED
-    ).selectExpr("*", "1 AS day")
+    rows = list(zip(scores.tolist(), is_positive.tolist()))
+    labelled = spark.createDataFrame(rows, LABELLED).selectExpr("*", "1 AS day")
     exact, estimate = Ranking(labelled).summary().first(), approximate_separation(labelled, ["day"]).first()
     assert (exact.roc_auc, exact.ks) == pytest.approx(plain_separation(scores, is_positive))
     assert (estimate.roc_auc, estimate.ks) == pytest.approx((exact.roc_auc, exact.ks), abs=0.003)

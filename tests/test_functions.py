@@ -129,9 +129,8 @@ def test_severity_limits_are_exclusive(spark):
 
 
 def test_threshold_is_inclusive_and_missing_scores_are_normal(spark):
-    assert apply(
-        spark, lambda score: reaches(score, 0.6), [0.59, 0.6, math.nan, None], "double"
-    ) == [False, True, False, False]
+    scores = [0.59, 0.6, math.nan, None]
+    assert apply(spark, lambda score: reaches(score, 0.6), scores, "double") == [False, True, False, False]
 
 
 def test_buckets_floor_in_utc_also_before_the_epoch(spark):

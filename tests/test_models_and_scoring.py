@@ -35,15 +35,12 @@ def raw(spark):
         "brief:1": range(3),
         "faulty:1": range(-20, 60),
     }
-    rows = [
-        (at(bucket).isoformat(), instance, metric, str(draw.gauss(level, 2)))
-        for instance, buckets in lifetimes.items()
-        for bucket in buckets
-        for metric, level in {
-            "cpu": 30,
-            "mem": 2 * bucket if instance == "faulty:1" and bucket in FAULT else 50,
-        }.items()
-    ]
+    rows = []
+    for instance, buckets in lifetimes.items():
+        for bucket in buckets:
+            memory = 2 * bucket if instance == "faulty:1" and bucket in FAULT else 50
+            rows.append((at(bucket).isoformat(), instance, "cpu", str(draw.gauss(30, 2))))
+            rows.append((at(bucket).isoformat(), instance, "mem", str(draw.gauss(memory, 2))))
     return spark.createDataFrame(rows, RAW)
 
 
@@ -61,9 +58,8 @@ def test_a_saved_model_gives_the_training_scores_again(spark, raw, trained):
         fit.detector.threshold,
         fit.detector.forest.scaler,
     )
-    assert tuples(
-        read_table(spark, model_tables(spark, folder), "model_instances")
-    ) == [("good:1", "good", 300), ("good:2", "good", 300)]
+    instances = read_table(spark, model_tables(spark, folder), "model_instances")
+    assert tuples(instances) == [("good:1", "good", 300), ("good:2", "good", 300)]
     rescored = detect(raw, loaded, ScoringSettings(drop_warmup=True)).where("ip = 'good'")
     assert tuples(rescored, *fit.scores.columns) == tuples(fit.scores)
 

@@ -107,9 +107,8 @@ def test_evaluation_and_comparison_of_settings(
         assert (row.n_train, row.n_positive, row.n_negative) == (len(trained), is_positive.sum(), (~is_positive).sum())
         assert row.threshold == pytest.approx(np.percentile(scores[trained.index], percentile), abs=0.02)
         assert (row.roc_auc, row.ks) == (pytest.approx(area, abs=0.06), pytest.approx(distance, abs=0.12))
-    assert frame(
-        training.evaluate_detector(spark, small_fleet)
-    ).iloc[0].to_dict() == compared.loc["validated"].to_dict()
+    evaluated = training.evaluate_detector(spark, small_fleet).first()
+    assert evaluated.asDict() == compared.loc["validated"].to_dict()
 
 
 def test_detect_pointwise(spark, small_fleet):
@@ -129,9 +128,8 @@ def test_per_server_detectors(spark, small_fleet, warm):
     assert scored.index.equals(learnable.index)
     for instance, own in learnable.groupby("instance"):
         assert set(scored.loc[instance, "n_train"]) == {len(own)}
-        assert abs(
-            scored.loc[instance, "anomaly_score"] - plain_scores(own.to_numpy(), own.to_numpy(), 100)
-        ).mean() < 0.03
+        expected = plain_scores(own.to_numpy(), own.to_numpy(), 100)
+        assert abs(scored.loc[instance, "anomaly_score"] - expected).mean() < 0.03
         assert_calibrated(scored.loc[instance])
 
 
