@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # One test keeps losing shuffle output on purpose.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # No result may depend on the session's zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

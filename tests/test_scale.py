@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor, wait
 from types import SimpleNamespace
 
 import pytest
@@ -13,8 +14,8 @@ from faultcast.errors import InvalidInputError
 from faultcast.operators.features import window_features
 from faultcast.operators.flags import flag_log
 from faultcast.plans.preparation import prepare
-from faultcast.queries import alerts, samples
-from tests.helpers import plan_of
+from faultcast.queries import alerts, samples, training
+from tests.helpers import plan_of, tuples
 
 
 def largest_task_share(rows) -> float:
@@ -33,6 +34,18 @@ def test_one_servers_long_history_is_spread_over_tasks(spark, setting):
     assert largest_task_share(flag_log(log)) < 0.3
 
 
+def test_training_gives_the_same_scores_while_executors_are_lost(spark, small_fleet):
+    expected = tuples(training.train_detector(spark, small_fleet))
+    environment = spark.sparkContext._jsc.sc().env()
+    with ThreadPoolExecutor(1) as pool:
+        disturbed = pool.submit(lambda: tuples(training.train_detector(spark, small_fleet)))
+        for _ in range(40):
+            # To the scheduler this is the loss of an executor: all its shuffle output is gone.
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            wait([disturbed], timeout=0.25)
+    assert disturbed.result() == expected
+
+
 def test_one_metric_is_picked_at_the_scan(spark, small_fleet):
     assert re.search(r"PushedFilters: .*EqualTo\(metric,cpu_pct\)", plan_of(samples.cpu_series(spark, small_fleet)))
 
