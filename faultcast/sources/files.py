@@ -53,3 +53,7 @@ class Location:
         """Rename, unless ``target`` exists. Tells whether it happened."""
         self._fs.mkdirs(target._path.getParent())
         return not target.exists() and self._fs.rename(self._path, target._path)
+
+    def remove(self) -> None:
+        """Delete a folder with all that it holds. Only for folders that the running job made itself."""
+        self._fs.delete(self._path, True)
