@@ -18,7 +18,7 @@ import xxhash
 from faultcast.llm.arrays import lists_of
 
 MIN_LENGTH = 32
-SUFFIXES = "array<struct<symbol: bigint, depth: int, reach: int, start: int, end: int, tile: binary>>"
+SUFFIXES = "array<struct<symbol: bigint, depth: int, reach: int, start: int, end: int, echoed: int, tile: binary>>"
 _GRAM = 8
 # A long text is worked through in overlapping parts of this many windows.
 _PART_WINDOWS = 1 << 16
@@ -30,27 +30,30 @@ _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 def anchored_suffixes(texts: pa.Array, length: int) -> pa.ListArray:
     """Per binary text, one record for each anchor in order.
 
-    ``depth`` is the number of symbols that lie inside every window of the anchor, or 0 if it is too near
-    the end to have windows; ``reach`` is the number that it or an earlier anchor needs. ``start`` and
-    ``end`` bound its tile, and ``tile`` is the 128-bit digest of those bytes.
+    ``start`` and ``end`` bound its tile, ``tile`` is the 128-bit digest of those bytes, and ``echoed`` is 1 if
+    the same tile stands again nearby. ``depth`` is the number of symbols that lie inside every window of
+    the anchor. It is 0 if the anchor is too near the end to have windows, or if an earlier equal tile
+    stands for it. ``reach`` is the number of symbols to rank it by, or 0 if no anchor needs its rank.
     """
-    numbers, symbols, tiles, counts = [np.empty((4, 0), np.int32)], [], [], []
+    numbers, symbols, tiles, counts = [np.empty((5, 0), np.int32)], [], [], []
     for text in texts.to_pylist():
         before = len(symbols)
         for shift in range(0, len(text) - length + 1, _PART_WINDOWS):
             part = text[shift : shift + _PART_WINDOWS + length - 1]
-            anchors, depth, reach, starts, ends = _anchors(part, length)
+            anchors, reach, starts, ends = _anchors(part, length)
+            digests = [xxhash.xxh3_128_digest(part[a:b]) for a, b in zip(starts.data, ends.data)]
+            depth, reach, echoed = _without_echoes(digests, reach, ends - starts >= length)
             symbols += [xxhash.xxh3_64_intdigest(part[a:b]) for a, b in zip(anchors[:-1].data, anchors[1:].data)]
-            tiles += [xxhash.xxh3_128_digest(part[a:b]) for a, b in zip(starts.data, ends.data)]
-            numbers.append(np.array([depth, reach, starts + shift, ends + shift], np.int32))
+            tiles += digests
+            numbers.append(np.array([depth, reach, starts + shift, ends + shift, echoed], np.int32))
         counts.append(len(symbols) - before)
     columns = [np.array(symbols, np.uint64).view(np.int64), *np.hstack(numbers), pa.array(tiles, pa.binary())]
-    records = pa.StructArray.from_arrays(columns, ["symbol", "depth", "reach", "start", "end", "tile"])
+    records = pa.StructArray.from_arrays(columns, ["symbol", "depth", "reach", "start", "end", "echoed", "tile"])
     return lists_of(np.array(counts, int), records)
 
 
 def _anchors(part: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """The anchors' positions, and for all but the last their depth, reach, and tile start and end."""
+    """The anchors' positions, and for all but the last their reach and their tile's start and end."""
     choices, n_windows = (length - _GRAM) // 3, len(part) - length + 1
     chosen = _least_gram(part, choices)
     starts = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
@@ -58,8 +61,17 @@ def _anchors(part: bytes, length: int) -> tuple[np.ndarray, ...]:
     # The last choice that is made from bytes inside every window that can have this anchor.
     last_choice = anchors[:-1] + length - 2 * choices - _GRAM + 2
     reach = np.searchsorted(starts, last_choice, "right") - 1 - np.arange(len(last_choice))
-    depth = np.where(starts[:-1] < n_windows, reach, 0)
-    return anchors, depth, reach, starts[:-1], np.minimum(starts[1:], n_windows) - 1 + length
+    return anchors, reach, starts[:-1], np.minimum(starts[1:], n_windows) - 1 + length
+
+
+def _without_echoes(tiles: list[bytes], reach: np.ndarray, has_windows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Depth, reach and echo flag such that a text which loops sends each of its tiles to the sort only once."""
+    is_first, echoed = has_windows, np.zeros(len(tiles), bool)
+    if len(set(tiles)) < len(tiles):
+        _, firsts, kinds, counts = np.unique(tiles, return_index=True, return_inverse=True, return_counts=True)
+        is_first, echoed = has_windows & (firsts[kinds] == np.arange(len(tiles))), has_windows & (counts[kinds] > 1)
+    depth, places = reach * is_first, np.arange(len(tiles))
+    return depth, reach * (places < np.maximum.accumulate(places + depth)), echoed
 
 
 def _least_gram(part: bytes, choices: int) -> np.ndarray:

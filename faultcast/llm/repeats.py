@@ -102,13 +102,15 @@ def _repeated_runs(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame
         .select("text_no", F.posexplode("suffixes").alias("place", "suffix"))
         .select("text_no", "place", "suffix.*")
     )
-    tied = tied_suffixes(suffixes, scratch).select(*_SPAN, "place", "tile", "depth", F.col("rank").alias("middle"))
+    tied = tied_suffixes(suffixes.where("reach > 0").drop("echoed"), scratch)
+    tied = tied.select(*_SPAN, "place", "tile", "depth", F.col("rank").alias("middle"))
     tiles = rank_rows(tied, ["tile"], scratch, keep_unique=True)
     addresses = sampled.select("text_no", "blob", "id_hash")
     spans = (
         tiles.where("tied")
         .select(*_SPAN)
         .union(_repeated_windows(_differing_tiles(tiles, addresses, texts, scratch), length, scratch))
+        .union(suffixes.where("echoed = 1").select(*_SPAN))
         .union(copied.select("original", F.lit(0), "size"))
     )
     # A text has at most one span per byte.
