@@ -11,6 +11,9 @@ The windows that share an anchor follow one another. Together they cover the anc
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -52,9 +55,31 @@ def anchored_suffixes(texts: pa.Array, length: int) -> pa.ListArray:
     return lists_of(np.array(counts, int), records)
 
 
+def strip_width(length: int) -> int:
+    """The most windows that a strip has."""
+    return isqrt(_choices(length))
+
+
+def strips(tile: bytes, length: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """Cut a tile into runs of a few windows, which have all but a few bytes in common.
+
+    Gives each run's start, the digest of the common bytes, and the bytes before and after them. The cuts
+    are counted back from the anchor, so equal windows lie in strips with equal digests.
+    """
+    anchor, width = int(_least_gram(tile, _choices(length))[0] & _POSITION_MASK), strip_width(length)
+    for start in range(anchor, -1, -width):
+        first, last, end = max(start - width + 1, 0), min(start, len(tile) - length), start - width + 1 + length
+        if first <= last:
+            yield first, xxhash.xxh3_128_digest(tile[start:end]), tile[first:start], tile[end : last + length]
+
+
+def _choices(length: int) -> int:
+    return (length - _GRAM) // 3
+
+
 def _anchors(part: bytes, length: int) -> tuple[np.ndarray, ...]:
     """The anchors' positions, and for all but the last their reach and their tile's start and end."""
-    choices, n_windows = (length - _GRAM) // 3, len(part) - length + 1
+    choices, n_windows = _choices(length), len(part) - length + 1
     chosen = _least_gram(part, choices)
     starts = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
     anchors = (chosen[starts] & _POSITION_MASK).astype(np.int64)

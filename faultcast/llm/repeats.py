@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.errors import InvalidInputError
-from faultcast.llm.anchors import MAX_LENGTH, MIN_LENGTH, SUFFIXES, anchored_suffixes
+from faultcast.llm.anchors import MAX_LENGTH, MIN_LENGTH, SUFFIXES, anchored_suffixes, strip_width, strips
 from faultcast.llm.arrays import batches_of, in_slices, rows_of
 from faultcast.llm.doubling import rank_rows, tied_suffixes
 from faultcast.llm.frames import content_address, with_lookup
@@ -30,7 +30,7 @@ from faultcast.llm.spans import merge_spans, replace_spans
 from faultcast.workspace import lookup_table
 
 REPEAT_BYTES = 400
-# The windows of up to this many tiles are compared in one task, and those of more by a distributed sort.
+# The windows of up to this many tiles are compared in one task, and those of more by distributed sorts.
 MAX_TASK_TILES = 256
 _SPAN = ("text_no", "start", "end")
 
@@ -163,12 +163,39 @@ def _repeated_windows(tiles: DataFrame, length: int, scratch: Scratch) -> DataFr
         .mapInArrow(partial(_compare_windows, length=length), "text_no bigint, start int, end int")
     )
     many = tiles.where(~is_few)
-    if many.isEmpty():
-        return few
-    windows = many.select("*", F.explode(F.sequence(F.lit(0), F.length("data") - length)).alias("step")).selectExpr(
-        "text_no", "start + step AS place", f"unhex(sha2(substring(data, step + 1, {length}), 256)) AS window"
+    return few if many.isEmpty() else few.union(_sort_windows(many, length, scratch))
+
+
+def _sort_windows(tiles: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """Narrow tiles down to strips, and only the strips that differ around equal middles down to windows."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((no, start + at, *rest) for no, start, data in rows_of(batches) for at, *rest in strips(data, length))
+        parts = dict.fromkeys(("middle", "head", "tail"), pa.binary())
+        return batches_of(rows, pa.struct({"text_no": pa.int64(), "place": pa.int32()} | parts))
+
+    narrow = tiles.select("text_no", "start", "data").mapInArrow(
+        cut, "text_no bigint, place int, middle binary, head binary, tail binary"
+    )
+    whole = {"strip": F.concat("middle", "head", "tail"), "n_head": F.length("head")}
+    ranked = rank_rows(narrow.withColumns(whole), list(whole), scratch, keep_unique=True)
+    # The bytes of a window that are not in its strip's middle.
+    n_outer = strip_width(length) - 1
+    last_step = F.length("head") + F.length("tail") - n_outer
+    windows = (
+        rank_rows(ranked.where("leads").select(narrow.columns), ["middle"], scratch)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
+        .selectExpr(
+            "text_no",
+            "place + step AS place",
+            "rank AS middle",
+            "length(head) - step AS n_head",
+            f"substring(concat(head, tail), step + 1, {n_outer}) AS outer_bytes",
+        )
     )
-    return few.union(rank_rows(windows, ["window"], scratch).select("text_no", "place", F.col("place") + length))
+    end = F.col("place") + length
+    repeated = rank_rows(windows, ["middle", "n_head", "outer_bytes"], scratch).select("text_no", "place", end)
+    return repeated.union(ranked.where("tied").select("text_no", "place", end + last_step))
 
 
 def _compare_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
