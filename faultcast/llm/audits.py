@@ -1,4 +1,4 @@
-"""Digests that let two runs be compared without moving their texts."""
+"""Digests of formatted conversations, which let two runs be compared without moving their texts."""
 
 from __future__ import annotations
 
@@ -9,8 +9,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from faultcast.llm.arrays import batches_of, rows_of
 from faultcast.llm.chat import ChatTemplate
@@ -21,17 +20,6 @@ _READ_BACK = (
 )
 
 
-def ids_sha256(ids: Column | str) -> Column:
-    """The SHA-256, in hex, of a list of token ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (row.values.to_numpy().astype("<u4") for row in lists)
-        return pa.array([hashlib.sha256(row).hexdigest() for row in packed], pa.string())
-
-    return digest(ids)
-
-
 def read_back_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Parse the output of ``format_conversations``, and digest what it says of each conversation.
 

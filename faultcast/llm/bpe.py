@@ -25,7 +25,7 @@ MAX_VOCABULARY_BYTES = 32 << 20
 # Pieces up to these lengths are merged together.
 _WIDTHS = (8, 16, 32, 64, 128)
 _BYTES_PER_MERGE = 1 << 16
-_BYTES_PER_SLICE = 4 << 20
+_BYTES_PER_SLICE = 5 << 20
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -83,6 +83,20 @@ class BytePairCodec:
 
         return decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``token_ids``, the same ``packed`` as little-endian 32-bit integers, and their ``decoded`` bytes.
+
+        This takes one Python worker per task, where keeping the ids and also decoding them takes two.
+        """
+        vocabulary, pattern = self._vocabulary, self._pattern
+
+        @F.arrow_udf("token_ids array<int>, packed binary, decoded binary")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = _Encoder(*vocabulary.value, pattern)
+            return (in_slices(encoder.round_trip, texts, _BYTES_PER_SLICE) for texts in batches)
+
+        return round_trip.asNondeterministic()(text_of(text))
+
 
 def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     ids = lists.flatten()
@@ -113,6 +127,12 @@ class _Encoder:
         ids = self._encode_pieces(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, as a list and packed, and what they decode to."""
+        ids = self.encode(texts)
+        packed = pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
+        return pa.StructArray.from_arrays([ids, packed, _decode(ids, self._tokens)], ["token_ids", "packed", "decoded"])
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         whole = pc.index_in(pieces, self._tokens)
         # A piece that is a token needs no merging.

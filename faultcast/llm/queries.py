@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.errors import MissingInputError
-from faultcast.llm.audits import ids_sha256, read_back_conversations
+from faultcast.llm.audits import read_back_conversations
 from faultcast.llm.bpe import BytePairCodec, read_ranks
 from faultcast.llm.chat import format_conversations
 from faultcast.llm.chat_layouts import with_turns
@@ -33,10 +33,17 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (5, 2, 1)
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One table of a corpus folder."""
+    """One table of a corpus folder.
+
+    Also limits the session's Arrow batches to 4 MB, unless it has a limit of its own. Spark's default
+    suits short rows; with documents, a batch and its results take hundreds of megabytes in every worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -101,12 +108,12 @@ def encode_and_decode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     A null text is empty. Repeated rows stay, an empty table stays empty, and other columns are ignored.
     """
-    return documents.select("doc_id", codec.encode("text").alias("token_ids")).select(
+    return documents.select("doc_id", codec.round_trip("text").alias("coded")).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
+        "bigint(size(coded.token_ids)) AS n_tokens",
+        "sha2(coded.packed, 256) AS ids_sha256",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
+        "coded.token_ids",
     )
 
 

@@ -56,6 +56,13 @@ def test_ties_merge_leftmost_under_any_ranks(spark):
     assert_like_tiktoken(rows, texts, ranks)
 
 
+def test_stored_ids_decode_to_their_text(spark, ranks):
+    codec = BytePairCodec(spark, ranks)
+    encoded = plain.documents(spark, plain.ODD_TEXTS).select("text", codec.encode("text").alias("ids"))
+    rows = encoded.withColumn("decoded", codec.decode("ids")).collect()
+    assert [row.decoded for row in rows] == [(row.text or "").encode() for row in rows]
+
+
 def test_unknown_ids_decode_to_null(spark):
     lists = spark.createDataFrame([([104, 255],), ([],), (None,), ([1, None],), ([-1],), ([256],)], "ids array<int>")
     decoded = lists.select(BytePairCodec(spark, BYTES).decode("ids")).collect()
