@@ -21,7 +21,7 @@ from faultcast.llm.frames import content_address, text_of, with_lookup
 from faultcast.llm.scratch import Scratch
 from faultcast.llm.spans import Span, replace_spans
 from faultcast.sources.files import Location
-from faultcast.workspace import lookup_table, new_folder
+from faultcast.workspace import lookup_table, measure, new_folder
 
 PLACEHOLDER = "[SECRET]"
 _FINDINGS = "array<struct<rule_version: bigint, start: int, end: int>>"
@@ -129,16 +129,22 @@ class SecretLedger:
         addresses = Scratch(self._spark, "blob-addresses").store(blobs.drop("text"))
         seen = self.scans().groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
         unseen = F.coalesce(F.array_except(self._versions, "seen"), self._versions)
-        pending = lookup_table(
+        # A blob is scanned at its first place. One that is new and has no other needs no instruction.
+        is_pending, is_special = F.size(unseen) > 0, F.expr("n_paths > 1 OR seen IS NOT NULL")
+        known, count = measure(
             addresses.groupBy("blob")
-            .agg(F.min("place").alias("place"))
-            .join(seen, "blob", "left")
-            .where(F.size(unseen) > 0)
+            .agg(F.min("place").alias("first_place"), F.count("*").alias("n_paths"))
+            .join(seen, "blob", "left"),
+            pending=F.count_if(is_pending),
+            special=F.count_if(is_special),
         )
-        if not pending.isEmpty():
+        if count["pending"]:
+            # Either list picks the same rows, and the shorter one is likelier to spare the texts a shuffle.
+            listed, how = (is_pending, "inner") if count["pending"] <= count["special"] else (is_special, "left")
             rules = self._rules
             (
-                blobs.join(pending, ["blob", "place"])
+                blobs.join(lookup_table(known.where(listed)), "blob", how)
+                .where(is_pending & F.expr("place = coalesce(first_place, place)"))
                 .select("blob", unseen.alias("rule_versions"), "text")
                 .mapInArrow(lambda batches: (_scan_batch(batch, rules) for batch in batches), _LEDGER)
                 .write.parquet(self._folder, mode="append")
