@@ -31,6 +31,12 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(day_number(time).cast("int"))
 
 
+def utc_text(time: Column | str) -> Column:
+    """``time`` in UTC as ``2026-01-05 10:00:00``, with a fraction only if it has one."""
+    since_epoch = F.unix_micros(time) * F.expr("INTERVAL '0.000001' SECOND")
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The time axis of a series.

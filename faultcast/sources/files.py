@@ -41,9 +41,9 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file. Fails if it exists."""
-        stream = self._fs.create(self._path, False)
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        """Create a small UTF-8 file. Without ``overwrite`` it fails if the file exists."""
+        stream = self._fs.create(self._path, overwrite)
         try:
             stream.write(bytearray(text.encode()))
         finally:

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faultcast.errors import MissingInputError
+from faultcast.functions.timeline import utc_text
 from faultcast.operators.flags import SCORE_COLUMNS, STATE_COLUMNS, latest_state, sustained_events
 from faultcast.sources.files import Location
 from faultcast.sources.tables import replacing_writer
 from faultcast.workspace import concurrently
 
-_DIALECT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC", "lineSep": "\n"}
+_MANIFEST = "_RESULT_SETS"
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+_DIALECT = {"header": True, "escape": '"', "timestampFormat": _TIME_FORMAT, "timeZone": "UTC", "lineSep": "\n"}
 _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -35,24 +38,37 @@ class Results(NamedTuple):
 
 
 def write_results(scores: DataFrame, folder: str, with_events: bool = True) -> None:
-    """Overwrite ``scores``, ``events`` and ``last_state`` below ``folder``. The score table is read once for each."""
+    """Overwrite ``scores``, ``events`` and ``last_state`` below ``folder``. The score table is read once for each.
+
+    A manifest is emptied first and names the sets only once all are written, so that a reader never
+    takes sets of two runs for one.
+    """
     result_sets = {"scores": scores, "last_state": latest_state(scores)}
     if with_events:
         result_sets["events"] = sustained_events(scores)
-    writes = [partial(_write, rows, f"{folder}/{name}") for name, rows in result_sets.items()]
+    writes = [_writing(rows, f"{folder}/{name}") for name, rows in result_sets.items()]
+    manifest = Location(scores.sparkSession, folder) / _MANIFEST
+    manifest.write_text("", overwrite=True)
     concurrently(scores.sparkSession, *writes)
+    manifest.write_text(" ".join(result_sets) + "\n", overwrite=True)
 
 
 def read_results(spark: SparkSession, folder: str) -> Results:
-    """The result sets with their schemas. Missing events are empty; any other missing or partial set is an error."""
+    """The result sets of one complete run, with their schemas. Missing events are empty; all else must be there."""
     scores = _read(spark, f"{folder}/scores", SCORE_COLUMNS)
-    has_events = Location(spark, f"{folder}/events").exists()
+    last_state = _read(spark, f"{folder}/last_state", STATE_COLUMNS)
+    manifest = Location(spark, folder) / _MANIFEST
+    written = manifest.read_text() if manifest.exists() else ""
+    if not written.endswith("\n"):
+        raise MissingInputError(f"The last scoring run into {folder} did not finish. Run scoring again.")
+    has_events = "events" in written.split() and Location(spark, f"{folder}/events").exists()
     events = _read(spark, f"{folder}/events", SCORE_COLUMNS) if has_events else scores.limit(0)
-    return Results(scores, events, _read(spark, f"{folder}/last_state", STATE_COLUMNS))
+    return Results(scores, events, last_state)
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    replacing_writer(rows, path).options(**_DIALECT, **_WRITE_OPTIONS).csv(path)
+def _writing(rows: DataFrame, path: str) -> Callable[[], None]:
+    writer = replacing_writer(rows.withColumn("t15", utc_text("t15")), path)
+    return partial(writer.options(**_DIALECT, **_WRITE_OPTIONS).csv, path)
 
 
 def _read(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
