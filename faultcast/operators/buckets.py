@@ -7,6 +7,7 @@ input crosses the shuffle as a few rows per bucket.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from faultcast.errors import InvalidInputError
 from faultcast.functions.literals import text_literal
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
 from faultcast.operators.cleaning import clean
-from faultcast.operators.series import KEYS, Series, column_of, plain_name
+from faultcast.operators.series import KEYS, TALL_METRIC, Series, column_of, pair_key, plain_name
+from faultcast.workspace import lookup_table, materialize, measure
 
-# Up to this many names, carrying a column that turns out empty is cheaper than parsing twice.
+# Up to this many names, columns are the faster form, and one that turns out empty is cheaper than parsing twice.
 _FEW_METRICS = 32
 
 
@@ -33,14 +35,13 @@ def bucket_totals(samples: DataFrame, timeline: Timeline = QUARTER_HOURS, weight
 
 
 def add_totals(totals: DataFrame) -> DataFrame:
-    """Add up rows of :func:`bucket_totals` that describe the same bucket, with their mean as ``value``."""
-    added = totals.groupBy(*KEYS, "metric").agg(F.sum("total").alias("total"), F.sum("n_samples").alias("n_samples"))
-    return added.where("n_samples > 0").withColumn("value", F.col("total") / F.col("n_samples"))
+    """Add up rows of :func:`bucket_totals` that describe the same bucket."""
+    return totals.groupBy(*KEYS, "metric").agg(F.sum("total").alias("total"), F.sum("n_samples").alias("n_samples"))
 
 
 def means_of(totals: DataFrame) -> DataFrame:
-    """Replace each ``total`` with the mean, ``value``."""
-    return totals.select(*KEYS, "metric", (F.col("total") / F.col("n_samples")).alias("value"), "n_samples")
+    """Replace each ``total`` with the mean, ``value``. Buckets whose samples were all taken back go."""
+    return totals.where("n_samples > 0").selectExpr(*KEYS, "metric", "total / n_samples AS value", "n_samples")
 
 
 def bucket_means(samples: DataFrame, timeline: Timeline = QUARTER_HOURS) -> DataFrame:
@@ -89,6 +90,31 @@ def load_wide(raw: DataFrame, metrics: Sequence[str] | None = None, timeline: Ti
     return Series.of(pivot_samples(samples, metrics, timeline), metrics, timeline)
 
 
+def load_series(raw: DataFrame, timeline: Timeline = QUARTER_HOURS) -> Series:
+    """Clean and bucket raw samples of any number of metrics: wide if they are few, and tall otherwise."""
+    metrics = _distinct_metrics(raw, _FEW_METRICS)
+    if len(metrics) <= _FEW_METRICS:
+        return load_wide(raw, metrics, timeline)
+    means = materialize(bucket_means(clean(raw), timeline).drop("n_samples"))
+    lifetimes = means.groupBy("instance").agg(F.array(F.min("t15"), F.max("t15")).alias("ends"))
+    ends = with_every_metric(lifetimes, means).select("instance", F.explode("ends").alias("t15"), "metric")
+    pairs = (
+        means.unionByName(ends, allowMissingColumns=True)
+        .groupBy(pair_key().alias("instance"), "t15")
+        .agg(F.max("value").alias(column_of(TALL_METRIC)))
+    )
+    return replace(Series.of(pairs, [TALL_METRIC], timeline), is_tall=True)
+
+
+def with_every_metric(rows: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each row once for every ``metric`` of the samples. The names stay in a table, so there can be any number."""
+    metrics, seen = measure(samples.select("metric").distinct(), n="count(*)")
+    last_group = F.lit(seen["n"] // _FEW_METRICS)
+    grouped = metrics.withColumn("_group", F.pmod(F.hash("metric"), last_group + 1))
+    copied = rows.withColumn("_group", F.explode(F.sequence(F.lit(0), last_group)))
+    return copied.join(lookup_table(grouped), "_group").drop("_group")
+
+
 def find_metrics(samples: DataFrame) -> list[str]:
     """The metric names in code point order. They become columns, so Spark's limit for pivots applies."""
     limit = int(samples.sparkSession.conf.get("spark.sql.pivotMaxValues"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faultcast.operators.rolling import Rolling, with_segments
 from faultcast.operators.running import newest_rows, over_trailing_rows
-from faultcast.operators.series import KEYS, Series, column_of, stack_metrics
+from faultcast.operators.series import KEYS, Series, column_of, pair_parts, stack_metrics
 
 # The statistics that models use, in feature order. A feature is named statistic, underscore, metric.
 STATISTICS = {"mean": Rolling.mean, "max": Rolling.max, "std": Rolling.std_pop, "trend": Rolling.trend}
@@ -46,6 +46,7 @@ class Features:
     rows: DataFrame
     metrics: tuple[str, ...]
     statistics: tuple[str, ...]
+    is_tall: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -69,7 +70,8 @@ class Features:
     def long(self) -> DataFrame:
         """One row per instance, bucket and metric: its ``value`` and a ``win_`` column per statistic."""
         fields = {f"win_{statistic}": partial(feature_column, statistic) for statistic in self.statistics}
-        return stack_metrics(self.rows, self.metrics, KEYS, value=column_of, **fields)
+        rows = stack_metrics(self.rows, self.metrics, KEYS, value=column_of, **fields)
+        return rows.withColumns(pair_parts()) if self.is_tall else rows
 
 
 def window_features(series: Series, window: int) -> Features:
@@ -83,7 +85,9 @@ def window_features(series: Series, window: int) -> Features:
 def window_features_strict(series: Series, window: int) -> Features:
     """The variant with the sample deviation, the last ``change``, and only rows where all of it is defined."""
     features = _rolling_features(series, window, _STRICT_STATISTICS)
-    return replace(features, rows=features.rows.dropna())
+    # Unlike dropna, this keeps a row in which a huge reading has overflowed to NaN.
+    is_defined = " AND ".join(f"{column} IS NOT NULL" for column in features.rows.columns)
+    return replace(features, rows=features.rows.where(is_defined))
 
 
 def latest_features(series: Series, window: int) -> Features:
@@ -120,4 +124,4 @@ def _rolling_features(series: Series, window: int, statistics: Mapping[str, Call
         return segmented.selectExpr(*rows.columns, *added)
 
     rows = over_trailing_rows(series.rows, window, compute, series.timeline, series.n_rows)
-    return Features(rows, series.metrics, tuple(statistics))
+    return Features(rows, series.metrics, tuple(statistics), series.is_tall)

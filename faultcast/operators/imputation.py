@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.functions.literals import number_literal, text_literal
+from faultcast.functions.literals import number_literal, text_array, text_literal
 from faultcast.operators.grid import fill_forward, grid_rows
 from faultcast.operators.quantiles import approximate_quantiles, exact_quantiles
-from faultcast.operators.series import KEYS, Series, column_of, stack_metrics
+from faultcast.operators.series import KEYS, TALL_METRIC, Series, column_of, pair_parts, stack_metrics
 from faultcast.workspace import lookup_table
 
 _MEDIAN_RANK_ERROR = 0.0002
@@ -41,6 +41,15 @@ class FillRules:
         zeroed = self.zeroed(named)
         return [metric for metric in named if metric not in zeroed]
 
+    def zeroes(self, metric: Column) -> Column:
+        """:meth:`zeroed` as a test on a column of names."""
+        return F.exists(text_array(self.zero_words), lambda word: F.lower(metric).contains(word))
+
+    def carries(self, metric: Column) -> Column:
+        """:meth:`carried` as a test on a column of names."""
+        named = F.exists(text_array(self.carry_words), lambda word: F.lower(metric).contains(word))
+        return named & ~self.zeroes(metric)
+
 
 BY_RESOURCE = FillRules()
 MEDIAN_ONLY = FillRules(zero_words=(), carry_words=())
@@ -53,6 +62,8 @@ def impute(series: Series, rules: FillRules = BY_RESOURCE, exact: bool = True) -
 
 def impute_within_instances(series: Series, rules: FillRules = BY_RESOURCE) -> Series:
     """A regular series, filled by every rule that needs no other instance's data."""
+    if series.is_tall:
+        return _impute_pairs(series, rules)
     carried = rules.carried(series.metrics)
     if not series.is_short:
         return fill_instance_median(impute_from_past(series, rules), carried)
@@ -65,6 +76,20 @@ def impute_within_instances(series: Series, rules: FillRules = BY_RESOURCE) -> S
     return fill_zero(Series.of(rows, series.metrics, series.timeline), rules.zeroed(series.metrics))
 
 
+def _impute_pairs(series: Series, rules: FillRules) -> Series:
+    """Put each pair's values into a column that is carried or one that is not, and impute these two."""
+    if not series.metrics:
+        return series
+    value, metric, kinds = column_of(TALL_METRIC), pair_parts()["metric"], ("carried", "plain")
+    by_kind = (F.when(rules.carries(metric) == (kind == "carried"), F.col(value)) for kind in kinds)
+    rows = series.rows.select(*KEYS, *by_kind).toDF(*KEYS, *map(column_of, kinds))
+    split = replace(series, rows=rows, metrics=kinds, incomplete=frozenset(kinds), is_tall=False)
+    filled = impute_within_instances(split, FillRules(zero_words=(), carry_words=("carried",)))
+    merged = F.coalesce(*map(column_of, filled.metrics), F.when(rules.zeroes(metric), 0.0)).alias(value)
+    rows = filled.rows.select(*KEYS, merged)
+    return replace(filled, rows=rows, metrics=series.metrics, incomplete=frozenset(series.metrics), is_tall=True)
+
+
 def impute_from_past(series: Series, rules: FillRules = BY_RESOURCE) -> Series:
     """A regular series, filled only by the rules that need no later data: zeros and carrying forward."""
     return fill_zero(fill_forward(series, rules.carried(series.metrics)), rules.zeroed(series.metrics))
@@ -98,28 +123,30 @@ def fill_instance_median(series: Series, metrics: Sequence[str]) -> Series:
     return series.with_rows(series.rows.join(lookup_table(medians), "instance", "left").selectExpr(*filled))
 
 
-def fleet_medians(series: Series, exact: bool = True) -> dict[str, float]:
-    """The median over all rows of each metric that still has nulls. An estimate takes a single pass."""
-    metrics = series.lacking()
-    if not metrics:
-        return {}
-    values = stack_metrics(series.rows, metrics, [], value=column_of)
-    if exact:
-        medians = exact_quantiles(values, "value", [0.5], ["metric"], largest_group=series.n_rows)
-    else:
-        estimate = approximate_quantiles("value", [0.5], _MEDIAN_RANK_ERROR)
-        medians = values.groupBy("metric").agg(estimate.alias("quantiles"))
-    return {row.metric: row.quantiles[0] for row in medians.collect()}
+def fill_fleet_median(series: Series, exact: bool = True) -> Series:
+    """Every remaining null takes its metric's median over the whole fleet. An estimate takes a single pass."""
+    return fill_and_mark(series, "is_filled", exact)[0]
 
 
-def fill_fleet_median(series: Series, exact: bool = True) -> Series:
-    """Every remaining null takes its metric's median over the whole fleet."""
-    return series.fill(fleet_medians(series, exact))
+def fill_and_mark(series: Series, flag: str, exact: bool = True) -> tuple[Series, DataFrame]:
+    """The result of :func:`fill_fleet_median`, and its long form with a column ``flag`` that marks the fills."""
+    if series.is_tall and series.metrics:
+        medians = lookup_table(_fleet_medians(series.long(), series.n_rows, exact))
+        rows, value = series.rows.withColumn("metric", pair_parts()["metric"]), column_of(TALL_METRIC)
+        rows = rows.join(medians, "metric").selectExpr(*KEYS, f"coalesce({value}, median) AS {value}")
+        filled, long = replace(series, rows=rows, incomplete=frozenset()), series.long().join(medians, "metric")
+    else:
+        values = stack_metrics(series.rows, series.lacking(), [], value=column_of)
+        known = dict(_fleet_medians(values, series.n_rows, exact).collect()) if series.lacking() else {}
+        fields = {"value": column_of, "median": lambda metric: number_literal(known.get(metric))}
+        filled, long = series.fill(known), stack_metrics(series.rows, series.metrics, KEYS, **fields)
+    return filled, long.selectExpr(*KEYS, "metric", "coalesce(value, median) AS value", f"value IS NULL AS {flag}")
 
 
-def long_with_fills(series: Series, medians: Mapping[str, float], flag: str) -> DataFrame:
-    """Like ``series.fill(medians).long()``, with a column ``flag`` that marks the values it filled."""
-    rows = stack_metrics(
-        series.rows, series.metrics, KEYS, value=column_of, median=lambda name: number_literal(medians.get(name))
-    )
-    return rows.selectExpr(*KEYS, "metric", "coalesce(value, median) AS value", f"value IS NULL AS {flag}")
+def _fleet_medians(values: DataFrame, n_rows: int, exact: bool) -> DataFrame:
+    if exact:
+        medians = exact_quantiles(values, "value", [0.5], ["metric"], largest_group=n_rows)
+    else:
+        estimate = approximate_quantiles("value", [0.5], _MEDIAN_RANK_ERROR)
+        medians = values.groupBy("metric").agg(estimate.alias("quantiles"))
+    return medians.selectExpr("metric", "quantiles[0] AS median")

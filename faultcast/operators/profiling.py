@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.functions.labels import resource_class
-from faultcast.functions.literals import text_array
 from faultcast.functions.timeline import HOUR_SECONDS, QUARTER_HOURS, Timeline, time_bucket, utc_day
-from faultcast.operators.buckets import find_metrics
+from faultcast.operators.buckets import with_every_metric
 from faultcast.operators.cleaning import SAMPLE_FIELDS, parse_samples
 from faultcast.operators.grid import series_bounds
 from faultcast.operators.imputation import BY_RESOURCE, FillRules
@@ -185,16 +184,14 @@ def imputation_audit(means: DataFrame, rules: FillRules = BY_RESOURCE, timeline:
             F.max(timeline.slot("t15")).alias("last_seen"),
         )
     )
-    metrics = find_metrics(reported)
-    expected = (
-        reported.groupBy("instance")
-        .agg(F.min("first_seen").alias("first_slot"), (F.max("last_seen") - F.min("first_seen") + 1).alias("n_buckets"))
-        .withColumn("metric", F.explode(text_array(metrics)))
+    lifetimes = reported.groupBy("instance").agg(
+        F.min("first_seen").alias("first_slot"), (F.max("last_seen") - F.min("first_seen") + 1).alias("n_buckets")
     )
+    expected = with_every_metric(lifetimes, reported)
     missing = F.col("n_buckets") - F.col("n_observed")
     leading = F.col("first_seen") - F.col("first_slot")
-    is_zeroed = F.col("metric").isin(rules.zeroed(metrics))
-    is_carried = F.col("metric").isin(rules.carried(metrics)) & (F.col("n_observed") > 0)
+    is_zeroed = rules.zeroes(F.col("metric"))
+    is_carried = rules.carries(F.col("metric")) & (F.col("n_observed") > 0)
     return (
         expected.join(reported, ["instance", "metric"], "left")
         .fillna({"n_observed": 0})

@@ -88,7 +88,9 @@ class Rolling:
         count = len(older) + 1
         shifts = [f"({total} - {newest})" for total in older] or ["0D"]
         between = f"{' + '.join(f'{x} * {x}' for x in shifts)} - pow({' + '.join(shifts)}, 2) / {count}"
-        return f"(({' + '.join(self._segments('var_pop'))} + ({between}) / {(self.n // count) ** 2}) / {count})"
+        total = f"{' + '.join(self._segments('var_pop'))} + ({between}) / {(self.n // count) ** 2}"
+        # Squares that overflow leave infinity minus infinity.
+        return f"nanvl(({total}) / {count}, double('inf'))"
 
     def _segments(self, aggregate: str) -> list[str]:
         return [f"_{aggregate}_{age}_{self.column}" for age in range(_count_segments(self.n))]

@@ -1,4 +1,8 @@
-"""The wide form of the data: one row per instance and bucket, one column per metric."""
+"""The wide form of the data: one row per instance and bucket, one column per metric.
+
+A plan grows with its columns, so very many metrics are held *tall* instead: each pair of instance and
+metric becomes an instance of its own with a single metric, and the same operators apply to that.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,7 @@ from faultcast.functions.timeline import QUARTER_HOURS, Timeline
 from faultcast.workspace import measure
 
 KEYS = ("instance", "t15")
+TALL_METRIC = "value"
 
 
 def plain_name(metric: str) -> str:
@@ -47,6 +52,17 @@ def stack_metrics(
     return rows.selectExpr(*keep, f"inline(CAST(array({structs}) AS ARRAY<{layout}>))")
 
 
+def pair_key() -> Column:
+    """The name, in a tall series, of the pair of ``instance`` and ``metric``."""
+    return F.expr("concat(lpad(length(instance), 10, '0'), instance, metric)")
+
+
+def pair_parts() -> dict[str, Column]:
+    """The ``instance`` and ``metric`` that an instance of a tall series stands for."""
+    length = "int(left(instance, 10))"
+    return {"instance": F.expr(f"substr(instance, 11, {length})"), "metric": F.expr(f"substr(instance, 11 + {length})")}
+
+
 @dataclass(frozen=True)
 class Series:
     """Wide rows, with what was measured about them when they were materialized.
@@ -57,6 +73,7 @@ class Series:
         incomplete: the metrics that may still be null in some row.
         n_rows: an upper bound on the number of rows.
         slots: the slots within which all rows lie, and so a bound on any one instance's rows.
+        is_tall: whether the instances are pairs of instance and metric.
     """
 
     rows: DataFrame
@@ -65,6 +82,7 @@ class Series:
     n_rows: int
     slots: range
     timeline: Timeline
+    is_tall: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, metrics: Sequence[str], timeline: Timeline = QUARTER_HOURS) -> Series:
@@ -107,7 +125,8 @@ class Series:
 
     def long(self) -> DataFrame:
         """``instance``, ``t15``, ``metric`` and ``value`` for every row and metric, nulls included."""
-        return stack_metrics(self.rows, self.metrics, KEYS, value=column_of)
+        rows = stack_metrics(self.rows, self.metrics, KEYS, value=column_of)
+        return rows.withColumns(pair_parts()) if self.is_tall else rows
 
 
 def sort_series(rows: DataFrame) -> DataFrame:

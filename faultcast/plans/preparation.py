@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultcast.functions.labels import host_of
-from faultcast.operators.buckets import load_wide
+from faultcast.functions.timeline import utc_text
+from faultcast.operators.buckets import load_series, load_wide
 from faultcast.operators.cleaning import clean, parse_samples, rejected_samples, valid_samples
 from faultcast.operators.imputation import BY_RESOURCE, FillRules, impute
 from faultcast.operators.profiling import describe_values, distinct_values
@@ -35,23 +37,35 @@ def prepare(
     return impute(load_wide(raw, metrics), rules, exact)
 
 
+def prepare_all(raw: DataFrame, rules: FillRules = BY_RESOURCE, exact: bool = True) -> Series:
+    """Like :func:`prepare` for any number of metrics. The result may be tall, and is meant to be read in long form."""
+    return impute(load_series(raw), rules, exact)
+
+
 def processed_table(series: Series) -> DataFrame:
     """One row per instance and bucket, with its ``ip`` and the map ``metrics`` from exact name to value."""
-    return series.rows.select(*KEYS, host_of("instance").alias("ip"), metric_map(series.metrics).alias("metrics"))
+    if series.is_tall:
+        entries = F.sort_array(F.collect_list(F.struct("metric", "value")))
+        rows = series.long().groupBy(*KEYS).agg(F.map_from_entries(entries).alias("metrics"))
+    else:
+        rows = series.rows.withColumn("metrics", metric_map(series.metrics))
+    return rows.select(*KEYS, host_of("instance").alias("ip"), "metrics")
 
 
 def log_preview(series: Series) -> None:
     """Log the first rows of a series, as a check on what a job is about to work with."""
-    for row in preview(processed_table(series)).collect():
-        log.info("%s %s %s", row.instance, row.t15, row.metrics)
+    if log.isEnabledFor(logging.INFO):
+        for row in preview(processed_table(series)).withColumn("t15", utc_text("t15")).collect():
+            log.info("%s %s %s", row.instance, row.t15, row.metrics)
 
 
 def run_preparation(
     spark: SparkSession, samples: SampleSource, output: str, rules: FillRules = BY_RESOURCE, exact: bool = True
 ) -> DataFrame:
     """Replace the table ``processed`` below ``output``, ordered by instance and bucket, and return it as stored."""
-    table = processed_table(prepare(read_samples(spark, samples), rules=rules, exact=exact))
-    return replace_table(sort_series(table), output, "processed")
+    series = prepare_all(read_samples(spark, samples), rules, exact)
+    log_preview(series)
+    return replace_table(sort_series(processed_table(series)), output, "processed")
 
 
 def run_cleaning(spark: SparkSession, samples: SampleSource, output: str) -> CleanedSamples:

@@ -9,12 +9,11 @@ from faultcast.functions.literals import text_array
 from faultcast.functions.timeline import QUARTER_HOURS
 from faultcast.operators import baseline, features, imputation
 from faultcast.operators.attribution import name_at
-from faultcast.operators.buckets import load_wide
+from faultcast.operators.buckets import load_series
 from faultcast.operators.cleaning import clean
-from faultcast.operators.grid import fill_time_grid
 from faultcast.operators.scaling import feature_statistics
 from faultcast.operators.series import KEYS, preview
-from faultcast.plans.preparation import log_preview, prepare, run_preparation
+from faultcast.plans.preparation import log_preview, prepare, prepare_all, processed_table, run_preparation
 from faultcast.plans.scoring import features_for
 from faultcast.plans.training import training_set
 from faultcast.queries.inputs import healthy_hosts, raw_samples
@@ -33,38 +32,38 @@ def preprocess_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five prepared buckets, by instance and time, with every metric's value."""
-    series = prepare(raw_samples(spark, data_dir))
-    return series.with_rows(preview(series.rows)).long()
+    first = preview(processed_table(prepare_all(raw_samples(spark, data_dir))))
+    return first.select(*KEYS, F.explode("metrics").alias("metric", "value"))
 
 
 def preprocess_median_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular series in which every gap, marked ``is_filled``, takes its metric's median over the fleet."""
-    series = fill_time_grid(load_wide(raw_samples(spark, data_dir)))
-    medians = imputation.fleet_medians(series)
-    log_preview(series.fill(medians))
-    return imputation.long_with_fills(series, medians, "is_filled")
+    regular = imputation.impute_within_instances(load_series(raw_samples(spark, data_dir)), imputation.MEDIAN_ONLY)
+    filled, marked = imputation.fill_and_mark(regular, "is_filled")
+    log_preview(filled)
+    return marked
 
 
 def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared series with estimated fleet medians, marked ``is_estimated``, which take only one pass."""
-    series = imputation.impute_within_instances(load_wide(raw_samples(spark, data_dir)))
-    return imputation.long_with_fills(series, imputation.fleet_medians(series, exact=False), "is_estimated")
+    series = imputation.impute_within_instances(load_series(raw_samples(spark, data_dir)))
+    return imputation.fill_and_mark(series, "is_estimated", exact=False)[1]
 
 
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-hour mean, peak, spread and trend of every metric in every bucket."""
-    return features.window_features(prepare(raw_samples(spark, data_dir)), VALIDATED.window).long().drop("value")
+    return features.window_features(prepare_all(raw_samples(spark, data_dir)), VALIDATED.window).long().drop("value")
 
 
 def window_features_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with the sample deviation and the last change, only for buckets with 32 others before them."""
-    strict = features.window_features_strict(prepare(raw_samples(spark, data_dir)), VALIDATED.window)
+    strict = features.window_features_strict(prepare_all(raw_samples(spark, data_dir)), VALIDATED.window)
     return strict.long().drop("value").withColumnRenamed("win_change", "last_change")
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metric's value and features in each server's own last bucket."""
-    latest = features.latest_features(prepare(raw_samples(spark, data_dir)), VALIDATED.window).long()
+    latest = features.latest_features(prepare_all(raw_samples(spark, data_dir)), VALIDATED.window).long()
     return latest.select("instance", "metric", "t15", "value", "win_mean", "win_max", "win_std", "win_trend")
 
 

@@ -8,6 +8,8 @@ from faultcast.errors import InvalidInputError
 
 # Anomalous buckets in a row that make an alert: two hours.
 SUSTAIN = 8
+# A model is broadcast, so the nodes that its trees may have are limited. 500 trees of 256 rows need an eighth of this.
+MAX_MODEL_ROWS = 2_048_000
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,8 @@ class TrainingSettings:
     def __post_init__(self) -> None:
         if self.window < 1 or self.trees < 1 or self.tree_rows < 2:
             raise InvalidInputError("window and trees must be at least 1, and tree_rows at least 2")
+        if self.trees * (2 << (self.tree_rows - 1).bit_length()) > MAX_MODEL_ROWS:
+            raise InvalidInputError(f"{self.trees} trees of {self.tree_rows} rows may exceed {MAX_MODEL_ROWS} nodes")
         if not 0 <= self.percentile <= 100:
             raise InvalidInputError("percentile must lie between 0 and 100")
         if self.seed < 0:

@@ -15,15 +15,12 @@ from faultcast.errors import InvalidInputError, MissingInputError
 from faultcast.forest.model import Detector, Forest
 from faultcast.forest.trees import LEAF, NODE
 from faultcast.operators.scaling import Scaler
-from faultcast.settings import VALIDATED
+from faultcast.settings import MAX_MODEL_ROWS, VALIDATED
 from faultcast.sources.files import Location
 from faultcast.sources.store import Store
 from faultcast.sources.tables import read_table, schema_of, table_path
 from faultcast.workspace import concurrently
 
-# A model is broadcast, so its size is checked when it is loaded. 500 trees of 256 rows need an eighth of this.
-MAX_MODEL_ROWS = 2_048_000
-
 # The stored name of each training setting.
 _SETTING_NAMES = {
     "window": "window_n",
@@ -44,8 +41,8 @@ def save_model(spark: SparkSession, detector: Detector, folder: str, instances:
     store.commit()
 
 
-def stage_model(store: Store, detector: Detector, instances: DataFrame | None = None) -> None:
-    """Write a detector that becomes the store's model with its next commit."""
+def stage_model(store: Store, detector: Detector, instances: DataFrame | None = None, name: str = _MODEL) -> None:
+    """Write a detector for the store's next commit. Of several, the note ``model`` names the current one."""
     used = replace(detector.settings, tree_rows=detector.forest.tree_rows)
     amounts = {name: float(getattr(used, field)) for field, name in _SETTING_NAMES.items()}
     amounts["threshold"] = detector.threshold
@@ -53,7 +50,7 @@ def stage_model(store: Store, detector: Detector, instances: DataFrame | None =
     tables = _as_frames(store.spark, {**_forest_tables(detector.forest), _SETTINGS: settings})
     if instances is not None:
         tables["model_instances"] = instances
-    _write(store.spark, tables, store.new_path(_MODEL))
+    _write(store.spark, tables, store.new_path(name))
 
 
 def write_forest(spark: SparkSession, forest: Forest, folder: str) -> None:
@@ -77,7 +74,8 @@ def model_tables(spark: SparkSession, folder: str) -> str:
     """The folder that holds the current model's tables."""
     if any(Location(spark, table_path(folder, name)).exists() for name in (_FEATURES, _NODES, _SETTINGS)):
         return str(folder)
-    tables = Store(spark, folder).path_of(_MODEL)
+    store = Store(spark, folder)
+    tables = store.path_of(store.notes.get(_MODEL, _MODEL))
     if tables is None:
         raise MissingInputError(f"There is no model in {folder}. Run training first.")
     return tables

@@ -1,15 +1,19 @@
 """All-or-nothing updates of plain Parquet folders.
 
 Data is only ever written to new folders. An update takes effect when one small, numbered commit
-file appears that names the current folder of every table, or of every day of a table. A job that
+file appears that names the current folders of every table, or of every day of a table. A job that
 stops before that leaves the previous state in force, and a reader never sees half an update.
+
+A table kept by day grows by deltas, so an update writes only what has changed. Readers fold a day's
+deltas together. When they pile up, the newer ones are compacted, and an older one joins them only once
+they add up to its size. A row is thus rewritten a logarithmic number of times.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,23 +25,28 @@ from pyspark.sql.types import StructType
 from faultcast.errors import ConcurrentUpdateError, InvalidInputError
 from faultcast.functions.timeline import day_number
 from faultcast.sources.files import Location
-from faultcast.workspace import measure
+from faultcast.workspace import materialize
 
 _COMMITS, _DATA, _STREAM = "commits", "data", "stream"
 _WHOLE = "all"
 # Each day gets a folder, but days share one where an update spans years, as after a clock reset.
 _MOST_FOLDERS = 128
-# More than the days that a timestamp can name, so that version * _DAY_KEYS + day tells both.
+# More than the days that a timestamp can name, so that delta number * _DAY_KEYS + day tells both.
 _DAY_KEYS = 10**9
+MAX_DELTAS = 8
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. With ``by_day``, a time column, an update rewrites only the UTC days it touches."""
+    """A table of a store, kept whole or by the UTC days of the time column ``by_day``.
+
+    ``fold`` reduces rows with the same key to one. It must not matter how they are grouped into calls.
+    """
 
     name: str
     schema: str
     by_day: str | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """This table's columns of ``rows``, with its types."""
@@ -57,7 +66,8 @@ class Store:
         self.folder = str(folder).rstrip("/")
         self.version = 0
         self.notes: dict[str, Any] = {}
-        self._tables: dict[str, dict[str, str]] = {}
+        # Per table: its folder, or for each day the folder and number of rows of every delta, oldest first.
+        self._tables: dict[str, dict[str, Any]] = {}
         self._root = Location(spark, self.folder)
 
         foreign = [name for name in self._root.names() if name not in (_COMMITS, _DATA, _STREAM) and name[0] != "."]
@@ -86,57 +96,37 @@ class Store:
         """The stored days of a table from ``first_day`` on."""
         return {day for day in map(int, self._tables.get(table.name, {})) if day >= first_day}
 
-    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
-        """A table, or only some of its days. Later updates do not affect the result."""
-        parts = self._tables.get(table.name, {})
-        if days is not None:
-            parts = {day: relative for day, relative in parts.items() if int(day) in days}
-        if not parts:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        paths = sorted(set(map(self._path, parts.values())))
+    def read(self, table: Table, days: Collection[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """A table, or only some days and the rows that match ``keys``. Later updates do not affect the result."""
         if table.by_day is None:
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        # A shared folder may also hold days that were rewritten since, or were not asked for.
-        keys = (int(relative.partition("-")[0]) * _DAY_KEYS + int(day) for day, relative in parts.items())
-        stored = self.spark.read.schema(f"{table.schema}, _key bigint").parquet(*paths)
-        return stored.where(f"_key IN ({', '.join(map(str, keys))})").drop("_key")
+            path = self.path_of(table.name)
+            return self.spark.read.schema(table.schema).parquet(path) if path else self._scan(table, {})
+        parts = self._tables.get(table.name, {})
+        deltas = {int(day): listed for day, listed in parts.items() if days is None or int(day) in days}
+        rows = self._scan(table, deltas)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        needs_fold = table.fold and any(len(listed) > 1 for listed in deltas.values())
+        return table.conform(table.fold(rows) if needs_fold else rows)
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace a table that is stored whole."""
         table.conform(rows).write.parquet(self.new_path(table.name))
 
-    def write_days(self, table: Table, rows: DataFrame, days: Collection[int]) -> None:
-        """Replace some days of a table with ``rows``, which must all lie within them."""
-        width = 1
-        while len({day // width for day in days}) > _MOST_FOLDERS:
-            width *= 2
-        relative, own_day = self._unused(table.name), day_number(table.by_day)
-        keys = {"day": F.floor(own_day / width) * width, "_key": own_day + (self.version + 1) * _DAY_KEYS}
-        # Rebalancing gives each folder few files, and still splits a day that is too large for one task.
-        by_day = table.conform(rows).withColumns(keys).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(self._path(relative))
-
-        parts, written = self._tables.setdefault(table.name, {}), set((self._root / _DATA / relative).names())
-        for day in days:
-            parts.pop(str(day), None)
-            if (name := f"day={day // width * width}") in written:
-                parts[str(day)] = f"{relative}/{name}"
-
-    def merge(self, table: Table, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Upsert into a table kept by day, reading and rewriting only the days that ``updates`` touches.
-
-        ``combine`` reduces those days' stored rows and the updates to the new rows. Returns the
-        updates, materialized.
-        """
-        updates, touched = measure(updates, days=F.collect_set(day_number(table.by_day)))
-        days = set(touched["days"])
-        if days:
-            self.write_days(table, combine(self.read(table, days).unionByName(updates, allowMissingColumns=True)), days)
-        return updates
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table kept by day."""
-        self.merge(table, table.conform(rows), table.conform)
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add a delta, with one row per key, to a table kept by day. Returns it, materialized."""
+        rows = self._write_delta(table, rows)
+        parts, crowded = self._tables[table.name], {}
+        for day, deltas in parts.items():
+            if len(deltas) > MAX_DELTAS:
+                sizes = [n_rows for _, n_rows in deltas]
+                first = next((at for at, n in enumerate(sizes) if n <= sum(sizes[at + 1 :])), None)
+                if first is not None:
+                    parts[day], crowded[int(day)] = deltas[:first], deltas[first:]
+        if crowded:
+            stored = self._scan(table, crowded)
+            self._write_delta(table, table.fold(stored) if table.fold else stored)
+        return rows
 
     def commit(self, **notes: Any) -> None:
         """Make all changes so far take effect at once, together with ``notes`` on the job's progress."""
@@ -150,10 +140,40 @@ class Store:
 
     def obsolete_folders(self) -> list[str]:
         """Data folders of earlier commits that the current state does not use, for a retention job to remove."""
-        used = {relative.partition("/")[0] for parts in self._tables.values() for relative in parts.values()}
+        used = set()
+        for parts in self._tables.values():
+            folders = parts.values() if _WHOLE in parts else (folder for day in parts.values() for folder, _ in day)
+            used.update(folder.partition("/")[0] for folder in folders)
         earlier = (name for name in (self._root / _DATA).names() if int(name.partition("-")[0]) <= self.version)
         return [self._path(name) for name in earlier if name not in used]
 
+    def _scan(self, table: Table, deltas: Mapping[int, list]) -> DataFrame:
+        folders = [(day, relative) for day, listed in deltas.items() for relative, _ in listed]
+        if not folders:
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        # A shared folder may also hold days that were compacted since, or were not asked for.
+        keys = (int(relative.split("-")[1]) * _DAY_KEYS + day for day, relative in folders)
+        paths = sorted({self._path(relative) for _, relative in folders})
+        stored = self.spark.read.schema(f"{table.schema}, _key bigint").parquet(*paths)
+        return stored.where(f"_key IN ({', '.join(map(str, keys))})").drop("_key")
+
+    def _write_delta(self, table: Table, rows: DataFrame) -> DataFrame:
+        rows, own_day = materialize(table.conform(rows)), day_number(table.by_day)
+        parts, sizes = self._tables.setdefault(table.name, {}), dict(rows.groupBy(own_day).count().collect())
+        if not sizes:
+            return rows
+        width = 1
+        while len({day // width for day in sizes}) > _MOST_FOLDERS:
+            width *= 2
+        number = self.notes["n_deltas"] = self.notes.get("n_deltas", 0) + 1
+        relative = self._unused(f"{number}-{table.name}")
+        keys = {"day": F.floor(own_day / width) * width, "_key": own_day + number * _DAY_KEYS}
+        # Rebalancing gives each folder few files, and still splits a day that is too large for one task.
+        rows.withColumns(keys).hint("rebalance", "day").write.partitionBy("day").parquet(self._path(relative))
+        for day, n_rows in sizes.items():
+            parts.setdefault(str(day), []).append([f"{relative}/day={day // width * width}", n_rows])
+        return rows
+
     def _load(self, name: str) -> None:
         try:
             state = json.loads((self._root / _COMMITS / name).read_text())

@@ -1,8 +1,8 @@
 """Read files as they land, and apply each micro-batch to a store exactly once.
 
 No stream here has a watermark: samples arrive up to weeks late and all of them must count. What
-would be unbounded streaming state is kept in stored tables instead, of which a batch reads and
-rewrites only the days that it touches.
+would be unbounded streaming state is kept in stored tables instead, to which a batch adds only
+what it changes.
 """
 
 from __future__ import annotations

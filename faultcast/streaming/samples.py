@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faultcast.functions.timeline import QUARTER_HOURS, day_number
 from faultcast.operators.cleaning import clean
-from faultcast.operators.exports import delivered_samples
-from faultcast.plans.ingestion import merge_samples, register_deliveries
+from faultcast.operators.exports import delivered_samples, superseded
+from faultcast.plans.ingestion import DELIVERIES, merge_samples, register_deliveries
 from faultcast.sources.store import Store, Table
 from faultcast.streaming.runner import start_updates
+from faultcast.workspace import lookup_table
 
 _SAMPLES = Table(
     "samples",
@@ -20,7 +21,10 @@ _SAMPLES = Table(
 )
 # Spans are stored cut at midnight, so that a late sample concerns only its own day.
 _DAY_SPANS = Table(
-    "day_spans", "instance string, first_t15 timestamp, last_t15 timestamp, n_samples bigint", "first_t15"
+    "day_spans",
+    "instance string, first_t15 timestamp, last_t15 timestamp, n_samples bigint",
+    "first_t15",
+    lambda spans: _join_spans(spans, day_number("first_t15")),
 )
 
 
@@ -31,7 +35,9 @@ def start_ingestion(deliveries: DataFrame, folder: str, every: str | None = None
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
     """The typed samples of each file's latest delivery so far, with its ``file_id``."""
-    return Store(spark, folder).read(_SAMPLES).drop("delivered_at")
+    store = Store(spark, folder)
+    replaced = lookup_table(superseded(store.read(DELIVERIES)))
+    return store.read(_SAMPLES).join(replaced, "file_id", "left_anti").drop("delivered_at")
 
 
 def start_bucket_means(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -57,12 +63,8 @@ def read_reporting_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest(store: Store, batch: DataFrame) -> None:
-    changes = register_deliveries(store, batch)
-    days = {day for (day,) in changes.select(day_number("delivered_at")).distinct().collect()}
-    if days:
-        arrived = batch.join(changes.where("weight > 0"), "file_id", "left_semi").dropDuplicates(["file_id"])
-        staying = store.read(_SAMPLES, days).join(changes, "file_id", "left_anti")
-        store.write_days(_SAMPLES, staying.unionByName(delivered_samples(arrived, ("file_id", "delivered_at"))), days)
+    arrived = batch.join(register_deliveries(store, batch).where("weight > 0"), "file_id", "left_semi")
+    store.append(_SAMPLES, delivered_samples(arrived.dropDuplicates(["file_id"]), ("file_id", "delivered_at")))
 
 
 def _extend_spans(store: Store, samples: DataFrame) -> None:
@@ -71,7 +73,7 @@ def _extend_spans(store: Store, samples: DataFrame) -> None:
         .agg(F.count("*").alias("n_samples"))
         .withColumn("last_t15", F.col("first_t15"))
     )
-    store.merge(_DAY_SPANS, single_buckets, lambda spans: _join_spans(spans, day_number("first_t15")))
+    store.append(_DAY_SPANS, _DAY_SPANS.fold(single_buckets))
 
 
 def _join_spans(spans: DataFrame, group: Column) -> DataFrame:

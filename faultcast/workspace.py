@@ -21,6 +21,7 @@ from faultcast.errors import InvalidInputError
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # The rows that a task of compute-heavy work gets at least, and at most.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 4_000, 1_000_000
+_MAX_CONCURRENT_ACTIONS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -87,6 +88,6 @@ def spread(rows: DataFrame, n_rows: int | None, *keys: str) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

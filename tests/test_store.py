@@ -5,16 +5,16 @@ from __future__ import annotations
 import pytest
 
 from faultcast.errors import ConcurrentUpdateError, InvalidInputError
-from faultcast.sources.store import Store, Table
+from faultcast.sources.store import MAX_DELTAS, Store, Table
 from tests.helpers import at, tuples
 
 NUMBERS = Table("numbers", "id bigint")
-DAILY = Table("daily", "t15 timestamp, x bigint", by_day="t15")
+DAILY = Table("daily", "t15 timestamp, x bigint", "t15", lambda rows: rows.groupBy("t15").sum("x").toDF("t15", "x"))
 
 
 def add(store, values_by_day):
     updates = store.spark.createDataFrame([(at(96 * day), x) for day, x in values_by_day.items()], DAILY.schema)
-    store.merge(DAILY, updates, lambda rows: rows.groupBy("t15").sum("x").toDF("t15", "x").where("x != 0"))
+    store.append(DAILY, updates)
     store.commit()
 
 
@@ -49,13 +49,25 @@ def test_unreadable_state_is_an_error(spark, tmp_path):
             Store(spark, str(folder))
 
 
-def test_a_merge_leaves_other_days_files_alone(spark, tmp_path):
+def test_an_update_rewrites_no_file(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     add(store, {0: 1, 1: 2, 2: 3})
     before = set(store.read(DAILY).inputFiles())
     add(store, {1: 10, 2: -3, 3: 4})
-    assert tuples(store.read(DAILY)) == [(at(0), 1), (at(96), 12), (at(288), 4)]
-    assert len(before & set(store.read(DAILY).inputFiles())) == 1
+    assert tuples(store.read(DAILY)) == [(at(0), 1), (at(96), 12), (at(192), 0), (at(288), 4)]
+    assert before < set(store.read(DAILY).inputFiles())
+
+
+def test_small_deltas_are_compacted_without_the_large_one(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    add(store, {bucket / 96: 1 for bucket in range(0, 96, 3)})
+    (large,) = store.read(DAILY).inputFiles()
+    for _ in range(MAX_DELTAS):
+        add(store, {0: 1})
+    stored = Store(spark, store.folder).read(DAILY)
+    assert len(stored.inputFiles()) == 2 and large in stored.inputFiles()
+    assert tuples(stored, "x") == [(1,)] * 31 + [(1 + MAX_DELTAS,)]
+    assert len(store.obsolete_folders()) == MAX_DELTAS
 
 
 def test_decades_of_days_share_folders_and_still_update_one_by_one(spark, tmp_path):
@@ -64,4 +76,4 @@ def test_decades_of_days_share_folders_and_still_update_one_by_one(spark, tmp_pa
     add(store, dict.fromkeys(days, 1))
     assert len(store.read(DAILY).inputFiles()) <= 128
     add(store, {-24_990: 5, -10: -1})
-    assert tuples(store.read(DAILY)) == [(at(96 * day), 6 if day == -24_990 else 1) for day in days[:-1]]
+    assert tuples(store.read(DAILY)) == [(at(96 * day), {-24_990: 6, -10: 0}.get(day, 1)) for day in days]
