@@ -18,11 +18,12 @@ from faultcast.session import build_session
 from faultcast.settings import PRESETS, SUSTAIN, TrainingSettings
 from faultcast.sources.alert_state import published_files
 from faultcast.sources.models import load_model
-from faultcast.sources.samples import read_deliveries, read_hosts, read_samples
+from faultcast.sources.samples import SamplePath, read_deliveries, read_hosts, read_samples
+from faultcast.sources.store import Store
 from faultcast.sources.tables import schema_of
 from faultcast.streaming.alerts import start_alert_state
 from faultcast.streaming.onsets import start_event_counter, start_transitions
-from faultcast.streaming.retraining import start_retraining
+from faultcast.streaming.retraining import DAILY, Schedule, start_retraining
 from faultcast.streaming.runner import read_landing
 from faultcast.streaming.samples import start_bucket_means, start_ingestion, start_reporting_spans
 from faultcast.streaming.scoring import start_scoring
@@ -38,6 +39,11 @@ _PATHS = {
     "landing": "the folder in which new Parquet files appear",
     "store": "the folder of the job's tables and progress",
 }
+_SCHEDULE = {
+    "every_days": "days between two models, for the job retrained-scores",
+    "history_days": "days that each model learns from",
+    "settle_days": "days between a model's history and its first day, in which late samples can arrive",
+}
 # Each streaming job with the table whose rows it reads.
 _STREAMS = {
     "samples": ("export_files", start_ingestion),
@@ -111,10 +117,17 @@ def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         needs["detector"] = load_model(spark, arguments.model)
     if start is start_retraining:
         needs["hosts"] = read_hosts(spark, _hosts(spark, arguments))
+        needs["schedule"] = Schedule(**{name: getattr(arguments, name) for name in _SCHEDULE})
     rows = read_landing(spark, arguments.landing, schema_of(table), arguments.max_batch_bytes)
     start(rows, folder=arguments.store, every=arguments.every, **needs).awaitTermination()
 
 
+def obsolete(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the folders that a store no longer uses, which can be removed once their readers have finished."""
+    for folder in Store(spark, arguments.store).obsolete_folders():
+        print(folder)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(
@@ -130,6 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(path, help=_PATHS[path])
         if "samples" in paths:
             options.add_argument("--sep", default=";", help="the field separator of sample files")
+            options.add_argument("--time-pattern", help='how times are written if not in ISO 8601: "yyyy/MM/dd HH:mm"')
         return options
 
     command(ingest, "files", "output")
@@ -162,7 +176,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--every", help='an interval such as "15 minutes"; by default, catch up and stop')
     options.add_argument("--max-batch-bytes", type=int, help="work off a backlog in batches of this size")
     options.add_argument("--model", help="the folder of the model, for the job scores")
+    for name, meaning in _SCHEDULE.items():
+        options.add_argument("--" + name.replace("_", "-"), type=int, default=getattr(DAILY, name), help=meaning)
     _add_host_options(options)
+    command(obsolete, "store")
     return parser
 
 
@@ -190,4 +207,4 @@ def _hosts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | li
 
 
 def _samples(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return read_samples(spark, arguments.samples, arguments.sep)
+    return read_samples(spark, SamplePath(arguments.samples, arguments.sep, arguments.time_pattern))

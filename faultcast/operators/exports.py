@@ -6,19 +6,16 @@ Bodies are cut into chunks of lines before anything is parsed, so one huge file
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultcast.functions.delimited import is_fully_split, split_fields, unquote
 from faultcast.functions.literals import text_array
 from faultcast.operators.cleaning import SAMPLE_FIELDS, clean, parse_samples, rejection_reason
 from faultcast.workspace import lookup_table
 
 CHUNK_LINES = 1000
 
-# A field is quoted text followed by any stray rest, or else text that does not open with a quote.
-# The quantifiers are possessive, so a long field needs neither backtracking nor a deep stack.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"[^;]*+|(?!")[^;]*+);'
-
 
 def superseded(deliveries: DataFrame) -> DataFrame:
     """The ``file_id`` of each delivery whose name came again later; ties go to the higher id. Reads no body."""
@@ -65,10 +62,10 @@ def _raw_lines(deliveries: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     lines = (
         _chunks(deliveries, keep)
         .withColumn("line", F.explode_outer("chunk"))
-        .withColumn("fields", F.when(F.col("verdict") == "ok", _split_fields(line)))
-        .withColumn("fits", (F.array_size(fields) <= F.col("width")) & _is_fully_split(line, fields))
+        .withColumn("fields", F.when(F.col("verdict") == "ok", split_fields(line)))
+        .withColumn("fits", (F.array_size(fields) <= F.col("width")) & is_fully_split(line, fields))
     )
-    picked = {name: _unquote(F.get(fields, F.col(f"{name}_at") - 1)) for name in SAMPLE_FIELDS}
+    picked = {name: unquote(F.get(fields, F.col(f"{name}_at") - 1)) for name in SAMPLE_FIELDS}
     return lines.select(
         *keep,
         "verdict",
@@ -83,12 +80,12 @@ def _chunks(deliveries: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     text = F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body)
     lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     first_line = F.get("lines", 0)
-    names = _split_fields(first_line)
+    names = split_fields(first_line)
     has_all_fields = F.array_size(F.array_except(text_array(SAMPLE_FIELDS), "header")) == 0
     chunk_starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(CHUNK_LINES))
     return (
         deliveries.select(*keep, lines.alias("lines"))
-        .withColumn("header", F.when(_is_fully_split(first_line, names), F.transform(names, _unquote)))
+        .withColumn("header", F.when(is_fully_split(first_line, names), F.transform(names, unquote)))
         .select(
             *keep,
             F.when(first_line.isNull(), "empty").when(has_all_fields, "ok").otherwise("bad_header").alias("verdict"),
@@ -100,18 +97,3 @@ def _chunks(deliveries: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         .drop("chunks")
         .repartition(*keep, "chunk_no")
     )
-
-
-def _split_fields(line: Column) -> Column:
-    """A line's fields, still in their quotes. They stop short of a quote that is left open."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ";"))
-
-
-def _is_fully_split(line: Column, fields: Column) -> Column:
-    return ~line.contains('"') | (F.array_join(fields, ";") == line)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
