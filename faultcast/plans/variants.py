@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.forest.fitting import fit_and_score_groups, fit_detector, fit_forest
+from faultcast.forest.fitting import MIN_TRAINING_ROWS, fit_and_score_groups, fit_detector, fit_forest
 from faultcast.forest.model import Detector
 from faultcast.functions.timeline import day_number
 from faultcast.operators.baseline import eligible_instances, keep_eligible
@@ -23,7 +23,7 @@ from faultcast.plans.preparation import prepare
 from faultcast.settings import VALIDATED, TrainingSettings
 from faultcast.sources.models import save_model
 from faultcast.sources.tables import replace_table
-from faultcast.workspace import lookup_table, materialize, measure
+from faultcast.workspace import concurrently, lookup_table, materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -50,20 +50,29 @@ def score_per_server(raw: DataFrame, settings: TrainingSettings = PER_SERVER) ->
 def backtest_daily_retraining(
     raw: DataFrame, hosts: DataFrame | None, settings: TrainingSettings = VALIDATED
 ) -> DataFrame:
-    """Score each UTC day with a detector learnt from the healthy hosts' earlier days. All days are fitted at once."""
+    """Score each UTC day with a detector learnt from the healthy hosts' earlier days.
+
+    Several days are fitted at a time, each by scanning the stored vectors. Both its training rows and its
+    own are scored where they lie, so only the trees' pools, whose size is fixed, are copied and shuffled.
+    """
     series = prepare(raw)
     features = window_features(series, settings.window).drop_warmup()
-    rows, seen = measure(features.vectors().withColumn("model", day_number("t15")), last_day="max(model)")
-    day, last_day = F.col("model"), F.lit(seen["last_day"]).cast("long")
+    rows, seen = measure(features.vectors().withColumn("day", day_number("t15")), days="collect_set(day)")
     instances = lookup_table(eligible_instances(series.rows, hosts, settings.min_points))
-    past = (
-        keep_eligible(rows, instances)
-        .where(day < last_day)
-        .withColumn("model", F.explode(F.sequence(day + 1, last_day)))
-        .join(lookup_table(rows.select(day).distinct()), "model", "left_semi")
-    )
-    both = rows.withColumn("is_training", F.lit(False)).unionByName(past.withColumn("is_training", F.lit(True)))
-    return fit_and_score_groups(both, settings).where("NOT is_training").select(*_GROUP_SCORES)
+    healthy = materialize(keep_eligible(rows, instances))
+    n_healthy = dict(healthy.groupBy("day").count().collect())
+
+    def score_day(day: int) -> DataFrame:
+        fit = fit_detector(healthy.where(F.col("day") < day), features.names, settings)
+        scored = fit.detector.with_verdicts(fit.detector.forest.with_scores(rows.where(F.col("day") == day)))
+        return materialize(scored.withColumn("n_train", F.lit(fit.n_train)).select(*_GROUP_SCORES))
+
+    def n_earlier(day: int) -> int:
+        return sum(n for other, n in n_healthy.items() if other < day)
+
+    days = [day for day in seen["days"] if n_earlier(day) >= MIN_TRAINING_ROWS]
+    nothing = rows.limit(0).selectExpr(*KEYS, "0L", "0D", "0D", "false").toDF(*_GROUP_SCORES)
+    return reduce(DataFrame.union, concurrently(raw.sparkSession, *(partial(score_day, day) for day in days)), nothing)
 
 
 def run_refinement(
