@@ -20,7 +20,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "ONE  two\tThree",
-    "no break space \x1c\x85 İSTANBUL ſ 😀😀 \x00 中文 é",
+    "no\u00a0break\u2003space \x1c\x85 İSTANBUL ſ 😀😀 \x00 中文 é",
     "a b c a b c a b c\n\n \na b c a b c a b c\r\na b c a b c a b c",
     "x" * 5000,
     "ab " * 3000,

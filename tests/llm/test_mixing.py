@@ -35,7 +35,7 @@ def test_corpus_mix_meets_its_targets_without_python_or_sorting(spark, corpus):
 def test_odd_rows_a_hot_repeated_row_and_reruns(spark):
     texts = [*plain.ODD_TEXTS, *(plain.prose(n, 10) for n in range(300)), *["same old row"] * 3000, None]
     ids = [*[None] * len(plain.ODD_TEXTS), *range(300), *[7] * 3000, 8]
-    sources = [*[None] * len(plain.ODD_TEXTS), *["b", "é", "", "Z", "😀", "￿"] * 50, *["hot"] * 3000, "blank"]
+    sources = [*[None] * len(plain.ODD_TEXTS), *["b", "é", "", "Z", "😀", "\uffff"] * 50, *["hot"] * 3000, "blank"]
     documents = plain.documents(spark, texts, ids, sources)
     rows = allot_documents(documents, (5, 2, 1)).collect()
     assert len(rows) == len(texts)
