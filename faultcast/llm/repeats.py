@@ -135,8 +135,9 @@ def _differing_tiles(tiles: DataFrame, addresses: DataFrame, texts: DataFrame, s
         # Rows equal in id and text cannot be told apart, but they are copies and go whole anyway.
         .select("blob", "id_hash", "text_no", *(F.col("tiles")[field].alias(field) for field in fields))
     )
+    # The wanted tiles are a steady share of the corpus, so they are never worth measuring for a broadcast.
     return scratch.store(
-        texts.join(lookup_table(wanted), ["blob", "id_hash"])
+        texts.join(wanted.hint("merge"), ["blob", "id_hash"])
         .select("text_no", "data", *fields)
         .mapInArrow(_cut_tiles, "middle bigint, text_no bigint, start int, data binary, n_tiles bigint")
     )
