@@ -1,8 +1,5 @@
 """The ordinal model by its accuracy on documents that it has not seen."""
 
-import os
-from pathlib import Path
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -29,8 +26,8 @@ def test_fit_recovers_shared_weights_and_thresholds():
     np.testing.assert_allclose(np.concatenate(fitted), weights + thresholds, atol=0.1)
 
 
-def test_held_out_accuracy_on_the_corpus(spark):
-    folder = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def test_held_out_accuracy_on_the_corpus(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
     documents, grades = read_corpus(spark, folder), severity_grades(read_corpus(spark, folder, "labels"))
     # Split by text, so that no copy of a held-out document is trained on.
     held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
