@@ -4,6 +4,9 @@ A join on the server would pair each of its rows with each of its tickets. Inste
 end of every ticket are put on the server's time line among its rows, and running totals do the
 rest: a row is under a ticket if more have started than ended, and what a ticket covers is the
 difference between the totals at its two ends. The cost is that of sorting rows plus tickets.
+
+A time block bounds a server's rows but not its tickets. If these crowd any block, the time lines are
+cut into even ranges instead, with the same results.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from faultcast.functions.labels import RESOURCES, resource_class
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
 from faultcast.operators.running import with_running_totals
 
+MAX_BLOCK_MARKS = 100_000
+
 
 class TicketSweep:
     """Rows with ``server`` and ``t15``, laid against tickets.
@@ -48,8 +53,12 @@ class TicketSweep:
         )
         both = rows.withColumn("_is_row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
         steps = {name: (F.col("_is_row") & condition).cast("int") for name, condition in counted.items()}
+        crowded = marks.groupBy("server", timeline.block("t15")).count().where(F.col("count") > MAX_BLOCK_MARKS)
         # At equal times a ticket's ends come before the row: the start includes it, the end does not.
-        self._line = with_running_totals(both, "server", {"_open": F.col("_step"), **steps}, ["_is_row"], timeline)
+        tie_break = ["_is_row", "incident_id"]
+        self._line = with_running_totals(
+            both, "server", {"_open": F.col("_step"), **steps}, tie_break, timeline, by_range=not crowded.isEmpty()
+        )
 
     def labelled_rows(self) -> DataFrame:
         """The rows with ``is_positive`` (under at least one ticket) and each count so far on their server."""

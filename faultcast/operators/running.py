@@ -8,12 +8,14 @@ and then corrected by what the earlier blocks add up to, which takes one row per
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from faultcast.functions.literals import number_array
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
-from faultcast.workspace import lookup_table, measure, spread
+from faultcast.workspace import lookup_table, materialize, measure, spread
 
 
 def over_trailing_rows(
@@ -39,11 +41,19 @@ def with_running_totals(
     steps: Mapping[str, Column],
     tie_break: Sequence[str] = (),
     timeline: Timeline = QUARTER_HOURS,
+    by_range: bool = False,
 ) -> DataFrame:
-    """Add, under each name in ``steps``, the sum of that integer over the key's rows up to this one."""
+    """Add, under each name in ``steps``, the sum of that integer over the key's rows up to this one.
+
+    With ``by_range``, blocks are even ranges of the sorted rows instead of stretches of time. That costs
+    another shuffle, and splits a key however densely its rows lie.
+    """
+    block = timeline.block("t15")
+    if by_range:
+        rows, block = rows.repartitionByRange(key, "t15", *tie_break), F.spark_partition_id()
     in_block = Window.partitionBy(key, "_block").orderBy("t15", *tie_break)
     totals = {name: _or_zero(F.sum(step).over(_so_far(in_block))) for name, step in steps.items()}
-    local, block_ends = _within_blocks(rows, in_block, totals, timeline)
+    local, block_ends = _within_blocks(rows, in_block, totals, block)
     if block_ends is not None:
         earlier = _before(Window.partitionBy(key).orderBy("_block"))
         offsets = block_ends.select(key, "_block", *(F.sum(name).over(earlier).alias(f"_{name}") for name in steps))
@@ -58,7 +68,8 @@ def with_later_minimum(
 ) -> DataFrame:
     """Add ``name``: the least ``value`` in this row and in the key's rows with a later ``t15``."""
     in_block = Window.partitionBy(key, "_block").orderBy(F.desc("t15"))
-    local, block_ends = _within_blocks(rows, in_block, {name: F.min(value).over(_so_far(in_block))}, timeline)
+    least = {name: F.min(value).over(_so_far(in_block))}
+    local, block_ends = _within_blocks(rows, in_block, least, timeline.block("t15"))
     if block_ends is not None:
         later = _before(Window.partitionBy(key).orderBy(F.desc("_block")))
         carried = block_ends.select(key, "_block", F.min(name).over(later).alias("_carried"))
@@ -77,7 +88,7 @@ def with_streaks(
     in_block = Window.partitionBy(key, "_block").orderBy("t15")
     position, row_no = F.row_number().over(in_block), F.col("row_no")
     last_breaks = {name: F.max(F.when(~flag, position)).over(_before(in_block)) for name, flag in flags.items()}
-    local, block_ends = _within_blocks(rows, in_block, {"row_no": position, **last_breaks}, timeline)
+    local, block_ends = _within_blocks(rows, in_block, {"row_no": position, **last_breaks}, timeline.block("t15"))
     if block_ends is not None:
         earlier, offset = _before(Window.partitionBy(key).orderBy("_block")), F.col("_offset")
         final_breaks = {name: offset + F.when(flag, F.col(name)).otherwise(row_no) for name, flag in flags.items()}
@@ -95,6 +106,16 @@ def with_streaks(
     )
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order. Each range is numbered by its own task, after those before it."""
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+    # One row per partition.
+    sizes = dict(ranges.groupBy("_block").count().collect())
+    offsets = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)
+    position = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
+    return ranges.withColumn(name, number_array(offsets)[F.col("_block")].cast("long") + position).drop("_block")
+
+
 def newest_rows(rows: DataFrame, key: str, n: int = 1) -> DataFrame:
     """Each key's ``n`` rows with the greatest ``t15``, numbered by ``recency`` from 1.
 
@@ -105,11 +126,11 @@ def newest_rows(rows: DataFrame, key: str, n: int = 1) -> DataFrame:
 
 
 def _within_blocks(
-    rows: DataFrame, in_block: WindowSpec, columns: Mapping[str, Column], timeline: Timeline
+    rows: DataFrame, in_block: WindowSpec, columns: Mapping[str, Column], block: Column
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows with ``columns`` over ``in_block``, and each block's final row if there are several blocks."""
     local, blocks = measure(
-        rows.withColumn("_block", timeline.block("t15")).withColumns(
+        rows.withColumn("_block", block).withColumns(
             {**columns, "_ends_block": F.isnull(F.lead("t15").over(in_block))}
         ),
         first="min(_block)",
