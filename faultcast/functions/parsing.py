@@ -22,6 +22,7 @@ _TIME = (
     rf"(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))?{_PADDING}\z"
 )
 _DECIMAL = rf"\A{_PADDING}([+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?){_PADDING}\z"
+_TIME_RANGE = ("0001-01-01 00:00:00Z", "9999-12-31 23:59:59.999999Z")
 
 # What follows the minutes of a tidy time. Spark's cast knows offsets of less than 18 hours only.
 _SECONDS_AND_ZONE = r"\A:\d\d(?:\.\d{1,6})?(?:Z|[+-](?:0\d|1[0-7]):\d\d)\z"
@@ -46,10 +47,12 @@ def nan_to_null(number: Column) -> Column:
 def coerce_timestamp(text: Column, pattern: str | None = None) -> Column:
     """The instant that an ISO 8601 date and time names. No zone means UTC, whatever the session's is.
 
-    ``pattern`` is a Spark datetime pattern, for collectors that write UTC times in another form.
+    ``pattern`` is a Spark datetime pattern, for collectors that write UTC times in another form. Only
+    that form is valid then. Either way, years run from 1 to 9999.
     """
     if pattern is not None:
-        return F.try_to_timestamp(F.concat(strip(text), F.lit("Z")), F.lit(pattern + "X"))
+        time = F.try_to_timestamp(F.concat(strip(text), F.lit("Z")), F.lit(pattern + "X"))
+        return F.when(time.between(*(F.lit(end).cast("timestamp") for end in _TIME_RANGE)), time)
 
     as_if_utc = F.concat(F.regexp_extract(text, _TIME, 1), F.lit("Z")).try_cast("timestamp")
     offset = F.lpad(F.regexp_extract(text, _TIME, 2), 6, "+00:00").cast("interval hour to minute")

@@ -16,7 +16,7 @@ from faultcast.operators.cleaning import clean, parse_samples, rejected_samples,
 from faultcast.operators.imputation import BY_RESOURCE, FillRules, impute
 from faultcast.operators.profiling import describe_values, distinct_values
 from faultcast.operators.series import KEYS, Series, metric_map, preview, sort_series
-from faultcast.sources.samples import SampleSource, read_samples
+from faultcast.sources.samples import SampleSource, read_as_written, read_samples
 from faultcast.sources.tables import replace_table
 from faultcast.workspace import materialize
 
@@ -52,25 +52,38 @@ def processed_table(series: Series) -> DataFrame:
     return rows.select(*KEYS, host_of("instance").alias("ip"), "metrics")
 
 
+def processed_values(processed: DataFrame) -> DataFrame:
+    """A :func:`processed_table` in long form: ``instance``, ``t15``, ``metric``, ``ip`` and ``value``."""
+    long = processed.select(*KEYS, "ip", F.explode("metrics").alias("metric", "value"))
+    return long.select(*KEYS, "metric", "ip", "value")
+
+
 def log_preview(series: Series) -> None:
-    """Log the first rows of a series, as a check on what a job is about to work with."""
+    """Log the metrics and first rows of a series, as a check on what a job is about to work with."""
     if log.isEnabledFor(logging.INFO):
-        for row in preview(processed_table(series)).withColumn("t15", utc_text("t15")).collect():
+        rows = preview(processed_table(series)).withColumn("t15", utc_text("t15")).collect()
+        log.info("Prepared metrics: %s", sorted(rows[0].metrics) if rows else [])
+        for row in rows:
             log.info("%s %s %s", row.instance, row.t15, row.metrics)
 
 
 def run_preparation(
-    spark: SparkSession, samples: SampleSource, output: str, rules: FillRules = BY_RESOURCE, exact: bool = True
+    spark: SparkSession,
+    samples: SampleSource,
+    output: str,
+    rules: FillRules = BY_RESOURCE,
+    exact: bool = True,
+    time_pattern: str | None = None,
 ) -> DataFrame:
     """Replace the table ``processed`` below ``output``, ordered by instance and bucket, and return it as stored."""
-    series = prepare_all(read_samples(spark, samples), rules, exact)
+    series = prepare_all(read_samples(spark, samples, time_pattern), rules, exact)
     log_preview(series)
     return replace_table(sort_series(processed_table(series)), output, "processed")
 
 
 def run_cleaning(spark: SparkSession, samples: SampleSource, output: str) -> CleanedSamples:
     """Replace the tables ``kept`` and ``rejected`` below ``output``. Together they account for every input row."""
-    parsed = materialize(parse_samples(read_samples(spark, samples)))
+    parsed = materialize(parse_samples(*read_as_written(spark, samples)))
     return CleanedSamples(
         kept=replace_table(valid_samples(parsed), output, "kept"),
         rejected=replace_table(rejected_samples(parsed), output, "rejected"),

@@ -13,7 +13,14 @@ from faultcast.operators.buckets import load_series
 from faultcast.operators.cleaning import clean
 from faultcast.operators.scaling import feature_statistics
 from faultcast.operators.series import KEYS, preview
-from faultcast.plans.preparation import log_preview, prepare, prepare_all, processed_table, run_preparation
+from faultcast.plans.preparation import (
+    log_preview,
+    prepare,
+    prepare_all,
+    processed_table,
+    processed_values,
+    run_preparation,
+)
 from faultcast.plans.scoring import features_for
 from faultcast.plans.training import training_set
 from faultcast.queries.inputs import healthy_hosts, raw_samples
@@ -25,9 +32,7 @@ from faultcast.workspace import lookup_table, new_folder
 
 def preprocess_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preparation job's table in long form: a value for every server, bucket of its lifetime and metric."""
-    processed = run_preparation(spark, raw_samples(spark, data_dir), new_folder(spark, "processed"))
-    long = processed.select(*KEYS, "ip", F.explode("metrics").alias("metric", "value"))
-    return long.select(*KEYS, "metric", "ip", "value")
+    return processed_values(run_preparation(spark, raw_samples(spark, data_dir), new_folder(spark, "processed")))
 
 
 def preview_series(spark: SparkSession, data_dir: str) -> DataFrame:
