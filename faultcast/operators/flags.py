@@ -73,6 +73,19 @@ def flag_sustained_regular(
     return over_trailing_rows(flagged, sustain - 1, partial(_flag_frames, sustain=sustain), timeline, n_rows)
 
 
+def flag_sustained_anomalies(
+    anomalous: DataFrame, sustain: int = SUSTAIN, timeline: Timeline = QUARTER_HOURS
+) -> DataFrame:
+    """Like :func:`flag_sustained_regular`, given only the anomalous rows: a missing bucket was a normal one."""
+    _check_sustain(sustain)
+
+    def compute(rows: DataFrame, in_order: str) -> DataFrame:
+        earliest = F.expr(f"lag(t15, {sustain - 1}) OVER ({in_order})")
+        return rows.withColumn("is_sustained", earliest.eqNullSafe(timeline.shift("t15", 1 - sustain)))
+
+    return over_trailing_rows(anomalous, sustain - 1, compute, timeline)
+
+
 def flag_log(log: DataFrame, sustain: int = SUSTAIN) -> DataFrame:
     """The current rows of a score log with the flags of :func:`flag_anomaly` and :func:`flag_sustained`."""
     return flag_sustained(flag_anomaly(current_scores(log).drop("scored_at")), sustain)

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultcast.errors import InvalidInputError, NotEnoughDataError
 from faultcast.forest.model import Detector
 from faultcast.operators.attribution import batch_means, with_dominant_feature
 from faultcast.operators.features import Features, metrics_behind, window_features
-from faultcast.operators.flags import flag_sustained_regular, score_table
+from faultcast.operators.flags import flag_sustained_anomalies, score_table
 from faultcast.operators.scaling import Scaler
 from faultcast.plans.preparation import prepare
 from faultcast.settings import SUSTAIN
@@ -52,7 +53,7 @@ INSTANT = ScoringSettings(window=1, sustain=1)
 
 
 class ScoringRun(NamedTuple):
-    """The materialized score table, its size, and how many of its rows are events."""
+    """The score table, which reads only checkpoints, its size, and how many of its rows are events."""
 
     scores: DataFrame
     n_scored: int
@@ -66,26 +67,43 @@ def features_for(raw: DataFrame, scaler: Scaler, window: int) -> Features:
 
 def detect(raw: DataFrame, detector: Detector, settings: ScoringSettings = STANDARD) -> DataFrame:
     """The score table of raw samples. Fails if they give no feature rows."""
+    return score_samples(raw, detector, settings).scores
+
+
+def score_samples(raw: DataFrame, detector: Detector, settings: ScoringSettings = STANDARD) -> ScoringRun:
+    """:func:`detect` with the run's counts.
+
+    Rows are scored in the pass that computes their features and the batch means. Only anomalous rows
+    can be sustained, so all others are neither shuffled nor stored again.
+    """
     forest, names = detector.forest, detector.feature_names
     window = detector.settings.window if settings.window is None else settings.window
     features = features_for(raw, forest.scaler, window)
     if settings.drop_warmup:
         features = features.drop_warmup()
-    vectors, n_rows, means = batch_means(features.vectors(names), len(names))
+    scored, n_rows, means = batch_means(forest.with_scores(features.vectors(names)).drop("mean_path"), len(names))
     if not n_rows:
         raise NotEnoughDataError("The samples give no feature rows to score.")
     usual = forest.scaler.centers if settings.blame_by_training else means
-    explained = with_dominant_feature(forest.with_scores(vectors), names, usual)
-    return score_table(flag_sustained_regular(detector.with_verdicts(explained), settings.sustain, n_rows=n_rows))
+    judged = with_dominant_feature(detector.with_verdicts(scored), names, usual).drop("features", "deviation")
+    anomalous, counts = measure(
+        flag_sustained_anomalies(judged.where("is_anomaly"), settings.sustain), n_events="count_if(is_sustained)"
+    )
+    normal = judged.where("NOT is_anomaly").withColumn("is_sustained", F.lit(False))
+    return ScoringRun(score_table(normal.unionByName(anomalous)), n_rows, counts["n_events"])
 
 
 def run_scoring(
-    spark: SparkSession, samples: SampleSource, model_folder: str, output: str, settings: ScoringSettings = STANDARD
+    spark: SparkSession,
+    samples: SampleSource,
+    model_folder: str,
+    output: str,
+    settings: ScoringSettings = STANDARD,
+    time_pattern: str | None = None,
 ) -> ScoringRun:
     """Score samples with the stored model and overwrite the three result sets below ``output``."""
     detector = load_model(spark, model_folder)
-    table = detect(read_samples(spark, samples), detector, settings)
-    scores, counts = measure(table, n_scored="count(*)", n_events="count_if(is_sustained)")
-    write_results(scores, output)
-    log.info("Scored %(n_scored)d rows, of which %(n_events)d are events.", counts)
-    return ScoringRun(scores, **counts)
+    run = score_samples(read_samples(spark, samples, time_pattern), detector, settings)
+    write_results(run.scores, output)
+    log.info("Scored %d rows, of which %d are events.", run.n_scored, run.n_events)
+    return run

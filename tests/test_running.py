@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultcast.functions.timeline import Timeline
-from faultcast.operators.flags import flag_sustained, flag_sustained_regular
+from faultcast.operators.flags import flag_sustained, flag_sustained_anomalies, flag_sustained_regular
 from faultcast.operators.incidents import TicketSweep
 from faultcast.operators.profiling import collection_gaps
 from faultcast.operators.running import with_later_minimum, with_running_totals, with_streaks
@@ -77,7 +77,10 @@ def test_gaps(rows, histories, timeline):
     ]
 
 
-def test_ticket_sweep_equals_trying_every_pair(spark, rows, histories, timeline):
+@pytest.mark.parametrize("max_marks", [0, 1000], ids=["by range", "by time"])
+def test_ticket_sweep_equals_trying_every_pair(spark, rows, histories, timeline, monkeypatch, setting, max_marks):
+    monkeypatch.setattr("faultcast.operators.incidents.MAX_BLOCK_MARKS", max_marks)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     spans = [(-70, -20), (-30, 5), (0, 1), (10, 10), (20, 15), (40, None), (70, None)]
     tickets = [(server, start, end) for server in ("busy", "sparse", "unknown") for start, end in spans]
     incidents = spark.createDataFrame(
@@ -96,6 +99,22 @@ def test_ticket_sweep_equals_trying_every_pair(spark, rows, histories, timeline)
     assert [counts.get(n, 0) for n in range(len(tickets))] == [sum(x > 4 for *_, x in own) for own in covered]
 
 
+def test_a_storm_of_tickets_for_one_server_is_spread_over_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Half of the tickets start at the same instant, and all end within an hour.
+    incidents = spark.range(120_000).selectExpr(
+        "id AS incident_id",
+        "'hot' AS server",
+        "timestamp_millis(900000 + id % 2 * id) AS started_at",
+        "timestamp_millis(2700000 + id) AS ended_at",
+    )
+    rows = spark.range(5).selectExpr("'hot' AS server", "timestamp_seconds(900 * id) AS t15")
+    sweep = TicketSweep(rows, incidents)
+    assert column(sweep.labelled_rows(), "is_positive") == [False, True, True, True, False]
+    sizes = [size for _, size in sweep._line.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) * 0.6
+
+
 def test_sustained_flags_of_the_worked_example(spark, timeline):
     flags = [("a", "a", at(bucket - 4), bool(flag)) for bucket, flag in enumerate([1, 1, 1, 0, 1, 0, 1, 1])]
     rows = spark.createDataFrame(flags, "server string, instance string, t15 timestamp, is_anomaly boolean")
@@ -104,3 +123,4 @@ def test_sustained_flags_of_the_worked_example(spark, timeline):
     assert column(flagged, "is_onset") == [0, 1, 0, 0, 0, 0, 0, 1]
     assert column(flagged, "is_recovery") == [0, 0, 0, 1, 0, 0, 0, 0]
     assert column(flag_sustained_regular(rows, 2, timeline), "is_sustained") == column(flagged, "is_sustained")
+    assert column(flag_sustained_anomalies(rows.where("is_anomaly"), 2, timeline), "is_sustained") == [0, 1, 1, 0, 0, 1]

@@ -1,13 +1,20 @@
 """Sample files of mixed layouts. All lines are made up for the tests, and some are corrupted on purpose."""
 
 import logging
+from datetime import datetime, timezone
 
 import pytest
 
 from faultcast.cli import main
-from faultcast.sources.sample_files import read_metrics_csv
-from tests.helpers import tuples
+from faultcast.operators.cleaning import clean
+from faultcast.plans.scoring import run_scoring
+from faultcast.plans.training import run_training
+from faultcast.settings import TrainingSettings
+from faultcast.sources.sample_files import read_metrics_csv, write_metrics_csv
+from faultcast.sources.samples import read_samples
+from tests.helpers import RAW, at, tuples
 
+DAY_FIRST = "dd/MM/yyyy HH:mm"
 FILES = {
     "plain.csv": 'timestamp_utc;instance;metric;value\nt;a;cpu;1\nt;a;cpu;41;7\nt;"open;cpu;9\nt;a;cpu;2\nt;a;cpu;"9',
     "other_order.csv": '\ufeff\r\nvalue;note;"metric";instance;timestamp_utc\r\n3;"x;y";cpu;b"c;t\r\n\r\n',
@@ -38,3 +45,30 @@ def test_a_job_takes_another_separator_and_time_pattern(spark, tmp_path, caplog)
     with caplog.at_level(logging.INFO, "faultcast"):
         assert main(["prepare", str(source), str(tmp_path / "out"), *options]) == 0
     assert "a 2026-01-05 10:00:00 {'cpu': 1.0}" in caplog.messages
+
+
+def test_written_text_reads_back_unchanged(spark, tmp_path):
+    texts = [" a\t", 'a"b', '"', "a;b", "a\\", "a\nb", "a\rb", "a\r", "a\r\n\r\nb", "\n", "#a"]
+    rows = spark.createDataFrame([("t", text, "m", text) for text in texts], RAW).coalesce(1)
+    write_metrics_csv(rows, str(tmp_path))
+    assert tuples(read_metrics_csv(spark, str(tmp_path))) == tuples(rows)
+
+
+def test_a_stated_time_pattern_is_the_only_valid_form(spark):
+    wrong_dates = [f"{date} 14:05" for date in ("9/10/2025", "31/09/2025", "09/10/25", "09/10/0000", "09/10/+12025")]
+    wrong_times = [f"09/10/2025 {time}" for time in ("24:00", "14:60", "4:05", "14:05:00", "14:05Z", " 14:05")]
+    times = ["\t09/10/2025 14:05 ", "2025-10-09T14:05:00Z", "", None, *wrong_dates, *wrong_times]
+    raw = spark.createDataFrame([(time, "a", "cpu", "1") for time in times], RAW)
+    valid = clean(read_samples(spark, raw, DAY_FIRST))
+    assert tuples(valid, "timestamp_utc") == [(datetime(2025, 10, 9, 14, 5, tzinfo=timezone.utc),)]
+
+
+def test_training_and_scoring_take_a_time_pattern_and_training_shows_a_preview(spark, tmp_path, caplog):
+    source, model = tmp_path / "samples.csv", f"{tmp_path}/model"
+    lines = (f"{at(n):%d/%m/%Y %H:%M};a;cpu;{n}" for n in reversed(range(9)))
+    source.write_text("\n".join(["timestamp_utc;instance;metric;value", *lines]))
+    with caplog.at_level(logging.INFO, "faultcast"):
+        run_training(spark, str(source), None, model, TrainingSettings(window=2, trees=5), time_pattern=DAY_FIRST)
+    first_rows = [f"a {at(n):%Y-%m-%d %H:%M:%S} {{'cpu': {n}.0}}" for n in range(5)]
+    assert caplog.messages[:6] == ["Prepared metrics: ['cpu']", *first_rows]
+    assert run_scoring(spark, str(source), model, f"{tmp_path}/results", time_pattern=DAY_FIRST).n_scored == 9
