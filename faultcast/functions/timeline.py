@@ -26,6 +26,12 @@ def day_number(time: Column | str) -> Column:
     return period_number(time, DAY_SECONDS)
 
 
+def within_days(time: str, first_day: int, last_day: int) -> Column:
+    """Whether a time column lies in these UTC days, both included, in a form that reaches the scan."""
+    start, end = (F.timestamp_seconds(F.lit(day * DAY_SECONDS)) for day in (first_day, last_day + 1))
+    return (F.col(time) >= start) & (F.col(time) < end)
+
+
 def utc_day(time: Column | str) -> Column:
     """The UTC date of ``time``."""
     return F.date_from_unix_date(day_number(time).cast("int"))

@@ -26,7 +26,7 @@ flagged AS MATERIALIZED (
     WINDOW history AS (PARTITION BY server ORDER BY t15))"""
 
 
-def _alert_state(blamed: str) -> str:
+def alert_state(blamed: str) -> str:
     return f"""
     SELECT server, t15, coalesce(anomaly_score, 0) AS anomaly_score, is_sustained::INT AS sustained,
         CASE WHEN is_sustained THEN {blamed} ELSE 'NONE' END AS resource,
@@ -124,15 +124,15 @@ SELECT server, count(*) FILTER (is_onset AND {_IS_UNCOUNTED}) AS n_added,
     max(greatest(counted_t15, t15)) AS last_t15
 FROM flagged FULL JOIN counters USING (server) GROUP BY server"""
 
-ALERT_STATE = f"WITH {FLAGGED_LOG} {_alert_state('resource')}"
+ALERT_STATE = f"WITH {FLAGGED_LOG} {alert_state('resource')}"
 
 EXPORT_ALERTS = f"""
 WITH {FLAGGED_LOG}, {_COUNTERS}
 SELECT state.*, coalesce(total, 0) + CASE WHEN {_IS_UNCOUNTED} THEN event_start ELSE 0 END AS event_start_total
-FROM ({_alert_state("resource")}) AS state LEFT JOIN counters USING (server)"""
+FROM ({alert_state("resource")}) AS state LEFT JOIN counters USING (server)"""
 
 EXPORT_ALERTS_WITHOUT_EVENTS = f"""
-WITH {FLAGGED_LOG} SELECT *, event_start::BIGINT AS event_start_total FROM ({_alert_state("'NONE'")})"""
+WITH {FLAGGED_LOG} SELECT *, event_start::BIGINT AS event_start_total FROM ({alert_state("'NONE'")})"""
 
 ALERT_EXPOSITION = rf"""
 SELECT server, family, CASE WHEN family = 'ia_event_start_total' THEN 'counter' ELSE 'gauge' END AS kind,

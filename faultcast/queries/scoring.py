@@ -12,10 +12,12 @@ from faultcast.operators.features import zero_filled
 from faultcast.operators.scaling import feature_statistics
 from faultcast.operators.series import KEYS
 from faultcast.plans import evaluation
+from faultcast.plans.monitoring import run_monitoring
 from faultcast.plans.scoring import INSTANT, features_for, run_scoring
 from faultcast.queries.inputs import export_files, raw_samples, tickets
 from faultcast.settings import VALIDATED
 from faultcast.sources.models import load_model, read_forest, read_scaler
+from faultcast.sources.tables import read_table
 from faultcast.workspace import new_folder
 
 
@@ -35,6 +37,13 @@ def score_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_scoring(spark, samples, data_dir, new_folder(spark, "results")).scores
 
 
+def monitor_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operating cycle: each server's published state after every day's files were added to the history."""
+    history, deliveries = raw_samples(spark, data_dir), export_files(spark, data_dir)
+    counters = read_table(spark, data_dir, "event_counters")
+    return run_monitoring(spark, history, deliveries, data_dir, new_folder(spark, "monitoring"), counters)
+
+
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean path length and the score of every server and bucket."""
     forest = read_forest(spark, data_dir)

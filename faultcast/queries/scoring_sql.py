@@ -1,6 +1,6 @@
 """The results of :mod:`faultcast.queries.scoring` in DuckDB's SQL, which walks the trees by joins."""
 
-from faultcast.queries.alerts_sql import SCORE_TABLE, flagged
+from faultcast.queries.alerts_sql import SCORE_TABLE, alert_state, flagged
 from faultcast.queries.features_sql import ALIGNED, rolling
 from faultcast.queries.quality_sql import COVERS, TICKETS
 from faultcast.queries.samples_sql import EXPORTS, HISTORY, resource
@@ -80,6 +80,11 @@ DETECT_ANOMALIES_INSTANT = f"WITH {_detected(HISTORY, window=1, sustain=1)} SELE
 SCORE_EXPORT_FILES = f"""
 WITH {_detected(EXPORTS + ', samples AS (SELECT * FROM exported)')} SELECT {SCORE_TABLE} FROM flagged"""
 
+# One run of the operating cycle, without its counters.
+_ALL_SAMPLES = f"""{EXPORTS},
+samples AS (SELECT * FROM (WITH {HISTORY} SELECT * FROM samples) UNION ALL SELECT * EXCLUDE file_id FROM exported)"""
+ALERTS_ON_HISTORY_AND_EXPORTS = f"WITH {_detected(_ALL_SAMPLES)} {alert_state('resource')}"
+
 FOREST_SCORES = f"WITH {_MODEL_INPUT}, {SCORES} SELECT instance, t15, mean_path, anomaly_score FROM scores"
 
 FEATURE_MEANS = f"""

@@ -8,17 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faultcast.functions.timeline import QUARTER_HOURS, day_number
 from faultcast.operators.cleaning import clean
-from faultcast.operators.exports import delivered_samples, superseded
-from faultcast.plans.ingestion import DELIVERIES, merge_samples, register_deliveries
+from faultcast.plans.ingestion import add_deliveries, current_samples, merge_samples
 from faultcast.sources.store import Store, Table
 from faultcast.streaming.runner import start_updates
-from faultcast.workspace import lookup_table
 
-_SAMPLES = Table(
-    "samples",
-    "file_id bigint, timestamp_utc timestamp, instance string, metric string, value double, delivered_at timestamp",
-    "delivered_at",
-)
 # Spans are stored cut at midnight, so that a late sample concerns only its own day.
 _DAY_SPANS = Table(
     "day_spans",
@@ -30,14 +23,12 @@ _DAY_SPANS = Table(
 
 def start_ingestion(deliveries: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Load export files as they are delivered. A later delivery of a name replaces all rows of the earlier one."""
-    return start_updates(deliveries, folder, _ingest, every)
+    return start_updates(deliveries, folder, add_deliveries, every)
 
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
     """The typed samples of each file's latest delivery so far, with its ``file_id``."""
-    store = Store(spark, folder)
-    replaced = lookup_table(superseded(store.read(DELIVERIES)))
-    return store.read(_SAMPLES).join(replaced, "file_id", "left_anti").drop("delivered_at")
+    return current_samples(Store(spark, folder))
 
 
 def start_bucket_means(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -62,11 +53,6 @@ def read_reporting_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _ingest(store: Store, batch: DataFrame) -> None:
-    arrived = batch.join(register_deliveries(store, batch).where("weight > 0"), "file_id", "left_semi")
-    store.append(_SAMPLES, delivered_samples(arrived.dropDuplicates(["file_id"]), ("file_id", "delivered_at")))
-
-
 def _extend_spans(store: Store, samples: DataFrame) -> None:
     single_buckets = (
         samples.groupBy("instance", QUARTER_HOURS.bucket("timestamp_utc").alias("first_t15"))
