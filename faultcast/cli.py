@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultcast.errors import FaultcastError, InvalidInputError
 from faultcast.operators.imputation import BY_RESOURCE, MEDIAN_ONLY
-from faultcast.plans import alerting, ingestion, preparation, scoring, training
+from faultcast.plans import alerting, ingestion, monitoring, preparation, scoring, sharing, training
 from faultcast.session import build_session
 from faultcast.settings import PRESETS, SUSTAIN, TrainingSettings
 from faultcast.sources.alert_state import published_files
 from faultcast.sources.models import load_model
-from faultcast.sources.samples import SamplePath, read_deliveries, read_hosts, read_samples
+from faultcast.sources.samples import SamplePath, read_deliveries, read_hosts
 from faultcast.sources.store import Store
 from faultcast.sources.tables import schema_of
 from faultcast.streaming.alerts import start_alert_state
@@ -36,6 +36,7 @@ _PATHS = {
     "results": "the folder of the scores, events and last state",
     "counters": "the folder in which the event counters are kept between runs",
     "published": "the folder of the Prometheus text",
+    "cycle": "the folder of the cycle's samples, results, counters and Prometheus text",
     "landing": "the folder in which new Parquet files appear",
     "store": "the folder of the job's tables and progress",
 }
@@ -64,20 +65,23 @@ def ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def clean(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Split samples into a kept and a rejected table."""
-    preparation.run_cleaning(spark, _samples(spark, arguments), arguments.output)
+    preparation.run_cleaning(spark, _samples(arguments), arguments.output)
 
 
 def explore(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Summarise the readings, and list the metrics and instances."""
-    preparation.run_exploration(spark, _samples(spark, arguments), arguments.output).orderBy("metric").show()
+    preparation.run_exploration(spark, _samples(arguments), arguments.output).orderBy("metric").show()
 
 
 def prepare(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Turn samples into regular, imputed series."""
     rules = MEDIAN_ONLY if arguments.median_only else BY_RESOURCE
-    preparation.run_preparation(
-        spark, _samples(spark, arguments), arguments.output, rules, not arguments.estimate_medians
-    )
+    preparation.run_preparation(spark, _samples(arguments), arguments.output, rules, not arguments.estimate_medians)
+
+
+def pseudonymize(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the samples and the healthy list under generic names, for sharing."""
+    sharing.run_pseudonymization(spark, _samples(arguments), _hosts(spark, arguments), arguments.output)
 
 
 def train(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -86,15 +90,12 @@ def train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = replace(
         PRESETS[arguments.preset], **{name: value for name, value in chosen.items() if value is not None}
     )
-    training.run_training(spark, _samples(spark, arguments), _hosts(spark, arguments), arguments.model, settings)
+    training.run_training(spark, _samples(arguments), _hosts(spark, arguments), arguments.model, settings)
 
 
 def score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Score samples with a saved detector, and write scores, events and last state."""
-    settings = scoring.ScoringSettings(
-        arguments.window, arguments.sustain, arguments.drop_warmup, arguments.blame_by_training
-    )
-    scoring.run_scoring(spark, _samples(spark, arguments), arguments.model, arguments.results, settings)
+    scoring.run_scoring(spark, _samples(arguments), arguments.model, arguments.results, _scoring_settings(arguments))
 
 
 def alert(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -102,6 +103,13 @@ def alert(spark: SparkSession, arguments: argparse.Namespace) -> None:
     alerting.run_alerting(spark, arguments.results, arguments.counters, arguments.published)
 
 
+def monitor(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add each day's export files to the samples, score and alert, resuming where the cycle last stopped."""
+    counters = spark.read.parquet(arguments.counters_table) if arguments.counters_table else None
+    inputs = _samples(arguments), read_deliveries(spark, arguments.files)
+    monitoring.run_monitoring(spark, *inputs, arguments.model, arguments.cycle, counters, _scoring_settings(arguments))
+
+
 def published(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List, in order, the files of the newest published text."""
     print(*published_files(spark, arguments.published), sep="\n")
@@ -149,6 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(ingest, "files", "output")
     command(clean, "samples", "output")
     command(explore, "samples", "output")
+    _add_host_options(command(pseudonymize, "samples", "output"))
 
     options = command(prepare, "samples", "output")
     options.add_argument("--median-only", action="store_true", help="fill every gap with the fleet's median")
@@ -162,15 +171,14 @@ def build_parser() -> argparse.ArgumentParser:
     for field in fields(TrainingSettings):
         options.add_argument("--" + field.name.replace("_", "-"), type=float if field.name == "percentile" else int)
 
-    options = command(score, "samples", "model", "results")
-    options.add_argument("--window", type=int, help="buckets per feature window; by default, the model's")
-    options.add_argument("--sustain", type=int, default=SUSTAIN, help="anomalous buckets in a row that make an alert")
-    options.add_argument("--drop-warmup", action="store_true", help="leave out buckets whose window is not full")
-    options.add_argument("--blame-by-training", action="store_true", help="explain scores against the training means")
-
+    _add_scoring_options(command(score, "samples", "model", "results"))
     command(alert, "results", "counters", "published")
     command(published, "published")
 
+    options = command(monitor, "samples", "files", "model", "cycle")
+    options.add_argument("--counters-table", help="a Parquet table of the event counters that a new cycle starts from")
+    _add_scoring_options(options)
+
     options = command(stream, "landing", "store")
     options.add_argument("--job", required=True, choices=_STREAMS, help="the table to keep current")
     options.add_argument("--every", help='an interval such as "15 minutes"; by default, catch up and stop')
@@ -196,6 +204,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _add_scoring_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--window", type=int, help="buckets per feature window; by default, the model's")
+    options.add_argument("--sustain", type=int, default=SUSTAIN, help="anomalous buckets in a row that make an alert")
+    options.add_argument("--drop-warmup", action="store_true", help="leave out buckets whose window is not full")
+    options.add_argument("--blame-by-training", action="store_true", help="explain scores against the training means")
+
+
+def _scoring_settings(arguments: argparse.Namespace) -> scoring.ScoringSettings:
+    return scoring.ScoringSettings(*(getattr(arguments, field.name) for field in fields(scoring.ScoringSettings)))
+
+
 def _add_host_options(options: argparse.ArgumentParser) -> None:
     healthy = options.add_mutually_exclusive_group()
     healthy.add_argument("--host", action="append", help="a healthy host, without port; repeatable; by default all are")
@@ -206,5 +225,5 @@ def _hosts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | li
     return spark.read.parquet(arguments.hosts_table) if arguments.hosts_table else arguments.host
 
 
-def _samples(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return read_samples(spark, SamplePath(arguments.samples, arguments.sep, arguments.time_pattern))
+def _samples(arguments: argparse.Namespace) -> SamplePath:
+    return SamplePath(arguments.samples, arguments.sep, arguments.time_pattern)

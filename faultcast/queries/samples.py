@@ -9,8 +9,8 @@ from faultcast.functions.labels import host_of
 from faultcast.operators import buckets, cleaning, exports, grid, profiling, series
 from faultcast.operators.features import metrics_behind
 from faultcast.operators.series import KEYS
-from faultcast.plans import ingestion, preparation
-from faultcast.queries.inputs import export_files, raw_samples
+from faultcast.plans import ingestion, preparation, sharing
+from faultcast.queries.inputs import export_files, healthy_hosts, raw_samples
 from faultcast.sources.models import read_scaler
 from faultcast.workspace import new_folder
 
@@ -127,6 +127,12 @@ def upsert_bucket_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.read_bucket_means(spark, folder)
 
 
+def pseudonymize_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid sample under generic host and instance names, as written for sharing with the healthy list."""
+    raw, hosts = raw_samples(spark, data_dir), healthy_hosts(spark, data_dir)
+    return sharing.run_pseudonymization(spark, raw, hosts, new_folder(spark, "pseudonymized"))
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean(raw_samples(spark, data_dir))
 

@@ -17,7 +17,7 @@ def resource(name: str) -> str:
         WHEN lower({name}) LIKE '%mem%' THEN 'MEMORY' ELSE 'OTHER' END"""
 
 
-def _parsed(source: str) -> str:
+def parsed(source: str) -> str:
     return rf"""
     SELECT *,
         CASE WHEN regexp_full_match(time_text,
@@ -41,7 +41,7 @@ def _valid(source: str, keep: str = "") -> str:
     return f"""
     SELECT {keep} typed_time AS timestamp_utc, typed_instance AS instance, typed_metric AS metric, typed_value AS value,
         time_bucket(INTERVAL 15 MINUTE, typed_time) AS t15
-    FROM ({_parsed(source)})
+    FROM ({parsed(source)})
     WHERE typed_time IS NOT NULL AND typed_instance IS NOT NULL AND typed_metric IS NOT NULL
         AND typed_value IS NOT NULL"""
 
@@ -120,13 +120,13 @@ QUARANTINE_SAMPLES = f"""
 SELECT timestamp_utc, instance, metric, value,
     CASE WHEN typed_time IS NULL THEN 'bad_timestamp' WHEN typed_instance IS NULL THEN 'missing_instance'
         WHEN typed_metric IS NULL THEN 'missing_metric' WHEN typed_value IS NULL THEN 'bad_value' END AS reason
-FROM ({_parsed("metric_samples")})
+FROM ({parsed("metric_samples")})
 WHERE reason IS NOT NULL"""
 
 CPU_SERIES = f"WITH {HISTORY} SELECT instance, timestamp_utc, value FROM samples WHERE metric = 'cpu_pct'"
 
 PROFILE_COLUMNS = f"""
-WITH parsed AS MATERIALIZED ({_parsed("metric_samples")})
+WITH parsed AS MATERIALIZED ({parsed("metric_samples")})
 SELECT 'timestamp_utc' AS column_name, 'timestamp' AS data_type,
     count(*) AS n_rows, count(timestamp_utc) AS n_non_null, count(typed_time) AS n_valid FROM parsed
 UNION ALL SELECT 'instance', 'string', count(*), count(instance), count(typed_instance) FROM parsed
@@ -209,3 +209,13 @@ LEFT JOIN (SELECT file_id, count(*) AS n FROM delivered GROUP BY ALL) USING (fil
 UPSERT_BUCKET_MEANS = f"""
 WITH {_BOTH_ORIGINS}
 SELECT instance, t15, metric, avg(value) AS value, count(*) AS n_samples FROM both_origins GROUP BY ALL"""
+
+PSEUDONYMIZE_HOSTS = f"""
+WITH {HISTORY},
+renamed AS (
+    SELECT *, 'host-' || dense_rank() OVER (ORDER BY old_ip) AS new_ip,
+        dense_rank() OVER (PARTITION BY old_ip ORDER BY instance) AS instance_no
+    FROM (SELECT *, {host("instance")} AS old_ip FROM samples))
+SELECT timestamp_utc, new_ip || ':' || instance_no AS instance, metric, value, new_ip AS ip,
+    EXISTS (SELECT 1 FROM baseline_hosts WHERE baseline_hosts.ip = old_ip) AS is_baseline
+FROM renamed"""
