@@ -12,12 +12,13 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultcast.errors import InvalidInputError
 from faultcast.llm.arrays import lists_of, places_in_runs
 from faultcast.llm.pruned_graph import GraphSettings, beam_search, build_graph
+from faultcast.llm.saved import load_table, save_table
 from faultcast.llm.scratch import Scratch
 
 SHARD_ROWS = 8192
@@ -25,6 +26,7 @@ QUERY_BLOCK_ROWS = 32_768
 SEARCH_BEAM = 96
 _NODES = "node int, vec_ids array<bigint>, vector array<double>, edges array<int>, is_entry boolean"
 _QUERIES_PER_STEP = 256
+_SAVED_AS = "graph_index"
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,10 @@ class GraphIndex:
     nodes: DataFrame
     n_shards: int
 
+    def save(self, folder: str) -> None:
+        """Keep the index for later jobs. It replaces the folder's earlier one all or nothing."""
+        save_table(self.nodes, folder, _SAVED_AS, n_shards=self.n_shards)
+
     def search(
         self, queries: DataFrame, k: int, beam: int = SEARCH_BEAM, block_rows: int = QUERY_BLOCK_ROWS
     ) -> DataFrame:
@@ -88,6 +94,12 @@ def build_index(
     return GraphIndex(Scratch(embeddings.sparkSession, "graph-index").store(nodes), n_shards)
 
 
+def load_index(spark: SparkSession, folder: str) -> GraphIndex:
+    """The index that was last saved in a folder. Fails if there is none."""
+    nodes, notes = load_table(spark, folder, _SAVED_AS)
+    return GraphIndex(nodes, notes["n_shards"])
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     return (
         embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")

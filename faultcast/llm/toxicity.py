@@ -16,13 +16,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.errors import InvalidInputError
 from faultcast.llm.arrays import in_slices, lists_of, places_in_runs, raw_bytes, scramble, slice_bounds, split_words
 from faultcast.llm.frames import text_of, unused_name
 from faultcast.llm.ordinal import fit_cumulative_link
+from faultcast.llm.saved import load_table, save_table
 from faultcast.llm.scratch import Scratch
 
 _PREFIX_BYTES = (3, 4, 5, 6, 7)
@@ -33,6 +34,7 @@ _PRIOR_DOCUMENTS = 8.0
 # A rate is per this many words. Texts count as somewhat longer than they are, which steadies short ones.
 _RATE_WORDS, _PADDING_WORDS = 200, 50
 _BYTES_PER_SLICE = 2 << 20
+_SAVED_AS = "severity_model"
 
 
 @dataclass(frozen=True)
@@ -94,6 +96,18 @@ class SeverityModel:
         wrapped = documents.select(F.struct("*").alias("row"), F.col(text).alias("text"))
         return self.with_severity(wrapped).where("NOT toxic").select("row.*")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model for later jobs. It replaces the folder's earlier one all or nothing."""
+        weights = pa.table({"feature": self.features, "presence": self.weights[:, 0], "rate": self.weights[:, 1]})
+        save_table(spark.createDataFrame(weights), folder, _SAVED_AS, thresholds=self.thresholds.tolist())
+
+
+def load_severity_model(spark: SparkSession, folder: str) -> SeverityModel:
+    """The model that was last saved in a folder, with at most its ``max_features``. Fails if there is none."""
+    stored, notes = load_table(spark, folder, _SAVED_AS)
+    features, *weights = (column.to_numpy() for column in stored.toArrow().sort_by("feature").columns)
+    return SeverityModel(features, np.column_stack(weights), np.array(notes["thresholds"]))
+
 
 def train_severity_model(
     documents: DataFrame, grades: DataFrame, settings: SeveritySettings = SeveritySettings()

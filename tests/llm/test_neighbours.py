@@ -3,9 +3,12 @@
 import numpy as np
 import pytest
 
-from faultcast.llm.neighbours import build_index
+from faultcast.errors import MissingInputError
+from faultcast.llm.neighbours import build_index, load_index
 from faultcast.llm.pruned_graph import prune
 from faultcast.llm.queries import nearest_neighbours
+from faultcast.sources.store import Store
+from tests.helpers import Stopped, stop_at_call
 from tests.llm import plain
 
 
@@ -60,3 +63,14 @@ def test_relaxed_pruning_keeps_a_long_edge_that_strict_pruning_drops():
 
 def test_empty_table(spark):
     assert build_index(embeddings(spark, [])).search(embeddings(spark, [(1, [1.0])]), 5).collect() == []
+
+
+def test_a_saved_index_answers_alike_and_outlasts_a_stopped_replacement(spark, tmp_path):
+    with pytest.raises(MissingInputError):
+        load_index(spark, str(tmp_path))
+    circle = spark.range(0, 30, 1, 1).selectExpr("id AS vec_id", "array(cos(id / 10), sin(id / 10)) AS embedding")
+    build_index(circle, shard_rows=15).save(str(tmp_path))
+    with stop_at_call(Store, "commit"), pytest.raises(Stopped):
+        build_index(circle.limit(0)).save(str(tmp_path))
+    found = load_index(spark, str(tmp_path)).search(circle.where("vec_id = 0"), 5)
+    assert [row.vec_id for row in sorted(found.collect())] == [1, 2, 3, 4, 5]

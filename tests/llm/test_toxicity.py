@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from faultcast.llm.ordinal import fit_cumulative_link
 from faultcast.llm.queries import read_corpus, severity_grades
-from faultcast.llm.toxicity import SeveritySettings, train_severity_model
+from faultcast.llm.toxicity import SeverityModel, SeveritySettings, load_severity_model, train_severity_model
 from tests.llm import plain
 
 # Insults made up for the tests, by grade.
@@ -56,3 +56,12 @@ def test_without_toxic_examples_nothing_is_toxic(spark, texts, grades):
     documents = plain.documents(spark, texts)
     judged = train_severity_model(documents, grades_of(spark, grades)).with_severity(documents)
     assert [row.toxic for row in judged.collect()] == [False] * len(texts)
+
+
+def test_the_last_saved_model_loads_exactly_even_without_features(spark, tmp_path):
+    trained = SeverityModel(np.array([-(2**63), 5]), np.array([[0.1, 0.2], [0.0, 1 / 3]]), np.array([1 / 7, 2.0]))
+    untrained = SeverityModel(np.zeros(0, np.int64), np.zeros((0, 2)), np.full(2, np.inf))
+    for model in (trained, untrained):
+        model.save(spark, str(tmp_path))
+        for name, loaded in vars(load_severity_model(spark, str(tmp_path))).items():
+            np.testing.assert_array_equal(loaded, getattr(model, name), strict=True)
