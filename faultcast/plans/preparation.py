@@ -82,8 +82,11 @@ def run_preparation(
 
 
 def run_cleaning(spark: SparkSession, samples: SampleSource, output: str) -> CleanedSamples:
-    """Replace the tables ``kept`` and ``rejected`` below ``output``. Together they account for every input row."""
-    parsed = materialize(parse_samples(*read_as_written(spark, samples)))
+    """Replace the tables ``kept`` and ``rejected`` below ``output``. Together they account for every input row.
+
+    The samples are read once for each, which spares a full copy of them, so they must be a stored table or files.
+    """
+    parsed = parse_samples(*read_as_written(spark, samples))
     return CleanedSamples(
         kept=replace_table(valid_samples(parsed), output, "kept"),
         rejected=replace_table(rejected_samples(parsed), output, "rejected"),
