@@ -87,7 +87,8 @@ def test_median_only_preparation_previews_five_buckets(spark, tmp_path, caplog):
     folder = folder_of(spark, tmp_path, metric_samples=readings("b", [4, 5, 6]) + readings("a", [1, "", 2]))
     with caplog.at_level(logging.INFO, "faultcast"):
         features.preprocess_median_only(spark, folder)
-    shown = [(record.args[0], record.args[2]["cpu"]) for record in caplog.records]
+    assert caplog.messages[0] == "Prepared metrics: ['cpu']"
+    shown = [(record.args[0], record.args[2]["cpu"]) for record in caplog.records[1:]]
     assert shown == [("a", 1), ("a", 4), ("a", 2), ("b", 4), ("b", 5)]
 
 
