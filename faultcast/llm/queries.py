@@ -85,13 +85,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    ``spans`` lists the whole matches, and ``value_spans`` the credentials in them, which redaction blanks.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
-    def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    def listed(secrets: Column, start: str = "start", end: str = "end") -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s[start], s[end])), ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
     found = SecretLedger(spark).scan(read_corpus(spark, data_dir))
@@ -100,6 +103,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        listed(F.col("secrets"), "value_start", "value_end").alias("value_spans"),
     )
 
 

@@ -19,18 +19,23 @@ from pyspark.sql import functions as F
 from faultcast.errors import InvalidInputError
 from faultcast.llm.frames import content_address, text_of, with_lookup
 from faultcast.llm.scratch import Scratch
-from faultcast.llm.spans import Span, replace_spans
+from faultcast.llm.spans import replace_spans
 from faultcast.sources.files import Location
 from faultcast.workspace import lookup_table, measure, new_folder
 
 PLACEHOLDER = "[SECRET]"
-_FINDINGS = "array<struct<rule_version: bigint, start: int, end: int>>"
+# Where a finding's whole match lies, and where the credential inside it does.
+_POSITIONS = ("start", "end", "value_start", "value_end")
+_FINDINGS = f"array<struct<rule_version: bigint, {', '.join(f'{name}: int' for name in _POSITIONS)}>>"
 _LEDGER = f"blob binary, rule_versions array<bigint>, findings {_FINDINGS}"
 
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A pattern whose ``group`` is a secret if it has ``min_length`` characters. Case folding is ASCII only."""
+    """A pattern whose match counts if its ``group``, the credential itself, has ``min_length`` characters.
+
+    Case folding is ASCII only.
+    """
 
     kind: str
     pattern: str
@@ -39,13 +44,14 @@ class SecretRule:
 
     @property
     def version(self) -> int:
-        """Changes with any part of the rule, so that an edited rule is applied to old blobs again."""
-        return int.from_bytes(hashlib.sha256(repr(astuple(self)).encode()).digest()[:8], signed=True)
+        """Changes with any part of the rule or of what a finding records, so that old blobs are scanned again."""
+        return int.from_bytes(hashlib.sha256(repr((astuple(self), _POSITIONS)).encode()).digest()[:8], signed=True)
 
-    def find(self, text: str) -> Iterator[Span]:
-        """The secrets among the leftmost matches that do not overlap, in code points."""
-        spans = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return (span for span in spans if span[1] - span[0] >= self.min_length)
+    def find(self, text: str) -> Iterator[tuple[int, int, int, int]]:
+        """The spans of match and credential, in code points, among the leftmost matches that do not overlap."""
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            if match.end(self.group) - match.start(self.group) >= self.min_length:
+                yield *match.span(), *match.span(self.group)
 
 
 # Assigned credentials, cloud access key ids and long hexadecimal strings.
@@ -89,9 +95,10 @@ class SecretLedger:
     def scan(self, versions: DataFrame, path: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
         """Bring the ledger up to date, and return every row's ``path`` columns with its ``secrets``.
 
-        A secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points. They are ordered by
-        start, and ties as the rules are. Texts are scanned whole; a null text is empty and has none.
-        Null and repeated paths each keep their row, an empty table gives no rows, and other columns
+        A secret has a ``kind`` and, in code points, the ``start`` and exclusive ``end`` of its whole match,
+        such as an assignment. ``value_start`` and ``value_end`` bound the credential in it. Secrets are
+        ordered by start, and ties as the rules are. Texts are scanned whole; a null text is empty and has
+        none. Null and repeated paths each keep their row, an empty table gives no rows, and other columns
         are ignored.
         """
         addresses = self._update(versions, path, text)
@@ -101,9 +108,10 @@ class SecretLedger:
     def redact(
         self, versions: DataFrame, path: Sequence[str] = ("doc_id",), text: str = "text", filler: str = PLACEHOLDER
     ) -> DataFrame:
-        """Bring the ledger up to date, and return all rows with ``filler`` in place of each run of secrets.
+        """Bring the ledger up to date, and return all rows with ``filler`` in place of each run of credentials.
 
-        Texts without a secret, null ones included, and all other columns are left as they are.
+        The rest of a match stays, such as the name that a password is assigned to. Texts without a secret,
+        null ones included, and all other columns are left as they are.
         """
         self._update(versions, path, text)
 
@@ -114,7 +122,7 @@ class SecretLedger:
 
         def redacted(match: Column) -> dict[str, Column]:
             affected = F.when(match.isNotNull(), text_of(text))
-            return {text: F.coalesce(blank(affected, match.starts, match.ends), F.col(text))}
+            return {text: F.coalesce(blank(affected, match.value_start, match.value_end), F.col(text))}
 
         return with_lookup(versions, self._findings(), {"blob": content_address(text_of(text))}, redacted)
 
@@ -152,24 +160,25 @@ class SecretLedger:
         return addresses
 
     def _findings(self) -> DataFrame:
-        """The blobs in which the current rules found anything."""
+        """The blobs in which the current rules found anything, with an array for each field of the findings."""
         rule_no = F.array_position(self._versions, F.col("rule_version"))
+        finding = F.struct("start", (rule_no - 1).alias("rule_no"), *_POSITIONS[1:])
         return (
             self.scans()
             .select("blob", F.inline("findings"))
             .where(rule_no > 0)
             .groupBy("blob")
-            .agg(F.sort_array(F.collect_set(F.struct("start", (rule_no - 1).alias("rule_no"), "end"))).alias("found"))
-            .selectExpr("blob", "found.rule_no AS rule_nos", "found.start AS starts", "found.end AS ends")
+            .agg(F.sort_array(F.collect_set(finding)).alias("found"))
+            .select("blob", *(f"found.{name}" for name in ("rule_no", *_POSITIONS)))
         )
 
     def _as_secrets(self, match: Column) -> dict[str, Column]:
         kinds = F.lit([rule.kind for rule in self._rules.values()])
 
         def secret(rule_no: Column, i: Column) -> Column:
-            return F.struct(kinds[rule_no].alias("kind"), match.starts[i].alias("start"), match.ends[i].alias("end"))
+            return F.struct(kinds[rule_no].alias("kind"), *(match[name][i].alias(name) for name in _POSITIONS))
 
-        return {"secrets": F.coalesce(F.transform(match.rule_nos, secret), F.array())}
+        return {"secrets": F.coalesce(F.transform(match.rule_no, secret), F.array())}
 
 
 def _scan_batch(batch: pa.RecordBatch, rules: dict[int, SecretRule]) -> pa.RecordBatch:
@@ -180,6 +189,6 @@ def _scan_batch(batch: pa.RecordBatch, rules: dict[int, SecretRule]) -> pa.Recor
     for row in rows:
         text = texts[row].as_py()
         findings.append([(version, *span) for version in versions[row] for span in rules[version].find(text)])
-    kind = pa.list_(pa.struct({"rule_version": pa.int64(), "start": pa.int32(), "end": pa.int32()}))
+    kind = pa.list_(pa.struct({"rule_version": pa.int64()} | dict.fromkeys(_POSITIONS, pa.int32())))
     scanned = batch.drop_columns("text").take(pa.array(rows, pa.int64()))
     return scanned.append_column("findings", pa.array(findings, kind))

@@ -7,6 +7,7 @@ from faultcast.llm.secret_scan import BASE_RULES, SecretLedger
 from tests.llm import plain
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "EXAMPLE0" * 2
+HEX_FOUND, ACCESS_FOUND = ("hex", 0, 32, 0, 32), ("access", 0, 20, 0, 20)
 TEXTS = [
     *plain.ODD_TEXTS,
     f'😀 é TOKEN" : "{HEX}" and {ACCESS}',
@@ -24,17 +25,24 @@ def test_corpus_findings(spark, corpus):
     rows = secret_findings(spark, corpus).collect()
     assert len(rows) == len(texts) and sum(row.n_assign for row in rows) > 0
     for row in rows:
-        spans = [":".join(map(str, secret)) for secret in plain.base_secrets(texts[row.doc_id])]
+        secrets = plain.base_secrets(texts[row.doc_id])
+        spans = [f"{kind}:{start}:{end}" for kind, start, end, *_ in secrets]
         assert row.base_sha256 == plain.sha256(",".join(spans))
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex"))
         assert set(spans) <= set(row.spans.split(","))
+        assert {f"{kind}:{start}:{end}" for kind, *_, start, end in secrets} <= set(row.value_spans.split(","))
+
+
+def test_a_finding_tells_the_assignment_from_its_value(spark):
+    found = SecretLedger(spark).scan(plain.documents(spark, [f'😀 token = "{HEX}"']))
+    assert secrets_by_id(found) == {0: [("assign", 2, 43, 11, 43), ("hex", 11, 43, 11, 43)]}
 
 
 def test_odd_and_repeated_rows(spark):
     documents = plain.documents(spark, [*TEXTS, *TEXTS, HEX], [*range(len(TEXTS)), *range(len(TEXTS)), None])
     found = SecretLedger(spark).scan(documents)
     assert found.count() == 2 * len(TEXTS) + 1
-    assert secrets_by_id(found) == {None: [("hex", 0, 32)]} | dict(enumerate(map(plain.base_secrets, TEXTS)))
+    assert secrets_by_id(found) == {None: [HEX_FOUND]} | dict(enumerate(map(plain.base_secrets, TEXTS)))
 
 
 def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
@@ -46,10 +54,10 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
         return found, sorted(len(row.rule_versions) for row in ledger.scans().collect())
 
     assert scan([HEX, HEX, HEX, "plain"])[1] == [3, 3]
-    assert scan(["plain", HEX]) == ({0: [], 1: [("hex", 0, 32)]}, [3, 3])
-    assert scan([HEX, ACCESS]) == ({0: [("hex", 0, 32)], 1: [("access", 0, 20)]}, [3, 3, 3])
+    assert scan(["plain", HEX]) == ({0: [], 1: [HEX_FOUND]}, [3, 3])
+    assert scan([HEX, ACCESS]) == ({0: [HEX_FOUND], 1: [ACCESS_FOUND]}, [3, 3, 3])
     stricter = (*BASE_RULES[:2], replace(BASE_RULES[2], min_length=40))
-    assert scan([HEX, ACCESS], stricter) == ({0: [], 1: [("access", 0, 20)]}, [1, 1, 3, 3, 3])
+    assert scan([HEX, ACCESS], stricter) == ({0: [], 1: [ACCESS_FOUND]}, [1, 1, 3, 3, 3])
 
 
 def test_redaction_changes_nothing_else(spark):
