@@ -11,6 +11,9 @@ from faultcast.functions.labels import resource_class
 from faultcast.functions.literals import number_array, number_literal, text_array
 from faultcast.workspace import measure
 
+# Up to this many features, an expression for each is the faster form. Beyond, the plan would take longer than the work.
+_FEW_FEATURES = 128
+
 
 def name_at(names: Sequence[str], feature_no: Column | str) -> Column:
     """The feature name at a position counted from 0; null for a null position."""
@@ -19,9 +22,14 @@ def name_at(names: Sequence[str], feature_no: Column | str) -> Column:
 
 def batch_means(vectors: DataFrame, n_features: int) -> tuple[DataFrame, int, list[float]]:
     """The materialized vectors, their number, and each feature's mean over them with nulls taken as 0."""
-    totals = {f"total_{i}": f"sum(features[{i}])" for i in range(n_features)}
-    stored, seen = measure(vectors, n_rows=F.count("*"), **totals)
-    return stored, seen["n_rows"], [(seen[name] or 0.0) / max(seen["n_rows"], 1) for name in totals]
+    if n_features <= _FEW_FEATURES:
+        sums = {f"total_{i}": f"sum(features[{i}])" for i in range(n_features)}
+        stored, seen = measure(vectors, n_rows=F.count("*"), **sums)
+        totals = dict(enumerate(seen[name] for name in sums))
+    else:
+        stored, seen = measure(vectors, n_rows=F.count("*"))
+        totals = dict(stored.select(F.posexplode("features")).groupBy("pos").sum("col").collect())
+    return stored, seen["n_rows"], [(totals.get(i) or 0.0) / max(seen["n_rows"], 1) for i in range(n_features)]
 
 
 def with_dominant_feature(vectors: DataFrame, names: Sequence[str], usual: Sequence[float]) -> DataFrame:
@@ -29,9 +37,8 @@ def with_dominant_feature(vectors: DataFrame, names: Sequence[str], usual: Seque
 
     Distances are in the features' own units. Null features are skipped, and ties go to the earliest.
     """
-    distances = ", ".join(f"abs(features[{i}] - {number_literal(value)})" for i, value in enumerate(usual))
     return (
-        vectors.selectExpr("*", f"array({distances}) AS _distances")
+        vectors.withColumn("_distances", _distances(usual))
         .selectExpr("*", "CAST(array_position(_distances, array_max(_distances)) - 1 AS INT) AS _farthest")
         .withColumns(
             {
@@ -42,3 +49,10 @@ def with_dominant_feature(vectors: DataFrame, names: Sequence[str], usual: Seque
         .withColumn("resource", resource_class("dominant_metric"))
         .drop("_distances", "_farthest")
     )
+
+
+def _distances(usual: Sequence[float]) -> Column:
+    if len(usual) > _FEW_FEATURES:
+        return F.zip_with("features", number_array(usual), lambda x, center: F.abs(x - center))
+    distances = (f"abs(features[{i}] - {number_literal(value)})" for i, value in enumerate(usual))
+    return F.expr(f"array({', '.join(distances)})")

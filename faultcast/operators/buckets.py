@@ -17,6 +17,7 @@ from faultcast.functions.literals import text_literal
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
 from faultcast.operators.cleaning import clean
 from faultcast.operators.series import KEYS, TALL_METRIC, Series, column_of, pair_key, plain_name
+from faultcast.settings import MAX_MODEL_METRICS
 from faultcast.workspace import lookup_table, materialize, measure
 
 # Up to this many names, columns are the faster form, and one that turns out empty is cheaper than parsing twice.
@@ -80,30 +81,51 @@ def plain_columns(metrics: Sequence[str], present: Sequence[str] | None = None)
     ]
 
 
-def load_wide(raw: DataFrame, metrics: Sequence[str] | None = None, timeline: Timeline = QUARTER_HOURS) -> Series:
-    """Clean, bucket and pivot raw samples. Without ``metrics``, every metric in the data gets a column."""
-    samples = clean(raw)
-    if metrics is None:
-        metrics = _distinct_metrics(raw, _FEW_METRICS)
-        if len(metrics) > _FEW_METRICS:
-            metrics = find_metrics(samples)
-    return Series.of(pivot_samples(samples, metrics, timeline), metrics, timeline)
+def load_wide(raw: DataFrame, metrics: Sequence[str], timeline: Timeline = QUARTER_HOURS) -> Series:
+    """Clean, bucket and pivot raw samples, with a column for each of ``metrics`` that has a value."""
+    return Series.of(pivot_samples(clean(raw), metrics, timeline), metrics, timeline)
 
 
-def load_series(raw: DataFrame, timeline: Timeline = QUARTER_HOURS) -> Series:
-    """Clean and bucket raw samples of any number of metrics: wide if they are few, and tall otherwise."""
-    metrics = _distinct_metrics(raw, _FEW_METRICS)
+def load_series(
+    raw: DataFrame, metrics: Sequence[str] | None = None, timeline: Timeline = QUARTER_HOURS, dense: bool = False
+) -> Series:
+    """Clean and bucket raw samples of the given metrics, or of all: wide if they are few, and tall otherwise.
+
+    Besides its own buckets, a pair of a tall series gets its instance's first and last, between which the
+    grid adds the rest. With ``dense`` it gets all of its instance's buckets, for jobs that build no grid.
+    """
+    named = _distinct_metrics(raw, _FEW_METRICS) if metrics is None else metrics
+    if len(named) <= _FEW_METRICS:
+        return load_wide(raw, named, timeline)
+    return _tall_series(bucket_means(clean(raw), timeline), metrics, timeline, dense)
+
+
+def series_of_means(means: DataFrame, metrics: Sequence[str], timeline: Timeline = QUARTER_HOURS) -> Series:
+    """Like :func:`load_series`, for rows that are bucket means already. A null mean only keeps its bucket."""
     if len(metrics) <= _FEW_METRICS:
-        return load_wide(raw, metrics, timeline)
-    means = materialize(bucket_means(clean(raw), timeline).drop("n_samples"))
-    lifetimes = means.groupBy("instance").agg(F.array(F.min("t15"), F.max("t15")).alias("ends"))
-    ends = with_every_metric(lifetimes, means).select("instance", F.explode("ends").alias("t15"), "metric")
+        return Series.of(pivot_means(means, metrics, timeline), metrics, timeline)
+    return _tall_series(means, metrics, timeline)
+
+
+def _tall_series(means: DataFrame, metrics: Sequence[str] | None, timeline: Timeline, dense: bool = False) -> Series:
+    is_used = "value IS NOT NULL"
+    if metrics is not None:
+        is_used += f" AND metric IN ({', '.join(map(text_literal, metrics))})"
+    means, seen = measure(means.select(*KEYS, "metric", "value"), n_used=f"count_if({is_used})")
+    if not seen["n_used"]:
+        return series_of_means(means, [], timeline)
+    used = means.where(is_used)
+    catalog = materialize(used.select("metric").distinct())
+    if dense:
+        buckets = means.select(*KEYS).distinct()
+    else:
+        buckets = means.groupBy("instance").agg(F.explode(F.array(F.min("t15"), F.max("t15"))).alias("t15"))
     pairs = (
-        means.unionByName(ends, allowMissingColumns=True)
+        used.unionByName(with_every_metric(buckets, catalog), allowMissingColumns=True)
         .groupBy(pair_key().alias("instance"), "t15")
         .agg(F.max("value").alias(column_of(TALL_METRIC)))
     )
-    return replace(Series.of(pairs, [TALL_METRIC], timeline), is_tall=True)
+    return replace(Series.of(pairs, [TALL_METRIC], timeline), catalog=catalog)
 
 
 def with_every_metric(rows: DataFrame, samples: DataFrame) -> DataFrame:
@@ -116,11 +138,10 @@ def with_every_metric(rows: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def find_metrics(samples: DataFrame) -> list[str]:
-    """The metric names in code point order. They become columns, so Spark's limit for pivots applies."""
-    limit = int(samples.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    metrics = _distinct_metrics(samples, limit)
-    if len(metrics) > limit:
-        raise InvalidInputError(f"More than {limit} metrics. Name those to use, or raise spark.sql.pivotMaxValues.")
+    """The metric names in code point order, for a model to list. Fails if that model could not be loaded again."""
+    metrics = _distinct_metrics(samples, MAX_MODEL_METRICS)
+    if len(metrics) > MAX_MODEL_METRICS:
+        raise InvalidInputError(f"A model can list at most {MAX_MODEL_METRICS} metrics.")
     return metrics
 
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultcast.functions.literals import number_array
+from faultcast.operators.buckets import find_metrics
 from faultcast.operators.rolling import Rolling, with_segments
 from faultcast.operators.running import newest_rows, over_trailing_rows
-from faultcast.operators.series import KEYS, Series, column_of, pair_parts, stack_metrics
+from faultcast.operators.series import KEYS, TALL_METRIC, Series, column_of, metric_map, pair_parts, stack_metrics
+from faultcast.workspace import materialize
 
 # The statistics that models use, in feature order. A feature is named statistic, underscore, metric.
 STATISTICS = {"mean": Rolling.mean, "max": Rolling.max, "std": Rolling.std_pop, "trend": Rolling.trend}
@@ -46,26 +49,45 @@ class Features:
     rows: DataFrame
     metrics: tuple[str, ...]
     statistics: tuple[str, ...]
-    is_tall: bool = False
+    catalog: DataFrame | None = None
 
     @property
+    def is_tall(self) -> bool:
+        """Whether the instances are pairs of instance and metric."""
+        return self.catalog is not None
+
+    @cached_property
     def names(self) -> list[str]:
         """The features that a model trained on these rows would have."""
-        return feature_names(self.metrics)
+        return feature_names(self._all_metrics)
+
+    @cached_property
+    def _all_metrics(self) -> Sequence[str]:
+        return find_metrics(self.catalog) if self.is_tall else self.metrics
 
     def drop_warmup(self) -> Features:
         """Only the rows whose window is full."""
         return replace(self, rows=self.rows.where("is_warm"))
 
+    def values(self) -> Column:
+        """A bucket's metrics as a map from exact name to value, for ``keep`` in :meth:`vectors`."""
+        return F.map_from_arrays("pairs.metric", "pairs.value") if self.is_tall else metric_map(self.metrics)
+
     def vectors(self, names: Sequence[str] | None = None, keep: Sequence[str | Column] = ()) -> DataFrame:
         """``instance``, ``t15``, ``keep`` and the array ``features``, conformed to a model's feature list.
 
         Features that the list lacks are dropped, and those whose metric is absent here are 0.
         Warm-up nulls stay, so that attribution can skip them; scaling takes them as 0.
         """
-        known = {f"{s}_{metric}": feature_column(s, metric) for s in self.statistics for metric in self.metrics}
-        aligned = (known.get(name, "0D") for name in (self.names if names is None else names))
-        return self.rows.select(*KEYS, *keep, _vector(aligned))
+        names = self.names if names is None else names
+        known = {f"{s}_{metric}": (s, metric) for metric in self._all_metrics for s in self.statistics}
+        if not self.is_tall:
+            aligned = (feature_column(*known[name]) if name in known else "0D" for name in names)
+            return self.rows.select(*KEYS, *keep, _vector(aligned))
+        statistics = _vector(feature_column(statistic, TALL_METRIC) for statistic in self.statistics)
+        places = {name: place for place, name in enumerate(known)}
+        aligned = _picked(F.flatten("pairs.features"), [places.get(name, -1) for name in names])
+        return _by_bucket(self.rows, ["is_warm"], statistics).select(*KEYS, *keep, aligned.alias("features"))
 
     def long(self) -> DataFrame:
         """One row per instance, bucket and metric: its ``value`` and a ``win_`` column per statistic."""
@@ -96,9 +118,12 @@ def latest_features(series: Series, window: int) -> Features:
     return replace(features, rows=features.rows.where("recency = 1").drop("recency"))
 
 
-def value_vectors(series: Series) -> DataFrame:
-    """``instance``, ``t15`` and the metrics themselves as ``features``, for models without a window."""
-    return series.rows.select(*KEYS, _vector(map(column_of, series.metrics)))
+def value_vectors(series: Series) -> tuple[DataFrame, Sequence[str]]:
+    """``instance``, ``t15`` and the metrics themselves as ``features``, with their names, for windowless models."""
+    if series.is_tall:
+        vectors = _by_bucket(series.rows, []).select(*KEYS, F.col("pairs.value").alias("features"))
+        return materialize(vectors), find_metrics(series.catalog)
+    return series.rows.select(*KEYS, _vector(map(column_of, series.metrics))), series.metrics
 
 
 def zero_filled(vectors: DataFrame) -> DataFrame:
@@ -110,6 +135,19 @@ def _vector(expressions: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(expressions)}) AS ARRAY<DOUBLE>) AS features")
 
 
+def _by_bucket(rows: DataFrame, shared: Sequence[str], *fields: Column) -> DataFrame:
+    """Tall rows as one per instance and bucket, whose ``pairs`` hold ``metric``, ``value`` and ``fields`` by metric."""
+    pair = F.struct("metric", F.col(column_of(TALL_METRIC)).alias("value"), *fields)
+    return rows.withColumns(pair_parts()).groupBy(*KEYS, *shared).agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
+
+
+def _picked(numbers: Column, places: Sequence[int]) -> Column:
+    """The elements at the given places, and 0 for a negative one."""
+    # An array that the lambda refers to may be built anew for every place. These repeats all point to one.
+    indexes, repeats = number_array(places).cast("array<int>"), F.array_repeat(numbers, len(places))
+    return F.zip_with(indexes, repeats, lambda i, elements: F.when(i < 0, 0.0).otherwise(elements[i]))
+
+
 def _rolling_features(series: Series, window: int, statistics: Mapping[str, Callable[[Rolling], str]]) -> Features:
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -124,4 +162,4 @@ def _rolling_features(series: Series, window: int, statistics: Mapping[str, Call
         return segmented.selectExpr(*rows.columns, *added)
 
     rows = over_trailing_rows(series.rows, window, compute, series.timeline, series.n_rows)
-    return Features(rows, series.metrics, tuple(statistics), series.is_tall)
+    return Features(rows, series.metrics, tuple(statistics), series.catalog)

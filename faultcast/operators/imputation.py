@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -63,7 +63,7 @@ def impute(series: Series, rules: FillRules = BY_RESOURCE, exact: bool = True) -
 def impute_within_instances(series: Series, rules: FillRules = BY_RESOURCE) -> Series:
     """A regular series, filled by every rule that needs no other instance's data."""
     if series.is_tall:
-        return _impute_pairs(series, rules)
+        return _impute_pairs(series, rules, impute_within_instances)
     carried = rules.carried(series.metrics)
     if not series.is_short:
         return fill_instance_median(impute_from_past(series, rules), carried)
@@ -76,22 +76,22 @@ def impute_within_instances(series: Series, rules: FillRules = BY_RESOURCE) -> S
     return fill_zero(Series.of(rows, series.metrics, series.timeline), rules.zeroed(series.metrics))
 
 
-def _impute_pairs(series: Series, rules: FillRules) -> Series:
-    """Put each pair's values into a column that is carried or one that is not, and impute these two."""
-    if not series.metrics:
-        return series
+def _impute_pairs(series: Series, rules: FillRules, fill: Callable[[Series, FillRules], Series]) -> Series:
+    """Put each pair's values into a column that is carried or one that is not, and ``fill`` these two."""
     value, metric, kinds = column_of(TALL_METRIC), pair_parts()["metric"], ("carried", "plain")
     by_kind = (F.when(rules.carries(metric) == (kind == "carried"), F.col(value)) for kind in kinds)
     rows = series.rows.select(*KEYS, *by_kind).toDF(*KEYS, *map(column_of, kinds))
-    split = replace(series, rows=rows, metrics=kinds, incomplete=frozenset(kinds), is_tall=False)
-    filled = impute_within_instances(split, FillRules(zero_words=(), carry_words=("carried",)))
+    split = replace(series, rows=rows, metrics=kinds, incomplete=frozenset(kinds), catalog=None)
+    filled = fill(split, FillRules(zero_words=(), carry_words=("carried",)))
     merged = F.coalesce(*map(column_of, filled.metrics), F.when(rules.zeroes(metric), 0.0)).alias(value)
     rows = filled.rows.select(*KEYS, merged)
-    return replace(filled, rows=rows, metrics=series.metrics, incomplete=frozenset(series.metrics), is_tall=True)
+    return replace(series, rows=rows, incomplete=frozenset(series.metrics), n_rows=filled.n_rows)
 
 
 def impute_from_past(series: Series, rules: FillRules = BY_RESOURCE) -> Series:
     """A regular series, filled only by the rules that need no later data: zeros and carrying forward."""
+    if series.is_tall:
+        return _impute_pairs(series, rules, impute_from_past)
     return fill_zero(fill_forward(series, rules.carried(series.metrics)), rules.zeroed(series.metrics))
 
 
@@ -130,7 +130,7 @@ def fill_fleet_median(series: Series, exact: bool = True) -> Series:
 
 def fill_and_mark(series: Series, flag: str, exact: bool = True) -> tuple[Series, DataFrame]:
     """The result of :func:`fill_fleet_median`, and its long form with a column ``flag`` that marks the fills."""
-    if series.is_tall and series.metrics:
+    if series.is_tall:
         medians = lookup_table(_fleet_medians(series.long(), series.n_rows, exact))
         rows, value = series.rows.withColumn("metric", pair_parts()["metric"]), column_of(TALL_METRIC)
         rows = rows.join(medians, "metric").selectExpr(*KEYS, f"coalesce({value}, median) AS {value}")

@@ -73,7 +73,7 @@ class Series:
         incomplete: the metrics that may still be null in some row.
         n_rows: an upper bound on the number of rows.
         slots: the slots within which all rows lie, and so a bound on any one instance's rows.
-        is_tall: whether the instances are pairs of instance and metric.
+        catalog: of a tall series, the stored table of every ``metric`` that each instance is paired with.
     """
 
     rows: DataFrame
@@ -82,7 +82,7 @@ class Series:
     n_rows: int
     slots: range
     timeline: Timeline
-    is_tall: bool = False
+    catalog: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, metrics: Sequence[str], timeline: Timeline = QUARTER_HOURS) -> Series:
@@ -100,6 +100,16 @@ class Series:
             timeline=timeline,
         )
 
+    @property
+    def is_tall(self) -> bool:
+        """Whether the instances are pairs of instance and metric."""
+        return self.catalog is not None
+
+    @property
+    def server(self) -> Column:
+        """The instance that a row was reported by, in either form."""
+        return pair_parts()["instance"] if self.is_tall else F.col("instance")
+
     @property
     def is_short(self) -> bool:
         """Whether no instance can have more rows than one block, so that its history needs no splitting."""

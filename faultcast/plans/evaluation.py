@@ -23,7 +23,6 @@ from faultcast.operators.quantiles import approximate_quantiles, exact_quantiles
 from faultcast.operators.ranking import Ranking, confusion_counts
 from faultcast.operators.running import with_streaks
 from faultcast.operators.scaling import Scaler
-from faultcast.operators.series import column_of
 from faultcast.plans.preparation import prepare
 from faultcast.plans.scoring import features_for
 from faultcast.plans.training import training_set
@@ -116,9 +115,10 @@ def compare_fixed_limits(
 ) -> DataFrame:
     """The outcomes of single anomalies, sustained ones and fixed usage limits on the buckets with a full window."""
     series = prepare(raw, sorted({*metrics_behind(detector.feature_names), *limits}))
-    breaches = (F.col(column_of(metric)) >= limits[metric] for metric in series.metrics if metric in limits)
+    features = window_features(series, detector.settings.window)
+    breaches = ((features.values()[metric] >= limit).eqNullSafe(True) for metric, limit in limits.items())
     over_limit = reduce(operator.or_, breaches, F.lit(False)).alias("over_limit")
-    vectors = window_features(series, detector.settings.window).vectors(detector.feature_names, ["is_warm", over_limit])
+    vectors = features.vectors(detector.feature_names, ["is_warm", over_limit])
     flagged = flag_sustained_regular(detector.with_verdicts(detector.forest.with_scores(vectors))).where("is_warm")
 
     rules = {"anomaly": "is_anomaly", "sustained": "is_sustained", "fixed_limit": "over_limit"}

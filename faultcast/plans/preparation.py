@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.labels import host_of
 from faultcast.functions.timeline import utc_text
-from faultcast.operators.buckets import load_series, load_wide
+from faultcast.operators.buckets import load_series
 from faultcast.operators.cleaning import clean, parse_samples, rejected_samples, valid_samples
 from faultcast.operators.imputation import BY_RESOURCE, FillRules, impute
 from faultcast.operators.profiling import describe_values, distinct_values
@@ -33,13 +33,8 @@ class CleanedSamples(NamedTuple):
 def prepare(
     raw: DataFrame, metrics: Sequence[str] | None = None, rules: FillRules = BY_RESOURCE, exact: bool = True
 ) -> Series:
-    """Raw samples as regular, gap-free series of the given metrics, or of all that occur."""
-    return impute(load_wide(raw, metrics), rules, exact)
-
-
-def prepare_all(raw: DataFrame, rules: FillRules = BY_RESOURCE, exact: bool = True) -> Series:
-    """Like :func:`prepare` for any number of metrics. The result may be tall, and is meant to be read in long form."""
-    return impute(load_series(raw), rules, exact)
+    """Raw samples as regular, gap-free series of the given metrics, or of all that occur, however many they are."""
+    return impute(load_series(raw, metrics), rules, exact)
 
 
 def processed_table(series: Series) -> DataFrame:
@@ -76,7 +71,7 @@ def run_preparation(
     time_pattern: str | None = None,
 ) -> DataFrame:
     """Replace the table ``processed`` below ``output``, ordered by instance and bucket, and return it as stored."""
-    series = prepare_all(read_samples(spark, samples, time_pattern), rules, exact)
+    series = prepare(read_samples(spark, samples, time_pattern), rules=rules, exact=exact)
     log_preview(series)
     return replace_table(sort_series(processed_table(series)), output, "processed")
 

@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from faultcast.forest.fitting import MIN_TRAINING_ROWS, fit_and_score_groups, fit_detector, fit_forest
 from faultcast.forest.model import Detector
 from faultcast.functions.timeline import day_number
-from faultcast.operators.baseline import eligible_instances, keep_eligible
-from faultcast.operators.buckets import load_wide
+from faultcast.operators.baseline import keep_eligible
+from faultcast.operators.buckets import load_series
 from faultcast.operators.features import value_vectors, window_features
 from faultcast.operators.flags import anomalous_rows
 from faultcast.operators.imputation import fill_fleet_median
 from faultcast.operators.quantiles import exact_percentiles
 from faultcast.operators.series import KEYS
 from faultcast.plans.preparation import prepare
+from faultcast.plans.training import training_instances
 from faultcast.settings import VALIDATED, TrainingSettings
 from faultcast.sources.models import save_model
 from faultcast.sources.tables import replace_table
-from faultcast.workspace import concurrently, lookup_table, materialize, measure
+from faultcast.workspace import concurrently, materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +34,8 @@ _GROUP_SCORES = (*KEYS, "n_train", "anomaly_score", "threshold", "is_anomaly")
 
 def run_pointwise(raw: DataFrame, output: str, settings: TrainingSettings = VALIDATED) -> DataFrame:
     """Fit and score the same bucket means, without grid or windows. Lists the ``anomalies`` below ``output``."""
-    series = fill_fleet_median(load_wide(raw))
-    fit = fit_detector(value_vectors(series), series.metrics, settings)
+    vectors, metrics = value_vectors(fill_fleet_median(load_series(raw, dense=True)))
+    fit = fit_detector(vectors, metrics, settings)
     n_anomalous = replace_table(anomalous_rows(fit.scores), output, "anomalies").count()
     log.info("%d buckets are anomalous and %d are normal.", n_anomalous, fit.n_train - n_anomalous)
     return fit.scores
@@ -58,8 +59,7 @@ def backtest_daily_retraining(
     series = prepare(raw)
     features = window_features(series, settings.window).drop_warmup()
     rows, seen = measure(features.vectors().withColumn("day", day_number("t15")), days="collect_set(day)")
-    instances = lookup_table(eligible_instances(series.rows, hosts, settings.min_points))
-    healthy = materialize(keep_eligible(rows, instances))
+    healthy = materialize(keep_eligible(rows, training_instances(series, hosts, settings)))
     n_healthy = dict(healthy.groupBy("day").count().collect())
 
     def score_day(day: int) -> DataFrame:

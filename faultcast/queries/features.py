@@ -13,14 +13,7 @@ from faultcast.operators.buckets import load_series
 from faultcast.operators.cleaning import clean
 from faultcast.operators.scaling import feature_statistics
 from faultcast.operators.series import KEYS, preview
-from faultcast.plans.preparation import (
-    log_preview,
-    prepare,
-    prepare_all,
-    processed_table,
-    processed_values,
-    run_preparation,
-)
+from faultcast.plans.preparation import log_preview, prepare, processed_table, processed_values, run_preparation
 from faultcast.plans.scoring import features_for
 from faultcast.plans.training import training_set
 from faultcast.queries.inputs import healthy_hosts, raw_samples
@@ -37,7 +30,7 @@ def preprocess_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five prepared buckets, by instance and time, with every metric's value."""
-    first = preview(processed_table(prepare_all(raw_samples(spark, data_dir))))
+    first = preview(processed_table(prepare(raw_samples(spark, data_dir))))
     return first.select(*KEYS, F.explode("metrics").alias("metric", "value"))
 
 
@@ -57,18 +50,18 @@ def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-hour mean, peak, spread and trend of every metric in every bucket."""
-    return features.window_features(prepare_all(raw_samples(spark, data_dir)), VALIDATED.window).long().drop("value")
+    return features.window_features(prepare(raw_samples(spark, data_dir)), VALIDATED.window).long().drop("value")
 
 
 def window_features_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with the sample deviation and the last change, only for buckets with 32 others before them."""
-    strict = features.window_features_strict(prepare_all(raw_samples(spark, data_dir)), VALIDATED.window)
+    strict = features.window_features_strict(prepare(raw_samples(spark, data_dir)), VALIDATED.window)
     return strict.long().drop("value").withColumnRenamed("win_change", "last_change")
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metric's value and features in each server's own last bucket."""
-    latest = features.latest_features(prepare_all(raw_samples(spark, data_dir)), VALIDATED.window).long()
+    latest = features.latest_features(prepare(raw_samples(spark, data_dir)), VALIDATED.window).long()
     return latest.select("instance", "metric", "t15", "value", "win_mean", "win_max", "win_std", "win_trend")
 
 

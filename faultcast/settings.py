@@ -10,6 +10,8 @@ from faultcast.errors import InvalidInputError
 SUSTAIN = 8
 # A model is broadcast, so the nodes that its trees may have are limited. 500 trees of 256 rows need an eighth of this.
 MAX_MODEL_ROWS = 2_048_000
+# The same limit holds for a model's list of features, of which each metric has four.
+MAX_MODEL_METRICS = MAX_MODEL_ROWS // 4
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ import pytest
 
 from faultcast.errors import InvalidInputError
 from faultcast.functions.timeline import Timeline
-from faultcast.operators.buckets import bucket_means, load_wide
+from faultcast.operators.buckets import bucket_means, load_series
 from faultcast.operators.cleaning import clean
 from faultcast.operators.imputation import FillRules, impute
 from faultcast.plans.preparation import prepare, run_cleaning, run_exploration, run_preparation
@@ -103,9 +103,9 @@ def test_filling_rules_can_be_changed(spark):
     assert tuples(carried.long(), "t15", "value") == [(at(0), 70), (at(1), 70), (at(2), 72)]
 
 
-def test_names_found_only_in_broken_rows_do_not_become_columns(spark):
+def test_names_found_only_in_broken_rows_do_not_become_metrics(spark):
     rows = [("broken", "a", f"junk {n}", "1") for n in range(100)] + [(at(0).isoformat(), "a", "cpu", "1")]
-    assert load_wide(spark.createDataFrame(rows, RAW)).metrics == ("cpu",)
+    assert tuples(load_series(spark.createDataFrame(rows, RAW)).long(), "metric") == [("cpu",)]
 
 
 @pytest.mark.parametrize("block_buckets", [1, 5, 4096])
@@ -129,5 +129,5 @@ def test_imputation_equals_a_plain_version_whatever_the_block_size(spark, block_
     expected = wide.fillna(wide.median()).stack().rename("value").reset_index()
 
     raw = spark.createDataFrame(readings, "timestamp_utc timestamp, instance string, metric string, value double")
-    series = impute(load_wide(raw, timeline=Timeline(block_buckets=block_buckets)))
+    series = impute(load_series(raw, timeline=Timeline(block_buckets=block_buckets)))
     assert_same_rows(series.long(), expected.astype({"t15": "datetime64[us, UTC]"}))
