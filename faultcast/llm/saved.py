@@ -1,7 +1,8 @@
-"""Models and indexes that outlive the job that built them, each as one table with a few notes."""
+"""Models, indexes and results that outlive the job that built them, each as one table with a few notes."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,3 +25,20 @@ def load_table(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame,
     if path is None:
         raise MissingInputError(f"No {name.replace('_', ' ')} is saved in {folder}.")
     return spark.read.parquet(path), store.notes[name]
+
+
+def saved_or_built(
+    spark: SparkSession, folder: str, name: str, origin: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """The saved table of that name. It is built and saved first, unless it already stems from ``origin``."""
+    if Store(spark, folder).notes.get(name) != {"origin": origin}:
+        save_table(build(), folder, name, origin=origin)
+    return load_table(spark, folder, name)[0]
+
+
+def stamp_of(stored: DataFrame) -> int:
+    """A number that changes with the paths, sizes and times of the files that hold a table's rows. Reads no column."""
+    files = stored.selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file"
+    )
+    return files.distinct().selectExpr("coalesce(bit_xor(file), 0)").first()[0]
