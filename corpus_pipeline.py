@@ -7,15 +7,17 @@ rows and empty tables pass through every stage, as its operator describes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.llm.frames import unused_name
 from faultcast.llm.mixing import mix_documents
 from faultcast.llm.queries import SOURCE_WEIGHTS, encode_and_decode, load_codec, read_corpus, train_on_labels
+from faultcast.llm.saved import saved_or_built, stamp_of
 from faultcast.llm.secret_scan import SecretLedger
 from faultcast.llm.simhash import drop_near_duplicates
-from faultcast.sources.tables import replace_table
 from faultcast.workspace import new_folder
 
 
@@ -58,7 +60,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs, folder = read_corpus(spark, sf_dir), new_folder(spark, "corpus")
+    return resume(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like :func:`run`, keeping the stages' results in ``folder`` and going on from those that are there already.
+
+    A result counts once it is completely written, and only while the files of the documents and labels
+    and the names of the stages up to it are unchanged. After changing what a stage does, take a new folder.
+    """
+    docs = read_corpus(spark, sf_dir)
+    origin = f"{stamp_of(docs)} {stamp_of(read_corpus(spark, sf_dir, 'labels'))}"
     for name, stage in STAGES:
-        docs = replace_table(stage(spark, docs, sf_dir), folder, name)
+        origin += f" {name}"
+        docs = saved_or_built(spark, folder, name, origin, partial(stage, spark, docs, sf_dir))
     return docs
