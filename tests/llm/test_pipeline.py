@@ -2,11 +2,14 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from faultcast import workspace
 from faultcast.llm.queries import read_corpus
+from faultcast.sources.store import Store
+from tests.helpers import Stopped, stop_at_call
 from tests.llm import plain
 
 
@@ -46,6 +49,24 @@ def test_every_stage_takes_effect(spark, corpus, monkeypatch):
     assert sorted(corpus_pipeline.run(spark, corpus).collect()) == sorted(encoded)
 
 
+def test_a_stopped_run_goes_on_and_a_changed_corpus_starts_over(spark, small_corpus, tmp_path):
+    corpus, work = str(tmp_path), str(tmp_path / "work")
+    for name in ("documents", "labels"):
+        pq.write_table(pq.read_table(f"{small_corpus}/{name}.parquet"), f"{corpus}/{name}.parquet")
+
+    # The third stage has written its rows, but they do not count yet.
+    with stop_at_call(Store, "commit", 3), pytest.raises(Stopped):
+        corpus_pipeline.resume(spark, corpus, work)
+    resumed = sorted(corpus_pipeline.resume(spark, corpus, work).collect())
+    assert resumed == sorted(corpus_pipeline.run(spark, corpus).collect())
+    assert Store(spark, work).version == len(corpus_pipeline.STAGES)
+
+    fewer = pq.read_table(f"{corpus}/documents.parquet")[:20]
+    pq.write_table(fewer, f"{corpus}/documents.parquet")
+    ids = {row.doc_id for row in corpus_pipeline.resume(spark, corpus, work).collect()}
+    assert ids and ids <= set(fewer["doc_id"].to_pylist())
+
+
 def test_odd_rows_pass_through(spark, small_corpus):
     texts = [*plain.ODD_TEXTS, *(f"{n} {n + 1} {n * n} x{n} y" for n in range(10, 30))] * 2
     ids = [None if n % 5 == 0 else n % 29 for n in range(len(texts))]
