@@ -64,6 +64,12 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     A larger one is joined by shuffle, where adaptive execution splits hot keys. Columns must be
     scalars or arrays of numbers.
     """
+    stored, is_small = measure_lookup(rows)
+    return F.broadcast(stored) if is_small else stored.hint("merge")
+
+
+def measure_lookup(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize scalars and arrays of numbers, and tell whether they are small enough to broadcast."""
     row_bytes = [f"{8 * (len(rows.columns) + 1)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
@@ -71,7 +77,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
         elif isinstance(field.dataType, ArrayType):
             row_bytes.append(f"8 * coalesce(array_size({field.name}), 0)")
     stored, size = measure(rows, n_bytes=f"sum({' + '.join(row_bytes)})")
-    return F.broadcast(stored) if (size["n_bytes"] or 0) <= MAX_BROADCAST_BYTES else stored.hint("merge")
+    return stored, (size["n_bytes"] or 0) <= MAX_BROADCAST_BYTES
 
 
 def spread(rows: DataFrame, n_rows: int | None, *keys: str) -> DataFrame:
