@@ -13,7 +13,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.workspace import lookup_table
+from faultcast.workspace import materialize, measure_lookup
+
+# In a join by shuffle, a key gets one task for so many of its rows.
+ROWS_PER_SALT = 20_000
+# The digests of this many of the most frequent keys are broadcast. No other key can hold a large share of the rows.
+_MAX_HOT_KEYS = 100_000
 
 
 def text_of(column: Column | str) -> Column:
@@ -48,11 +53,38 @@ def with_lookup(
 ) -> DataFrame:
     """Add the columns that ``derive`` makes from each row's match in ``table``, a struct or null.
 
-    ``keys`` gives, for each key column of the table, its value in ``rows``. The rows stay where they
-    are if the table measures small enough to broadcast, and are shuffled otherwise.
+    ``keys`` gives, for each key column of the table, its value in ``rows``. The join is that of :func:`join_lookup`.
     """
     match, names = unused_name(), {key: unused_name() for key in keys}
-    keyed = rows.withColumns({names[key]: value for key, value in keys.items()})
-    matches = lookup_table(table).select(F.struct("*").alias(match))
-    joined = keyed.join(matches, [F.col(name) == F.col(match)[key] for key, name in names.items()], "left")
+    keyed = rows.withColumns({names[key]: value.cast(table.schema[key].dataType) for key, value in keys.items()})
+    stored, is_small = measure_lookup(table)
+    matches = stored.select(*(F.col(key).alias(name) for key, name in names.items()), F.struct("*").alias(match))
+    joined = _join(keyed, matches, is_small, list(names.values()), "left")
     return joined.withColumns(dict(derive(F.col(match)))).drop(match, *names.values())
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or inner join on a column that has the same type in both, and one value in any share of ``rows``.
+
+    The rows stay where they are if the table measures small enough to broadcast. Otherwise they are
+    read twice: to count their keys, and to shuffle them with the frequent keys salted.
+    """
+    return _join(rows, *measure_lookup(table), [key], how)
+
+
+def _join(rows: DataFrame, table: DataFrame, is_small: bool, keys: list[str], how: str) -> DataFrame:
+    if is_small:
+        return rows.join(F.broadcast(table), keys, how)
+    # Adaptive execution finds skew by compressed bytes, and copies of one text compress to almost nothing.
+    digest, n_salts, salt = unused_name(), unused_name(), unused_name()
+    sizes = rows.groupBy(F.xxhash64(*keys).alias(digest)).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(n_salts))
+    hot = F.broadcast(materialize(sizes.where(F.col(n_salts) > 1).orderBy(F.desc(n_salts)).limit(_MAX_HOT_KEYS)))
+    n = F.coalesce(n_salts, F.lit(1))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.withColumn(digest, F.xxhash64(*keys)).join(hot, digest, "left")
+        return marked.withColumn(salt, value).drop(digest, n_salts)
+
+    # A row's partition tells even equal rows apart, and unlike a random number it is the same when a task is retried.
+    spread, copied = salted(rows, F.spark_partition_id() % n), salted(table, F.explode(F.sequence(F.lit(0), n - 1)))
+    return spread.join(copied.hint("merge"), [*keys, salt], how).drop(salt)

@@ -24,10 +24,10 @@ from faultcast.errors import InvalidInputError
 from faultcast.llm.anchors import MAX_LENGTH, MIN_LENGTH, SUFFIXES, anchored_suffixes, strip_width, strips
 from faultcast.llm.arrays import batches_of, in_slices, rows_of
 from faultcast.llm.doubling import rank_rows, tied_suffixes
-from faultcast.llm.frames import content_address, with_lookup
+from faultcast.llm.frames import content_address, join_lookup, with_lookup
 from faultcast.llm.scratch import Scratch
 from faultcast.llm.spans import merge_spans, replace_spans
-from faultcast.workspace import lookup_table
+from faultcast.workspace import materialize
 
 REPEAT_BYTES = 400
 # The windows of up to this many tiles are compared in one task, and those of more by distributed sorts.
@@ -91,13 +91,13 @@ def _repeated_runs(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame
         )
     )
     # Copies of a whole text tie at every suffix, so one of them stands for all.
-    copied = lookup_table(
+    copied = materialize(
         sampled.groupBy("blob")
         .agg(F.min("text_no").alias("original"), F.max("n_bytes").alias("size"), F.count("*").alias("n"))
         .where("n > 1")
     )
     suffixes = (
-        sampled.join(copied, "blob", "left")
+        join_lookup(sampled, copied, "blob")
         .where("original IS NULL OR original = text_no")
         .select("text_no", F.posexplode("suffixes").alias("place", "suffix"))
         .select("text_no", "place", "suffix.*")

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.errors import InvalidInputError
-from faultcast.llm.frames import content_address, text_of, with_lookup
+from faultcast.llm.frames import content_address, join_lookup, text_of, with_lookup
 from faultcast.llm.scratch import Scratch
 from faultcast.llm.spans import replace_spans
 from faultcast.sources.files import Location
-from faultcast.workspace import lookup_table, measure, new_folder
+from faultcast.workspace import measure, new_folder
 
 PLACEHOLDER = "[SECRET]"
 # Where a finding's whole match lies, and where the credential inside it does.
@@ -151,7 +151,7 @@ class SecretLedger:
             listed, how = (is_pending, "inner") if count["pending"] <= count["special"] else (is_special, "left")
             rules = self._rules
             (
-                blobs.join(lookup_table(known.where(listed)), "blob", how)
+                join_lookup(blobs, known.where(listed), "blob", how)
                 .where(is_pending & F.expr("place = coalesce(first_place, place)"))
                 .select("blob", unseen.alias("rule_versions"), "text")
                 .mapInArrow(lambda batches: (_scan_batch(batch, rules) for batch in batches), _LEDGER)

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from faultcast.errors import InvalidInputError
 from faultcast.llm.arrays import in_slices, offsets_of, places_in_runs, raw_bytes, split_words
 from faultcast.llm.components import connected_components
-from faultcast.llm.frames import text_of, unused_name, with_lookup
+from faultcast.llm.frames import join_lookup, text_of, unused_name, with_lookup
 from faultcast.llm.gray_index import hamming_links
 from faultcast.llm.scratch import Scratch
-from faultcast.workspace import lookup_table, materialize, measure
+from faultcast.workspace import materialize, measure
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -55,7 +55,7 @@ def near_duplicate_groups(
     prints = documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
     rows = _with_groups(prints, max_distance)
     shared = rows.groupBy("group_key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    return rows.join(lookup_table(shared), "group_key", "left").select(
+    return join_lookup(rows, shared, "group_key").select(
         "doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id")
     )
 
@@ -73,11 +73,12 @@ def drop_near_duplicates(
     prints = documents.select("doc_id", *named_keys, simhash("text", shingle_words).alias("fingerprint"))
     rows = materialize(_with_groups(prints, max_distance).groupBy("group_key", "doc_id", *keys).count())
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    shared = rows.groupBy("group_key").agg(F.min(order).alias("first"), F.sum("count").alias("n")).where("n > 1")
+    groups = rows.groupBy("group_key").agg(F.min(order).alias("first"), F.sum("count").alias("n"))
+    shared = groups.where("n > 1").selectExpr("group_key", "first.doc_id AS first_id", "first.text_hash AS first_hash")
     # Only the rows that go, and those that stay but are repeated, have to be looked up.
     exceptions, found = measure(
-        rows.join(materialize(shared), "group_key")
-        .select(*keys, order.eqNullSafe(F.col("first")).alias("stays"), "count")
+        join_lookup(rows, shared, "group_key", "inner")
+        .selectExpr(*keys, "doc_id <=> first_id AND text_hash = first_hash AS stays", "count")
         .where("NOT stays OR count > 1"),
         n_repeated="count_if(stays)",
     )
