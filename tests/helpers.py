@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -40,10 +38,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The physical plan as ``explain`` prints it. Unlike captured output, this works in several threads at once."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 class Stopped(Exception):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +15,9 @@ from faultcast.errors import InvalidInputError
 from faultcast.operators.features import window_features
 from faultcast.operators.flags import flag_log
 from faultcast.plans.preparation import prepare
+from faultcast.plans.variants import backtest_daily_retraining
 from faultcast.queries import alerts, samples, training
+from faultcast.settings import LIGHT
 from tests.helpers import plan_of, tuples
 
 
@@ -34,6 +37,28 @@ def test_one_servers_long_history_is_spread_over_tasks(spark, setting):
     assert largest_task_share(flag_log(log)) < 0.3
 
 
+def test_a_backtest_of_ninety_days_shuffles_no_vectors_but_the_trees_pools(spark, monkeypatch):
+    raw = spark.range(0, 90 * 96, 1, 1).selectExpr(
+        "timestamp_seconds(id * 900) AS timestamp_utc", "'a' AS instance", "'cpu' AS metric", "rand(1) AS value"
+    )
+    shuffles = []
+
+    def noting_shuffles(action):
+        def run(rows):
+            shuffles.extend(re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", re.sub(r"#\d+L?", "", plan_of(rows))))
+            return action(rows)
+
+        return run
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(type(raw), name, noting_shuffles(getattr(type(raw), name)))
+    scores = tuples(backtest_daily_retraining(raw, None, replace(LIGHT, trees=4)), "n_train")
+
+    assert scores == [(day * 96 - (LIGHT.window - 1),) for day in range(1, 90) for _ in range(96)]
+    with_vectors = [set(columns.split(", ")) for columns in shuffles if "features" in columns]
+    assert with_vectors == [{"lot", "draw", "features"}] * 89
+
+
 def test_training_gives_the_same_scores_while_executors_are_lost(spark, small_fleet):
     expected = tuples(training.train_detector(spark, small_fleet))
     environment = spark.sparkContext._jsc.sc().env()
