@@ -11,7 +11,7 @@ from faultcast.operators.attribution import batch_means, with_dominant_feature
 from faultcast.operators.features import feature_names, metrics_behind, window_features, window_features_strict
 from faultcast.operators.scaling import fit_scaler
 from faultcast.operators.series import Series, column_of, union_series
-from tests.helpers import assert_same_rows, at, tuples
+from tests.helpers import assert_same_rows, at, plan_of, tuples
 
 STATISTICS = ("win_mean", "win_max", "win_std", "win_trend")
 
@@ -103,3 +103,14 @@ def test_dominant_feature_skips_nulls_and_breaks_ties_by_order(spark):
 def test_union_matches_columns_by_name(spark):
     stacked = union_series({"old": spark.sql("SELECT 1 AS a, 2 AS b"), "new": spark.sql("SELECT 3 AS c, 4 AS a")})
     assert tuples(stacked, "origin", "a", "b", "c") == [("new", 4, None, 3), ("old", 1, 2, None)]
+
+
+def test_features_advance_by_batches_and_ignore_where_these_end(spark, setting):
+    values = np.random.default_rng(0).normal(size=60).tolist()
+    rows = [("abc"[n // 25], at(n), None if n % 13 == 0 else value) for n, value in enumerate(values)]
+    schema = f"instance string, t15 timestamp, {column_of('cpu')} double"
+    series = Series.of(spark.createDataFrame(rows, schema), ["cpu"])
+    whole = tuples(window_features(series, 8).long())
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    assert tuples(window_features(series, 8).long()) == whole
+    assert ") Window" not in plan_of(window_features(series, 8).rows)
