@@ -171,5 +171,8 @@ def _rolling_features(series: Series, window: int, statistics: Mapping[str, Call
     def roll_blocks(rows: DataFrame, _: str) -> DataFrame:
         return roll(rows.sortWithinPartitions(*BLOCK_KEYS, "t15"), BLOCK_KEYS)
 
-    rows = over_trailing_rows(series.rows, window, roll_blocks, series.timeline, series.n_rows)
+    if series.is_grouped:
+        rows = roll(series.rows, ["instance"])
+    else:
+        rows = over_trailing_rows(series.rows, window, roll_blocks, series.timeline, series.n_rows)
     return Features(rows, series.metrics, tuple(statistics), series.catalog)

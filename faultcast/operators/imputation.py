@@ -12,7 +12,7 @@ from faultcast.functions.literals import number_literal, text_array, text_litera
 from faultcast.operators.grid import fill_forward, grid_rows
 from faultcast.operators.quantiles import approximate_quantiles, exact_quantiles
 from faultcast.operators.series import KEYS, TALL_METRIC, Series, column_of, pair_parts, stack_metrics
-from faultcast.workspace import lookup_table
+from faultcast.workspace import checkpoints, lookup_table
 
 _MEDIAN_RANK_ERROR = 0.0002
 
@@ -72,8 +72,10 @@ def impute_within_instances(series: Series, rules: FillRules = BY_RESOURCE) -> S
         name: F.expr(f"coalesce({name}, median({name}) OVER (PARTITION BY instance))")
         for name in map(column_of, carried)
     }
-    rows = grid_rows(series, carried).drop("is_gap").withColumns(medians)
-    return fill_zero(Series.of(rows, series.metrics, series.timeline), rules.zeroed(series.metrics))
+    rows = grid_rows(series, carried).drop("is_gap").sortWithinPartitions(*KEYS).withColumns(medians)
+    with checkpoints():
+        regular = Series.of(rows.sortWithinPartitions(*KEYS), series.metrics, series.timeline)
+    return fill_zero(replace(regular, is_grouped=True), rules.zeroed(series.metrics))
 
 
 def _impute_pairs(series: Series, rules: FillRules, fill: Callable[[Series, FillRules], Series]) -> Series:

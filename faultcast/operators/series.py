@@ -74,6 +74,7 @@ class Series:
         n_rows: an upper bound on the number of rows.
         slots: the slots within which all rows lie, and so a bound on any one instance's rows.
         catalog: of a tall series, the stored table of every ``metric`` that each instance is paired with.
+        is_grouped: whether each instance's rows lie together in one partition, in the order of time.
     """
 
     rows: DataFrame
@@ -83,6 +84,7 @@ class Series:
     slots: range
     timeline: Timeline
     catalog: DataFrame | None = None
+    is_grouped: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, metrics: Sequence[str], timeline: Timeline = QUARTER_HOURS) -> Series:
@@ -121,7 +123,7 @@ class Series:
 
     def with_rows(self, rows: DataFrame) -> Series:
         """The same series after a step that dropped rows or filled nulls, which keeps all bounds true."""
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, is_grouped=False)
 
     def fill(self, constants: Mapping[str, float]) -> Series:
         """Replace the nulls of each given metric with its constant."""

@@ -3,7 +3,7 @@
 A cycle's folder holds its ``state`` (the samples and the alerts of every finished run) beside the
 ``results``, ``counters`` and ``published`` text of the scoring and alert jobs. A run is committed to the
 state only after it has published. One that stops earlier is repeated whole, which counts nothing twice,
-because the counters remember the newest bucket that they have seen.
+because the counters remember the newest bucket that they have seen. The ``results`` are gzipped.
 """
 
 from __future__ import annotations
@@ -88,7 +88,8 @@ def _score_and_alert(state: Store, detector: Detector, settings: ScoringSettings
     except NotEnoughDataError:
         log.warning("There is no valid sample to score, so this run publishes nothing.")
         return
-    write_results(scores, f"{folder}/results")
+    # Every run writes the scores of the whole history again, and most of their text repeats from line to line.
+    write_results(scores, f"{folder}/results", compression="gzip")
     alerts = run_alerting(state.spark, f"{folder}/results", f"{folder}/counters", f"{folder}/published")
     state.write(_alerts_of(day), alerts.withColumn("run_day", F.date_from_unix_date(F.lit(day))))
 

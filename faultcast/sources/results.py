@@ -37,16 +37,16 @@ class Results(NamedTuple):
     last_state: DataFrame
 
 
-def write_results(scores: DataFrame, folder: str, with_events: bool = True) -> None:
+def write_results(scores: DataFrame, folder: str, with_events: bool = True, compression: str = "none") -> None:
     """Overwrite ``scores``, ``events`` and ``last_state`` below ``folder``. The score table is read once for each.
 
     A manifest is emptied first and names the sets only once all are written, so that a reader never
-    takes sets of two runs for one.
+    takes sets of two runs for one. Readers recognise a ``compression`` by the files' names.
     """
     result_sets = {"scores": scores, "last_state": latest_state(scores)}
     if with_events:
         result_sets["events"] = sustained_events(scores)
-    writes = [_writing(rows, f"{folder}/{name}") for name, rows in result_sets.items()]
+    writes = [_writing(rows, f"{folder}/{name}", compression) for name, rows in result_sets.items()]
     manifest = Location(scores.sparkSession, folder) / _MANIFEST
     manifest.write_text("", overwrite=True)
     concurrently(scores.sparkSession, *writes)
@@ -66,9 +66,9 @@ def read_results(spark: SparkSession, folder: str) -> Results:
     return Results(scores, events, last_state)
 
 
-def _writing(rows: DataFrame, path: str) -> Callable[[], None]:
+def _writing(rows: DataFrame, path: str, compression: str) -> Callable[[], None]:
     writer = replacing_writer(rows.withColumn("t15", utc_text("t15")), path)
-    return partial(writer.options(**_DIALECT, **_WRITE_OPTIONS).csv, path)
+    return partial(writer.options(**_DIALECT, **_WRITE_OPTIONS).csv, path, compression=compression)
 
 
 def _read(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:

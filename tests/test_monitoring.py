@@ -112,3 +112,9 @@ def test_the_fleets_runs_equal_sql(spark, small_fleet, tmp_path):
     expected = alerts_day_by_day(Path(small_fleet), tmp_path)
     assert expected.run_day.nunique() > 1
     assert_same_rows(scoring.monitor_deliveries(spark, small_fleet), expected)
+
+
+def test_a_run_writes_its_result_sets_compressed(monitor, tmp_path):
+    assert monitor(FILES[:1]) == RUNS[:1]
+    assert {path.suffix for path in tmp_path.glob("results/*/part-*")} == {".gz"}
+    assert sum(len(pd.read_csv(path)) for path in tmp_path.glob("results/scores/part-*")) == 2

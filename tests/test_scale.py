@@ -101,3 +101,16 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidInputError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_features_of_a_short_prepared_series_need_no_further_shuffle(spark):
+    raw = spark.range(9000).selectExpr(
+        "timestamp_seconds(id DIV 9 * 900) AS timestamp_utc",
+        "string(id % 9) AS instance",
+        "IF(id % 7 = 0, 'net', 'cpu') AS metric",
+        "sin(id) AS value",
+    )
+    series = prepare(raw.where("value < 0.9"))
+    in_place, shuffled = (window_features(rows, 32).long() for rows in (series, series.with_rows(series.rows)))
+    assert "Exchange" not in plan_of(in_place) and "Exchange" in plan_of(shuffled)
+    assert tuples(in_place) == tuples(shuffled)
