@@ -39,15 +39,15 @@ class Forest:
     def with_mean_paths(self, vectors: DataFrame, sizes: Sequence[int]) -> DataFrame:
         """Add the array ``mean_paths``: the mean path length over the first so many trees, per ascending size."""
         plan = vectors.sparkSession.sparkContext.broadcast(walking.plan_walk(self.nodes))
-        sizes = list(sizes)
+        sizes, centers, spreads = list(sizes), np.array(self.scaler.centers), np.array(self.scaler.spreads)
 
         @F.arrow_udf("array<double>")
         def mean_paths(features: pa.Array) -> pa.Array:
-            paths = walking.mean_paths(trees.as_matrix(features), plan.value, sizes)
+            paths = walking.mean_paths(trees.as_scaled_matrix(features, centers, spreads), plan.value, sizes)
             return pa.ListArray.from_arrays(np.arange(0, paths.size + 1, len(sizes), dtype=np.int32), paths.ravel())
 
         # Marked so that the optimizer never copies the call into a filter and walks the trees twice.
-        return vectors.withColumn("mean_paths", mean_paths.asNondeterministic()(self.scaler.scale()))
+        return vectors.withColumn("mean_paths", mean_paths.asNondeterministic()("features"))
 
     def with_scores(self, vectors: DataFrame) -> DataFrame:
         """Add ``mean_path`` and ``anomaly_score`` to rows whose ``features`` are unscaled. Needs no shuffle."""

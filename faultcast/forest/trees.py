@@ -22,6 +22,14 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def as_scaled_matrix(vectors: pa.Array, centers: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    """Like :func:`as_matrix`, with ``(x - center) / spread`` for every element and a null ``x`` taken as 0."""
+    if not spreads.all():
+        raise ZeroDivisionError("A feature's spread is 0.")
+    with np.errstate(over="ignore", invalid="ignore"):
+        return (vectors.flatten().fill_null(0).to_numpy().reshape(len(vectors), -1) - centers) / spreads
+
+
 def average_path(n_rows: np.ndarray | int) -> np.ndarray:
     """The expected number of further splits needed to isolate one of ``n_rows`` rows."""
     n = np.maximum(n_rows, 3).astype(float)

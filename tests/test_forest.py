@@ -18,7 +18,7 @@ from faultcast.forest.fitting import fit_and_score_groups, fit_detector, fit_for
 from faultcast.forest.trees import LEAF, MIN_RANGE, average_path, grow_trees
 from faultcast.forest.walking import mean_paths, plan_walk
 from faultcast.settings import LIGHT, VALIDATED
-from tests.helpers import at, tuples
+from tests.helpers import at, plan_of, tuples
 from tests.plain_forest import plain_scores, unsuccessful_search
 
 VALUES = st.sampled_from([0.0, 1.0, 1.0 + 5e-8, 1.0 + 2e-7, -3e9]) | st.floats(-10, 10)
@@ -130,3 +130,15 @@ def test_a_large_group_scores_the_same_in_shards(spark, monkeypatch):
     monkeypatch.setattr(fitting, "SHARD_ROWS", 1)
     assert len(whole) == 300
     assert tuples(fit_and_score_groups(groups, many_lots)) == whole
+
+
+def test_rows_are_scaled_by_the_batch_exactly_as_one_by_one(spark):
+    matrix = np.random.default_rng(2).normal(5, 3, size=(200, 2))
+    forest, _ = fit_forest(vectors_of(spark, matrix), "xy", replace(LIGHT, trees=8))
+    holed = F.expr("array(IF(features[0] > 7, NULL, features[0]), features[1])")
+    vectors = vectors_of(spark, matrix).withColumn("features", holed)
+    scaled = np.array([row for _, row in tuples(vectors.withColumn("x", forest.scaler.scale()), "t15", "x")])
+    scored = forest.with_scores(vectors)
+    expected = mean_paths(scaled, plan_walk(forest.nodes), [8])[:, 0].tolist()
+    assert [path for _, path in tuples(scored, "t15", "mean_path")] == expected
+    assert "lambdafunction" not in plan_of(scored)
