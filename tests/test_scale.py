@@ -14,10 +14,12 @@ from faultcast import workspace
 from faultcast.errors import InvalidInputError
 from faultcast.operators.features import window_features
 from faultcast.operators.flags import flag_log
+from faultcast.plans.ingestion import BUCKET_MEANS, merge_samples
 from faultcast.plans.preparation import prepare
 from faultcast.plans.variants import backtest_daily_retraining
 from faultcast.queries import alerts, samples, training
 from faultcast.settings import LIGHT
+from faultcast.sources.store import Store
 from tests.helpers import plan_of, tuples
 
 
@@ -114,3 +116,22 @@ def test_features_of_a_short_prepared_series_need_no_further_shuffle(spark):
     in_place, shuffled = (window_features(rows, 32).long() for rows in (series, series.with_rows(series.rows)))
     assert "Exchange" not in plan_of(in_place) and "Exchange" in plan_of(shuffled)
     assert tuples(in_place) == tuples(shuffled)
+
+
+def one_days_samples(spark, n_rows):
+    return spark.range(n_rows).selectExpr(
+        "timestamp_seconds(id % 96 * 900) AS timestamp_utc",
+        "string(id DIV 96) AS instance",
+        "'cpu' AS metric",
+        "1D AS value",
+    )
+
+
+def test_stored_means_are_merged_and_read_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "_MAX_TASK_ROWS", 500)
+    store = Store(spark, str(tmp_path))
+    for _ in range(2):
+        delta = merge_samples(store, one_days_samples(spark, 5000))
+    assert len(delta.inputFiles()) == 10
+    assert largest_task_share(store.read(BUCKET_MEANS)) < 0.15
+    assert tuples(store.read(BUCKET_MEANS), "n_samples", "total") == [(2, 2)] * 5000
