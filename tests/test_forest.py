@@ -142,3 +142,14 @@ def test_rows_are_scaled_by_the_batch_exactly_as_one_by_one(spark):
     expected = mean_paths(scaled, plan_walk(forest.nodes), [8])[:, 0].tolist()
     assert [path for _, path in tuples(scored, "t15", "mean_path")] == expected
     assert "lambdafunction" not in plan_of(scored)
+
+
+def test_the_forests_of_small_groups_never_leave_their_tasks(spark, monkeypatch):
+    vectors = vectors_of(spark, np.random.default_rng(3).normal(size=(60, 2)))
+    groups = vectors.withColumns({"model": F.col("t15") < at(30), "is_training": F.col("t15") < at(50)})
+    plans, materialize = [], fitting.materialize
+    monkeypatch.setattr(fitting, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    in_place = tuples(fit_and_score_groups(groups, LIGHT))
+    monkeypatch.setattr(fitting, "SHARD_ROWS", 20)
+    assert len(in_place) == 60 and tuples(fit_and_score_groups(groups, LIGHT)) == in_place
+    assert ["nodes#" in plan for plan in plans] == [False, True]
