@@ -14,12 +14,14 @@ from faultcast import workspace
 from faultcast.errors import InvalidInputError
 from faultcast.operators.features import window_features
 from faultcast.operators.flags import flag_log
+from faultcast.plans import evaluation
 from faultcast.plans.ingestion import BUCKET_MEANS, merge_samples
 from faultcast.plans.preparation import prepare
 from faultcast.plans.variants import backtest_daily_retraining
 from faultcast.queries import alerts, samples, training
 from faultcast.settings import LIGHT
 from faultcast.sources.store import Store
+from faultcast.sources.tables import schema_of
 from tests.helpers import plan_of, tuples
 
 
@@ -135,3 +137,12 @@ def test_stored_means_are_merged_and_read_in_tasks_of_bounded_size(spark, tmp_pa
     assert len(delta.inputFiles()) == 10
     assert largest_task_share(store.read(BUCKET_MEANS)) < 0.15
     assert tuples(store.read(BUCKET_MEANS), "n_samples", "total") == [(2, 2)] * 5000
+
+
+def test_an_evaluation_scores_the_prepared_fleet_where_it_lies(spark, monkeypatch):
+    plans, label = [], evaluation.label_scores
+    monkeypatch.setattr(evaluation, "label_scores", lambda *tables: plans.append(plan_of(tables[0])) or label(*tables))
+    raw, tickets = one_days_samples(spark, 192), spark.createDataFrame([], schema_of("incidents"))
+    summary = evaluation.compare_settings(raw, None, tickets, {"light": replace(LIGHT, trees=4)})
+    assert tuples(summary, "n_train", "n_positive", "n_negative") == [(178, 0, 178)]
+    assert not re.search(r"\) (Exchange|Sort|Window)|lambdafunction", plans[0])
