@@ -17,6 +17,7 @@ from faultcast.forest import fitting
 from faultcast.forest.fitting import fit_and_score_groups, fit_detector, fit_forest
 from faultcast.forest.trees import LEAF, MIN_RANGE, average_path, grow_trees
 from faultcast.forest.walking import mean_paths, plan_walk
+from faultcast.operators.scaling import Scaler
 from faultcast.settings import LIGHT, VALIDATED
 from tests.helpers import at, plan_of, tuples
 from tests.plain_forest import plain_scores, unsuccessful_search
@@ -153,3 +154,12 @@ def test_the_forests_of_small_groups_never_leave_their_tasks(spark, monkeypatch)
     monkeypatch.setattr(fitting, "SHARD_ROWS", 20)
     assert len(in_place) == 60 and tuples(fit_and_score_groups(groups, LIGHT)) == in_place
     assert ["nodes#" in plan for plan in plans] == [False, True]
+
+
+def test_fitting_scales_only_the_rows_that_trees_draw_from(spark, monkeypatch):
+    n_scaled, scale = spark.sparkContext.accumulator(0), Scaler.scale
+    counted = F.udf(lambda features: n_scaled.add(1) or features, "array<double>").asNondeterministic()
+    monkeypatch.setattr(Scaler, "scale", lambda scaler: counted(scale(scaler)))
+    vectors = vectors_of(spark, np.random.default_rng(4).normal(size=(2000, 2)))
+    fit_forest(vectors, "xy", replace(LIGHT, trees=4, tree_rows=4))
+    assert 0 < n_scaled.value < 200
