@@ -14,12 +14,13 @@ from faultcast import workspace
 from faultcast.errors import InvalidInputError
 from faultcast.operators.features import window_features
 from faultcast.operators.flags import flag_log
-from faultcast.plans import evaluation
+from faultcast.plans import evaluation, preparation
 from faultcast.plans.ingestion import BUCKET_MEANS, merge_samples
 from faultcast.plans.preparation import prepare
 from faultcast.plans.variants import backtest_daily_retraining
 from faultcast.queries import alerts, samples, training
 from faultcast.settings import LIGHT
+from faultcast.sources.samples import SamplePath
 from faultcast.sources.store import Store
 from faultcast.sources.tables import schema_of
 from tests.helpers import plan_of, tuples
@@ -146,3 +147,14 @@ def test_an_evaluation_scores_the_prepared_fleet_where_it_lies(spark, monkeypatc
     summary = evaluation.compare_settings(raw, None, tickets, {"light": replace(LIGHT, trees=4)})
     assert tuples(summary, "n_train", "n_positive", "n_negative") == [(178, 0, 178)]
     assert not re.search(r"\) (Exchange|Sort|Window)|lambdafunction", plans[0])
+
+
+def test_preparation_splits_text_files_before_it_reads_the_samples_twice(spark, tmp_path, monkeypatch):
+    lines = ["timestamp_utc§instance§metric§value", "09/10/2025 14:05§a§cpu§1", '09/10/2025 14:20§"a"§cpu§3']
+    (tmp_path / "samples.csv").write_text("\n".join(lines), encoding="utf-8")
+    plans = []
+    monkeypatch.setattr(preparation, "prepare", lambda raw, **how: plans.append(plan_of(raw)) or prepare(raw, **how))
+    source = SamplePath(str(tmp_path / "samples.csv"), "§", "dd/MM/yyyy HH:mm")
+    processed = preparation.run_preparation(spark, source, str(tmp_path / "output"))
+    assert tuples(preparation.processed_values(processed), "instance", "value") == [("a", 1), ("a", 3)]
+    assert "Scan text" not in plans[0]
