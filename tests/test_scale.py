@@ -158,3 +158,13 @@ def test_preparation_splits_text_files_before_it_reads_the_samples_twice(spark,
     processed = preparation.run_preparation(spark, source, str(tmp_path / "output"))
     assert tuples(preparation.processed_values(processed), "instance", "value") == [("a", 1), ("a", 3)]
     assert "Scan text" not in plans[0]
+
+
+def test_a_batch_of_samples_is_summed_and_laid_out_by_day_in_one_shuffle(spark, tmp_path, monkeypatch):
+    batch, plans = one_days_samples(spark, 5000), []
+    checkpoint, write = type(batch).checkpoint, type(batch).write.fget
+    monkeypatch.setattr(type(batch), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(type(batch), "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    delta = merge_samples(Store(spark, str(tmp_path)), batch.union(batch))
+    assert "".join(plans).count(") Exchange") == 1
+    assert tuples(delta, "n_samples", "total") == [(2, 2)] * 5000
