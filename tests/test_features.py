@@ -114,3 +114,13 @@ def test_features_advance_by_batches_and_ignore_where_these_end(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     assert tuples(window_features(series, 8).long()) == whole
     assert ") Window" not in plan_of(window_features(series, 8).rows)
+
+
+def test_strict_features_advance_by_batches_and_equal_a_plain_version(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    values = pd.Series(np.random.default_rng(1).normal(size=70))
+    recent, changes = values.rolling(32), values.diff()
+    expected = np.c_[recent.mean(), recent.max(), recent.std(), changes.rolling(32).mean(), changes][32:]
+    strict = window_features_strict(series_of(spark, values), 32).long()
+    assert np.array([row[1:] for row in tuples(strict, "t15", *STATISTICS, "win_change")]) == pytest.approx(expected)
+    assert ") Window" not in plan_of(strict)
