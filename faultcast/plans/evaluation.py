@@ -50,7 +50,7 @@ def compare_settings(
     for number, settings in enumerate(candidates.values()):
         training = training_set(series, hosts, settings)
         fit = fit_detector(training.vectors, training.names, settings)
-        scores = fit.detector.forest.with_scores(window_features(series, settings.window).drop_warmup().vectors())
+        scores = fit.detector.forest.score_windows(series, settings.window)
         fits.append(fit)
         scored.append(scores.selectExpr("instance AS server", "t15", f"anomaly_score AS score_{number}"))
     labelled = label_scores(reduce(lambda left, right: left.join(right, ["server", "t15"]), scored), incidents)

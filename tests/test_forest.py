@@ -13,7 +13,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from faultcast.errors import NotEnoughDataError
-from faultcast.forest import fitting
+from faultcast.forest import fitting, walking
 from faultcast.forest.fitting import fit_and_score_groups, fit_detector, fit_forest
 from faultcast.forest.trees import LEAF, MIN_RANGE, average_path, grow_trees
 from faultcast.forest.walking import mean_paths, plan_walk
@@ -163,3 +163,13 @@ def test_fitting_scales_only_the_rows_that_trees_draw_from(spark, monkeypatch):
     vectors = vectors_of(spark, np.random.default_rng(4).normal(size=(2000, 2)))
     fit_forest(vectors, "xy", replace(LIGHT, trees=4, tree_rows=4))
     assert 0 < n_scaled.value < 200
+
+
+def test_paths_ignore_how_trees_and_rows_are_grouped(monkeypatch):
+    random = np.random.default_rng(5)
+    rows = random.normal(size=(700, 5)).round(1)
+    nodes = grow_trees(rows, 11, 64, random)
+    together = mean_paths(rows, plan_walk(nodes), [4, 11])
+    monkeypatch.setattr(walking, "_GROVE_TREES", 3)
+    monkeypatch.setattr(walking, "_MAX_PREFIX_BYTES", 1)
+    assert mean_paths(rows, plan_walk(nodes), [4, 11]).tolist() == together.tolist()

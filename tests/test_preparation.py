@@ -9,12 +9,13 @@ import pytest
 
 from faultcast.errors import InvalidInputError
 from faultcast.functions.timeline import Timeline
+from faultcast.operators import grid
 from faultcast.operators.buckets import bucket_means, load_series
 from faultcast.operators.cleaning import clean
 from faultcast.operators.imputation import FillRules, impute
 from faultcast.plans.preparation import prepare, run_cleaning, run_exploration, run_preparation
 from faultcast.sources.samples import read_samples
-from tests.helpers import RAW, assert_same_rows, at, tuples
+from tests.helpers import RAW, assert_same_rows, at, plan_of, tuples
 
 # Made up for the test; the last five lines are corrupted on purpose.
 SAMPLE_FILE = """timestamp_utc;instance;metric;value
@@ -131,3 +132,27 @@ def test_imputation_equals_a_plain_version_whatever_the_block_size(spark, block_
     raw = spark.createDataFrame(readings, "timestamp_utc timestamp, instance string, metric string, value double")
     series = impute(load_series(raw, timeline=Timeline(block_buckets=block_buckets)))
     assert_same_rows(series.long(), expected.astype({"t15": "datetime64[us, UTC]"}))
+
+
+@pytest.mark.parametrize(("batch_rows", "hashes_collide"), [(3, False), (10_000, False), (7, True)])
+def test_short_series_are_filled_without_windows_just_as_long_ones(
+    spark, setting, monkeypatch, batch_rows, hashes_collide
+):
+    draw = random.Random(5)
+    rows = [
+        (at(bucket).isoformat(), f"server {number}", metric, str(draw.gauss(50, 20)))
+        for number in range(12)
+        for metric in ("cpu", "mem", "disk", "net")
+        for bucket in draw.sample(range(-20, 20), draw.choice([0, 1, 2, 9]))
+    ]
+    raw = spark.createDataFrame([*rows, (at(0).isoformat(), "brief", "net", "1")], RAW)
+    in_blocks = tuples(impute(load_series(raw, timeline=Timeline(block_buckets=8))).long())
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    monkeypatch.setattr(grid, "_BATCH_ROWS", 100, raising=False)
+    if hashes_collide:
+        monkeypatch.setattr(grid.F, "xxhash64", grid.F.length)
+    plans, checkpoint = [], type(raw).checkpoint
+    monkeypatch.setattr(type(raw), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    assert tuples(impute(load_series(raw)).long()) == in_blocks
+    assert plans[1].count(") Exchange") == 1 and ") Window" not in plans[1]

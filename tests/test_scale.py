@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from faultcast import workspace
 from faultcast.errors import InvalidInputError
+from faultcast.forest.fitting import fit_forest
+from faultcast.operators import buckets
 from faultcast.operators.features import window_features
 from faultcast.operators.flags import flag_log
 from faultcast.plans import evaluation, preparation
 from faultcast.plans.ingestion import BUCKET_MEANS, merge_samples
 from faultcast.plans.preparation import prepare
+from faultcast.plans.training import training_set
 from faultcast.plans.variants import backtest_daily_retraining
 from faultcast.queries import alerts, samples, training
 from faultcast.settings import LIGHT
@@ -168,3 +171,36 @@ def test_a_batch_of_samples_is_summed_and_laid_out_by_day_in_one_shuffle(spark,
     delta = merge_samples(Store(spark, str(tmp_path)), batch.union(batch))
     assert "".join(plans).count(") Exchange") == 1
     assert tuples(delta, "n_samples", "total") == [(2, 2)] * 5000
+
+
+def three_servers(spark):
+    return spark.range(600).selectExpr(
+        "timestamp_seconds(id DIV 6 * 900) AS timestamp_utc",
+        "string(id % 3) AS instance",
+        "IF(id % 2 = 0, 'net', 'cpu') AS metric",
+        "sin(id) * (1 + id % 2) AS value",
+    )
+
+
+@pytest.mark.parametrize(("form", "n_passes"), [("grouped", 1), ("scattered", 1), ("tall", 2)])
+def test_windows_are_scored_in_the_pass_that_computes_them(spark, setting, monkeypatch, form, n_passes):
+    if form == "tall":
+        monkeypatch.setattr(buckets, "_FEW_METRICS", 1)
+    series = prepare(three_servers(spark), ["net", "cpu"])
+    series = series.with_rows(series.rows) if form == "scattered" else series
+    vectors, names, _ = training_set(series, None, LIGHT)
+    forest, _ = fit_forest(vectors, names, replace(LIGHT, trees=8))
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    scores = forest.score_windows(series, LIGHT.window)
+    assert len(re.findall(r"\) (MapInArrow|ArrowEvalPython)", plan_of(scores))) == n_passes
+    assert tuples(scores) == tuples(forest.with_scores(vectors), *scores.columns)
+
+
+def test_training_rows_are_shuffled_only_if_their_instances_are_too_many_to_broadcast(spark, monkeypatch):
+    series, hosts = prepare(three_servers(spark)), spark.createDataFrame([("0",), ("2",)], "ip string")
+    plans, checkpoint = [], type(hosts).checkpoint
+    monkeypatch.setattr(type(hosts), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    in_place = tuples(training_set(series, hosts, LIGHT).vectors)
+    assert len(in_place) == 2 * 93 and ") Exchange" not in plans[-1]
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 0)
+    assert tuples(training_set(series, hosts, LIGHT).vectors) == in_place and ") Exchange" in plans[-1]
