@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from faultcast.errors import ConcurrentUpdateError, InvalidInputError
+from faultcast.operators.buckets import bucket_means
+from faultcast.plans.ingestion import merge_samples, read_bucket_means
 from faultcast.sources.store import MAX_DELTAS, Store, Table
+from faultcast.workspace import spread
 from tests.helpers import at, tuples
 
 NUMBERS = Table("numbers", "id bigint")
@@ -77,3 +80,26 @@ def test_decades_of_days_share_folders_and_still_update_one_by_one(spark, tmp_pa
     assert len(store.read(DAILY).inputFiles()) <= 128
     add(store, {-24_990: 5, -10: -1})
     assert tuples(store.read(DAILY)) == [(at(96 * day), {-24_990: 6, -10: 0}.get(day, 1)) for day in days]
+
+
+@pytest.mark.parametrize(("most_words", "most_shuffled"), [(2**20, 600), (1, 6120)])
+def test_reading_means_shuffles_only_the_buckets_that_late_samples_may_share(
+    spark, tmp_path, monkeypatch, most_words, most_shuffled
+):
+    samples = spark.range(6000).selectExpr(
+        "timestamp_seconds(id DIV 40 * 900) AS timestamp_utc",
+        "string(id % 20) AS instance",
+        "IF(id % 40 < 20, 'cpu', 'mem') AS metric",
+        "double(id) AS value",
+    )
+    late = samples.where("value % 100 = 7")
+    store = Store(spark, str(tmp_path))
+    for batch in (samples.where("value < 3010"), samples.where("value >= 3010"), late, late):
+        merge_samples(store, batch)
+    store.commit()
+
+    shuffled = []
+    monkeypatch.setattr("faultcast.sources.store._MOST_WORDS", most_words, raising=False)
+    monkeypatch.setattr("faultcast.sources.store.spread", lambda *how: shuffled.append(how[0].count()) or spread(*how))
+    assert tuples(read_bucket_means(spark, store.folder)) == tuples(bucket_means(samples.union(late).union(late)))
+    assert 180 <= sum(shuffled) <= most_shuffled
