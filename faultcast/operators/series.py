@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.functions.literals import number_literal, text_literal
+from faultcast.functions.literals import number_literal, text_array, text_literal
 from faultcast.functions.timeline import QUARTER_HOURS, Timeline
 from faultcast.workspace import measure
 
@@ -46,10 +46,15 @@ def stack_metrics(
     rows: DataFrame, metrics: Sequence[str], keep: Sequence[str], **fields: Callable[[str], str]
 ) -> DataFrame:
     """Wide to long: one row per ``metric``, in which each named field is the SQL ``fields[name](metric)``."""
-    entries = (", ".join([text_literal(metric), *(field(metric) for field in fields.values())]) for metric in metrics)
-    layout = "STRUCT<metric: STRING, " + ", ".join(f"{name}: DOUBLE" for name in fields) + ">"
-    structs = ", ".join(f"CAST(struct({entry}) AS {layout})" for entry in entries)
-    return rows.selectExpr(*keep, f"inline(CAST(array({structs}) AS ARRAY<{layout}>))")
+
+    def picked(field: Callable[[str], str]) -> str:
+        cases = " ".join(f"WHEN {place} THEN {field(metric)}" for place, metric in enumerate(metrics))
+        return f"CASE _place {cases} END" if metrics else "NULL"
+
+    # Only the constant names are exploded. An array of structs would be built anew for every row.
+    named = rows.select("*", F.posexplode(text_array(metrics)).alias("_place", "_metric"))
+    values = (f"CAST({picked(field)} AS DOUBLE) AS {name}" for name, field in fields.items())
+    return named.selectExpr(*keep, "_metric AS metric", *values)
 
 
 def pair_key() -> Column:

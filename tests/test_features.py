@@ -11,6 +11,7 @@ from faultcast.operators.attribution import batch_means, with_dominant_feature
 from faultcast.operators.features import feature_names, metrics_behind, window_features, window_features_strict
 from faultcast.operators.scaling import fit_scaler
 from faultcast.operators.series import Series, column_of, union_series
+from faultcast.workspace import spread
 from tests.helpers import assert_same_rows, at, plan_of, tuples
 
 STATISTICS = ("win_mean", "win_max", "win_std", "win_trend")
@@ -124,3 +125,14 @@ def test_strict_features_advance_by_batches_and_equal_a_plain_version(spark, set
     strict = window_features_strict(series_of(spark, values), 32).long()
     assert np.array([row[1:] for row in tuples(strict, "t15", *STATISTICS, "win_change")]) == pytest.approx(expected)
     assert ") Window" not in plan_of(strict)
+
+
+def test_long_features_build_no_structs_per_row(spark):
+    long = window_features_strict(series_of(spark, [1.0, 2.0, 4.0]), 2).long()
+    assert tuples(long, "metric", "value", "win_mean", "win_change") == [("cpu", 4, 3, 2)]
+    assert "struct(" not in plan_of(long)
+
+
+def test_heavy_work_runs_in_full_waves_of_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(1), cores * 1_000_000 + 1, "id").rdd.getNumPartitions() == 2 * cores
